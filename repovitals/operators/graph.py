@@ -1,0 +1,102 @@
+"""Connected components and chain following, in a number of steps that grows with log(length).
+
+Every step is written to the shared folder, so a lost executor costs one step at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from repovitals.operators.columns import stack
+from repovitals.operators.skew import hot_keys, skew_join
+from repovitals.sources.storage import checkpointed, scratch_table
+
+# The hops of one step share one shuffle of the table they look into, and quadruple the distance.
+_HOPS_PER_STEP = 3
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges ``(a, b)``, give each ``node`` the smallest node it is connected to, ``component``.
+
+    The smallest node of a component gets no row. In each step every node takes its smallest
+    neighbour as its parent; the edge to the parent moves to the grandparent, and any other edge
+    moves to the parents of its ends (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+    Connected Components", 2019). The number of edges never grows, and what remains are stars.
+    """
+    ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    current = scratch_table(ordered.distinct())
+    while True:
+        current, counts = _store_and_count(_move_to_parents(current), moved="moved")
+        if not counts["moved"]:
+            return current.selectExpr("high AS node", "low AS component")
+
+
+def _move_to_parents(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy("high").agg(F.min("low"))
+    ends = edges
+    for end in ("high", "low"):
+        ends = skew_join(ends, parents.toDF(end, f"{end}_parent"), end, hot=hot_keys(edges, end))
+    moved = ends.selectExpr(
+        "if(low = high_parent, high, high_parent) AS a",
+        "coalesce(low_parent, low) AS b",
+        "low != high_parent OR low_parent IS NOT NULL AS moved",
+    )
+    ordered = F.expr("greatest(a, b) AS high"), F.expr("least(a, b) AS low")
+    return moved.where("a != b").groupBy(*ordered).agg(F.expr("bool_or(moved) AS moved"))
+
+
+def follow_chains(links: DataFrame) -> DataFrame:
+    """Walk from every ``node`` along ``next`` for as long as that is a node too.
+
+    ``links`` has one row per node. Returns ``node``, the ``last`` node reached, the number of
+    ``steps``, and whether the chain is ``broken`` because the last node's ``next`` is unknown. All
+    three are null for a walk that never ends.
+
+    Walks advance by pointer jumping, and finished ones are not written again. Unfinished walks
+    that do end have every length up to the longest, so a step that finishes none proves that the
+    rest are cycles.
+    """
+    links = checkpointed(links)
+    known = links.selectExpr("node AS next", "true AS known")
+    start = skew_join(links, known, "next").selectExpr(
+        "node",
+        "if(known, next, node) AS last",
+        "if(known, 1L, 0L) AS steps",
+        "if(known, NULL, next IS NOT NULL) AS broken",
+    )
+    finished: list[DataFrame] = []
+    walks = start
+    while True:
+        walks, counts = _store_and_count(walks, done="broken IS NOT NULL", going="broken IS NULL")
+        going = walks.where("broken IS NULL")
+        everything = stack([*finished, walks])
+        finished.append(walks.where("broken IS NOT NULL"))
+        if not (counts["done"] and counts["going"]):
+            return stack([*finished, going.select("node")])
+        walks = going
+        for _ in range(_HOPS_PER_STEP):
+            walks = _hop(walks, everything)
+
+
+def _hop(walks: DataFrame, everything: DataFrame) -> DataFrame:
+    """Extend each unfinished walk by the walk that starts where it stands.
+
+    A finished walk looks up its own node, so the end of a long history is no hot key. Where many
+    walks do meet in one node, adaptive execution splits the join: both sides are plain shuffles.
+    """
+    onward = everything.toDF("at", "onward_last", "onward_steps", "onward_broken")
+    standing = walks.withColumn("at", F.expr("if(broken IS NULL, last, node)"))
+    return standing.join(onward, "at").selectExpr(
+        "node",
+        "if(broken IS NULL, onward_last, last) AS last",
+        "if(broken IS NULL, steps + onward_steps, steps) AS steps",
+        "coalesce(broken, onward_broken) AS broken",
+    )
+
+
+def _store_and_count(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write a step and count, in the same pass, the rows that meet each condition."""
+    seen = Observation()
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    return scratch_table(rows.observe(seen, *counts)), seen.get
