@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repovitals.features.commits import commit_links
 from repovitals.features.names import ALL_FEATURES
 from repovitals.functions.scalars import finite_or_null
-from repovitals.operators.columns import long_form
+from repovitals.operators.columns import literal_table, long_form, stack
 
 # 2^14 registers: a standard error under 1% in at most 16 KB, and far less for few values.
 HLL_BITS = 14
@@ -45,15 +45,17 @@ def approx_column_profile(rows: DataFrame) -> DataFrame:
             hll_sketch_agg({hashed}, {HLL_BITS}) AS sketch)"""
 
     sketches = F.expr(f"array({', '.join(map(sketch, rows.columns))}) AS sketches")
+    partial = _with_merge_group(rows).groupBy("_group").agg(sketches).select(F.inline("sketches"))
+    columns = literal_table(rows.sparkSession, "column_name string", zip(rows.columns))
+    n_values = "coalesce(sum(n_values), 0)"
     estimate = "hll_sketch_estimate(hll_union_agg(sketch))"
     return (
-        _in_merge_groups(rows, sketches)
-        .select(F.inline("sketches"))
+        stack([partial, columns])
         .groupBy("column_name")
         .agg(
-            F.expr("sum(n_values) AS n_values"),
-            F.expr("sum(n_null) AS n_null"),
-            F.expr(f"least({estimate}, sum(n_values)) AS approx_unique"),
+            F.expr(f"{n_values} AS n_values"),
+            F.expr("coalesce(sum(n_null), 0) AS n_null"),
+            F.expr(f"least({estimate}, {n_values}) AS approx_unique"),
         )
     )
 
@@ -66,19 +68,19 @@ def approx_frequent_values(commits: DataFrame, share: float = 0.002) -> DataFram
     """
     # A frequent-items sketch of m counters errs by at most 3.5 / m of the total.
     counters, candidates = round(16 / share), round(2 / share)
-    kinds = {"repo": "repo_url", "author": "author_name"}
-    partial = (
-        F.expr(f"approx_top_k_accumulate({column}, {counters}) AS {kind}")
-        for kind, column in kinds.items()
-    )
-    tops = ", ".join(
-        f"'{kind}', approx_top_k_estimate(approx_top_k_combine({kind}, {counters}), {candidates})"
-        for kind in kinds
+    names = commit_links(commits).selectExpr(
+        "stack(2, 'repo', repo_url, 'author', author_name) AS (kind, name)"
     )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
     return (
-        _in_merge_groups(commit_links(commits), F.expr("count(*) AS n"), *partial)
-        .agg(F.expr("sum(n) AS n_total"), F.expr(f"map({tops}) AS tops"))
-        .selectExpr("n_total", "explode(tops) AS (kind, top)")
+        _with_merge_group(names)
+        .groupBy("_group", "kind")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"approx_top_k_accumulate(name, {counters}) AS sketch"),
+        )
+        .groupBy("kind")
+        .agg(F.expr("sum(n) AS n_total"), F.expr(f"{merged} AS top"))
         .selectExpr("kind", "inline(top) AS (name, approx_count)", "n_total")
         .where(f"name IS NOT NULL AND approx_count >= {0.75 * share}D * n_total")
     )
@@ -104,6 +106,5 @@ def approx_feature_quantiles(
     )
 
 
-def _in_merge_groups(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    group = F.spark_partition_id() % _MERGE_GROUPS
-    return rows.withColumn("_group", group).groupBy("_group").agg(*aggregates)
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)

@@ -143,12 +143,8 @@ def with_commit_features_as_of(
     keys = ("repo_url", "as_of")
     is_recent = F.expr("author_time > recent_after")
     authors = author_totals(known.where("author_time <= until"), is_recent, keys)
-
-    snapshot = F.struct(*keys)
-    measures = repo_measures(authors, keys).withColumn("snapshot", snapshot).drop(*keys)
     wanted = repos.withColumn("as_of", F.explode(F.lit(list(dates))))
-    joined = skew_join(wanted.withColumn("snapshot", snapshot), measures, "snapshot")
-    return zero_filled(joined.drop("snapshot"), COMMIT_FEATURES)
+    return zero_filled(skew_join(wanted, repo_measures(authors, keys), keys), COMMIT_FEATURES)
 
 
 def top_authors(commits: DataFrame, k: int = 2) -> DataFrame:

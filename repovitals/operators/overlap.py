@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repovitals.operators.skew import hot_keys, skew_join
+from repovitals.session import shuffle_partitions
 from repovitals.sources.storage import checkpointed
 
 BLOCK_SIZE = 256
@@ -63,7 +64,7 @@ def _pairs_of_blocks(blocks: DataFrame) -> DataFrame:
     left = blocks.withColumn("other", F.expr("explode(sequence(block, n_blocks - 1))"))
     right = blocks.selectExpr("item", "block AS other", "holders AS others")
     # Tiles are small to move but costly to expand, so their partitions must not be coalesced.
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(blocks.sparkSession)
     tiles = left.join(right, ["item", "other"]).repartition(partitions, "item", "block", "other")
     return (
         tiles.withColumn("x", F.explode("holders"))

@@ -8,11 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repovitals.session import is_broadcastable
+from repovitals.session import is_broadcastable, shuffle_partitions
 
 HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 _PROBE_FRACTION = 0.01
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
@@ -31,11 +33,11 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     hot: Sequence[Any] | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, key, how)``, for ``rows`` in which a few keys may dominate.
+    """``rows.join(lookup, on, how)``, where a few values of the first key may dominate ``rows``.
 
     Rows with a hot key are salted over all shuffle partitions, and only their matches in
     ``lookup`` are repeated for each salt. Adaptive execution cannot do this when ``lookup`` is an
@@ -44,19 +46,20 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"cannot salt a {how} join")
+    keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = [] if is_broadcastable(rows) or is_broadcastable(lookup) else hot_keys(rows, key)
+        hot = [] if is_broadcastable(rows) or is_broadcastable(lookup) else hot_keys(rows, keys[0])
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, keys, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    is_hot = F.col(keys[0]).isin([value for value in hot if value is not None])
     # The partition id separates identical rows and, unlike a random number, is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(keys[0]), salt).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_frequency(

@@ -29,6 +29,11 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, which takes no job. For a join it is far too high."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

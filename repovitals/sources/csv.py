@@ -24,10 +24,13 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     Fields may span lines, so one task reads each file: export large tables as many files.
     """
     # Spark turns "" into null unless the null marker is some text that never occurs.
-    options = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    null_marker = uuid.uuid4().hex
+    options = {**_DIALECT, "multiLine": True, "nullValue": null_marker}
     header = spark.read.options(**options).csv(path).columns
     require_columns(path, header, columns)
-    schema = ddl({name: columns.get(name, "string") for name in header})
+    # When Spark checks the header of each file, a column without a name shows as the marker.
+    names = [null_marker if name == f"_c{place}" else name for place, name in enumerate(header)]
+    schema = ddl({name: columns.get(name, "string") for name in names})
     return spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
 
