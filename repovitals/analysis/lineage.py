@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repovitals.functions.lists import STRING_LIST
-from repovitals.operators.graph import connected_components, follow_chains
+from repovitals.operators.chains import follow_chains
+from repovitals.operators.components import connected_components
 from repovitals.operators.overlap import overlaps
 from repovitals.operators.skew import skew_join
 from repovitals.sources.storage import checkpointed, scratch_table
@@ -67,9 +68,14 @@ def history_depth(commits: DataFrame) -> DataFrame:
     If the rows of one commit disagree on its first parent, the smallest counts. A commit whose
     parents run in a circle gets nulls.
     """
-    first_parent = F.get(STRING_LIST.decode("parent"), 0)
-    parents = commits.select(F.expr("commit_sha AS node"), first_parent.alias("next"))
-    links = parents.groupBy("node").agg(F.expr("min(next) AS next"))
-    return follow_chains(links).selectExpr(
+    parents = commits.select(
+        F.expr("commit_sha AS node"),
+        F.get(STRING_LIST.decode("parent"), 0).alias("next"),
+        F.hash(F.array_min(STRING_LIST.decode("repo_names"))).alias("repo"),
+        "author_date",
+    )
+    links = parents.groupBy("node").agg(*(F.min(name).alias(name) for name in parents.columns[1:]))
+    # A commit's parent is nearly always a little older and in the same repository.
+    return follow_chains(links, nearby=["repo", "author_date"]).selectExpr(
         "node AS commit_sha", "last AS oldest_sha", "steps AS depth", "broken AS has_gap"
     )

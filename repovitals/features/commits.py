@@ -37,11 +37,14 @@ def narrow_commits(commits: DataFrame) -> DataFrame:
 
     A null or unreadable time or repository list is null; such a parent list has no entries.
     """
+    n_parents = F.array_size(STRING_LIST.decode("parent"))
     decoded = commits.withColumns(
         {
             "author_time": plain_time(F.col("author_date")),
-            "parent": STRING_LIST.decode("parent"),
             "repo_names": STRING_LIST.decode("repo_names"),
+            "n_parents": n_parents,
+            # Few commits have a comma among their parents, and the others need no decoding.
+            "is_merge": F.expr("contains(parent, ',')") & (n_parents > 1),
         }
     )
     return decoded.selectExpr(
@@ -51,7 +54,8 @@ def narrow_commits(commits: DataFrame) -> DataFrame:
         "author_timezonedelta",
         "repo_names",
         "array_size(repo_names) AS n_repos",
-        "coalesce(array_size(parent), 0) AS n_parents",
+        "coalesce(n_parents, 0) AS n_parents",
+        "coalesce(is_merge, false) AS is_merge",
         "coalesce(length(message), 0) AS message_len",
     )
 
@@ -77,7 +81,7 @@ def author_totals(
         F.count_if(is_recent).alias("n_recent_commits"),
         F.expr("bigint(max(n_repos)) AS n_max_repocnt"),
         F.expr("coalesce(sum(author_timezonedelta), 0) AS author_timezonedelta"),
-        F.expr("count_if(n_parents > 1) AS n_merge"),
+        F.expr("count_if(is_merge) AS n_merge"),
     )
 
 

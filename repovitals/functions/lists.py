@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 # Repetition is possessive throughout, so matching a megabyte of text takes linear time and no
 # stack. Escapes by character name (\N{...}) are not supported and make a cell unreadable.
 _SPACE = r"[ \t\r\n]*+"
-_ESCAPE = (
-    r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|[^xuUN\r])"
-)
-_STRING = rf"""(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
-_INTEGER = r"-?(?:0|[1-9]\d*+)"
+_HEX = "[0-9A-Fa-f]"
+_ESCAPE = rf"\\(?:x{_HEX}{{2}}|(?:u|U000{_HEX}|U0010){_HEX}{{4}}|[0-7]{{1,3}}|[^xuUN\r])"
+QUOTED = rf"""(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
+_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _KEYWORD = "(?:None|True|False)"
 
-_ANY_VALUE = {"string": _STRING, "bigint": _INTEGER}
+_ANY_VALUE = {"string": QUOTED, "bigint": _INTEGER}
 _PLAIN_VALUE = {"string": r"'[^'\\\r\n]*+'", "bigint": r"(?:0|[1-9]\d{0,17}+)"}
 
 # Stands for the column in the SQL below.
@@ -35,22 +34,23 @@ _CELL = "`cell`"
 class ListFormat:
     """One kind of list cell. Use :data:`STRING_LIST` or :func:`record_list` to get one.
 
-    ``shortcuts`` pairs an SQL test with the SQL that decodes the cells passing it, cheapest
-    first. ``general`` decodes any cell, and is null for an unreadable one.
+    ``pattern`` matches the readable cells, in Java and in Python. ``shortcuts`` pairs an SQL test
+    with the SQL that decodes the cells passing it, cheapest first.
     """
 
+    data_type: str
+    pattern: str
     shortcuts: tuple[tuple[str, str], ...]
-    general: str
 
     def decode(self, column: str) -> Column:
         """The entries of the named column, in order; null where it is null or unreadable."""
         cases = " ".join(f"WHEN {test} THEN {entries}" for test, entries in self.shortcuts)
-        return _applied(f"CASE {cases} ELSE {self.general} END", column)
+        return _applied(f"CASE {cases} ELSE {_decode_any(self)} END", column)
 
     def is_unreadable(self, column: str) -> Column:
         """True where the named column holds text that is no such list; false where it is null."""
         cases = " ".join(f"WHEN {test} THEN false" for test, _ in self.shortcuts)
-        failed = f"{_CELL} IS NOT NULL AND {self.general} IS NULL"
+        failed = f"{_CELL} IS NOT NULL AND {_decode_any(self)} IS NULL"
         return _applied(f"CASE {cases} ELSE {failed} END", column)
 
 
@@ -64,8 +64,8 @@ def record_list(**fields: str) -> ListFormat:
     keys = {name: f"(?:'{name}'|\"{name}\")" for name in fields}
     colon = f"{_SPACE}:{_SPACE}"
     named = [f"{keys[name]}{colon}(?:{_ANY_VALUE[kind]}|None)" for name, kind in fields.items()]
-    other = f"(?!{'|'.join(keys.values())}){_STRING}{colon}(?:{_STRING}|{_INTEGER}|{_KEYWORD})"
-    general = _decode_any(_enclosed("{", "|".join([*named, other]), "}"), data_type)
+    other = f"(?!{'|'.join(keys.values())}){QUOTED}{colon}(?:{QUOTED}|{_INTEGER}|{_KEYWORD})"
+    pattern = _list_of(_enclosed("{", "|".join([*named, other]), "}"))
 
     plain = ", ".join(f"'{name}': {_PLAIN_VALUE[kind]}" for name, kind in fields.items())
     if list(fields.values()) == ["string"]:
@@ -73,7 +73,7 @@ def record_list(**fields: str) -> ListFormat:
         entries = f"cast(arrays_zip({values}) AS {data_type})"
     else:
         entries = _from_json(_CELL, data_type)
-    return ListFormat(((_is_plain(rf"\{{{plain}\}}"), entries),), general)
+    return ListFormat(data_type, pattern, ((_is_plain(rf"\{{{plain}\}}"), entries),))
 
 
 def _string_list() -> ListFormat:
@@ -88,7 +88,7 @@ def _string_list() -> ListFormat:
     )
     single = (is_single, f"array({inner})")
     plain = (_is_plain(_PLAIN_VALUE["string"]), _cut_apart("'", "'"))
-    return ListFormat((single, plain), _decode_any(_STRING, "array<string>"))
+    return ListFormat("array<string>", _list_of(QUOTED), (single, plain))
 
 
 def _applied(sql: str, column: str) -> Column:
@@ -121,20 +121,24 @@ def _enclosed(opening: str, item: str, closing: str) -> str:
     return f"{opening}{_SPACE}(?:(?:{item}){_SPACE}(?:,{_SPACE}|(?={closing})))*+{closing}"
 
 
+def _list_of(entry: str) -> str:
+    return f"{_SPACE}{_enclosed('[', entry, ']')}{_SPACE}"
+
+
 def _from_json(json: str, data_type: str) -> str:
     options = "map('allowSingleQuotes', 'true', 'allowUnquotedControlChars', 'true')"
     return f"from_json({json}, '{data_type}', {options})"
 
 
-def _decode_any(entry: str, data_type: str) -> str:
+def _decode_any(form: ListFormat) -> str:
     """Check a cell, then respell it for ``from_json``, leaving the words inside strings alone.
 
     Booleans become null like ``None``: they can only stand in fields that are ignored. Escapes
     that JSON lacks become UTF-16 escapes, and a backslash that escapes nothing is kept.
     """
-    readable = _pattern(rf"\A{_SPACE}{_enclosed('[', entry, ']')}{_SPACE}\z")
-    trailing_comma = _pattern(rf"""\G((?:[^'",]++|{_STRING}|,(?!{_SPACE}[\]}}]))*+),""")
-    keyword = _pattern(rf"""\G((?:[^'"NTF]++|{_STRING})*+){_KEYWORD}""")
+    readable = _pattern(rf"\A{form.pattern}\z")
+    trailing_comma = _pattern(rf"""\G((?:[^'",]++|{QUOTED}|,(?!{_SPACE}[\]}}]))*+),""")
+    keyword = _pattern(rf"""\G((?:[^'"NTF]++|{QUOTED})*+){_KEYWORD}""")
     piece = _pattern(rf"[^\\]++|{_ESCAPE}")
     text = f"regexp_replace(regexp_replace({_CELL}, {trailing_comma}, '$1'), {keyword}, '$1null')"
     json = rf"""array_join(transform(regexp_extract_all({text}, {piece}, 0), piece -> CASE
@@ -149,7 +153,7 @@ def _decode_any(entry: str, data_type: str) -> str:
         WHEN regexp_like(piece, r'\n') THEN ''
         ELSE left(piece, 1) || piece
     END), '')"""
-    return _from_json(f"CASE WHEN regexp_like({_CELL}, {readable}) THEN {json} END", data_type)
+    return _from_json(f"CASE WHEN regexp_like({_CELL}, {readable}) THEN {json} END", form.data_type)
 
 
 STRING_LIST = _string_list()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import ast
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from repovitals.features import commits, metadata, names, trackers
 from repovitals.features.names import KEY
 from repovitals.features.repos import listed_repos
 from repovitals.features.table import compute_features, with_ratios
+from repovitals.functions.lists import QUOTED
 from repovitals.model import matrix
 from repovitals.operators.columns import map_column
 from repovitals.plans.feature_build import build_features
@@ -85,23 +86,13 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_feature_column(spark: SparkSession, folder: str) -> DataFrame:
     """Add a feature from a plain Python rule: each repository's largest file, -1 if unreadable."""
+    readable = re.compile(metadata.FILE_LIST.pattern)
+    size_or_other_string = re.compile(rf"""(?:'size'|"size")\s*:\s*(-?\d+)|{QUOTED}""")
 
     def largest_file(text: str) -> int:
-        try:
-            entries = ast.literal_eval(text.strip())
-        except (ValueError, SyntaxError, TypeError, RecursionError, MemoryError):
+        if not readable.fullmatch(text):
             return -1
-        if not isinstance(entries, list) or not all(map(is_file, entries)):
-            return -1
-        sizes = (entry.get("size") for entry in entries)
-        return max((size for size in sizes if size is not None), default=0)
-
-    def is_file(entry: object) -> bool:
-        allowed = {"name": (str,), "size": (int,)}
-        return isinstance(entry, dict) and all(
-            value is None or type(value) in allowed.get(field, (str, int, bool))
-            for field, value in entry.items()
-        )
+        return max((int(size) for size in size_or_other_string.findall(text) if size), default=0)
 
     inputs = Inputs(spark, folder)
     meta = on_all_cores(inputs["repo_meta"])

@@ -11,7 +11,8 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from repovitals.sources import files
 
@@ -55,6 +56,13 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def counted_scratch_table(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    """A :func:`scratch_table` and, from the same pass, how many rows meet each named condition."""
+    seen = Observation()
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    return scratch_table(rows.observe(seen, *counts)), seen.get
+
+
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
     """The path ``folder/name``, after checking that it holds nothing but an earlier output."""
     path = f"{folder.rstrip('/')}/{name}"

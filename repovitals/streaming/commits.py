@@ -22,8 +22,8 @@ from repovitals.streaming.feeds import StreamJob, upsert_updates
 
 def match_commits(commits: DataFrame, repos: DataFrame) -> DataFrame:
     """One row per dated commit, entry of its repository list, and repository of that name."""
-    links = commit_links(commits).selectExpr(
-        "repo_url", "commit_sha", "author_name", "author_time", "n_parents > 1 AS is_merge"
+    links = commit_links(commits).select(
+        "repo_url", "commit_sha", "author_name", "author_time", "is_merge"
     )
     matches = skew_join(links, repos.select("repo_url", *KEY), "repo_url", "inner")
     return matches.select(*KEY, *links.columns[1:])
@@ -88,7 +88,7 @@ class DailyCommits(StreamJob):
             .groupBy("commit_day", "kind", "name")
             .agg(
                 F.expr("count(*) AS n_commits"),
-                F.expr("count_if(n_parents > 1) AS n_merge"),
+                F.expr("count_if(is_merge) AS n_merge"),
                 F.expr("min(seen) = max(seen) AS is_new"),
             )
         )
@@ -109,7 +109,7 @@ class DailyCommits(StreamJob):
             transform(coalesce(repo_names, array()), repo -> struct('repo' AS kind, repo AS name)))"""
         days = narrow_commits(commits).withColumn("commit_day", utc_day("author_time"))
         return days.selectExpr(
-            "commit_day", "n_parents", f"inline(if(commit_day IS NULL, NULL, {entries}))"
+            "commit_day", "is_merge", f"inline(if(commit_day IS NULL, NULL, {entries}))"
         )
 
     def _update(self, entries: DataFrame, batch: int) -> None:

@@ -11,13 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from repovitals.operators.chains import follow_chains
 from repovitals.operators.columns import literal_table, map_column, zero_filled
-from repovitals.operators.graph import connected_components, follow_chains
+from repovitals.operators.components import connected_components
 from repovitals.operators.histogram import histograms
 from repovitals.operators.ordering import running_totals, top_k
 from repovitals.operators.overlap import overlaps
 from repovitals.operators.skew import hot_keys, skew_join, with_frequency
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, configured, final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -115,11 +116,13 @@ def test_components_of_paths_hubs_and_random_edges(spark):
     assert_rows(connected_components(literal_table(spark, "a int, b int", edges)), wanted)
 
 
-def test_chains_with_branches_gaps_and_cycles(spark):
+@pytest.mark.parametrize("place", ["node", "hash(node)"])
+def test_chains_with_branches_gaps_and_cycles_kept_together_or_scattered(spark, place):
     chance = random.Random(4)
     links = {i: i - 1 for i in range(300)}
     links |= {i: chance.choice([None, -5, *range(300, 500)]) for i in range(300, 500)}
     links |= {500: 500, 501: 502, 502: 501, 503: 502, 504: None}
+    links |= {i: 800 + (i + 1) % 200 for i in range(800, 1000)}
     links |= {i: 150 for i in range(600, 800)}
 
     def walk(node):
@@ -129,7 +132,9 @@ def test_chains_with_branches_gaps_and_cycles(spark):
             node = links[node]
         return None, None, None
 
-    found = follow_chains(literal_table(spark, "node int, next int", links.items()))
+    table = literal_table(spark, "node int, next int", links.items())
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = follow_chains(table.withColumn("place", F.expr(place)), ["place"])
     assert_rows(found, [(node, *walk(node)) for node in links])
 
 
