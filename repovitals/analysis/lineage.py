@@ -38,8 +38,8 @@ def fork_families(repos: DataFrame, commits: DataFrame) -> DataFrame:
     """
     # Linking each name of a list to the smallest takes n edges instead of n * n.
     lists = commits.select(STRING_LIST.decode("repo_names").alias("names"))
-    edges = lists.selectExpr("names", "array_min(names) AS b").selectExpr("explode(names) AS a", "b")
-    edges = checkpointed(edges.distinct())
+    lists = lists.withColumn("b", F.array_min("names"))
+    edges = checkpointed(lists.selectExpr("explode(array_distinct(names)) AS a", "b").distinct())
     names = edges.selectExpr("a AS node").distinct()
     members = scratch_table(
         names.join(connected_components(edges), "node", "left").selectExpr(

@@ -94,14 +94,15 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     names = sorted(variables)
     numbers = F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
     vectors = rows.select(F.transform(numbers, finite_or_null).alias("values"))
-    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
+    positions = list(combinations(range(len(names)), 2))
+    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in positions)
     cells = vectors.selectExpr("values", f"inline(array({pairs}))").selectExpr(
         "a",
         "b",
         "if(values[b] IS NULL, NULL, values[a]) AS x",
         "if(values[a] IS NULL, NULL, values[b]) AS y",
     )
-    every_pair = literal_table(rows.sparkSession, "a int, b int", combinations(range(len(names)), 2))
+    every_pair = literal_table(rows.sparkSession, "a int, b int", positions)
     pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     moments = (
         stack([cells, every_pair])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,15 @@ _UNREADABLE: dict[str, dict[str, Callable[[str], Column]]] = {
     "repo_meta": {"stars": STAR_LIST.is_unreadable, "files": FILE_LIST.is_unreadable},
 }
 
-Check = tuple[str, str, str]
+
+class _Check(NamedTuple):
+    """One line of the validation report. Its two counts are SQL aggregates."""
+
+    table: str
+    column: str
+    name: str
+    n_failed: str
+    n_rows: str = "count(*)"
 
 
 def is_damaged(table: str) -> Column:
@@ -62,37 +71,42 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _table_report(table: str, rows: DataFrame) -> DataFrame:
     """Two scans: one of every column with no shuffle, and one that shuffles nothing but ids."""
-    n_rows, key = F.count("*"), rows.columns[0]
-    cells = {(table, name, "null"): F.expr(f"count_if(`{name}` IS NULL)") for name in rows.columns}
-    for name, is_unreadable in _UNREADABLE.get(table, {}).items():
-        cells[table, name, "unreadable"] = F.count_if(is_unreadable(name))
-    repeated = {(table, key, "repeated"): (n_rows, n_rows - F.count_distinct(F.struct(key)))}
-    counts = {check: (n_rows, n_failed) for check, n_failed in cells.items()}
-    return _report(rows, counts).union(_report(rows, repeated))
+    tests = _UNREADABLE.get(table, {})
+    flagged = rows.withColumns({f"bad_{name}": test(name) for name, test in tests.items()})
+    cells = [_Check(table, name, "null", f"count_if({name} IS NULL)") for name in rows.columns]
+    cells += [_Check(table, name, "unreadable", f"count_if(bad_{name})") for name in tests]
+    key = rows.columns[0]
+    repeats = _Check(table, key, "repeated", f"count(*) - count(DISTINCT struct({key}))")
+    return _report(flagged, cells).union(_report(rows, [repeats]))
 
 
 def _list_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    lists = {"train": "train_repos", "test": "test_repos", "template": "submission_template"}
-    ids = stack(tables[name].selectExpr("repo_id", f"1 AS {kind}") for kind, name in lists.items())
-    per_id = ids.groupBy("repo_id").agg(*(F.count(kind).alias(kind) for kind in lists))
+    train, test, template = lists = "train_repos", "test_repos", "submission_template"
+    ids = stack(tables[name].selectExpr("repo_id", f"1 AS {name}") for name in lists)
+    per_id = ids.groupBy("repo_id").agg(*(F.count(name).alias(name) for name in lists))
 
-    def check(kind: str, name: str, failing: str) -> tuple[Check, tuple[Column, Column]]:
-        n_rows = F.expr(f"coalesce(sum({kind}), 0)")
-        n_failed = F.expr(f"coalesce(sum({kind}) FILTER (WHERE {failing}), 0)")
-        return (lists[kind], "repo_id", name), (n_rows, n_failed)
+    def check(table: str, name: str, failing: str) -> _Check:
+        n_failed = f"sum({table}) FILTER (WHERE {failing})"
+        return _Check(table, "repo_id", name, n_failed, n_rows=f"sum({table})")
 
     checks = [
-        check("test", "in_train", "train > 0"),
-        check("test", "unmatched", "template = 0"),
-        check("template", "unmatched", "test = 0"),
+        check(test, "in_train", f"{train} > 0"),
+        check(test, "unmatched", f"{template} = 0"),
+        check(template, "unmatched", f"{test} = 0"),
     ]
-    return _report(per_id, dict(checks))
+    return _report(per_id, checks)
 
 
-def _report(rows: DataFrame, counts: Mapping[Check, tuple[Column, Column]]) -> DataFrame:
-    lines = [F.struct(*map(F.lit, check), *numbers) for check, numbers in counts.items()]
-    report = rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-    return report.toDF("table_name", "column_name", "check_name", "n_rows", "n_failed")
+def _report(rows: DataFrame, checks: Sequence[_Check]) -> DataFrame:
+    lines = ", ".join(
+        f"""struct('{check.table}' AS table_name,
+            '{check.column}' AS column_name,
+            '{check.name}' AS check_name,
+            coalesce({check.n_rows}, 0) AS n_rows,
+            coalesce({check.n_failed}, 0) AS n_failed)"""
+        for check in checks
+    )
+    return rows.selectExpr(f"inline(array({lines}))")
 
 
 def join_coverage(

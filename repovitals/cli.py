@@ -11,10 +11,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repovitals.features.repos import listed_repos
+from repovitals.features.repos import listed_repos, rows_to_score, train_rows
 from repovitals.functions.times import Recency
 from repovitals.model import boosting, search
-from repovitals.model.ensemble import Ensemble, training_rows
+from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.plans import feature_build, ingest, training
 from repovitals.plans.deliveries import CommitLedger
@@ -23,7 +23,6 @@ from repovitals.queries import evaluation, features, history, profiling, tables
 from repovitals.queries import training as training_queries
 from repovitals.session import get_session
 from repovitals.sources.inputs import FORMATS, Inputs
-from repovitals.sources.schemas import SchemaError
 from repovitals.sources.storage import store
 from repovitals.streaming.commits import CommitAggregates, CommitIngest, DailyCommits
 from repovitals.streaming.feeds import read_feed
@@ -51,8 +50,8 @@ STREAMS = ("ingest", "commits", "daily", "trackers", "scores")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Go from the exports to a submission, skipping the stages that are up to date."""
     settings = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
-    inputs, folds, recency = _inputs(spark, args), _folds(args), _recency(args)
-    training.run_pipeline(inputs, args.work, args.output, settings, folds, recency, args.single_file)
+    places = _inputs(spark, args), args.work, args.output
+    training.run_pipeline(*places, settings, _folds(args), _recency(args), args.single_file)
 
 
 def starter(spark: SparkSession, args: Namespace) -> None:
@@ -65,7 +64,8 @@ def starter(spark: SparkSession, args: Namespace) -> None:
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the exports, store the report and show the checks that some rows fail."""
-    return feature_build.validate_inputs(_inputs(spark, args), args.output).where("n_failed > 0")
+    report = feature_build.validate_inputs(_inputs(spark, args), args.output)
+    return report.where("n_failed > 0").orderBy(report.columns)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -81,14 +81,14 @@ def build(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the stored test features with the saved models, without training."""
     ensemble = _saved_models(spark, args)
-    scores = ensemble.predict(_stored_features(spark, args).where("split = 'test'"))
+    scores = ensemble.predict(rows_to_score(_stored_features(spark, args)))
     store(scores.select("repo_id", *ensemble.member_columns, "pred"), args.output, "test_scores")
 
 
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search boosting settings on the stored features, and show the best."""
     base = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
-    train = training_rows(_stored_features(spark, args))
+    train = train_rows(_stored_features(spark, args))
     trials = search.tune(train, args.trials, base, folds=_folds(args))
     return store(trials, args.output, "trials").where("is_best")
 
@@ -140,8 +140,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("repovitals").setLevel(logging.INFO)
     try:
-        result = args.command(get_session(args.master), args)
-    except (SchemaError, FileNotFoundError, FileExistsError) as problem:
+        result = args.command(get_session(args.master, _assignments(args.conf)), args)
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
         raise SystemExit(f"error: {problem}") from problem
     if result is not None:
         result.show(args.show, truncate=60)
@@ -150,6 +150,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="repovitals", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
     commands = parser.add_subparsers(required=True)
 
@@ -219,9 +222,12 @@ def _model_options(options: ArgumentParser) -> None:
         options.add_argument("--" + setting.name.replace("_", "-"), type=type(setting.default))
 
 
+def _assignments(options: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (option.partition("=") for option in options)}
+
+
 def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
-    paths = {name: path for name, _, path in (option.partition("=") for option in args.table)}
-    return Inputs(spark, args.input, args.format, paths)
+    return Inputs(spark, args.input, args.format, _assignments(args.table))
 
 
 def _recency(args: Namespace) -> Recency:

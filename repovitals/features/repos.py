@@ -24,3 +24,13 @@ def union_splits(train: DataFrame, test: DataFrame) -> DataFrame:
 def listed_repos(inputs: Inputs) -> DataFrame:
     """Every train and test repository with its split, label and full name."""
     return with_repo_url(union_splits(*inputs.read("train_repos", "test_repos")))
+
+
+def train_rows(table: DataFrame) -> DataFrame:
+    """The train split of a table."""
+    return table.where("split = 'train'")
+
+
+def rows_to_score(table: DataFrame) -> DataFrame:
+    """The test split of a table."""
+    return table.where("split = 'test'")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from repovitals.functions.scalars import ieee_divide
 from repovitals.functions.times import Recency
 from repovitals.session import concurrently
 from repovitals.sources.inputs import Inputs
+from repovitals.sources.storage import checkpointed
 
 # Numerator and denominator of each ratio. star_file_ratio is files per star, despite its name.
 _RATIOS = {
@@ -60,8 +62,12 @@ def reductions(inputs: Inputs, recency: Recency = Recency()) -> list[Reduction]:
 
 
 def compute_features(inputs: Inputs, recency: Recency = Recency()) -> DataFrame:
-    """Compute the feature table from the raw exports, decoding each of them once."""
-    steps = [reduction.compute for reduction in reductions(inputs, recency)]
+    """Compute the feature table from the raw exports.
+
+    The exports are reduced side by side and the results are checkpointed, so no export is decoded
+    twice, however often the table is used and whichever executors are lost afterwards.
+    """
+    steps = [partial(_checkpointed, step) for step in reductions(inputs, recency)]
     return assemble(*concurrently(inputs.spark, steps))
 
 
@@ -105,6 +111,10 @@ def changed_values(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.where("old_value IS DISTINCT FROM new_value")
 
 
+def _checkpointed(step: Reduction) -> DataFrame:
+    return checkpointed(step.compute())
+
+
 def _ratio(name: str) -> Column:
     numerator, denominator = _RATIOS[name]
     return ieee_divide(F.col(numerator), F.col(denominator))

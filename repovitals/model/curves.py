@@ -123,7 +123,8 @@ def fit_with_early_stopping(
         best_round = aucs.index(best_auc) + 1 if aucs else None
         models.append(first_rounds(spark, model, best_round) if aucs else model)
         stops.append((fold, sizes[fold], settings.rounds, patience, aucs, best_round, best_auc))
-    return EarlyStopping(replace(ensemble, models=tuple(models)), literal_table(spark, _STOPS, stops))
+    kept = replace(ensemble, models=tuple(models))
+    return EarlyStopping(kept, literal_table(spark, _STOPS, stops))
 
 
 def until_no_improvement(aucs: Sequence[float], patience: int) -> list[float]:

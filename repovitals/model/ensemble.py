@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repovitals.features.names import KEY, MODEL_FEATURES
+from repovitals.features.repos import rows_to_score, train_rows
 from repovitals.model.boosting import FULL, Boosting
 from repovitals.model.folds import Folds
 from repovitals.model.matrix import Markers
@@ -25,18 +26,6 @@ from repovitals.sources.storage import checkpointed, output_path
 _DESCRIPTION = "_ensemble.json"
 
 
-def training_rows(table: DataFrame) -> DataFrame:
-    """The train rows of a stored or checkpointed feature table, laid out for fitting.
-
-    Boosting samples rows by position. A layout that follows from the ids alone, kept in the shared
-    folder, makes the models independent of input order, cluster size and lost executors. Each
-    partition sends a histogram per tree node, so their number grows with the root of the rows.
-    """
-    train = table.where("split = 'train'")
-    partitions = max(2, math.isqrt(train.count()) // 40)
-    return checkpointed(train.repartition(partitions, "repo_id").sortWithinPartitions("repo_id"))
-
-
 @dataclass(frozen=True)
 class Ensemble:
     """Fitted models, where model ``k`` never saw fold ``k``, and how rows are prepared for them."""
@@ -54,17 +43,14 @@ class Ensemble:
         settings: Boosting = FULL,
         folds: Folds = Folds(),
     ) -> Ensemble:
-        """Fit the models side by side on the result of :func:`training_rows`."""
+        """Fit the models side by side. ``train`` is read twice, so store or checkpoint it."""
         unfitted = cls((), tuple(features), folds)
-        rows = folds.assign(unfitted.vectorised(train))
-        rows = rows.withColumn("label", F.expr("double(active)"))
-        if len(rows.select("fold").distinct().take(2)) < 2:
-            raise ValueError("too few training rows: some fold has nothing to be fitted on")
+        rows = _laid_out(folds.assign(unfitted.vectorised(train)))
         fits = [
             partial(settings.classifier().fit, rows.where(f"fold != {fold}"))
             for fold in range(folds.count)
         ]
-        return cls(tuple(concurrently(train.sparkSession, fits)), tuple(features), folds)
+        return replace(unfitted, models=tuple(concurrently(train.sparkSession, fits)))
 
     @property
     def member_columns(self) -> list[str]:
@@ -98,8 +84,8 @@ class Ensemble:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Score a whole feature table: train rows out of fold, test rows by the mean."""
-        train = self.out_of_fold(table.where("split = 'train'"))
-        test = self.predict(table.where("split = 'test'"))
+        train = self.out_of_fold(train_rows(table))
+        test = self.predict(rows_to_score(table))
         return stack([train.select(*KEY, "fold", "active", "pred"), test.select(*KEY, "pred")])
 
     def save(self, spark: SparkSession, folder: str, name: str = "models") -> str:
@@ -149,5 +135,20 @@ def apply_model(
     return model.transform(rows, outputs)
 
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """Fold, label and feature vector, in partitions and an order that follow from the ids alone.
+
+    Boosting samples rows by position, so this makes the models independent of input order, cluster
+    size and lost executors. Each partition sends a histogram per tree node; letting their number
+    grow with the square root of the rows balances that traffic against the scanning.
+    """
+    fold_sizes = [size for _, size in rows.groupBy("fold").count().collect()]
+    if len(fold_sizes) < 2:
+        raise ValueError("too few training rows: some fold has nothing to be fitted on")
+    partitions = max(2, math.isqrt(sum(fold_sizes)) // 40)
+    ordered = rows.repartition(partitions, "repo_id").sortWithinPartitions("repo_id")
+    return checkpointed(ordered.selectExpr("fold", "double(active) AS label", "features"))
+
+
 def _with_probability(model: GBTClassificationModel, rows: DataFrame, name: str) -> DataFrame:
     return apply_model(model, rows, probability=name).withColumn(name, vector_to_array(name)[1])

@@ -81,7 +81,7 @@ def approx_roc_auc(scores: DataFrame, max_error: float = 0.005) -> DataFrame:
     """
     points = round(2 / max_error)
     levels = f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})"
-    accuracy = round(10 / max_error)
+    accuracy = round(50 / max_error)
     sketches = _scored(scores).agg(
         F.expr("count_if(active) AS n_active"),
         F.expr("count_if(NOT active) AS n_inactive"),

@@ -1,7 +1,7 @@
 """Experiments that repeat the cross-validation with other settings or other features.
 
-Each takes the result of ``training_rows``. Every fit and every AUC is a distributed job, and a few
-experiments run side by side. Only one number per experiment is collected.
+Each takes the train rows of a stored or checkpointed feature table. Every fit and every AUC is a
+distributed job, and a few experiments run side by side. Only their outcomes are collected.
 """
 
 from __future__ import annotations

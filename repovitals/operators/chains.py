@@ -26,9 +26,9 @@ def follow_chains(links: DataFrame, nearby: Sequence[str] = ()) -> DataFrame:
     three are null for a walk that never ends.
 
     The rows are cut into blocks in the order of the ``nearby`` columns, and each walk first goes
-    as far as its block allows. Only the nodes at which walks enter a block take part in the rounds
-    of joins that follow. The better ``nearby`` keeps chains together, the fewer those are; the
-    result never depends on it.
+    as far as its block allows. Only the nodes at which walks enter a block take part in the
+    repeated joins that follow. The better ``nearby`` keeps chains together, the fewer those are;
+    the result never depends on it.
     """
     order = [*nearby, "node"]
     blocks = links.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -72,9 +72,9 @@ def _walk_within_blocks(links: DataFrame) -> DataFrame:
 
 
 def _walk_to_the_end(walks: DataFrame) -> DataFrame:
-    """Finish the walks by pointer jumping, which doubles their length in each round.
+    """Finish the walks by pointer jumping, which doubles their length each time.
 
-    Unfinished walks that do end have every length up to the longest, so a round that finishes
+    Unfinished walks that do end have every length up to the longest, so a jump that finishes
     none proves that the rest are cycles. Finished walks are not written again.
     """
     finished: list[DataFrame] = []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repovitals.features.commits import author_totals, commit_links, merged_totals, repo_measures
 from repovitals.functions.times import Recency
+from repovitals.operators.skew import skew_join
 from repovitals.sources.keyed_table import KeyedTable
 
 
@@ -35,10 +36,11 @@ class CommitLedger:
             return False
         totals = author_totals(commit_links(commits), self.recency.covers(F.col("author_time")))
         added = self._authors.apply(totals.withColumn("last_batch", F.lit(batch)), batch)
-        touched = self._authors.read(matching=added.select("repo_url"))
+        names = added.select("repo_url").distinct()
+        touched = self._authors.read(lambda rows: skew_join(rows, names, "repo_url", "left_semi"))
         self._repos.apply(repo_measures(touched, last_batch=self._last_batch), batch)
         return True
 
     def table(self) -> DataFrame:
-        """The features by ``repo_url``, and the highest batch that added to each, ``last_batch``."""
+        """The features by ``repo_url``, with ``last_batch``, the highest that added to them."""
         return self._repos.read()

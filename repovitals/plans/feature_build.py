@@ -47,7 +47,9 @@ def build_in_stages(inputs: Inputs, stages: Stages, recency: Recency = Recency()
     ]
     reduced = concurrently(inputs.spark, reduce_exports)
     reads = [stages.path(step.name) for step in steps]
-    return stages.table(FEATURES, lambda: assemble(*reduced), reads, partition_by=["split"])
+    features = stages.table(FEATURES, lambda: assemble(*reduced), reads, partition_by=["split"])
+    stages.report()
+    return features
 
 
 def refresh_features(inputs: Inputs, stages: Stages, recency: Recency = Recency()) -> DataFrame:

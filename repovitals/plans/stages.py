@@ -73,6 +73,10 @@ class Stages:
         schema = StructType.fromJson(record["schema"])
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
+    def report(self) -> None:
+        """Leave ``outcomes`` in the folder, as ``last_run.json``."""
+        files.write_json(self.spark, f"{self.folder}/last_run.json", self.outcomes)
+
     def _record_path(self, name: str) -> str:
         return f"{self.path(name)}/_stage.json"
 

@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from repovitals.features.names import MODEL_FEATURES, STARTER_FEATURES
-from repovitals.features.repos import listed_repos
+from repovitals.features.repos import listed_repos, rows_to_score, train_rows
 from repovitals.features.table import starter_table
 from repovitals.functions.times import Recency
 from repovitals.model.boosting import FULL, STARTER, Boosting
 from repovitals.model.curves import PATIENCE, fit_with_early_stopping
-from repovitals.model.ensemble import Ensemble, training_rows
+from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.model.metrics import roc_auc
 from repovitals.plans.feature_build import FEATURES, build_in_stages
@@ -45,7 +45,7 @@ def train_and_predict(
     single_file: bool = False,
 ) -> Training:
     """Cross-validate on a stored feature table; write ``scores``, ``metrics`` and a submission."""
-    ensemble = Ensemble.fit(training_rows(features), MODEL_FEATURES, settings, folds)
+    ensemble = Ensemble.fit(train_rows(features), MODEL_FEATURES, settings, folds)
     return _publish(ensemble, features, template, output, single_file)
 
 
@@ -59,7 +59,7 @@ def starter_baseline(
 ) -> Training:
     """Like :func:`train_and_predict`, but on three features that need no log, stopping early."""
     features = checkpointed(starter_table(listed_repos(inputs), inputs["repo_meta"]))
-    train = training_rows(features)
+    train = train_rows(features)
     stopped = fit_with_early_stopping(train, STARTER_FEATURES, settings, folds, patience)
     template = inputs.as_given("submission_template")
     return _publish(stopped.ensemble, features, template, output, single_file)
@@ -85,7 +85,7 @@ def run_pipeline(
 
     @cache
     def fitted() -> Ensemble:
-        return Ensemble.fit(training_rows(features), MODEL_FEATURES, settings, folds)
+        return Ensemble.fit(train_rows(features), MODEL_FEATURES, settings, folds)
 
     def score() -> DataFrame:
         just_fitted = stages.outcomes[MODELS] == RAN
@@ -94,7 +94,7 @@ def run_pipeline(
 
     def submit() -> None:
         template = inputs.as_given("submission_template")
-        write_submission(template, scores.where("split = 'test'"), output, single_file)
+        write_submission(template, rows_to_score(scores), output, single_file)
 
     reads = [stages.path(FEATURES)]
     stages.run(MODELS, lambda: fitted().save(spark, work, MODELS), reads, (settings, folds))
@@ -102,7 +102,9 @@ def run_pipeline(
     reads = [stages.path(SCORES)]
     metrics = stages.table(METRICS, lambda: _pooled_auc(scores), reads)
     results.run(SUBMISSION, submit, [*reads, inputs.paths["submission_template"]], single_file)
-    return _reported(scores, metrics), stages.outcomes | results.outcomes
+    stages.outcomes |= results.outcomes
+    stages.report()
+    return _reported(scores, metrics), stages.outcomes
 
 
 def _publish(
@@ -111,14 +113,14 @@ def _publish(
     scores = store(ensemble.score(features), output, SCORES, ["split"])
     writes = [
         lambda: store(_pooled_auc(scores), output, METRICS),
-        lambda: write_submission(template, scores.where("split = 'test'"), output, single_file),
+        lambda: write_submission(template, rows_to_score(scores), output, single_file),
     ]
     metrics, _ = concurrently(features.sparkSession, writes)
     return _reported(scores, metrics)
 
 
 def _pooled_auc(scores: DataFrame) -> DataFrame:
-    return roc_auc(scores.where("split = 'train'"))
+    return roc_auc(train_rows(scores))
 
 
 def _reported(scores: DataFrame, metrics: DataFrame) -> Training:

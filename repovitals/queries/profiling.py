@@ -8,7 +8,7 @@ from repovitals.analysis import profile, quality, sketches
 from repovitals.features.commits import commit_aggregates, with_commit_measures
 from repovitals.features.metadata import with_comma_counts
 from repovitals.features.names import MODEL_FEATURES
-from repovitals.features.repos import listed_repos, with_repo_url
+from repovitals.features.repos import listed_repos, train_rows, with_repo_url
 from repovitals.features.table import compute_features, with_ratios
 from repovitals.operators.columns import stack
 from repovitals.operators.histogram import histograms
@@ -124,7 +124,7 @@ def approx_log_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_features(spark: SparkSession, folder: str) -> DataFrame:
-    return compute_features(Inputs(spark, folder)).where("split = 'train'")
+    return train_rows(compute_features(Inputs(spark, folder)))
 
 
 def _train_with_commit_features(inputs: Inputs) -> DataFrame:

@@ -2,7 +2,7 @@
 WITH wanted AS (
     SELECT
         *,
-        unnest(generate_series(DATE '2021-01-01', DATE '2022-01-01', INTERVAL 3 MONTH))::DATE AS as_of
+        unnest(range(DATE '2021-01-01', DATE '2022-01-02', INTERVAL 3 MONTH))::DATE AS as_of
     FROM listed
 )
 SELECT split, repo_id, w.as_of, coalesce(COLUMNS(m.* EXCLUDE (repo_url, as_of)), 0)

@@ -14,7 +14,8 @@ counted AS (
 ranked AS (
     SELECT
         *,
-        dense_rank() OVER (PARTITION BY repo_url, as_of ORDER BY by_author DESC, author_name) AS place
+        dense_rank() OVER (PARTITION BY repo_url, as_of ORDER BY by_author DESC, author_name)
+            AS place
     FROM counted
 )
 SELECT

@@ -3,7 +3,8 @@
 WITH parts AS (
     SELECT text, regexp_extract(
         text,
-        '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):(\d\d))?$',
+        '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'
+            || '(?:Z|([+-])(\d\d):(\d\d))?$',
         ['clock', 'sign', 'hours', 'minutes']) AS part
     FROM (SELECT closed_at AS text FROM issues UNION SELECT created_at FROM record_entries)
 )

@@ -14,7 +14,7 @@ SELECT
         cell, string, '§', 'g'), '-?\d+', '#', 'g'), '\s', '', 'g') AS shape,
     [
         {
-            'kind': CASE WHEN token[1] IN ('''', '"') THEN '§' ELSE regexp_replace(token, '-?\d+', '#') END,
+            'kind': if(token[1] IN ('''', '"'), '§', regexp_replace(token, '-?\d+', '#')),
             'value': CASE WHEN token[1] IN ('''', '"') THEN coalesce(array_to_string([
                 CASE
                     WHEN piece[1] != '\' THEN piece

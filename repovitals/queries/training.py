@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repovitals.analysis.profile import prediction_histogram
+from repovitals.features.repos import rows_to_score, train_rows
 from repovitals.features.table import compute_features, starter_table
 from repovitals.model import curves, importance, metrics, search
 from repovitals.model.boosting import QUICK, QUICK_STARTER
-from repovitals.model.ensemble import Ensemble, training_rows
+from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.plans import training
 from repovitals.plans.feature_build import build_features
@@ -35,9 +36,9 @@ def starter_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fold models, load them again, and score the test repositories with those."""
     features = _features(spark, folder)
-    fitted = Ensemble.fit(training_rows(features), settings=QUICK)
+    fitted = Ensemble.fit(train_rows(features), settings=QUICK)
     loaded = Ensemble.load(spark, fitted.save(spark, new_folder(spark, "saved-models")))
-    scores = loaded.predict(features.where("split = 'test'"))
+    scores = loaded.predict(rows_to_score(features))
     return scores.select("repo_id", *loaded.member_columns, "pred")
 
 
@@ -61,7 +62,7 @@ def model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 def model_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Bin the model's out-of-fold and test scores, as a last check before handing them in."""
     features = _features(spark, folder)
-    ensemble = Ensemble.fit(training_rows(features), settings=QUICK)
+    ensemble = Ensemble.fit(train_rows(features), settings=QUICK)
     return prediction_histogram(ensemble.score(features))
 
 
@@ -112,7 +113,7 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
-    return training_rows(_features(spark, folder))
+    return checkpointed(train_rows(compute_features(Inputs(spark, folder))))
 
 
 def _stored_out_of_fold(spark: SparkSession, folder: str, *context: str) -> DataFrame:
@@ -124,7 +125,5 @@ def _stored_out_of_fold(spark: SparkSession, folder: str, *context: str) -> Data
 
 def _stopped_starter(spark: SparkSession, folder: str) -> curves.EarlyStopping:
     repos, meta = Inputs(spark, folder).read("train_repos", "repo_meta")
-    features = checkpointed(starter_table(repos.selectExpr("'train' AS split", "*"), meta))
-    return curves.fit_with_early_stopping(
-        training_rows(features), settings=QUICK_STARTER, patience=QUICK_PATIENCE
-    )
+    train = checkpointed(starter_table(repos, meta))
+    return curves.fit_with_early_stopping(train, settings=QUICK_STARTER, patience=QUICK_PATIENCE)

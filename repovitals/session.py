@@ -18,6 +18,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,11 +52,13 @@ def is_broadcastable(rows: DataFrame) -> bool:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that only a task or two would read, before costly work on every row.
 
-    Larger tables have enough splits of their own and are not shuffled.
+    A few files of less than a Parquet row group's usual size cannot be split. Anything larger has
+    enough tasks of its own and is never shuffled here.
     """
-    if estimated_bytes(rows) in _BYTES_WORTH_DEALING_OUT:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) not in _BYTES_WORTH_DEALING_OUT:
+        return rows
+    return rows.repartition(cores) if 2 * len(rows.inputFiles()) < cores else rows
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:

@@ -19,9 +19,9 @@ _DIALECT = {"header": True, "escape": '"'}
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a CSV file or folder, giving the named columns their declared types.
 
-    Columns are found by header name, in any order, and undeclared ones are read as text. The
-    files of a folder must share one header. A cell that does not fit its type stops the job.
-    Fields may span lines, so one task reads each file: export large tables as many files.
+    Columns are found by header name, in any order. Undeclared ones are read as text, and an index
+    column without a name is dropped. The files of a folder must share one header, and a cell that
+    does not fit its type stops the job. Fields may span lines, so one task reads each file.
     """
     # Spark turns "" into null unless the null marker is some text that never occurs.
     null_marker = uuid.uuid4().hex
@@ -31,7 +31,8 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     # When Spark checks the header of each file, a column without a name shows as the marker.
     names = [null_marker if name == f"_c{place}" else name for place, name in enumerate(header)]
     schema = ddl({name: columns.get(name, "string") for name in names})
-    return spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
+    rows = spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
+    return rows.drop(null_marker)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:

@@ -13,10 +13,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
+def require_path(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless there is a file or folder at the path."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -29,6 +30,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Relative name, size and modification time of each file that Spark would read at the path."""
+    require_path(spark, path)
     system, location = _locate(spark, path)
 
     def walk(current: Any, prefix: str) -> Iterator[tuple[str, int, int]]:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repovitals.session import concurrently
 from repovitals.sources.csv import read_csv
+from repovitals.sources.files import require_path
 from repovitals.sources.schemas import EXPORTS, require_types
 
 FORMATS = ("parquet", "csv")
@@ -18,7 +20,7 @@ class Inputs:
     """The exports in one folder, each a file or folder called ``<table>.<file_format>``.
 
     ``paths`` points single tables elsewhere, for example at a sample of the commit log. A path
-    that ends in ``.csv`` is read as CSV, and any other as Parquet.
+    like ``x.csv`` or ``x.csv.gz`` is read as CSV, and any other as Parquet.
     """
 
     def __init__(
@@ -39,9 +41,11 @@ class Inputs:
 
     def as_given(self, table: str) -> DataFrame:
         """A table with every column it has, once the required ones are found to be in order."""
-        if self.paths[table].rstrip("/").endswith(".csv"):
-            return read_csv(self.spark, self.paths[table], EXPORTS[table])
-        rows = self.spark.read.parquet(self.paths[table])
+        path = self.paths[table]
+        require_path(self.spark, path)
+        if ".csv" in PurePosixPath(path).suffixes:
+            return read_csv(self.spark, path, EXPORTS[table])
+        rows = self.spark.read.parquet(path)
         require_types(table, rows, EXPORTS[table])
         return rows
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,16 +64,16 @@ class KeyedTable:
         files.write_json(self.spark, self._manifest_path, manifest)
         return stored
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching`` on its key columns."""
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``only`` may filter them by key, before the parts are combined."""
         manifest = self._manifest()
         if not manifest["parts"]:
             raise FileNotFoundError(f"no batch has been applied to {self.folder}")
         schema = StructType.fromJson(manifest["schema"])
         paths = [f"{self.folder}/part={number}" for number in manifest["parts"]]
         rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if only is not None:
+            rows = only(rows)
         if len(paths) > 1:
             values = [name for name in schema.names if name not in self.keys]
             newest = (F.expr(f"max_by(`{name}`, part) AS `{name}`") for name in values)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +14,6 @@ from repovitals.operators.skew import skew_join
 from repovitals.plans.deliveries import CommitLedger
 from repovitals.session import concurrently
 from repovitals.sources.keyed_table import KeyedTable
-from repovitals.sources.storage import store
 from repovitals.streaming.feeds import StreamJob, upsert_updates
 
 
@@ -30,33 +27,26 @@ def match_commits(commits: DataFrame, repos: DataFrame) -> DataFrame:
 
 
 class CommitIngest(StreamJob):
-    """Append arriving commits to ``matches``, and copy the damaged ones to ``quarantine``.
-
-    Each batch has its own partition in both, which a replay of the batch replaces.
-    """
+    """Append arriving commits to ``matches``, and copy the damaged ones to ``quarantine``."""
 
     def start(self, commits: DataFrame, repos: DataFrame) -> StreamingQuery:
         """Match a stream of commits against the fixed table of listed repositories."""
 
-        def append(batch: DataFrame, number: int) -> None:
-            outputs = {
-                "matches": match_commits(batch, repos),
-                "quarantine": batch.where(is_damaged("commits")),
-            }
+        def ingest(arrived: DataFrame, batch: int) -> None:
             writes = [
-                partial(store, rows, f"{self.folder}/{name}", f"batch={number}")
-                for name, rows in outputs.items()
+                lambda: self._append("matches", match_commits(arrived, repos), batch),
+                lambda: self._append("quarantine", arrived.where(is_damaged("commits")), batch),
             ]
-            concurrently(batch.sparkSession, writes)
+            concurrently(arrived.sparkSession, writes)
 
-        return self._launch(commits.writeStream.foreachBatch(append))
+        return self._launch(commits.writeStream.foreachBatch(ingest))
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/matches").drop("batch")
+        return self._appended("matches")
 
     def quarantine(self) -> DataFrame:
         """The rows with an unreadable cell, as they came."""
-        return self.spark.read.parquet(f"{self.folder}/quarantine").drop("batch")
+        return self._appended("quarantine")
 
 
 class CommitAggregates(StreamJob):
@@ -106,7 +96,9 @@ class DailyCommits(StreamJob):
             array(
                 struct('day' AS kind, string(NULL) AS name),
                 struct('author' AS kind, author_name AS name)),
-            transform(coalesce(repo_names, array()), repo -> struct('repo' AS kind, repo AS name)))"""
+            transform(
+                coalesce(repo_names, array()),
+                repo -> struct('repo' AS kind, repo AS name)))"""
         days = narrow_commits(commits).withColumn("commit_day", utc_day("author_time"))
         return days.selectExpr(
             "commit_day", "is_merge", f"inline(if(commit_day IS NULL, NULL, {entries}))"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from repovitals.sources.keyed_table import KeyedTable
 from repovitals.sources.schemas import EXPORTS, ddl
+from repovitals.sources.storage import store
 
 
 def read_feed(
@@ -41,6 +42,13 @@ class StreamJob(ABC):
         progress = f"{self.folder}/progress"
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
+    def _append(self, name: str, rows: DataFrame, batch: int) -> None:
+        """Add a batch to a table as a partition of its own, which a replay replaces."""
+        store(rows, f"{self.folder}/{name}", f"batch={batch}")
+
+    def _appended(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}").drop("batch")
+
 
 def upsert_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
     """Apply the rows that a stateful aggregation changed in one batch."""

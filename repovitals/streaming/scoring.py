@@ -5,26 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from repovitals.features.repos import with_repo_url
+from repovitals.features.repos import rows_to_score, with_repo_url
 from repovitals.model.ensemble import Ensemble
 from repovitals.streaming.feeds import StreamJob
 
 
 class RepoScores(StreamJob):
-    """Append a score for each arriving repository. Spark's file sink writes each exactly once."""
+    """Append a score for each arriving repository to ``scores``."""
 
     def start(self, repos: DataFrame, features: DataFrame, ensemble: Ensemble) -> StreamingQuery:
         """Score a stream of repositories from the test rows of a stored feature table.
 
         A repository that the table does not know is scored with all its features missing.
         """
-        stored = features.where("split = 'test'").drop("repo_url")
-        known = with_repo_url(repos).join(stored, "repo_id", "left")
-        scores = ensemble.predict(known).select("repo_id", "repo_url", "pred")
-        return self._launch(scores.writeStream.format("parquet").option("path", self._scores()))
+        stored = rows_to_score(features).drop("repo_url")
 
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(self._scores())
+        def score(arrived: DataFrame, batch: int) -> None:
+            # The outer join alone would shuffle the whole table for every small batch.
+            found = stored.join(arrived, "repo_id", "left_semi")
+            scores = ensemble.predict(with_repo_url(arrived).join(found, "repo_id", "left"))
+            self._append("scores", scores.select("repo_id", "repo_url", "pred"), batch)
+
+        return self._launch(repos.writeStream.foreachBatch(score))
 
-    def _scores(self) -> str:
-        return f"{self.folder}/scores"
+    def table(self) -> DataFrame:
+        return self._appended("scores")

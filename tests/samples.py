@@ -11,6 +11,9 @@ def files(*entries):
     return repr([{"name": name, "size": size} for name, size in entries])
 
 
+TWO_REPOS = "['acme/alpha', 'acme/delta']"
+SHARED_MERGE = ("c2", "2021-12-01 00:00:01", "ann", 9, "a\nb", "['p1', 'p2']", TWO_REPOS)
+
 GOLDEN = {
     "train_repos": [
         ("r1", "acme", "alpha", True),
@@ -41,7 +44,7 @@ GOLDEN = {
     ],
     "commits": [
         ("c1", "2021-12-01 00:00:00", "ann", 0, "fix", "['p1']", "['acme/alpha']"),
-        ("c2", "2021-12-01 00:00:01", "ann", 9, "a\nb", "['p1', 'p2']", "['acme/alpha', 'acme/delta']"),
+        SHARED_MERGE,
         ("c3", "2021-06-01 00:00:00", None, -5, None, "[]", "['acme/alpha']"),
         ("c4", "2021-06-02 00:00:00", "bo", 0, "日本語", "['p1']", "['acme/alpha', 'ghost/x']"),
         ("c5", None, "cy", 0, "skip", "['p1']", "['bob/gamma']"),
@@ -93,6 +96,7 @@ GOLDEN_FEATURES = {
 }
 
 ROUGH_TEXT = ' "a", \\ \r\nb\n\r#🙂 \\'
+ODD_SPELLING = r"""["a/b/c",'\x2fnull']"""
 
 # Nulls, repeats, near misses, shared names, an id in both lists, damage, and a cycle of parents.
 _ODD_ROWS = {
@@ -120,9 +124,9 @@ _ODD_ROWS = {
         ("unlisted", stars("2021-12-24T10:00:00"), files(("README.md", 100))),
     ],
     "commits": [
-        GOLDEN["commits"][1],
+        SHARED_MERGE,
         ("c2", "2020-02-29 23:59:59", "Ann", None, "", "['c1']", "['a/b/c', 'a/b/c']"),
-        ("c7", "2037-01-01 00:00:00", "", 60, ROUGH_TEXT, "['c2', 'c1']", "[\"a/b/c\",'\\x2fnull']"),
+        ("c7", "2037-01-01 00:00:00", "", 60, ROUGH_TEXT, "['c2', 'c1']", ODD_SPELLING),
         ("c8", "2021-02-30 00:00:00", "bo", 0, "null", "['c9']", "['bob/gamma', 'cara/eps']"),
         ("c9", "2021-10-01 00:00:00", None, 0, " ", "['c8']", "['acme/beta', \"it's/x\"]"),
         ("ca", "2021-12-31 23:00:00", "bo", 0, "m", "['c8']", "['acme/alp"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repovitals.sources.schemas import EXPORTS
 
-_ARROW = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
+_ARROW = {"string": "string", "bigint": "int64", "boolean": "bool", "double": "float64"}
 
 
 def data_folder(scale: str) -> str:

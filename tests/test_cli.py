@@ -11,7 +11,7 @@ from tests.support import data_folder, write_export
 
 @pytest.fixture
 def command(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "get_session", lambda master: spark)
+    monkeypatch.setattr(cli, "get_session", lambda master, settings: spark)
 
     def run(line):
         cli.main(line.split())
@@ -54,3 +54,5 @@ def test_a_wrong_export_ends_with_a_plain_message(command, golden_folder, tmp_pa
     mixed_up = f"--input {golden_folder} --table issues={golden_folder}/pulls.parquet"
     with pytest.raises(SystemExit, match="error: issues lacks the required columns"):
         command(f"validate {mixed_up} --output {tmp_path}")
+    with pytest.raises(SystemExit, match="error: .*csv does not exist"):
+        command(f"build --input {golden_folder} --format csv --work {tmp_path}")

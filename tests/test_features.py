@@ -12,7 +12,7 @@ import pytest
 
 from repovitals.features.commits import commit_aggregates, with_commit_features_as_of
 from repovitals.features.names import ALL_FEATURES, FEATURE_SETS, FINAL_FEATURES, MODEL_FEATURES
-from repovitals.features.table import changed_values, compute_features
+from repovitals.features.table import assemble, changed_values, compute_features, reductions
 from repovitals.functions.times import Recency
 from repovitals.model.matrix import model_matrix
 from repovitals.operators.columns import literal_table
@@ -39,18 +39,21 @@ def test_without_any_data_only_the_final_features_stay_unfilled(spark, tmp_path)
     (row,) = compute_features(Inputs(spark, folder)).collect()
     assert all(row[name] == 0 for name in ALL_FEATURES if name not in FINAL_FEATURES)
     known = {name: row[name] for name in FINAL_FEATURES if row[name] is not None}
-    assert known == pytest.approx({"author_timezonedelta_ave": math.nan, "owner_cnt": 1}, nan_ok=True)
+    wanted = {"author_timezonedelta_ave": math.nan, "owner_cnt": 1}
+    assert known == pytest.approx(wanted, nan_ok=True)
 
 
 def test_recency_is_a_setting(spark, golden_folder):
     features = compute_features(Inputs(spark, golden_folder), Recency(date(2021, 6, 8), 7))
-    assert_rows(features.where("repo_id = 'r1'").select("n_recent_commits", "n_recent_stars"), [(3, 3)])
+    first = features.where("repo_id = 'r1'").first()
+    assert (first.n_recent_commits, first.n_recent_stars) == (3, 3)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_author_shares_with_every_kind_of_tie(spark):
     chance = random.Random(6)
-    links = [(f"o/{chance.randrange(300)}", chance.choice([None, "", "a", "A"])) for _ in range(1500)]
+    authors = [None, "", "a", "A"]
+    links = [(f"o/{chance.randrange(300)}", chance.choice(authors)) for _ in range(1500)]
     rows = [("c", "2020-01-01 00:00:00", who, 0, "", "[]", repr([repo])) for repo, who in links]
     wanted = []
     for repo in {repo for repo, _ in links}:
@@ -72,7 +75,8 @@ def test_past_features_when_most_repositories_share_a_name_or_lack_one(spark, go
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_plan_stays_in_the_jvm_and_scans_each_log_once(spark, golden_folder):
-    plan = final_plan(compute_features(Inputs(spark, golden_folder)))
+    steps = reductions(Inputs(spark, golden_folder))
+    plan = final_plan(assemble(*(step.compute() for step in steps)))
     assert not re.search("Python|Cartesian|NestedLoop|Window|SinglePartition|Broadcast", plan)
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert sum("author_date" in scan for scan in scans) == 1

@@ -20,7 +20,7 @@ from repovitals.functions.times import Recency, iso_time, plain_time, utc_day, u
 from repovitals.operators.columns import literal_table
 from tests.support import assert_rows, configured, rows_of
 
-TRICKY = ["'", '"', "\\", ", ", "', '", "]", "}, {", ",]", "None", "True", "\n", "\xa0", "\U000e0001"]
+TRICKY = [*"'\"\\]\n\xa0\U000e0001", ", ", "', '", "}, {", ",]", "None", "True"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=5).map("".join)
 SCALARS = st.none() | st.booleans() | st.integers() | TEXTS
 SIZES = st.none() | st.integers(-(2**63), 2**63 - 1)
@@ -39,7 +39,9 @@ def test_string_lists_survive_repr(spark, lists):
         assert evaluate(spark, map(spell, lists), STRING_LIST.decode("cell")) == lists
 
 
-RECORDS = st.fixed_dictionaries({}, optional={"name": st.none() | TEXTS, "size": SIZES, "x": SCALARS})
+RECORDS = st.fixed_dictionaries(
+    {}, optional={"name": st.none() | TEXTS, "size": SIZES, "x": SCALARS}
+)
 
 
 @PROPERTY
@@ -73,9 +75,10 @@ def test_spellings_that_repr_never_uses_read_as_in_python(spark):
 @pytest.mark.parametrize(
     ("form", "whole", "others"),
     [
-        (STRING_LIST, "['a', \"b'\", 'c\\'']", ["['a']x", "[1]", "[None]", "[,]", "['a'b']", "[']"]),
+        (STRING_LIST, "['a', \"b'\", 'c\\'']", ["['a']x", "[1]", "[None]", "[,]", "['a'b']"]),
+        (STRING_LIST, "['']", ["[']", "['' '']"]),
         (STRING_LIST, "['a']", ["['\\x4']", "['\\U00110000']", "['a\nb']", "['a\\']", "('a',)"]),
-        (STAR_LIST, "[{'created_at': 'x'}]", ["[{'created_at': 1}]", "['x']", "{'created_at': 'x'}"]),
+        (STAR_LIST, "[{'created_at': ''}]", ["[{'created_at': 1}]", "['x']", "{'created_at': ''}"]),
         (FILE_LIST, "[{'name': 'a', 'size': 1}]", ["[{'size': True}]", "[{'size': 01}]", "[f(1)]"]),
     ],
 )
@@ -136,11 +139,13 @@ def test_division_by_zero_is_a_value(spark, ansi):
 
 def test_only_finite_values_are_kept(spark):
     values = [1.5, -1e308, math.inf, -math.inf, math.nan, None]
-    assert evaluate(spark, values, finite_or_null(F.col("cell")), "double") == values[:2] + [None] * 4
+    kept = evaluate(spark, values, finite_or_null(F.col("cell")), "double")
+    assert kept == values[:2] + [None] * 4
 
 
 def test_occurrences_do_not_overlap(spark):
-    assert evaluate(spark, ["é.é.é.é", "", "éxé", None], occurrences("cell", "é.é")) == [2, 0, 0, None]
+    cells = ["é.é.é.é", "", "éxé", None]
+    assert evaluate(spark, cells, occurrences("cell", "é.é")) == [2, 0, 0, None]
 
 
 def test_md5_buckets_have_known_values(spark):

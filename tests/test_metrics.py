@@ -56,8 +56,10 @@ def test_log_loss_is_finite_and_one_half_means_inactive(spark):
 
 def test_fold_report_pools_scores_and_shows_empty_folds(spark):
     rows = [(0, True, 0.9), (0, False, 0.8), (1, True, 0.2), (1, False, 0.1)]
-    report = metrics.fold_report(literal_table(spark, "fold int, active boolean, pred double", rows), 3)
-    wanted = [(-1, 4, 2, 0.75, 0.5), (0, 2, 1, 1.0, 0.5), (1, 2, 1, 1.0, 0.5), (2, 0, 0, None, None)]
+    scores = literal_table(spark, "fold int, active boolean, pred double", rows)
+    report = metrics.fold_report(scores, 3)
+    wanted = [(0, 2, 1, 1.0, 0.5), (1, 2, 1, 1.0, 0.5), (2, 0, 0, None, None)]
+    wanted += [(metrics.POOLED, 4, 2, 0.75, 0.5)]
     assert_rows(report.drop("log_loss"), wanted)
 
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from repovitals.analysis.profile import prediction_histogram
-from repovitals.features.names import MODEL_FEATURES, STARTER_FEATURES
+from repovitals.features.names import MODEL_FEATURES
+from repovitals.features.repos import train_rows
 from repovitals.features.table import compute_features
 from repovitals.model import curves, importance, metrics, search
 from repovitals.model.boosting import QUICK, QUICK_STARTER, first_rounds
-from repovitals.model.ensemble import Ensemble, training_rows
+from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.schemas import SchemaError
@@ -31,7 +32,7 @@ def features(spark):
 
 @pytest.fixture(scope="module")
 def train(features):
-    return training_rows(features)
+    return train_rows(features)
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +44,8 @@ def ensemble(train):
 def planted(spark):
     """Rows whose label depends on ``a`` and ``b`` alone."""
     columns = [f"pmod(hash(id, '{name}'), 100) AS {name}" for name in "abcdefgh"]
-    rows = spark.range(3_000).selectExpr("'train' AS split", "string(id) AS repo_id", *columns)
-    return training_rows(rows.withColumn("active", F.expr("a > 40 AND b > 50")))
+    rows = spark.range(3_000).selectExpr("string(id) AS repo_id", *columns)
+    return rows.withColumn("active", F.expr("a > 40 AND b > 50"))
 
 
 def held_out(ensemble, train):
@@ -59,7 +60,8 @@ def test_the_model_beats_the_last_commit_on_held_out_rows(ensemble, train):
 def test_every_row_gets_one_probability(ensemble, features):
     scores = checkpointed(ensemble.score(features))
     assert_rows(scores.select("split", "repo_id", "active"), features.select(features.columns[:3]))
-    assert all(0 < row.pred < 1 and (row.fold is None) == (row.split == "test") for row in scores.collect())
+    for row in scores.collect():
+        assert 0 < row.pred < 1 and (row.fold is None) == (row.split == "test")
     binned = prediction_histogram(scores).groupBy("split").agg(F.sum("n_repos"))
     assert_rows(binned, features.groupBy("split").count())
 
@@ -75,7 +77,7 @@ def test_a_row_is_scored_by_a_model_that_never_saw_its_label(train):
 
 
 def test_models_do_not_depend_on_input_order_and_longer_ones_begin_alike(spark, ensemble, features):
-    shuffled = training_rows(features.repartition(7).sortWithinPartitions(F.desc("n_stars")))
+    shuffled = train_rows(features.repartition(7).sortWithinPartitions(F.desc("n_stars")))
     short = Ensemble.fit(shuffled, settings=replace(QUICK, rounds=3))
     cut = replace(ensemble, models=tuple(first_rounds(spark, m, 3) for m in ensemble.models))
     assert_rows(held_out(short, shuffled), held_out(cut, shuffled))
@@ -113,7 +115,8 @@ def test_importance_counts_the_splits_of_the_saved_trees(spark, ensemble, tmp_pa
     nodes = spark.read.parquet(f"{tmp_path}/model/data").select("nodeData.*").collect()
     used = [MODEL_FEATURES[node.split.featureIndex] for node in nodes if node.leftChild >= 0]
     totals = (QUICK.rounds, len(nodes) - len(used))
-    assert_rows(by_fold.where("fold_no = 3"), [(3, n, used.count(n), *totals) for n in MODEL_FEATURES])
+    wanted = [(3, name, used.count(name), *totals) for name in MODEL_FEATURES]
+    assert_rows(by_fold.where("fold_no = 3"), wanted)
 
     ranking = sorted(importance.importance_ranking(by_fold).collect(), key=lambda row: row.place)
     assert ranking == sorted(ranking, key=lambda row: (-sum(row.by_fold), row.feature))
@@ -131,7 +134,7 @@ def test_patience_needs_a_strictly_better_auc(aucs, kept):
 
 def test_early_stopping_keeps_the_best_round(spark, train, tmp_path):
     settings = replace(QUICK_STARTER, rounds=500, max_depth=3)
-    stopped = curves.fit_with_early_stopping(train, STARTER_FEATURES, settings, TWO_FOLDS, patience=2)
+    stopped = curves.fit_with_early_stopping(train, settings=settings, folds=TWO_FOLDS, patience=2)
     kept = Ensemble.load(spark, stopped.ensemble.save(spark, str(tmp_path)))
     scores = rows_of(held_out(kept, train))
     for stop in stopped.report.collect():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import date
 
@@ -77,14 +78,16 @@ def test_damaged_commits_are_kept_flagged_and_copied_as_they_came(spark, odd_csv
 )
 def test_other_damage_is_quarantined(spark, odd_csv, tmp_path, job, name, damaged):
     job(odd_csv, str(tmp_path))
-    assert {row[0] for row in spark.read.parquet(f"{tmp_path}/quarantine/{name}").collect()} == damaged
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/{name}")
+    assert {row[0] for row in quarantine.collect()} == damaged
 
 
 def test_samples_keep_whole_commits_and_can_stand_in_for_the_log(spark, tmp_path):
     inputs = Inputs(spark, data_folder("sf0.01"))
     samples, log = ingest.sample_commits(inputs, str(tmp_path)), rows_of(inputs["commits"])
     for percent in (10, 1):
-        sample = Inputs(spark, "", paths={"commits": f"{tmp_path}/commit_sample_{percent}"})["commits"]
+        paths = {"commits": f"{tmp_path}/commit_sample_{percent}"}
+        sample = Inputs(spark, data_folder("sf0.01"), paths=paths)["commits"]
         kept = {row[0] for row in rows_of(sample)}
         wanted = len({row[0] for row in log}) * percent / 100
         assert abs(len(kept) - wanted) <= 5 * wanted**0.5
@@ -105,6 +108,7 @@ def test_stages_run_only_when_missing_damaged_or_out_of_date(spark, tmp_path):
     def build(recency=Recency()):
         stages = Stages(spark, str(work))
         feature_build.build_in_stages(Inputs(spark, folder), stages, recency)
+        assert json.loads((work / "last_run.json").read_text()) == stages.outcomes
         return those_that_ran(stages.outcomes)
 
     # A broken export, made up for the test, stops the first run.
@@ -117,14 +121,16 @@ def test_stages_run_only_when_missing_damaged_or_out_of_date(spark, tmp_path):
 
     next((work / "issue_aggregates").glob("part-*")).write_text("half")
     assert build() == {"issue_aggregates", "features"}
-    assert_matches_sql(Stages(spark, str(work)).stored("features"), folder, statement("feature_table"))
+    stored = Stages(spark, str(work)).stored("features")
+    assert_matches_sql(stored, folder, statement("feature_table"))
     assert build(Recency(date(2020, 1, 1))) == {"file_features", "commit_aggregates", "features"}
 
 
 def test_a_refresh_lists_what_a_new_export_changes(spark, tmp_path):
     inputs = Inputs(spark, write_exports(tmp_path / "in", GOLDEN))
     feature_build.build_in_stages(inputs, Stages(spark, f"{tmp_path}/work"))
-    reworded = [(*row[:4], "12345", *row[5:]) if row[0] == "c6" else row for row in GOLDEN["commits"]]
+    *others, last = GOLDEN["commits"]
+    reworded = [*others, (*last[:4], "12345", *last[5:])]
     write_export(tmp_path / "in" / "commits.parquet", "commits", reworded)
 
     stages = Stages(spark, f"{tmp_path}/work")
@@ -160,7 +166,8 @@ def test_deliveries_in_any_order_repeated_or_cut_off(spark, odd_folder, tmp_path
 def test_a_single_file_submission_follows_the_template(spark, tmp_path):
     rows = [("z", 0.5, "x"), ("007", 0.5, "y"), ("a,b", 0.5, "z")]
     template = literal_table(spark, "repo_id string, pred double, note string", rows)
-    scores = literal_table(spark, "repo_id string, pred double", [("007", 1 / 3), ("z", 1.0), ("q", 0.0)])
+    predictions = [("007", 1 / 3), ("z", 1.0), ("q", 0.0)]
+    scores = literal_table(spark, "repo_id string, pred double", predictions)
     submission.write_submission(template, scores, str(tmp_path))
     submission.write_submission(template, scores, str(tmp_path), single_file=True)
     (file,) = (tmp_path / "submission").glob("*.csv")
@@ -190,6 +197,7 @@ def test_the_starter_beats_the_star_count_on_held_out_rows(spark, tmp_path):
     folder = data_folder("sf0.01")
     result = training.starter_baseline(Inputs(spark, folder), str(tmp_path), QUICK_STARTER)
     stars = f"FROM train_repos LEFT JOIN ({statement('comma_counts')}) USING (repo_id)"
-    assert result.auc > pairwise_auc(run_sql(folder, f"SELECT active, coalesce(n_stars, -1) {stars}")[1])
+    _, by_stars = run_sql(folder, f"SELECT active, coalesce(n_stars, -1) {stars}")
+    assert result.auc > pairwise_auc(by_stars)
     test_scores = result.scores.where("split = 'test'").select("repo_id", "pred")
     assert_rows(submission.read_submission(spark, str(tmp_path)), test_scores)

@@ -32,7 +32,8 @@ def log(spark):
 
 @pytest.fixture(scope="module")
 def links(log):
-    return [(names[2:-2], author) for names, author in rows_of(log.select("repo_names", "author_name"))]
+    rows = rows_of(log.select("repo_names", "author_name"))
+    return [(names[2:-2], author) for names, author in rows]
 
 
 def test_member_estimates(log, links):

@@ -28,9 +28,9 @@ def test_csv_keeps_text_exactly(spark, tmp_path):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "train_repos.csv").write_text('active,,repo,owner,repo_id\nTrue,x,"",,007\n')
-    repos = Inputs(spark, str(tmp_path), "csv")["train_repos"]
+    repos = Inputs(spark, str(tmp_path), "csv").as_given("train_repos")
     assert dict(repos.dtypes) == EXPORTS["train_repos"]
-    assert_rows(repos, [("007", None, "", True)])
+    assert_rows(repos.select(*EXPORTS["train_repos"]), [("007", None, "", True)])
 
 
 def test_csv_without_a_required_column_is_refused(spark, tmp_path):
@@ -39,7 +39,9 @@ def test_csv_without_a_required_column_is_refused(spark, tmp_path):
         Inputs(spark, str(tmp_path), "csv")["test_repos"]
 
 
-@pytest.mark.parametrize("second_file", ["state,repo_id,pull_id\n1,r,2\n", "pull_id,repo_id,state\nx,r,s\n"])
+@pytest.mark.parametrize(
+    "second_file", ["state,repo_id,pull_id\n1,r,2\n", "pull_id,repo_id,state\nx,r,s\n"]
+)
 def test_csv_never_guesses(spark, tmp_path, second_file):
     (tmp_path / "a.csv").write_text("pull_id,repo_id,state\n1,r,2\n2,r,3\n")
     (tmp_path / "b.csv").write_text(second_file)
@@ -107,7 +109,7 @@ def test_keyed_table_can_add_up_and_read_some_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], [F.sum("n").alias("n")], max_parts=2)
     for number in range(4):
         table.apply(pairs(spark, ("a", 1), ("b", number)), number)
-    assert_rows(table.read(matching=pairs(spark, ("b", 0), ("b", 0)).select("key")), [("b", 6)])
+    assert_rows(table.read(only=lambda rows: rows.where("key = 'b'")), [("b", 6)])
 
 
 def test_keyed_table_ignores_a_batch_that_was_cut_off(spark, tmp_path):

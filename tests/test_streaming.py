@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from repovitals.features.repos import listed_repos
+from repovitals.features.repos import listed_repos, rows_to_score, train_rows
 from repovitals.features.trackers import tracker_features
 from repovitals.model.boosting import QUICK
-from repovitals.model.ensemble import Ensemble, training_rows
+from repovitals.model.ensemble import Ensemble
 from repovitals.plans.feature_build import build_features
 from repovitals.queries.sql import statement
 from repovitals.sources.inputs import Inputs
@@ -45,14 +45,16 @@ def deliver(spark, tmp_path, monkeypatch):
         return for_each_batch(writer, write_and_fail)
 
     def run(start, tables):
-        start(*(read_feed(spark, table, f"{tmp_path}/{table}") for table in tables)).awaitTermination()
+        feeds = [read_feed(spark, table, f"{tmp_path}/{table}") for table in tables]
+        start(*feeds).awaitTermination()
 
     def deliver(start, *tables, crash=True):
         for number in range(3):
             for table in tables:
                 write_export(tmp_path / table / f"{number}.parquet", table, ODD[table][number::3])
             if crash and number == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+                fails = pytest.raises(StreamingQueryException, match="lost the connection")
+                with monkeypatch.context() as patch, fails:
                     patch.setattr(DataStreamWriter, "foreachBatch", failing_afterwards)
                     run(start, tables)
             else:
@@ -100,7 +102,7 @@ def test_tracker_features(spark, inputs, deliver, tmp_path):
 def test_scores(spark, inputs, deliver, tmp_path):
     features = build_features(inputs, str(tmp_path))
     settings = replace(QUICK, rounds=2, min_rows_per_leaf=1)
-    ensemble = Ensemble.fit(training_rows(features), settings=settings)
+    ensemble = Ensemble.fit(train_rows(features), settings=settings)
     job = RepoScores(spark, f"{tmp_path}/job")
     deliver(partial(job.start, features=features, ensemble=ensemble), "test_repos", crash=False)
-    assert_rows(job.table(), ensemble.predict(features.where("split = 'test'")).select(job.table().columns))
+    assert_rows(job.table(), ensemble.predict(rows_to_score(features)).select(job.table().columns))
