@@ -39,9 +39,9 @@ def recent_activity(
         return [F.count_if(w.covers(instant)).alias(f"{name}_{d}") for d, w in windows.items()]
 
     authored = F.col("author_time")
+    # Readable dates sort as text, so the scan itself can skip the old commits.
     by_name = (
-        commit_links(commits)
-        .where(longest.covers(authored))
+        commit_links(commits.where(F.col("author_date") >= longest.start.isoformat()))
         .groupBy("repo_url", "author_name")
         .agg(*per_window("commits", authored))
         .groupBy("repo_url")

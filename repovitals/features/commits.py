@@ -20,6 +20,8 @@ from repovitals.operators.columns import zero_filled
 from repovitals.operators.ordering import top_k
 from repovitals.operators.skew import skew_join
 
+BY_AUTHOR = ("repo_url", "author_name")
+
 # How the totals of two sets of commits combine into the totals of both.
 _MERGE_BY = {
     "n_commits": "sum",
@@ -70,11 +72,9 @@ def commit_links(commits: DataFrame) -> DataFrame:
     return narrow_commits(commits).withColumn("repo_url", names).drop("repo_names")
 
 
-def author_totals(
-    links: DataFrame, is_recent: Column, keys: Sequence[str] = ("repo_url",)
-) -> DataFrame:
-    """What each author contributed to each repository. A null name is one author."""
-    return links.groupBy(*keys, "author_name").agg(
+def totals(links: DataFrame, keys: Sequence[str], is_recent: Column) -> DataFrame:
+    """The seven commit measures that are plain sums or maxima, for each group of links."""
+    return links.groupBy(*keys).agg(
         F.expr("count(*) AS n_commits"),
         epoch_or_zero(F.max("author_time")).alias("last_commit_date"),
         F.expr("sum(message_len) AS len_commit_messages"),
@@ -86,20 +86,20 @@ def author_totals(
 
 
 def merged_totals() -> list[Column]:
-    """The aggregates that add up rows of :func:`author_totals`."""
+    """The aggregates that add up rows of :func:`totals`."""
     return [F.expr(f"{merge}({name}) AS {name}") for name, merge in _MERGE_BY.items()]
 
 
 def repo_measures(
     authors: DataFrame, keys: Sequence[str] = ("repo_url",), **extra: Column
 ) -> DataFrame:
-    """Roll :func:`author_totals` up to the ten commit features, plus any ``extra`` aggregates.
+    """Roll :func:`totals` by author up to the ten commit features, plus ``extra`` aggregates.
 
-    The two busiest authors are found without bringing a repository's authors together. The
-    distinct commit counts are enough, and they are few: k different counts take at least
-    k(k + 1) / 2 commits. The top count is taken twice if its first and last holder differ.
+    A null name is one author. The two busiest are found without bringing a repository's authors
+    together. Their distinct commit counts are enough, and those are few: k different counts take
+    at least k(k + 1) / 2 commits. The top count is used twice if its first and last holder differ.
     """
-    totals = authors.groupBy(*keys).agg(
+    repos = authors.groupBy(*keys).agg(
         *merged_totals(),
         F.expr("count(*) AS n_commit_members"),
         F.expr("sort_array(collect_set(n_commits), false) AS counts"),
@@ -112,13 +112,19 @@ def repo_measures(
         "first_author_ratio": F.expr("counts[0] / n_commits"),
         "first_or_second_author_ratio": F.expr(f"(counts[0] + {runner_up}) / n_commits"),
     }
-    return totals.withColumns(shares).select(*keys, *COMMIT_FEATURES, *extra)
+    return repos.withColumns(shares).select(*keys, *COMMIT_FEATURES, *extra)
+
+
+def commit_totals(
+    commits: DataFrame, keys: Sequence[str] = ("repo_url",), recency: Recency = Recency()
+) -> DataFrame:
+    """:func:`totals` straight from the log. By repository, this takes a single shuffle."""
+    return totals(commit_links(commits), keys, recency.covers(F.col("author_time")))
 
 
 def commit_aggregates(commits: DataFrame, recency: Recency = Recency()) -> DataFrame:
     """The ten commit features for every repository name in the log, listed or not."""
-    is_recent = recency.covers(F.col("author_time"))
-    return repo_measures(author_totals(commit_links(commits), is_recent))
+    return repo_measures(commit_totals(commits, BY_AUTHOR, recency))
 
 
 def with_commit_measures(repos: DataFrame, measures: DataFrame) -> DataFrame:
@@ -146,17 +152,16 @@ def with_commit_features_as_of(
     known = commit_links(commits).select("*", F.inline(F.array(*snapshots)))
     keys = ("repo_url", "as_of")
     is_recent = F.expr("author_time > recent_after")
-    authors = author_totals(known.where("author_time <= until"), is_recent, keys)
+    authors = totals(known.where("author_time <= until"), (*keys, "author_name"), is_recent)
     wanted = repos.withColumn("as_of", F.explode(F.lit(list(dates))))
     return zero_filled(skew_join(wanted, repo_measures(authors, keys), keys), COMMIT_FEATURES)
 
 
 def top_authors(commits: DataFrame, k: int = 2) -> DataFrame:
     """Each repository's ``k`` busiest authors with their counts and shares; ties go by name."""
-    links = commit_links(commits)
-    authors = links.groupBy("repo_url", "author_name").agg(F.expr("count(*) AS n_commits"))
-    totals = authors.groupBy("repo_url").agg(F.expr("sum(n_commits) AS total"))
+    authors = commit_totals(commits, BY_AUTHOR)
+    repos = authors.groupBy("repo_url").agg(F.expr("sum(n_commits) AS total"))
     leaders = top_k(authors, ["repo_url"], [F.desc("n_commits"), F.asc("author_name")], k)
-    return leaders.join(totals, "repo_url").selectExpr(
+    return leaders.join(repos, "repo_url").selectExpr(
         "repo_url", "place", "author_name", "n_commits", "n_commits / total AS share"
     )

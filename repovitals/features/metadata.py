@@ -83,20 +83,33 @@ def with_file_features(repos: DataFrame, meta: DataFrame) -> DataFrame:
     return zero_filled(repos.join(_summary(repos, meta), "repo_id", "left"), FILE_FEATURES)
 
 
+def with_counts_and_flags(
+    repos: DataFrame, meta: DataFrame, recency: Recency = Recency()
+) -> DataFrame:
+    """Attach star and file counts and file flags, null without metadata, and owner frequency."""
+    summary = on_all_cores(meta).select("repo_id", *_counts_and_flags(recency))
+    return _with_owner_count(repos).join(summary, "repo_id", "left")
+
+
 def with_metadata_features(
     repos: DataFrame, meta: DataFrame, recency: Recency = Recency()
 ) -> DataFrame:
-    """Attach every feature that needs no log: file features, counts, flags and owner frequency."""
-    summary = _summary(
-        repos,
-        meta,
+    """:func:`with_file_features` and :func:`with_counts_and_flags` from one scan."""
+    summary = _summary(repos, meta, *_counts_and_flags(recency))
+    return zero_filled(_with_owner_count(repos).join(summary, "repo_id", "left"), FILE_FEATURES)
+
+
+def _with_owner_count(repos: DataFrame) -> DataFrame:
+    return with_frequency(repos, "owner", "owner_cnt")
+
+
+def _counts_and_flags(recency: Recency) -> list[Column]:
+    return [
         *comma_counts(),
         recent_star_count(STAR_LIST.decode("stars"), recency).alias("n_recent_stars"),
         F.col("files").contains(DOCKERFILE).alias("has_dockerfile"),
         occurrences("files", ISSUE_TEMPLATE).alias("has_issue_template"),
-    )
-    repos = with_frequency(repos, "owner", "owner_cnt")
-    return zero_filled(repos.join(summary, "repo_id", "left"), FILE_FEATURES)
+    ]
 
 
 def _summary(repos: DataFrame, meta: DataFrame, *extra: Column) -> DataFrame:

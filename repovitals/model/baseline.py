@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repovitals.features.commits import commit_links, with_commit_measures
-from repovitals.functions.times import SECONDS_PER_DAY, Recency, epoch_or_zero, midnight
+from repovitals.features.commits import commit_totals, with_commit_measures
+from repovitals.functions.times import SECONDS_PER_DAY, Recency, midnight
 
 EVEN_ODDS_DAYS = 90
 
 
 def with_last_commit(repos: DataFrame, commits: DataFrame) -> DataFrame:
     """Add ``last_commit_date`` alone, which needs only two columns of the log."""
-    latest = epoch_or_zero(F.max("author_time")).alias("last_commit_date")
-    return with_commit_measures(repos, commit_links(commits).groupBy("repo_url").agg(latest))
+    latest = commit_totals(commits).select("repo_url", "last_commit_date")
+    return with_commit_measures(repos, latest)
 
 
 def with_baseline_prediction(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repovitals.operators.skew import hot_keys, skew_join
 from repovitals.session import shuffle_partitions
-from repovitals.sources.storage import checkpointed
+from repovitals.sources.storage import checkpointed, scratch_table
 
 BLOCK_SIZE = 256
 
@@ -22,7 +22,7 @@ def overlaps(memberships: DataFrame, holders: DataFrame, block_size: int = BLOCK
     by the same forks costs as much as a single commit. An item's holders are then cut into blocks
     of about ``block_size``, and no task has to pair more than two blocks at a time.
     """
-    members = checkpointed(memberships.select("item", "holder").distinct())
+    members = scratch_table(memberships.select("item", "holder").distinct())
     sizes = members.groupBy("holder").agg(F.expr("count(*) AS n_items"))
     wanted = sizes.join(holders.select("holder").distinct(), "holder", "left_semi")
 

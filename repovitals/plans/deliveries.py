@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repovitals.features.commits import author_totals, commit_links, merged_totals, repo_measures
+from repovitals.features.commits import BY_AUTHOR, commit_totals, merged_totals, repo_measures
 from repovitals.functions.times import Recency
 from repovitals.operators.skew import skew_join
 from repovitals.sources.keyed_table import KeyedTable
@@ -24,7 +24,7 @@ class CommitLedger:
         self.recency = recency
         self._last_batch = F.max("last_batch")
         add_up = [*merged_totals(), self._last_batch.alias("last_batch")]
-        self._authors = KeyedTable(spark, f"{folder}/authors", ["repo_url", "author_name"], add_up)
+        self._authors = KeyedTable(spark, f"{folder}/authors", BY_AUTHOR, add_up)
         self._repos = KeyedTable(spark, f"{folder}/repos", ["repo_url"])
 
     def merge(self, commits: DataFrame, batch: int) -> bool:
@@ -34,7 +34,7 @@ class CommitLedger:
         """
         if self._repos.has(batch):
             return False
-        totals = author_totals(commit_links(commits), self.recency.covers(F.col("author_time")))
+        totals = commit_totals(commits, BY_AUTHOR, self.recency)
         added = self._authors.apply(totals.withColumn("last_batch", F.lit(batch)), batch)
         names = added.select("repo_url").distinct()
         touched = self._authors.read(lambda rows: skew_join(rows, names, "repo_url", "left_semi"))

@@ -74,8 +74,8 @@ def final_features(spark: SparkSession, folder: str) -> DataFrame:
     """Give each repository the ten features that are never filled: counts, flags and ratios."""
     inputs = Inputs(spark, folder)
     meta, log = inputs.read("repo_meta", "commits")
-    repos = metadata.with_metadata_features(listed_repos(inputs), meta)
-    repos = commits.with_commit_measures(repos, commits.commit_aggregates(log))
+    repos = metadata.with_counts_and_flags(listed_repos(inputs), meta)
+    repos = commits.with_commit_measures(repos, commits.commit_totals(log))
     return with_ratios(repos).select(*KEY, *names.FINAL_FEATURES)
 
 

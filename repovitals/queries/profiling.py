@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repovitals.analysis import profile, quality, sketches
-from repovitals.features.commits import commit_aggregates, with_commit_measures
+from repovitals.features.commits import commit_totals, with_commit_measures
 from repovitals.features.metadata import with_comma_counts
 from repovitals.features.names import MODEL_FEATURES
 from repovitals.features.repos import listed_repos, train_rows, with_repo_url
@@ -14,7 +14,6 @@ from repovitals.operators.columns import stack
 from repovitals.operators.histogram import histograms
 from repovitals.plans import feature_build
 from repovitals.sources.inputs import Inputs
-from repovitals.sources.schemas import EXPORTS
 from repovitals.sources.storage import new_folder
 
 _BINS = ("bin_no", "lo", "hi", "count AS n_repos")
@@ -24,8 +23,7 @@ _HEAVY_TAILED = ("n_files", "n_stars", "star_file_ratio", "n_commits", "file_par
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows and columns of each export."""
-    inputs = Inputs(spark, folder)
-    return quality.table_shapes({table: inputs.as_given(table) for table in EXPORTS})
+    return quality.table_shapes(Inputs(spark, folder).all_as_given())
 
 
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,14 +61,14 @@ def histogram_by_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Bin the merge counts of all, active and inactive training repositories, 500 bins each."""
-    train = _train_with_commit_features(Inputs(spark, folder))
+    train = _train_with_commit_totals(Inputs(spark, folder))
     return histograms(train, ["n_merge"], profile.label_cohorts(), 500).selectExpr("cohort", *_BINS)
 
 
 def log_histogram_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Bin five heavy-tailed features by label, in 500 logarithmic bins each."""
     inputs = Inputs(spark, folder)
-    train = with_ratios(with_comma_counts(_train_with_commit_features(inputs), inputs["repo_meta"]))
+    train = with_ratios(with_comma_counts(_train_with_commit_totals(inputs), inputs["repo_meta"]))
     bins = histograms(train, _HEAVY_TAILED, profile.label_cohorts(), 500, log=True)
     return bins.selectExpr("feature", "cohort", *_BINS)
 
@@ -127,6 +125,6 @@ def _train_features(spark: SparkSession, folder: str) -> DataFrame:
     return train_rows(compute_features(Inputs(spark, folder)))
 
 
-def _train_with_commit_features(inputs: Inputs) -> DataFrame:
+def _train_with_commit_totals(inputs: Inputs) -> DataFrame:
     train, commits = inputs.read("train_repos", "commits")
-    return with_commit_measures(with_repo_url(train), commit_aggregates(commits))
+    return with_commit_measures(with_repo_url(train), commit_totals(commits))

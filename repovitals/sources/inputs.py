@@ -49,6 +49,11 @@ class Inputs:
         require_types(table, rows, EXPORTS[table])
         return rows
 
+    def all_as_given(self) -> dict[str, DataFrame]:
+        """All seven tables by name, as :meth:`as_given` returns them."""
+        tables = concurrently(self.spark, [partial(self.as_given, table) for table in EXPORTS])
+        return dict(zip(EXPORTS, tables))
+
     def __getitem__(self, table: str) -> DataFrame:
         """The required columns of a table."""
         return self.as_given(table).select(*EXPORTS[table])
