@@ -21,7 +21,7 @@ from repovitals.operators.columns import stack
 from repovitals.session import concurrently
 from repovitals.sources import files
 from repovitals.sources.schemas import require_columns
-from repovitals.sources.storage import checkpointed, output_path
+from repovitals.sources.storage import checkpointed, free_path
 
 _DESCRIPTION = "_ensemble.json"
 
@@ -90,14 +90,10 @@ class Ensemble:
 
     def save(self, spark: SparkSession, folder: str, name: str = "models") -> str:
         """Save everything needed for scoring to ``folder/name``, and return that path."""
-        path = output_path(spark, folder, name)
-        saves = [
-            partial(model.write().overwrite().save, f"{path}/fold={fold}")
-            for fold, model in enumerate(self.models)
-        ]
+        path = free_path(spark, folder, name)
+        saves = [partial(model.save, f"{path}/fold={k}") for k, model in enumerate(self.models)]
         concurrently(spark, saves)
         description = {
-            "models": [model.uid for model in self.models],
             "features": self.features,
             "folds": asdict(self.folds),
             "markers": asdict(self.markers),
@@ -107,18 +103,16 @@ class Ensemble:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
-        """Load what :meth:`save` wrote."""
+        """Load what :meth:`save` wrote. Its description comes last and so marks it complete."""
         saved = files.read_json(spark, f"{path}/{_DESCRIPTION}")
         if saved is None:
-            raise FileNotFoundError(f"there are no saved models in {path}")
+            raise FileNotFoundError(f"there is no complete set of models in {path}")
         folds = Folds(**saved["folds"])
         loads = [
             partial(GBTClassificationModel.load, f"{path}/fold={fold}")
             for fold in range(folds.count)
         ]
         models = tuple(concurrently(spark, loads))
-        if [model.uid for model in models] != saved["models"]:
-            raise ValueError(f"{path} mixes the models of two runs; saving must have been cut off")
         return cls(models, tuple(saved["features"]), folds, Markers(**saved["markers"]))
 
 

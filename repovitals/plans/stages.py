@@ -41,7 +41,10 @@ class Stages:
     def run(
         self, name: str, write: Callable[[], object], reads: Sequence[str], settings: object = None
     ) -> None:
-        """Call ``write`` to fill :meth:`path`, unless the stage is complete and up to date."""
+        """Call ``write`` to fill :meth:`path`, unless the stage is complete and up to date.
+
+        If ``write`` returns the table it stored, the stage can be read by :meth:`stored`.
+        """
         made_from = self._digest(reads, settings)
         record = self._record(name)
         self.outcomes[name] = REUSED if record and record["made_from"] == made_from else RAN

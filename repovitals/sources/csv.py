@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from repovitals.sources.schemas import Columns, ddl, require_columns
-from repovitals.sources.storage import output_path
+from repovitals.sources.storage import free_path
 
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -36,9 +36,7 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
-    """Write one CSV file per partition to ``folder/name``, replacing an earlier output."""
-    path = output_path(rows.sparkSession, folder, name)
-    rows.write.options(**_DIALECT).csv(
-        path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Write one CSV file per partition to ``folder/name``, in place of an earlier output."""
+    path = free_path(rows.sparkSession, folder, name)
+    rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
     return path

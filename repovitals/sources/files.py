@@ -13,10 +13,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def require_path(spark: SparkSession, path: str) -> None:
-    """Raise ``FileNotFoundError`` unless there is a file or folder at the path."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
+    return system.exists(location)
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless the path exists."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
 
 
@@ -67,17 +72,20 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(json.dumps(document, indent=1).encode())
     finally:
         stream.close()
-    publish(spark, draft, path)
-
-
-def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a file that was just written its final name."""
-    system, source = _locate(spark, draft)
     context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    context.rename(source, _locate(spark, path)[1], options)
+    context.rename(location, _locate(spark, path)[1], options)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is not in use."""
+    system, source = _locate(spark, path)
+    target = _locate(spark, new_path)[1]
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not move {path} to {new_path}")
 
 
 def discard_at_exit(spark: SparkSession, scratch: str) -> None:

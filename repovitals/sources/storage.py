@@ -10,12 +10,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repovitals.sources import files
 
+REPLACED = "_replaced"
+
 # What Spark itself puts into an output folder: markers, part files and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"[_.]|part-|\w+=")
 
@@ -63,19 +66,27 @@ def counted_scratch_table(rows: DataFrame, **conditions: str) -> tuple[DataFrame
     return scratch_table(rows.observe(seen, *counts)), seen.get
 
 
-def output_path(spark: SparkSession, folder: str, name: str) -> str:
-    """The path ``folder/name``, after checking that it holds nothing but an earlier output."""
-    path = f"{folder.rstrip('/')}/{name}"
-    foreign = [entry for entry in files.names_in(spark, path) if not _WRITTEN_BY_SPARK.match(entry)]
-    if foreign:
-        raise FileExistsError(f"will not replace {path}: {foreign[0]} is not an earlier output")
+def free_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``folder/name``, ready for a new output.
+
+    An earlier output, whole or half written, is kept under ``folder/_replaced``, where Spark's
+    readers do not look. Anything else at the path is an error.
+    """
+    folder = folder.rstrip("/")
+    path = f"{folder}/{name}"
+    if files.exists(spark, path):
+        for entry in files.names_in(spark, path):
+            if not _WRITTEN_BY_SPARK.match(entry):
+                raise FileExistsError(f"will not replace {path}: {entry} is not an earlier output")
+        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        files.move(spark, path, f"{folder}/{REPLACED}/{stamp}/{name}")
     return path
 
 
 def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet to ``folder/name``, replacing an earlier output, and read it back."""
+    """Write Parquet to ``folder/name``, in place of an earlier output, and read it back."""
     spark = rows.sparkSession
-    path = output_path(spark, folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    path = free_path(spark, folder, name)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -95,8 +96,16 @@ def test_saved_models_score_as_before(spark, ensemble, features, tmp_path):
     with pytest.raises(SchemaError, match="n_merge"):
         loaded.predict(features.drop("n_merge"))
 
-    ensemble.models[1].write().overwrite().save(f"{tmp_path}/models/fold=0")
-    with pytest.raises(ValueError, match="two runs"):
+
+def test_a_save_that_was_cut_off_never_loads_as_a_mix_of_two_runs(spark, ensemble, tmp_path):
+    def fail(path):
+        raise OSError(f"no space left for {path}")
+
+    ensemble.save(spark, str(tmp_path))
+    failing = replace(ensemble, models=(*ensemble.models[1:], SimpleNamespace(save=fail)))
+    with pytest.raises(OSError, match="no space"):
+        failing.save(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no complete set"):
         Ensemble.load(spark, f"{tmp_path}/models")
 
 

@@ -13,7 +13,7 @@ from repovitals.sources.csv import read_csv, write_csv
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.keyed_table import KeyedTable
 from repovitals.sources.schemas import EXPORTS, SchemaError
-from repovitals.sources.storage import scratch_table, shared_folder, store
+from repovitals.sources.storage import REPLACED, scratch_table, shared_folder, store
 from tests.support import assert_rows
 
 
@@ -61,6 +61,8 @@ def test_parquet_with_a_wrong_or_missing_column_is_refused(spark, tmp_path):
 def test_store_replaces_an_earlier_output_but_nothing_else(spark, tmp_path):
     store(spark.range(5), str(tmp_path), "out")
     assert_rows(store(spark.range(1), str(tmp_path), "out"), [(0,)])
+    (earlier,) = (tmp_path / REPLACED).glob("*/out")
+    assert spark.read.parquet(str(earlier)).count() == 5
 
     (tmp_path / "out" / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError, match="notes.txt"):
