@@ -74,10 +74,16 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
-    """Build, resume or refresh the feature table."""
+    """Build the feature table, reusing the stages that are finished and up to date."""
     feature_build.build_in_stages(_inputs(spark, args), Stages(spark, args.work), _recency(args))
 
 
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a built feature table up to date, and store and show the values that changed."""
+    stages = Stages(spark, args.work)
+    return feature_build.refresh_features(_inputs(spark, args), stages, _recency(args))
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the stored test features with the saved models, without training."""
     ensemble = _saved_models(spark, args)
@@ -101,7 +107,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a table current as Parquet files arrive in the folders of the exports."""
+    """Keep a table current as files arrive in the folders of the exports."""
     inputs, place = _inputs(spark, args), (spark, args.output, args.interval)
 
     def feed(table: str) -> DataFrame:
@@ -169,6 +175,7 @@ def _parser() -> ArgumentParser:
     command(validate, _input_options, _output)
     command(load, _input_options, _output).add_argument("what", choices=LOADERS)
     command(build, _input_options, _work, _recency_options)
+    command(refresh, _input_options, _work, _recency_options)
     command(score, _work, _output)
     command(tune, _work, _output, _model_options).add_argument("--trials", type=int, default=300)
 

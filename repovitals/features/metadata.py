@@ -17,7 +17,7 @@ from repovitals.functions.times import Recency, iso_time
 from repovitals.operators.columns import zero_filled
 from repovitals.operators.skew import with_frequency
 from repovitals.session import on_all_cores
-from repovitals.sources.storage import checkpointed
+from repovitals.sources.storage import scratch_table
 
 STAR_LIST = record_list(created_at="string")
 FILE_LIST = record_list(name="string", size="bigint")
@@ -119,6 +119,6 @@ def _summary(repos: DataFrame, meta: DataFrame, *extra: Column) -> DataFrame:
     file_size = "aggregate(entries, 0L, (total, file) -> try_add(total, coalesce(file.size, 0)))"
     decoded = on_all_cores(meta).withColumn("entries", FILE_LIST.decode("files"))
     sizes = (F.expr(f"{readme_size} AS readme_size"), F.expr(f"{file_size} AS file_size"))
-    summary = checkpointed(decoded.select("repo_id", *sizes, *extra))
+    summary = scratch_table(decoded.select("repo_id", *sizes, *extra))
     listed = repos.join(summary, "repo_id")
     return with_frequency(summary, "readme_size", "readme_size_cnt", among=listed)

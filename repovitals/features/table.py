@@ -23,7 +23,7 @@ from repovitals.functions.scalars import ieee_divide
 from repovitals.functions.times import Recency
 from repovitals.session import concurrently
 from repovitals.sources.inputs import Inputs
-from repovitals.sources.storage import checkpointed
+from repovitals.sources.storage import scratch_table
 
 # Numerator and denominator of each ratio. star_file_ratio is files per star, despite its name.
 _RATIOS = {
@@ -64,10 +64,10 @@ def reductions(inputs: Inputs, recency: Recency = Recency()) -> list[Reduction]:
 def compute_features(inputs: Inputs, recency: Recency = Recency()) -> DataFrame:
     """Compute the feature table from the raw exports.
 
-    The exports are reduced side by side and the results are checkpointed, so no export is decoded
-    twice, however often the table is used and whichever executors are lost afterwards.
+    The exports are reduced side by side into scratch tables, so that no export is decoded twice,
+    however often the table is used and whichever executors are lost afterwards.
     """
-    steps = [partial(_checkpointed, step) for step in reductions(inputs, recency)]
+    steps = [partial(_stored, step) for step in reductions(inputs, recency)]
     return assemble(*concurrently(inputs.spark, steps))
 
 
@@ -111,8 +111,8 @@ def changed_values(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.where("old_value IS DISTINCT FROM new_value")
 
 
-def _checkpointed(step: Reduction) -> DataFrame:
-    return checkpointed(step.compute())
+def _stored(step: Reduction) -> DataFrame:
+    return scratch_table(step.compute())
 
 
 def _ratio(name: str) -> Column:

@@ -26,8 +26,9 @@ _KEYWORD = "(?:None|True|False)"
 _ANY_VALUE = {"string": QUOTED, "bigint": _INTEGER}
 _PLAIN_VALUE = {"string": r"'[^'\\\r\n]*+'", "bigint": r"(?:0|[1-9]\d{0,17}+)"}
 
-# Stands for the column in the SQL below.
+# In the SQL below, these stand for the column and for a single quote.
 _CELL = "`cell`"
+_QUOTE = "chr(39)"
 
 
 @dataclass(frozen=True)
@@ -81,9 +82,9 @@ def _string_list() -> ListFormat:
     inner = _without_ends("['", "']")
     is_single = " AND ".join(
         [
-            f"{_CELL} LIKE '[' || chr(39) || '%' || chr(39) || ']'",
+            f"{_CELL} LIKE '[' || {_QUOTE} || '%' || {_QUOTE} || ']'",
             *(f"NOT contains({_CELL}, chr({ord(char)}))" for char in ",\\\r\n"),
-            f"NOT contains({inner}, chr(39))",
+            f"NOT contains({inner}, {_QUOTE})",
         ]
     )
     single = (is_single, f"array({inner})")
@@ -101,6 +102,7 @@ def _pattern(regex: str) -> str:
 
 
 def _is_plain(entry: str) -> str:
+    """SQL for whether the cell is one or more such entries, with standard spacing."""
     whole = rf"\A\[{entry}(?:, {entry})*+\]\z"
     return f"regexp_like({_CELL}, {_pattern(whole)})"
 
@@ -110,7 +112,7 @@ def _without_ends(head: str, tail: str) -> str:
 
 
 def _cut_apart(before: str, after: str) -> str:
-    """The strings of a plain list in which each stands between ``before`` and ``after``."""
+    """SQL for the strings of a plain list, each standing between ``before`` and ``after``."""
     gap = _pattern(re.escape(f"{after}, {before}"))
     return f"split({_without_ends('[' + before, after + ']')}, {gap})"
 
@@ -131,7 +133,7 @@ def _from_json(json: str, data_type: str) -> str:
 
 
 def _decode_any(form: ListFormat) -> str:
-    """Check a cell, then respell it for ``from_json``, leaving the words inside strings alone.
+    """SQL that checks a cell and respells it for ``from_json``, leaving words in strings alone.
 
     Booleans become null like ``None``: they can only stand in fields that are ignored. Escapes
     that JSON lacks become UTF-16 escapes, and a backslash that escapes nothing is kept.

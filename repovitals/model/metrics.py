@@ -63,12 +63,19 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*part)
         .agg(*_class_sizes(), F.expr("sum(n_active * (below + n_inactive / 2)) AS wins_within"))
     )
-    totals = (
-        ranges.withColumn("below", sum_before("n_inactive", by, [RANGE]))
-        .groupBy(*by)
-        .agg(*_class_sizes(), F.expr("sum(wins_within + double(n_active) * below) AS wins"))
+    totals = ranges.groupBy(*by).agg(
+        *_class_sizes(),
+        F.expr("sum(wins_within) AS wins_within"),
+        F.expr(f"sort_array(collect_list(struct({RANGE}, n_active, n_inactive))) AS ranges"),
     )
-    auc = "try_divide(wins, double(n_active) * n_inactive) AS auc"
+    # There is one range per shuffle partition at most. Its active rows beat all earlier ranges.
+    wins_across = """aggregate(
+        ranges,
+        struct(0D AS wins, 0D AS below),
+        (sums, next) -> struct(
+            sums.wins + next.n_active * sums.below AS wins, sums.below + next.n_inactive AS below)
+    ).wins"""
+    auc = f"try_divide(wins_within + {wins_across}, double(n_active) * n_inactive) AS auc"
     return totals.selectExpr(*by, "n_active", "n_inactive", auc)
 
 

@@ -48,6 +48,7 @@ def running_totals(
     ranged = checkpointed(in_ranges(rows, [*by, *order]))
     part = [*by, RANGE]
     sums = ranged.groupBy(*part).agg(*(F.sum(w).alias(w) for w in weights))
+    # These windows see one row per shuffle partition at most, even without a group key.
     offsets = sums.select(
         *part,
         *(sum_before(w, by, [RANGE]).alias(f"{w}_before") for w in weights),

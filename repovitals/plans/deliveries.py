@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repovitals.features.commits import BY_AUTHOR, commit_totals, merged_totals, repo_measures
 from repovitals.functions.times import Recency
 from repovitals.operators.skew import skew_join
+from repovitals.sources import files
 from repovitals.sources.keyed_table import KeyedTable
 
 
@@ -16,11 +17,13 @@ class CommitLedger:
 
     Member counts and author shares cannot be updated from the features alone, so totals per
     repository and author are kept next to them. A delivery adds to those totals and replaces the
-    features of just the repositories it touches. Deliveries may come in any order. Use the same
-    ``recency`` for the whole life of a folder.
+    features of just the repositories it touches. Deliveries may come in any order, but must all
+    be merged with the same ``recency``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, recency: Recency = Recency()) -> None:
+        self.spark = spark
+        self.folder = folder
         self.recency = recency
         self._last_batch = F.max("last_batch")
         add_up = [*merged_totals(), self._last_batch.alias("last_batch")]
@@ -34,6 +37,7 @@ class CommitLedger:
         """
         if self._repos.has(batch):
             return False
+        self._keep_to_one_recency()
         totals = commit_totals(commits, BY_AUTHOR, self.recency)
         added = self._authors.apply(totals.withColumn("last_batch", F.lit(batch)), batch)
         names = added.select("repo_url").distinct()
@@ -44,3 +48,11 @@ class CommitLedger:
     def table(self) -> DataFrame:
         """The features by ``repo_url``, with ``last_batch``, the highest that added to them."""
         return self._repos.read()
+
+    def _keep_to_one_recency(self) -> None:
+        path, start = f"{self.folder}/recent_after.json", self.recency.start.isoformat()
+        earlier = files.read_json(self.spark, path)
+        if earlier is None:
+            files.write_json(self.spark, path, start)
+        elif earlier != start:
+            raise ValueError(f"in {self.folder}, recent means after {earlier}, not after {start}")

@@ -7,13 +7,29 @@ empty string. Records may also end with CRLF, but Spark then reads a CRLF inside
 from __future__ import annotations
 
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from repovitals.sources.schemas import Columns, ddl, require_columns
 from repovitals.sources.storage import free_path
 
 _DIALECT = {"header": True, "escape": '"'}
+# Spark turns "" into null unless its null marker is some text that never occurs.
+_NULL_MARKER = uuid.uuid4().hex
+_READING = {
+    **_DIALECT,
+    "multiLine": True,
+    "nullValue": _NULL_MARKER,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
+
+
+def is_csv(path: str) -> bool:
+    """Whether a file or folder is named like ``x.csv`` or ``x.csv.gz``."""
+    return ".csv" in PurePosixPath(path).suffixes
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -23,16 +39,17 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     column without a name is dropped. The files of a folder must share one header, and a cell that
     does not fit its type stops the job. Fields may span lines, so one task reads each file.
     """
-    # Spark turns "" into null unless the null marker is some text that never occurs.
-    null_marker = uuid.uuid4().hex
-    options = {**_DIALECT, "multiLine": True, "nullValue": null_marker}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.csv(path, **_READING).columns
     require_columns(path, header, columns)
-    # When Spark checks the header of each file, a column without a name shows as the marker.
-    names = [null_marker if name == f"_c{place}" else name for place, name in enumerate(header)]
+    # When Spark checks the header of each file, a column without a name shows as the null marker.
+    names = [_NULL_MARKER if name == f"_c{place}" else name for place, name in enumerate(header)]
     schema = ddl({name: columns.get(name, "string") for name in names})
-    rows = spark.read.options(**options).csv(path, schema, enforceSchema=False, mode="FAILFAST")
-    return rows.drop(null_marker)
+    return spark.read.csv(path, schema, **_READING).drop(_NULL_MARKER)
+
+
+def stream_csv(reader: DataStreamReader, folder: str, columns: Columns) -> DataFrame:
+    """Read the CSV files that arrive in a folder. Each must have just these columns, in order."""
+    return reader.csv(folder, ddl(columns), **_READING)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:

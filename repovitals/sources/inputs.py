@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repovitals.session import concurrently
-from repovitals.sources.csv import read_csv
+from repovitals.sources.csv import is_csv, read_csv
 from repovitals.sources.files import require_path
 from repovitals.sources.schemas import EXPORTS, require_types
 
@@ -43,7 +42,7 @@ class Inputs:
         """A table with every column it has, once the required ones are found to be in order."""
         path = self.paths[table]
         require_path(self.spark, path)
-        if ".csv" in PurePosixPath(path).suffixes:
+        if is_csv(path):
             return read_csv(self.spark, path, EXPORTS[table])
         rows = self.spark.read.parquet(path)
         require_types(table, rows, EXPORTS[table])

@@ -42,16 +42,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for a plan that reads them more than once."""
+    """Compute the rows once, for a plan that reads them again; partitions and order are kept."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write one step of a loop as a Parquet table that lasts as long as the application.
+    """Write the rows as a Parquet table that lasts as long as the application.
 
-    A checkpoint would carry the size estimate of the plan behind it, and a self-join squares
-    that estimate at every step. A written table has its true size.
+    Unlike a checkpoint, it can be read column by column and has its true size. A checkpoint keeps
+    the size estimate of the plan behind it, which a loop of self-joins would square at every step.
     """
     folder = new_folder(rows.sparkSession, "scratch")
     stored = store(rows, folder, "rows")

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from repovitals.sources.csv import is_csv, stream_csv
 from repovitals.sources.keyed_table import KeyedTable
 from repovitals.sources.schemas import EXPORTS, ddl
 from repovitals.sources.storage import store
@@ -15,9 +16,14 @@ from repovitals.sources.storage import store
 def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, with the named export's columns."""
-    reader = spark.readStream.schema(ddl(EXPORTS[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """A stream of the files that arrive in a folder, with the named export's columns.
+
+    They are CSV if the folder is named like ``x.csv``, and otherwise Parquet.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if is_csv(folder):
+        return stream_csv(reader, folder, EXPORTS[table])
+    return reader.schema(ddl(EXPORTS[table])).parquet(folder)
 
 
 class StreamJob(ABC):

@@ -50,6 +50,13 @@ def test_merge_and_stream_share_their_input_layout(command, tmp_path):
     assert "ghost/x" in command(f"stream commits --input {tmp_path} --output {tmp_path}/stream")
 
 
+def test_refresh_shows_what_another_date_changes(command, golden_folder, tmp_path):
+    places = f"--input {golden_folder} --work {tmp_path}"
+    command(f"build {places}")
+    changes = command(f"refresh {places} --as-of 2021-06-15")
+    assert "n_recent_commits" in changes and "n_merge" not in changes
+
+
 def test_a_wrong_export_ends_with_a_plain_message(command, golden_folder, tmp_path):
     mixed_up = f"--input {golden_folder} --table issues={golden_folder}/pulls.parquet"
     with pytest.raises(SystemExit, match="error: issues lacks the required columns"):

@@ -161,6 +161,8 @@ def test_deliveries_in_any_order_repeated_or_cut_off(spark, odd_folder, tmp_path
     assert merged == [True, True, False, True, True, False]
     assert_rows(ledger.table().drop("last_batch"), commit_aggregates(commits))
     assert ledger.table().where("repo_url = 'acme/delta'").first().last_batch == 3
+    with pytest.raises(ValueError, match="after 2021-12-01"):
+        CommitLedger(spark, str(tmp_path), Recency(days=7)).merge(commits, 5)
 
 
 def test_a_single_file_submission_follows_the_template(spark, tmp_path):

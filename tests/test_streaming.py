@@ -15,6 +15,7 @@ from repovitals.model.boosting import QUICK
 from repovitals.model.ensemble import Ensemble
 from repovitals.plans.feature_build import build_features
 from repovitals.queries.sql import statement
+from repovitals.sources.csv import write_csv
 from repovitals.sources.inputs import Inputs
 from repovitals.streaming.commits import CommitAggregates, CommitIngest, DailyCommits, match_commits
 from repovitals.streaming.feeds import read_feed
@@ -77,6 +78,15 @@ def test_commit_aggregates(spark, odd_folder, deliver, tmp_path):
     assert_matches_sql(job.table(), odd_folder, statement("commit_aggregates"))
 
 
+def test_a_csv_feed_in_batches_of_one_file(spark, inputs, odd_folder, tmp_path):
+    folder = write_csv(inputs["commits"].repartition(3), str(tmp_path), "commits.csv")
+    job = CommitAggregates(spark, f"{tmp_path}/job")
+    query = job.start(read_feed(spark, "commits", folder, files_per_batch=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_matches_sql(job.table(), odd_folder, statement("commit_aggregates"))
+
+
 def test_daily_commits(spark, odd_folder, deliver, tmp_path):
     job = DailyCommits(spark, f"{tmp_path}/job")
     deliver(job.start, "commits")
