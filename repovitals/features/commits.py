@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repovitals.features.names import COMMIT_FEATURES
 from repovitals.functions.lists import STRING_LIST
-from repovitals.functions.times import Recency, epoch_or_zero, midnight, plain_time
+from repovitals.functions.times import Recency, midnight, plain_time
 from repovitals.operators.columns import zero_filled
 from repovitals.operators.ordering import top_k
 from repovitals.operators.skew import skew_join
@@ -72,28 +72,22 @@ def commit_links(commits: DataFrame) -> DataFrame:
     return narrow_commits(commits).withColumn("repo_url", names).drop("repo_names")
 
 
-def totals(links: DataFrame, keys: Sequence[str], is_recent: Column) -> DataFrame:
-    """The seven commit measures that are plain sums or maxima, for each group of links."""
-    return links.groupBy(*keys).agg(
-        F.expr("count(*) AS n_commits"),
-        epoch_or_zero(F.max("author_time")).alias("last_commit_date"),
-        F.expr("sum(message_len) AS len_commit_messages"),
-        F.count_if(is_recent).alias("n_recent_commits"),
-        F.expr("bigint(max(n_repos)) AS n_max_repocnt"),
-        F.expr("coalesce(sum(author_timezonedelta), 0) AS author_timezonedelta"),
-        F.expr("count_if(is_merge) AS n_merge"),
-    )
+def commit_totals(
+    commits: DataFrame, keys: Sequence[str] = ("repo_url",), recency: Recency = Recency()
+) -> DataFrame:
+    """The seven measures that need no authors, for each group of links, in a single shuffle."""
+    return commit_links(commits).groupBy(*keys).agg(*_totals(recency))
 
 
 def merged_totals() -> list[Column]:
-    """The aggregates that add up rows of :func:`totals`."""
+    """The aggregates that add up rows of :func:`commit_totals`."""
     return [F.expr(f"{merge}({name}) AS {name}") for name, merge in _MERGE_BY.items()]
 
 
 def repo_measures(
     authors: DataFrame, keys: Sequence[str] = ("repo_url",), **extra: Column
 ) -> DataFrame:
-    """Roll :func:`totals` by author up to the ten commit features, plus ``extra`` aggregates.
+    """Roll :func:`commit_totals` by author up to the ten features, plus ``extra`` aggregates.
 
     A null name is one author. The two busiest are found without bringing a repository's authors
     together. Their distinct commit counts are enough, and those are few: k different counts take
@@ -115,13 +109,6 @@ def repo_measures(
     return repos.withColumns(shares).select(*keys, *COMMIT_FEATURES, *extra)
 
 
-def commit_totals(
-    commits: DataFrame, keys: Sequence[str] = ("repo_url",), recency: Recency = Recency()
-) -> DataFrame:
-    """:func:`totals` straight from the log. By repository, this takes a single shuffle."""
-    return totals(commit_links(commits), keys, recency.covers(F.col("author_time")))
-
-
 def commit_aggregates(commits: DataFrame, recency: Recency = Recency()) -> DataFrame:
     """The ten commit features for every repository name in the log, listed or not."""
     return repo_measures(commit_totals(commits, BY_AUTHOR, recency))
@@ -142,17 +129,13 @@ def with_commit_features_as_of(
     model on the past.
     """
     snapshots = [
-        F.struct(
-            F.lit(day).alias("as_of"),
-            F.lit(midnight(Recency(day, recent_days).start)).alias("recent_after"),
-            F.lit(midnight(day)).alias("until"),
-        )
+        F.struct(F.lit(day).alias("as_of"), *_totals(Recency(day, recent_days), until=day))
         for day in dates
     ]
-    known = commit_links(commits).select("*", F.inline(F.array(*snapshots)))
+    # All dates are summed side by side, and become rows only after the log has been reduced.
+    wide = commit_links(commits).groupBy(*BY_AUTHOR).agg(F.array(*snapshots).alias("snapshots"))
+    authors = wide.select(*BY_AUTHOR, F.inline_outer("snapshots")).where("n_commits > 0")
     keys = ("repo_url", "as_of")
-    is_recent = F.expr("author_time > recent_after")
-    authors = totals(known.where("author_time <= until"), (*keys, "author_name"), is_recent)
     wanted = repos.withColumn("as_of", F.explode(F.lit(list(dates))))
     return zero_filled(skew_join(wanted, repo_measures(authors, keys), keys), COMMIT_FEATURES)
 
@@ -165,3 +148,19 @@ def top_authors(commits: DataFrame, k: int = 2) -> DataFrame:
     return leaders.join(repos, "repo_url").selectExpr(
         "repo_url", "place", "author_name", "n_commits", "n_commits / total AS share"
     )
+
+
+def _totals(recency: Recency, until: date | None = None) -> list[Column]:
+    """The seven measures that are plain sums or maxima of links, of all or up to a day's start."""
+    seconds = "double(author_time)"
+    known = f" FILTER (WHERE {seconds} <= {midnight(until).timestamp()}D)" if until else ""
+    aggregates = {
+        "n_commits": "count(*)",
+        "last_commit_date": f"max(greatest({seconds}, 0))",
+        "len_commit_messages": "sum(message_len)",
+        "n_recent_commits": f"count_if({seconds} > {midnight(recency.start).timestamp()}D)",
+        "n_max_repocnt": "max(bigint(n_repos))",
+        "author_timezonedelta": "sum(author_timezonedelta)",
+        "n_merge": "count_if(is_merge)",
+    }
+    return [F.expr(f"coalesce({sql}{known}, 0) AS {name}") for name, sql in aggregates.items()]
