@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repovitals.features.names import ALL_FEATURES, MODEL_FEATURES
 from repovitals.features.repos import listed_repos, rows_to_score, train_rows
 from repovitals.functions.times import Recency
 from repovitals.model import boosting, search
@@ -51,7 +52,9 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Go from the exports to a submission, skipping the stages that are up to date."""
     settings = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
     places = _inputs(spark, args), args.work, args.output
-    training.run_pipeline(*places, settings, _folds(args), _recency(args), args.single_file)
+    training.run_pipeline(
+        *places, settings, _folds(args), _recency(args), args.single_file, args.features
+    )
 
 
 def starter(spark: SparkSession, args: Namespace) -> None:
@@ -170,7 +173,12 @@ def _parser() -> ArgumentParser:
             add_options(options)
         return options
 
-    command(run, _input_options, _work, _output, _recency_options, _model_options, _single_file)
+    options = command(run, _input_options, _work, _output, _recency_options, _model_options)
+    _single_file(options)
+    options.add_argument(
+        "--features", nargs="+", choices=ALL_FEATURES, default=MODEL_FEATURES, metavar="NAME"
+    )
+
     command(starter, _input_options, _output, _model_options, _single_file)
     command(validate, _input_options, _output)
     command(load, _input_options, _output).add_argument("what", choices=LOADERS)

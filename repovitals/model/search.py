@@ -142,27 +142,31 @@ def select_features(
     Each step cross-validates the remaining features ``repeats`` times, on different folds, and
     keeps the share ``keep`` that is split on most. It ends when the mean AUC falls too far.
 
-    Returns one row per candidate: whether it is ``selected``, and the last step it took part in,
-    with that step's ``n_features`` and mean ``auc`` and the feature's ``importance`` in it.
+    Returns one row per candidate: whether it is ``selected``, and its ``place`` by how long it
+    lasted. ``n_features`` and ``auc`` describe the smallest set it was tried in, ``importance`` is
+    its splits there, and ``selected_auc`` is the AUC of the selected set.
     """
     if not 0 < keep < 1:
         raise ValueError(f"keep must lie strictly between 0 and 1, not {keep}")
     foldings = [replace(folds, seed=folds.seed + repeat) for repeat in range(repeats)]
-    remaining = selected = list(candidates)
-    last_seen, best, step = {}, 0.0, 0
-    while remaining:
-        step += 1
-        outcomes = run_experiments(train, [Experiment(remaining, settings, f) for f in foldings])
+    ranking, size = list(candidates), len(candidates)
+    n_selected, selected_auc, best, last_tried = size, None, 0.0, {}
+    while size:
+        tried = ranking[:size]
+        outcomes = run_experiments(train, [Experiment(tried, settings, f) for f in foldings])
         splits = sum((outcome.splits for outcome in outcomes), Counter())
         auc = None if outcomes[0].auc is None else fmean(outcome.auc for outcome in outcomes)
-        last_seen.update({name: (step, len(remaining), auc, splits[name]) for name in remaining})
+        last_tried.update({name: (size, auc, splits[name]) for name in tried})
+        ranking[:size] = sorted(sorted(tried), key=splits.__getitem__, reverse=True)
         if auc is None or auc < best - tolerance:
             break
-        selected, best = remaining, max(best, auc)
-        ranked = sorted(remaining, key=lambda name: (-splits[name], name))
-        remaining = ranked[: math.floor(len(ranked) * keep)]
+        n_selected, selected_auc, best = size, auc, max(best, auc)
+        size = math.floor(size * keep)
 
-    rows = [(name, name in selected, *last_seen[name]) for name in candidates]
-    schema = """feature string, selected boolean, last_step int, n_features int, auc double,
-        importance bigint"""
+    rows = [
+        (name, place <= n_selected, place, *last_tried[name], selected_auc)
+        for place, name in enumerate(ranking, start=1)
+    ]
+    schema = """feature string, selected boolean, place int, n_features int, auc double,
+        importance bigint, selected_auc double"""
     return literal_table(train.sparkSession, schema, rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -43,9 +44,10 @@ def train_and_predict(
     settings: Boosting = FULL,
     folds: Folds = Folds(),
     single_file: bool = False,
+    model_features: Sequence[str] = MODEL_FEATURES,
 ) -> Training:
     """Cross-validate on a stored feature table; write ``scores``, ``metrics`` and a submission."""
-    ensemble = Ensemble.fit(train_rows(features), MODEL_FEATURES, settings, folds)
+    ensemble = Ensemble.fit(train_rows(features), model_features, settings, folds)
     return _publish(ensemble, features, template, output, single_file)
 
 
@@ -73,6 +75,7 @@ def run_pipeline(
     folds: Folds = Folds(),
     recency: Recency = Recency(),
     single_file: bool = False,
+    model_features: Sequence[str] = MODEL_FEATURES,
 ) -> tuple[Training, dict[str, str]]:
     """Everything from the raw exports to the submission, skipping the stages that are up to date.
 
@@ -85,7 +88,7 @@ def run_pipeline(
 
     @cache
     def fitted() -> Ensemble:
-        return Ensemble.fit(train_rows(features), MODEL_FEATURES, settings, folds)
+        return Ensemble.fit(train_rows(features), model_features, settings, folds)
 
     def score() -> DataFrame:
         just_fitted = stages.outcomes[MODELS] == RAN
@@ -97,7 +100,8 @@ def run_pipeline(
         write_submission(template, rows_to_score(scores), output, single_file)
 
     reads = [stages.path(FEATURES)]
-    stages.run(MODELS, lambda: fitted().save(spark, work, MODELS), reads, (settings, folds))
+    recipe = list(model_features), settings, folds
+    stages.run(MODELS, lambda: fitted().save(spark, work, MODELS), reads, recipe)
     scores = stages.table(SCORES, score, [*reads, stages.path(MODELS)], partition_by=["split"])
     reads = [stages.path(SCORES)]
     metrics = stages.table(METRICS, lambda: _pooled_auc(scores), reads)

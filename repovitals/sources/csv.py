@@ -22,6 +22,8 @@ _READING = {
     **_DIALECT,
     "multiLine": True,
     "nullValue": _NULL_MARKER,
+    # Left unset, this is the NUL character, which is then dropped from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "enforceSchema": False,
     "mode": "FAILFAST",
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from repovitals import cli
+from repovitals.model.ensemble import Ensemble
 from tests.samples import GOLDEN
 from tests.support import data_folder, write_export
 
@@ -33,7 +34,9 @@ def test_a_query_is_shown_and_stored(spark, command, golden_folder, tmp_path):
 def test_run_then_score_and_tune(spark, command, tmp_path):
     places = f"--work {tmp_path}/work --output {tmp_path}/out"
     model = "--rounds 2 --folds 2 --min-rows-per-leaf 5"
-    command(f"run --input {data_folder('sf0.001')} {places} {model} --single-file")
+    chosen = "--features n_recent_stars last_commit_date"
+    command(f"run --input {data_folder('sf0.001')} {places} {model} {chosen} --single-file")
+    assert Ensemble.load(spark, f"{tmp_path}/work/models").features == tuple(chosen.split()[1:])
     command(f"score {places}")
     assert "true" in command(f"tune {places} {model} --trials 2")
     scores = spark.read.parquet(f"{tmp_path}/out/test_scores")

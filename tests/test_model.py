@@ -192,4 +192,12 @@ def test_comparison_shows_what_each_set_adds(planted):
 
 def test_selection_finds_the_planted_features(planted):
     choice = search.select_features(planted, list("hgfedcba"), SHORT, TWO_FOLDS)
-    assert {row.feature for row in choice.collect() if row.selected} == {"a", "b"}
+    selected = choice.where("selected").collect()
+    assert {row.feature for row in selected} == {"a", "b"}
+    assert {row.place for row in selected} == {1, 2} and selected[0].selected_auc > 0.99
+
+
+def test_constant_features_give_models_without_splits(spark, planted):
+    flat = Ensemble.fit(planted.withColumn("a", F.lit(None).cast("int")), ["a"], SHORT, TWO_FOLDS)
+    wanted = [(fold_no, "a", 0, SHORT.rounds, SHORT.rounds) for fold_no in (1, 2)]
+    assert_rows(importance.importance_by_fold(spark, flat), wanted)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -20,6 +21,7 @@ from tests.support import assert_rows
 def test_csv_keeps_text_exactly(spark, tmp_path):
     texts = [None, "", " ", "null", "NA", "\\N", "007", '"', '""', '","', 'a"', "a\\", '\\"', "#a"]
     texts += ["\r", "\n", "a\r\nb", "a\n\n", "\t", "\x00", "\ufeff", "é🙂", "x" * 2_000_000]
+    texts += map("".join, product('a ",\n\r\\#\x00', repeat=4))
     rows = [(text, number, text) for number, text in enumerate(texts)]
     table = literal_table(spark, "a string, n bigint, b string", rows).repartition(3)
     path = write_csv(table, str(tmp_path), "out")
