@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repovitals.features.commits import commit_links, with_commit_measures
+from repovitals.features.commits import commit_links, matched_links, with_commit_measures
 from repovitals.features.metadata import star_events
 from repovitals.features.names import KEY
 from repovitals.features.trackers import issue_facts
@@ -112,10 +112,9 @@ def owner_activity(
         F.expr("count_if(active) AS n_active"),
     )
 
-    links = commit_links(commits).select("repo_url", "commit_sha", "author_name", "author_time")
     names = owned.select("repo_url", "owner").distinct()
     history = (
-        skew_join(links, names, "repo_url", "inner")
+        matched_links(commits, ["commit_sha", "author_name", "author_time"], names)
         .groupBy("owner")
         .agg(
             F.expr("count(DISTINCT commit_sha) AS n_distinct_commits"),

@@ -18,7 +18,8 @@ from repovitals.functions.lists import STRING_LIST
 from repovitals.functions.times import Recency, midnight, plain_time
 from repovitals.operators.columns import zero_filled
 from repovitals.operators.ordering import top_k
-from repovitals.operators.skew import skew_join
+from repovitals.operators.skew import hot_keys, skew_join
+from repovitals.session import is_broadcastable
 
 BY_AUTHOR = ("repo_url", "author_name")
 
@@ -72,6 +73,13 @@ def commit_links(commits: DataFrame) -> DataFrame:
     return narrow_commits(commits).withColumn("repo_url", names).drop("repo_names")
 
 
+def matched_links(commits: DataFrame, columns: Sequence[str], repos: DataFrame) -> DataFrame:
+    """Some columns of :func:`commit_links`, joined to the rows of ``repos`` with that full name."""
+    links = commit_links(commits).select("repo_url", *columns)
+    hot = [] if is_broadcastable(repos) else hot_keys(commits, "repo_url", commit_links)
+    return skew_join(links, repos, "repo_url", "inner", hot)
+
+
 def commit_totals(
     commits: DataFrame, keys: Sequence[str] = ("repo_url",), recency: Recency = Recency()
 ) -> DataFrame:

@@ -37,6 +37,8 @@ def importance_ranking(by_fold: DataFrame) -> DataFrame:
         F.expr("sum(importance) AS total"),
         *(F.percentile("importance", float(level)).alias(name) for name, level in _SPREAD.items()),
     )
-    # There is one row per feature, so a single window is small.
-    place = "row_number() OVER (ORDER BY total DESC, feature) AS place"
-    return totals.selectExpr("feature", "by_fold", "total", place, *_SPREAD)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("total"), *totals.columns)))
+    ranked = totals.select(F.posexplode(in_order).alias("position", "row"))
+    return ranked.selectExpr("row.*", "position + 1 AS place").select(
+        "feature", "by_fold", "total", "place", *_SPREAD
+    )

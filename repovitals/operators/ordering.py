@@ -39,7 +39,7 @@ def running_totals(
     weights: Sequence[str],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """For each weight ``w``, add its sum over the group's earlier rows and over all its rows.
+    """For each count column ``w``, add its sums over the group's earlier rows and all its rows.
 
     The new columns are ``w_before`` and ``w_total``. Groups may be of any size: sums run within
     ranges, and a table with one row per group and range supplies what lies before each range.
@@ -47,13 +47,22 @@ def running_totals(
     """
     ranged = checkpointed(in_ranges(rows, [*by, *order]))
     part = [*by, RANGE]
-    sums = ranged.groupBy(*part).agg(*(F.sum(w).alias(w) for w in weights))
-    # These windows see one row per shuffle partition at most, even without a group key.
-    offsets = sums.select(
-        *part,
-        *(sum_before(w, by, [RANGE]).alias(f"{w}_before") for w in weights),
-        *(F.sum(w).over(Window.partitionBy(*by)).alias(f"{w}_total") for w in weights),
-    )
-    return ranged.join(offsets, part).withColumns(
+    return ranged.join(_range_offsets(ranged, weights, by), part).withColumns(
         {f"{w}_before": F.col(f"{w}_before") + sum_before(w, part, order) for w in weights}
     )
+
+
+def _range_offsets(ranged: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """What lies before each range of a group. A group has one range per partition at most."""
+    sums = ranged.groupBy(*by, RANGE).agg(*(F.sum(w).alias(w) for w in weights))
+    groups = sums.groupBy(*by).agg(
+        F.sort_array(F.collect_list(F.struct(RANGE, *weights))).alias("ranges"),
+        *(F.sum(w).alias(f"{w}_total") for w in weights),
+    )
+    add_next = "(so_far, next) -> array_append(so_far, element_at(so_far, -1) + next)"
+    offsets = F.arrays_zip(
+        F.col(f"ranges.{RANGE}"),
+        *(F.expr(f"aggregate(ranges.{w}, array(0L), {add_next})") for w in weights),
+    )
+    names = (RANGE, *(f"{w}_before" for w in weights))
+    return groups.select("*", F.inline(offsets).alias(*names)).drop("ranges")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,18 @@ _PROBE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+def hot_keys(
+    rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> list[Any]:
     """The commonest values of ``key`` among those with about :data:`HOT_ROWS` rows or more.
 
     The answer decides how rows are spread over tasks and never what a join returns, so an
     estimate will do. A key beyond the first :data:`MAX_HOT_KEYS` holds at most 0.1% of the rows.
+    If the key comes from a costly step, pass that as ``derive``: it then runs on the probe only.
     """
     if is_broadcastable(rows):
         return []
-    counts = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
+    counts = derive(rows.sample(_PROBE_FRACTION, seed=0)).groupBy(key).count()
     hot = counts.where(F.col("count") >= HOT_ROWS * _PROBE_FRACTION)
     return [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 

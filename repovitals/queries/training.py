@@ -73,8 +73,10 @@ def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def early_stopping_rounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Show where each starter model's held-out AUC stops improving, and its best round."""
-    return _stopped_starter(spark, folder).report
+    """Show where each starter model's held-out AUC stops improving, and save it cut off there."""
+    stopped = _stopped_starter(spark, folder)
+    stopped.ensemble.save(spark, new_folder(spark, "stopped-models"))
+    return stopped.report
 
 
 def importance_by_fold(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repovitals.analysis.quality import is_damaged
-from repovitals.features.commits import commit_links, narrow_commits
+from repovitals.features.commits import matched_links, narrow_commits
 from repovitals.features.names import KEY
 from repovitals.functions.times import Recency, utc_day
-from repovitals.operators.skew import skew_join
 from repovitals.plans.deliveries import CommitLedger
 from repovitals.session import concurrently
 from repovitals.sources.keyed_table import KeyedTable
@@ -19,11 +18,8 @@ from repovitals.streaming.feeds import StreamJob, upsert_updates
 
 def match_commits(commits: DataFrame, repos: DataFrame) -> DataFrame:
     """One row per dated commit, entry of its repository list, and repository of that name."""
-    links = commit_links(commits).select(
-        "repo_url", "commit_sha", "author_name", "author_time", "is_merge"
-    )
-    matches = skew_join(links, repos.select("repo_url", *KEY), "repo_url", "inner")
-    return matches.select(*KEY, *links.columns[1:])
+    columns = ("commit_sha", "author_name", "author_time", "is_merge")
+    return matched_links(commits, columns, repos.select("repo_url", *KEY)).select(*KEY, *columns)
 
 
 class CommitIngest(StreamJob):

@@ -10,7 +10,7 @@ from datetime import date
 
 import pytest
 
-from repovitals.features.commits import commit_aggregates, with_commit_features_as_of
+from repovitals.features.commits import commit_aggregates, matched_links, with_commit_features_as_of
 from repovitals.features.names import ALL_FEATURES, FEATURE_SETS, FINAL_FEATURES, MODEL_FEATURES
 from repovitals.features.table import assemble, changed_values, compute_features, reductions
 from repovitals.functions.times import Recency
@@ -19,7 +19,7 @@ from repovitals.operators.columns import literal_table
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.schemas import EXPORTS, ddl
 from repovitals.sources.storage import checkpointed
-from tests.samples import GOLDEN, GOLDEN_FEATURES
+from tests.samples import GOLDEN, GOLDEN_FEATURES, SHARED_MERGE
 from tests.support import assert_rows, final_plan, write_exports
 
 
@@ -73,6 +73,15 @@ def test_past_features_when_most_repositories_share_a_name_or_lack_one(spark, go
     assert_rows(past.groupBy("as_of", "n_commits").count(), wanted)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_of_one_commit_are_salted_and_all_matched(spark):
+    copies = literal_table(spark, ddl(EXPORTS["commits"]), [SHARED_MERGE] * 30_000)
+    repos = literal_table(spark, "repo_url string, id int", [("acme/alpha", 1), ("acme/alpha", 2)])
+    matches = matched_links(copies, ["commit_sha"], repos).groupBy("id").count()
+    assert_rows(matches, [(1, 30_000), (2, 30_000)])
+    assert "_salt" in final_plan(matches)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_plan_stays_in_the_jvm_and_scans_each_log_once(spark, golden_folder):
     steps = reductions(Inputs(spark, golden_folder))
