@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from repovitals.sources.storage import checkpointed
 
 RANGE = "_range"
+_GROUP = "_group"
 
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -45,24 +46,19 @@ def running_totals(
     ranges, and a table with one row per group and range supplies what lies before each range.
     ``order`` must tell the rows of a group apart, and the ``by`` columns must not be null.
     """
+    if not by:
+        one_group = rows.withColumn(_GROUP, F.lit(0))
+        return running_totals(one_group, order, weights, [_GROUP]).drop(_GROUP)
+
     ranged = checkpointed(in_ranges(rows, [*by, *order]))
     part = [*by, RANGE]
-    return ranged.join(_range_offsets(ranged, weights, by), part).withColumns(
-        {f"{w}_before": F.col(f"{w}_before") + sum_before(w, part, order) for w in weights}
-    )
-
-
-def _range_offsets(ranged: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """What lies before each range of a group. A group has one range per partition at most."""
-    sums = ranged.groupBy(*by, RANGE).agg(*(F.sum(w).alias(w) for w in weights))
-    groups = sums.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct(RANGE, *weights))).alias("ranges"),
-        *(F.sum(w).alias(f"{w}_total") for w in weights),
+    sums = ranged.groupBy(*part).agg(*(F.sum(w).alias(w) for w in weights))
+    # A group has one range per shuffle partition at most, so these windows are small.
+    offsets = sums.select(
+        *part,
+        *(sum_before(w, by, [RANGE]).alias(f"{w}_before") for w in weights),
+        *(F.sum(w).over(Window.partitionBy(*by)).alias(f"{w}_total") for w in weights),
     )
-    add_next = "(so_far, next) -> array_append(so_far, element_at(so_far, -1) + next)"
-    offsets = F.arrays_zip(
-        F.col(f"ranges.{RANGE}"),
-        *(F.expr(f"aggregate(ranges.{w}, array(0L), {add_next})") for w in weights),
+    return ranged.join(offsets, part).withColumns(
+        {f"{w}_before": F.col(f"{w}_before") + sum_before(w, part, order) for w in weights}
     )
-    names = (RANGE, *(f"{w}_before" for w in weights))
-    return groups.select("*", F.inline(offsets).alias(*names)).drop("ranges")
