@@ -7,7 +7,7 @@ and author and then by repository, and both combine on the map side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -76,7 +76,7 @@ def commit_links(commits: DataFrame) -> DataFrame:
 def matched_links(commits: DataFrame, columns: Sequence[str], repos: DataFrame) -> DataFrame:
     """Some columns of :func:`commit_links`, joined to the rows of ``repos`` with that full name."""
     links = commit_links(commits).select("repo_url", *columns)
-    hot = [] if is_broadcastable(repos) else hot_keys(commits, "repo_url", commit_links)
+    hot = {} if is_broadcastable(repos) else hot_keys(commits, "repo_url", commit_links)
     return skew_join(links, repos, "repo_url", "inner", hot)
 
 
@@ -122,10 +122,15 @@ def commit_aggregates(commits: DataFrame, recency: Recency = Recency()) -> DataF
     return repo_measures(commit_totals(commits, BY_AUTHOR, recency))
 
 
-def with_commit_measures(repos: DataFrame, measures: DataFrame) -> DataFrame:
-    """Attach numbers keyed by ``repo_url``; a repository without a match gets zeros."""
+def with_commit_measures(
+    repos: DataFrame, measures: DataFrame, hot: Mapping[str | None, int] | None = None
+) -> DataFrame:
+    """Attach numbers keyed by ``repo_url``; a repository without a match gets zeros.
+
+    Pass the ``hot`` names of ``repos`` if they are known, so that it need not be probed.
+    """
     names = [name for name in measures.columns if name != "repo_url"]
-    return zero_filled(skew_join(repos, measures, "repo_url"), names)
+    return zero_filled(skew_join(repos, measures, "repo_url", hot=hot), names)
 
 
 def with_commit_features_as_of(

@@ -21,6 +21,7 @@ from repovitals.features.trackers import (
 )
 from repovitals.functions.scalars import ieee_divide
 from repovitals.functions.times import Recency
+from repovitals.operators.skew import hot_keys
 from repovitals.session import concurrently
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.storage import scratch_table
@@ -76,11 +77,13 @@ def assemble(
 ) -> DataFrame:
     """Join the three log aggregates to repositories that have their metadata features.
 
-    The two joins by id come first, so that they share one shuffle.
+    The two joins by id come first, so that they share one shuffle. Hot names are looked for
+    before any join, so that the probe only scans ``repos``.
     """
+    hot = hot_keys(repos, "repo_url")
     repos = with_issue_features(repos, issues)
     repos = with_pull_features(repos, pulls)
-    repos = with_commit_measures(repos, commits)
+    repos = with_commit_measures(repos, commits, hot)
     return with_ratios(repos).selectExpr(*TABLE_COLUMNS)
 
 

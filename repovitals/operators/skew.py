@@ -2,35 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from repovitals.session import is_broadcastable, shuffle_partitions
 
-HOT_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+# Any task can take this many rows, however small the mean partition is.
+MIN_TASK_ROWS = 10_000
 _PROBE_FRACTION = 0.01
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-_SALTS_PER_PARTITION = 8
+_SALTS_PER_TASK = 8
 
 
 def hot_keys(
     rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> list[Any]:
-    """The commonest values of ``key`` among those with about :data:`HOT_ROWS` rows or more.
+) -> dict[Any, int]:
+    """The values of ``key`` that would overload a task, each with the number of salts it needs.
+
+    A key is hot from one and a half times the rows of a mean shuffle partition, and gets salts in
+    proportion to its rows. So there are fewer hot keys than partitions, and none is left out.
 
     The answer decides how rows are spread over tasks and never what a join returns, so an
-    estimate will do. A key beyond the first :data:`MAX_HOT_KEYS` holds at most 0.1% of the rows.
-    If the key comes from a costly step, pass that as ``derive``: it then runs on the probe only.
+    estimate will do. If the key comes from a costly step, pass that as ``derive``: it then runs
+    on the probe only.
     """
     if is_broadcastable(rows):
-        return []
-    counts = derive(rows.sample(_PROBE_FRACTION, seed=0)).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * _PROBE_FRACTION)
-    return [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+        return {}
+    estimate = (F.count("*") / _PROBE_FRACTION).alias("_rows")
+    counts = derive(rows.sample(_PROBE_FRACTION, seed=0)).groupBy(key).agg(estimate)
+    total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
+    share = max(MIN_TASK_ROWS, total / shuffle_partitions(rows.sparkSession))
+    if largest < 1.5 * share:
+        return {}
+    hot = counts.where(F.col("_rows") >= 1.5 * share).collect()
+    return {value: math.ceil(_SALTS_PER_TASK * count / share) for value, count in hot}
 
 
 def skew_join(
@@ -38,30 +49,27 @@ def skew_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    hot: Sequence[Any] | None = None,
+    hot: Mapping[Any, int] | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, where a few values of the first key may dominate ``rows``.
 
-    Rows with a hot key are salted over all shuffle partitions, and only their matches in
-    ``lookup`` are repeated for each salt. Adaptive execution cannot do this when ``lookup`` is an
-    aggregate, which it usually is here. Without hot keys, or when Spark is going to broadcast
-    ``lookup`` anyway, this is the plain join. Pass ``hot`` if the keys are already known.
+    Rows with a hot key are salted, and only their matches in ``lookup`` are repeated for each
+    salt. Adaptive execution cannot do this when ``lookup`` is an aggregate, which it usually is
+    here. Without hot keys, or when Spark is going to broadcast ``lookup`` anyway, this is the
+    plain join. Pass the :func:`hot_keys` of a stored table as ``hot`` if ``rows`` is costly.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"cannot salt a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = [] if is_broadcastable(rows) or is_broadcastable(lookup) else hot_keys(rows, keys[0])
+        hot = {} if is_broadcastable(lookup) else hot_keys(rows, keys[0])
     if not hot:
         return rows.join(lookup, keys, how)
 
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(keys[0]).isin([value for value in hot if value is not None])
+    salts = _salts_of(F.col(keys[0]), rows.schema[keys[0]].dataType, hot)
     # The partition id separates identical rows and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(keys[0]), salt).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -74,3 +82,18 @@ def with_frequency(
     """
     counted = rows if among is None else among
     return skew_join(rows, counted.groupBy(column).agg(F.count("*").alias(name)), column)
+
+
+def _salts_of(key: Column, kind: DataType, hot: Mapping[Any, int]) -> Column:
+    by_salts = defaultdict(list)
+    for value, salts in hot.items():
+        if value is not None:
+            by_salts[salts].append(_literal(value).cast(kind))
+    choice = F.when(key.isNull(), hot.get(None, 1))
+    for salts, values in by_salts.items():
+        choice = choice.when(key.isin(values), salts)
+    return choice.otherwise(1)
+
+
+def _literal(value: Any) -> Column:
+    return F.struct(*map(_literal, value)) if isinstance(value, tuple) else F.lit(value)

@@ -35,6 +35,34 @@ def test_hot_keys_are_found(skewed):
     assert set(hot_keys(skewed, "key")) == {0, None}
 
 
+def test_salts_follow_a_keys_rows_and_not_the_number_of_partitions(spark):
+    key = "CASE WHEN id < 10000 THEN -1 WHEN id < 310000 THEN -2 ELSE id END AS key"
+    settings = {
+        "spark.sql.shuffle.partitions": "20000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with configured(spark, settings):
+        hot = hot_keys(spark.range(900_000).selectExpr(key), "key")
+    assert list(hot) == [-2] and hot[-2] == pytest.approx(8 * 30, rel=0.1)
+
+
+def test_no_hot_key_is_left_out(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "20000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with configured(spark, settings):
+        assert len(hot_keys(spark.range(33_000_000).selectExpr("id % 1100 AS key"), "key")) == 1100
+
+
+def test_a_hot_struct_is_salted_like_any_other_key(spark, skewed):
+    rows = skewed.selectExpr("struct(key, 'x' AS tag) AS key")
+    lookup = spark.range(3).selectExpr("struct(id AS key, 'x' AS tag) AS key", "id AS found")
+    joined = skew_join(rows, lookup, "key", "inner").groupBy("found").count()
+    assert_rows(joined, [(0, 30_000), (1, 1)])
+    assert "_salt" in final_plan(joined)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_skew_join_gives_the_plain_result_in_even_tasks(spark, skewed, how):
     lookup = spark.range(100_000).selectExpr("id DIV 2 AS key", "id AS found")
