@@ -16,7 +16,6 @@ from repovitals.functions.scalars import occurrences
 from repovitals.functions.times import Recency, iso_time
 from repovitals.operators.columns import zero_filled
 from repovitals.operators.skew import with_frequency
-from repovitals.session import on_all_cores
 from repovitals.sources.storage import scratch_table
 
 STAR_LIST = record_list(created_at="string")
@@ -31,14 +30,14 @@ ISSUE_TEMPLATE = "'.github/ISSUE_TEMPLATE"
 def file_entries(meta: DataFrame) -> DataFrame:
     """One row per entry of each readable file list, numbered from 0."""
     entries = F.posexplode(FILE_LIST.decode("files")).alias("entry_no", "file")
-    return on_all_cores(meta).select("repo_id", entries).select("repo_id", "entry_no", "file.*")
+    return meta.select("repo_id", entries).select("repo_id", "entry_no", "file.*")
 
 
 def star_events(meta: DataFrame, recency: Recency = Recency()) -> DataFrame:
     """One row per entry of each readable star list. A star without a readable time is kept."""
     entries = F.posexplode(STAR_LIST.decode("stars")).alias("entry_no", "star")
     starred_at = iso_time(F.col("star.created_at")).alias("starred_at")
-    stars = on_all_cores(meta).select("repo_id", entries).select("repo_id", "entry_no", starred_at)
+    stars = meta.select("repo_id", entries).select("repo_id", "entry_no", starred_at)
     return stars.withColumn("is_recent", recency.covers(F.col("starred_at")).eqNullSafe(True))
 
 
@@ -52,7 +51,7 @@ def comma_counts() -> list[Column]:
 
 def list_counts(meta: DataFrame) -> DataFrame:
     """The true numbers of stars and files, null for unreadable lists, next to the comma counts."""
-    return on_all_cores(meta).select(
+    return meta.select(
         "repo_id",
         F.array_size(STAR_LIST.decode("stars")).cast("bigint").alias("star_count"),
         F.array_size(FILE_LIST.decode("files")).cast("bigint").alias("file_count"),
@@ -87,7 +86,7 @@ def with_counts_and_flags(
     repos: DataFrame, meta: DataFrame, recency: Recency = Recency()
 ) -> DataFrame:
     """Attach star and file counts and file flags, null without metadata, and owner frequency."""
-    summary = on_all_cores(meta).select("repo_id", *_counts_and_flags(recency))
+    summary = meta.select("repo_id", *_counts_and_flags(recency))
     return _with_owner_count(repos).join(summary, "repo_id", "left")
 
 
@@ -117,7 +116,7 @@ def _summary(repos: DataFrame, meta: DataFrame, *extra: Column) -> DataFrame:
     first_readme = f"get(filter(entries, file -> file.name = '{README}'), 0)"
     readme_size = f"CASE WHEN entries IS NOT NULL THEN coalesce({first_readme}.size, 0) END"
     file_size = "aggregate(entries, 0L, (total, file) -> try_add(total, coalesce(file.size, 0)))"
-    decoded = on_all_cores(meta).withColumn("entries", FILE_LIST.decode("files"))
+    decoded = meta.withColumn("entries", FILE_LIST.decode("files"))
     sizes = (F.expr(f"{readme_size} AS readme_size"), F.expr(f"{file_size} AS file_size"))
     summary = scratch_table(decoded.select("repo_id", *sizes, *extra))
     listed = repos.join(summary, "repo_id")

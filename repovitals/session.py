@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_BYTES_WORTH_DEALING_OUT = range(1 << 20, 128 << 20)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,16 +50,18 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that only a task or two would read, before costly work on every row.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as it has ended.
 
-    A few files of less than a Parquet row group's usual size cannot be split. Anything larger has
-    enough tasks of its own and is never shuffled here.
+    Otherwise they stay on the executors' disks until the application next collects its garbage.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) not in _BYTES_WORTH_DEALING_OUT:
-        return rows
-    return rows.repartition(cores) if 2 * len(rows.inputFiles()) < cores else rows
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:

@@ -25,6 +25,12 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"{path} does not exist")
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, so that it means the same in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

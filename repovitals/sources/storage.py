@@ -7,7 +7,7 @@ never to an executor's memory or disk alone, so they outlive the loss of any exe
 from __future__ import annotations
 
 import re
-import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -21,18 +21,24 @@ REPLACED = "_replaced"
 
 # What Spark itself puts into an output folder: markers, part files and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"[_.]|part-|\w+=")
+_CHOOSING_FOLDER = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without one being set."""
+    """The session's checkpoint folder, or else a new one in its warehouse that goes at exit."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="repovitals-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if warehouse.startswith("file:") and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors reach")
+            own = f"{warehouse}/repovitals-{uuid.uuid4().hex}"
+            context.setCheckpointDir(own)
+            files.discard_at_exit(spark, own)
+            folder = context.getCheckpointDir()
+        elif context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

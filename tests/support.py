@@ -21,6 +21,8 @@ _ARROW = {"string": "string", "bigint": "int64", "boolean": "bool", "double": "f
 
 def data_folder(scale: str) -> str:
     """One of the generated data sets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

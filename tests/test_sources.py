@@ -79,8 +79,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used(spark):
+    assert shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def test_json_documents_are_replaced_whole(spark, tmp_path):
