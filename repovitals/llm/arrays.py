@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SLICE_SIZE = 1 << 20
 
@@ -116,3 +119,30 @@ def over_slices(
             yield from map(function, slices(batch, limit))
 
     return F.arrow_udf(apply, result).asNondeterministic()(column)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Pass each partition through a function of tuples, in Arrow batches of bounded size."""
+    result = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result)
+
+    def incoming(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            step = max(1, len(batch) * SLICE_SIZE // max(1, batch.nbytes))
+            for start in range(0, len(batch), step):
+                yield from zip(*(column.to_pylist() for column in batch[start : start + step]))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for row in function(incoming(batches)):
+            waiting.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= 4 * SLICE_SIZE:
+                yield pa.record_batch(list(zip(*waiting)), arrow_schema)
+                waiting, size = [], 0
+        if waiting:
+            yield pa.record_batch(list(zip(*waiting)), arrow_schema)
+
+    return rows.mapInArrow(apply, result)

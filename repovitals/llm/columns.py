@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,58 @@ def interleave(gaps: Column, values: Column) -> Column:
     return F.array_join(F.zip_with(gaps, values, lambda gap, x: F.concat_ws("", gap, x)), "")
 
 
-def match_starts(gaps: Column, values: Column) -> Column:
-    """Where each value starts in ``interleave(gaps, values)``, in characters from 0."""
-    steps = F.transform(values, lambda value, at: F.length(F.get(gaps, at)) + F.length(value))
-    return F.zip_with(running_sums(steps), values, lambda end, value: end - F.length(value))
+def replace_matches(
+    text: Column,
+    pattern: str,
+    judge: Callable[[Column, Column, Column], Column],
+    label: str,
+    telltale: str = "",
+) -> Column:
+    """Replace those matches of a pattern that ``judge(match, text before, text after)`` picks.
+
+    The texts around a match reach to its neighbours. ``judge`` gives a struct of a ``replacement``,
+    null to leave the match alone, and a field named ``label``. The result is a struct of the new
+    ``text``, ``n_candidates``, ``n_findings`` and the ``findings``: for each replaced match its
+    label and its characters ``[start, end)`` in the old text. ``telltale`` is a cheaper pattern
+    that every match contains; texts without it are not searched.
+    """
+
+    def assemble(matches: Column, gaps: Column, verdicts: Column) -> Column:
+        def finding(start: Column, at: Column) -> Column:
+            verdict, end = F.get(verdicts, at), start + F.length(F.get(matches, at))
+            described = F.struct(verdict[label].alias(label), start.alias("start"), end.alias("end"))
+            return F.when(verdict["replacement"].isNotNull(), described)
+
+        steps = F.transform(matches, lambda match, at: F.length(F.get(gaps, at)) + F.length(match))
+        starts = F.zip_with(running_sums(steps), matches, lambda end, match: end - F.length(match))
+        replacements = verdicts["replacement"]
+        values = F.zip_with(replacements, matches, lambda new, old: F.coalesce(new, old))
+        return F.struct(
+            interleave(gaps, values).alias("text"),
+            F.size(matches).cast("long").alias("n_candidates"),
+            F.size(F.filter(replacements, F.isnotnull)).cast("long").alias("n_findings"),
+            F.filter(F.transform(starts, finding), F.isnotnull).alias("findings"),
+        )
+
+    def with_gaps(matches: Column, gaps: Column) -> Column:
+        verdicts = F.transform(matches, lambda x, at: judge(x, F.get(gaps, at), F.get(gaps, at + 1)))
+        return let(verdicts, partial(assemble, matches, gaps))
+
+    def with_matches(matches: Column) -> Column:
+        gaps = F.when(F.size(matches) > 0, F.split(text, pattern)).otherwise(F.array(text))
+        return let(gaps, partial(with_gaps, matches))
+
+    searched = F.when(text.rlike(telltale), text).otherwise("") if telltale else text
+    return let(F.regexp_extract_all(searched, F.lit(pattern), 0), with_matches)
+
+
+def with_rewritten_text(docs: DataFrame, rewritten: Column) -> DataFrame:
+    """Add the fields of :func:`replace_matches` as columns. Null text stays null."""
+
+    def keeping_null(record: Column) -> Column:
+        return record.withField("text", F.when(F.isnotnull("text"), record["text"]))
+
+    return with_fields(docs, let(rewritten, keeping_null))
 
 
 def running_sums(numbers: Column) -> Column:

@@ -6,7 +6,9 @@ The tables are ``documents (doc_id, text, lang, source, n_chars)``, ``labels (do
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repovitals.llm import bpe
@@ -14,7 +16,17 @@ from repovitals.llm.decontamination import find_contamination
 from repovitals.llm.exact_dedup import exact_duplicates, normalised_text
 from repovitals.llm.line_dedup import dedup_lines
 from repovitals.llm.near_dedup import near_duplicate_groups
+from repovitals.llm.pseudonyms import pseudonymise
 from repovitals.llm.token_counts import tokens_by_section
+from repovitals.llm.toxicity import ToxicityModel, score_toxicity
+from repovitals.llm.warc import Archive
+from repovitals.sources.storage import new_folder
+
+# Spark hides the values of settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.repovitals.pseudonyms.secret"
+DEMONSTRATION_KEY = "public demonstration key"
+
+log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +81,42 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     docs = docs.withColumn("text_sha256", F.sha2(normalised_text(), 256))
     return exact_duplicates(docs, carry=["text_sha256"])
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in :data:`KEY_SETTING`."""
+    key = spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)
+    if key == DEMONSTRATION_KEY:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
+    replaced = pseudonymise(read_table(spark, folder, "documents"), key)
+    return replaced.select("doc_id", "text", "n_findings", "findings")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity by a model that never saw the quarter that is ``held_out``."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, fetch each again by its URL, and describe the record that came back."""
+    pages = read_table(spark, folder, "pages")
+    archive = Archive.write(pages, new_folder(spark, "web-archive"))
+    return archive.lookup(pages).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a document is among the fixed quarter that is kept for judging the toxicity model."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen neither the texts nor the labels of the documents that are held out."""
+    return ToxicityModel.from_labels(docs.where(~is_held_out()), labels.where(~is_held_out()))
