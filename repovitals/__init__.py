@@ -1,3 +1,3 @@
 """Features, profiles and boosted-tree models that tell which code repositories stay active."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -12,15 +12,21 @@ from repovitals.functions.lists import STRING_LIST
 from repovitals.operators.chains import follow_chains
 from repovitals.operators.components import connected_components
 from repovitals.operators.overlap import overlaps
-from repovitals.operators.skew import skew_join
+from repovitals.operators.skew import hot_keys, skew_join
+from repovitals.session import is_broadcastable
 from repovitals.sources.storage import checkpointed, scratch_table
 
 
 def shared_commit_pairs(repos: DataFrame, commits: DataFrame) -> DataFrame:
     """Each two listed names that share commits, with the Jaccard similarity of their histories."""
-    holder = F.explode(STRING_LIST.decode("repo_names")).alias("holder")
-    memberships = commits.select(F.expr("commit_sha AS item"), holder)
-    return overlaps(memberships, repos.selectExpr("repo_url AS holder")).selectExpr(
+
+    def memberships(rows: DataFrame) -> DataFrame:
+        holder = F.explode(STRING_LIST.decode("repo_names")).alias("holder")
+        return rows.select(F.expr("commit_sha AS item"), holder)
+
+    hot = {} if is_broadcastable(repos) else hot_keys(commits, "holder", memberships)
+    pairs = overlaps(memberships(commits), repos.selectExpr("repo_url AS holder"), hot=hot)
+    return pairs.selectExpr(
         "holder_a AS repo_a",
         "holder_b AS repo_b",
         "n_shared",

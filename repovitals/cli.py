@@ -17,13 +17,15 @@ from repovitals.functions.times import Recency
 from repovitals.model import boosting, search
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
-from repovitals.plans import feature_build, ingest, training
+from repovitals.plans import diagnosis, feature_build, ingest, training
+from repovitals.plans.backtest import backtest as run_backtest
 from repovitals.plans.deliveries import CommitLedger
 from repovitals.plans.stages import Stages
 from repovitals.queries import evaluation, features, history, profiling, tables
 from repovitals.queries import training as training_queries
 from repovitals.session import get_session
 from repovitals.sources.inputs import FORMATS, Inputs
+from repovitals.sources.keyed_table import BUCKETS
 from repovitals.sources.storage import store
 from repovitals.streaming.commits import CommitAggregates, CommitIngest, DailyCommits
 from repovitals.streaming.feeds import read_feed
@@ -59,7 +61,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def starter(spark: SparkSession, args: Namespace) -> None:
     """Write a submission from star and file counts alone."""
-    settings = _boosting(args, boosting.QUICK_STARTER if args.quick else boosting.STARTER)
+    settings = _boosting(args, boosting.STARTER)
     training.starter_baseline(
         _inputs(spark, args), args.output, settings, _folds(args), single_file=args.single_file
     )
@@ -94,6 +96,20 @@ def score(spark: SparkSession, args: Namespace) -> None:
     store(scores.select("repo_id", *ensemble.member_columns, "pred"), args.output, "test_scores")
 
 
+def diagnose(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store reports on the saved models of a finished run, and show their metrics."""
+    report = diagnosis.diagnose(spark, args.work, args.output)
+    return report.where("report = 'metric'").select("item", "value").orderBy("item")
+
+
+def backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast on past dates who keeps committing, and show how well that would have gone."""
+    inputs = _inputs(spark, args)
+    settings = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
+    sources = listed_repos(inputs), inputs.log("commits")
+    return run_backtest(*sources, args.dates, args.output, settings).report.orderBy("as_of")
+
+
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search boosting settings on the stored features, and show the best."""
     base = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
@@ -104,8 +120,8 @@ def tune(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the commits of one numbered delivery into stored commit features."""
-    ledger = CommitLedger(spark, args.output, _recency(args))
-    merged = ledger.merge(_inputs(spark, args)["commits"], args.batch)
+    ledger = CommitLedger(spark, args.output, _recency(args), args.buckets)
+    merged = ledger.merge(_inputs(spark, args).log("commits"), args.batch)
     print(f"batch {args.batch} {'is merged' if merged else 'had been merged before'}")
 
 
@@ -119,7 +135,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.job == "ingest":
         job, sources = CommitIngest(*place), (feed("commits"), listed_repos(inputs))
     elif args.job == "commits":
-        job, sources = CommitAggregates(*place), (feed("commits"), _recency(args))
+        job, sources = CommitAggregates(*place), (feed("commits"), _recency(args), args.buckets)
     elif args.job == "daily":
         job, sources = DailyCommits(*place), (feed("commits"),)
     elif args.job == "trackers":
@@ -134,8 +150,13 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet exports."""
-    result = QUERIES[args.name](spark, args.input)
+    """Run a ready-made query on Parquet exports, or a model report on a finished run."""
+    if args.input:
+        result = QUERIES[args.name](spark, args.input)
+    elif args.name in diagnosis.REPORTS:
+        result = getattr(diagnosis.SavedRun(spark, args.work), args.name)()
+    else:
+        raise ValueError(f"--work serves only the queries {', '.join(diagnosis.REPORTS)}")
     return store(result, args.output, args.name) if args.output else result
 
 
@@ -174,30 +195,41 @@ def _parser() -> ArgumentParser:
         return options
 
     options = command(run, _input_options, _work, _output, _recency_options, _model_options)
-    _single_file(options)
+    for add_options in (_quick, _fold_options, _single_file):
+        add_options(options)
     options.add_argument(
         "--features", nargs="+", choices=ALL_FEATURES, default=MODEL_FEATURES, metavar="NAME"
     )
 
-    command(starter, _input_options, _output, _model_options, _single_file)
+    command(starter, _input_options, _output, _model_options, _fold_options, _single_file)
     command(validate, _input_options, _output)
     command(load, _input_options, _output).add_argument("what", choices=LOADERS)
     command(build, _input_options, _work, _recency_options)
     command(refresh, _input_options, _work, _recency_options)
     command(score, _work, _output)
-    command(tune, _work, _output, _model_options).add_argument("--trials", type=int, default=300)
+    command(diagnose, _work, _output)
+
+    options = command(backtest, _input_options, _output, _model_options, _quick)
+    options.add_argument(
+        "--dates", nargs="+", type=date.fromisoformat, default=history.QUARTER_STARTS
+    )
+
+    options = command(tune, _work, _output, _model_options, _quick, _fold_options)
+    options.add_argument("--trials", type=int, default=300)
 
-    options = command(merge, _input_options, _output, _recency_options)
+    options = command(merge, _input_options, _output, _recency_options, _buckets)
     options.add_argument("--batch", type=int, required=True, help="the delivery's number")
 
-    options = command(stream, _input_options, _output, _recency_options)
+    options = command(stream, _input_options, _output, _recency_options, _buckets)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--interval", help="such as '5 minutes'; by default, catch up and stop")
     options.add_argument("--work", help="for scores: the folder with features and models")
 
     options = command(query)
     options.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command 'list'")
-    options.add_argument("--input", required=True, help="folder of Parquet exports")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder of Parquet exports")
+    source.add_argument("--work", help="folder of a finished run, whose saved models are used")
     options.add_argument("--output", help="folder in which to store the whole result")
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
@@ -207,6 +239,7 @@ def _parser() -> ArgumentParser:
 def _input_options(options: ArgumentParser) -> None:
     options.add_argument("--input", required=True, help="folder with the exports")
     options.add_argument("--format", choices=FORMATS, default="parquet")
+    options.add_argument("--logs", help="output folder of 'load commits' and 'load issues'")
     options.add_argument(
         "--table", action="append", default=[], metavar="NAME=PATH", help="read a table elsewhere"
     )
@@ -229,10 +262,22 @@ def _recency_options(options: ArgumentParser) -> None:
     options.add_argument("--recent-days", type=int, default=Recency.days)
 
 
-def _model_options(options: ArgumentParser) -> None:
-    options.add_argument("--quick", action="store_true", help="few rounds at a higher rate")
+def _buckets(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--buckets", type=int, default=BUCKETS, help="parts into which new commit features are cut"
+    )
+
+
+def _quick(options: ArgumentParser) -> None:
+    options.add_argument("--quick", action="store_true", help="10 rounds at a rate of 0.1")
+
+
+def _fold_options(options: ArgumentParser) -> None:
     options.add_argument("--folds", type=int, default=Folds.count)
     options.add_argument("--fold-seed", type=int, default=Folds.seed)
+
+
+def _model_options(options: ArgumentParser) -> None:
     for setting in fields(boosting.Boosting):
         options.add_argument("--" + setting.name.replace("_", "-"), type=type(setting.default))
 
@@ -242,7 +287,8 @@ def _assignments(options: Sequence[str]) -> dict[str, str]:
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
-    return Inputs(spark, args.input, args.format, _assignments(args.table))
+    logs = ingest.loaded_logs(args.logs) if args.logs else {}
+    return Inputs(spark, args.input, args.format, logs | _assignments(args.table))
 
 
 def _recency(args: Namespace) -> Recency:

@@ -39,17 +39,20 @@ def narrow_commits(commits: DataFrame) -> DataFrame:
     """Each commit with its time and repositories decoded, and sizes in place of its other text.
 
     A null or unreadable time or repository list is null; such a parent list has no entries.
+    The commits may be a raw export or a log that is already loaded.
     """
-    n_parents = F.array_size(STRING_LIST.decode("parent"))
-    decoded = commits.withColumns(
-        {
+    if "author_date" in commits.columns:
+        n_parents = F.array_size(STRING_LIST.decode("parent"))
+        columns = {
             "author_time": plain_time(F.col("author_date")),
             "repo_names": STRING_LIST.decode("repo_names"),
-            "n_parents": n_parents,
             # Few commits have a comma among their parents, and the others need no decoding.
             "is_merge": F.expr("contains(parent, ',')") & (n_parents > 1),
         }
-    )
+    else:
+        n_parents = F.array_size("parent")
+        columns = {"is_merge": n_parents > 1}
+    decoded = commits.withColumns({**columns, "n_parents": n_parents})
     return decoded.selectExpr(
         "commit_sha",
         "author_name",

@@ -51,19 +51,19 @@ def reductions(inputs: Inputs, recency: Recency = Recency()) -> list[Reduction]:
         return with_metadata_features(listed_repos(inputs), inputs["repo_meta"], recency)
 
     def commit_measures() -> DataFrame:
-        return commit_aggregates(inputs["commits"], recency)
+        return commit_aggregates(inputs.log("commits"), recency)
 
     lists_and_metadata = ("train_repos", "test_repos", "repo_meta")
     return [
         Reduction("file_features", lists_and_metadata, metadata_features, recency),
         Reduction("commit_aggregates", ("commits",), commit_measures, recency),
-        Reduction("issue_aggregates", ("issues",), lambda: issue_aggregates(inputs["issues"])),
+        Reduction("issue_aggregates", ("issues",), lambda: issue_aggregates(inputs.log("issues"))),
         Reduction("pull_aggregates", ("pulls",), lambda: pull_aggregates(inputs["pulls"])),
     ]
 
 
 def compute_features(inputs: Inputs, recency: Recency = Recency()) -> DataFrame:
-    """Compute the feature table from the raw exports.
+    """Compute the feature table from the exports, of which the two logs may be loaded ones.
 
     The exports are reduced side by side into scratch tables, so that no export is decoded twice,
     however often the table is used and whichever executors are lost afterwards.

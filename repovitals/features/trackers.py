@@ -18,12 +18,13 @@ PULL_SMOOTHING = 0.01
 
 
 def issue_facts(issues: DataFrame) -> DataFrame:
-    """Each issue without its text. A reopened issue keeps a closing time, which is ignored."""
+    """Each raw or loaded issue without its text. The closing time of an open one is ignored."""
     is_open = _is_open()
+    closed = iso_time(F.col("closed_at")) if "closed_at" in issues.columns else F.col("closed_time")
     return issues.select(
         "repo_id",
         is_open.alias("issue_is_open"),
-        F.when(~is_open, iso_time(F.col("closed_at"))).alias("closed_time"),
+        F.when(~is_open, closed).alias("closed_time"),
         F.expr("length(body) AS body_len"),
     )
 

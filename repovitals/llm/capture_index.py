@@ -21,8 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repovitals.functions.arrays import let
 from repovitals.llm.arrays import map_rows
-from repovitals.llm.columns import let
 from repovitals.llm.stores import MemberReader, attempt_name, writing_members
 
 BLOCK_LINES = 3000

@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repovitals.functions.arrays import let, running_sums
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, with null read as the empty text."""
@@ -30,11 +32,6 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns(fields).drop(name)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once; in a lambda Spark repeats it at every use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def interleave(gaps: Column, values: Column) -> Column:
     """Put a text together from the pieces around some matches and one value for each match."""
     return F.array_join(F.zip_with(gaps, values, lambda gap, x: F.concat_ws("", gap, x)), "")
@@ -92,17 +89,3 @@ def with_rewritten_text(docs: DataFrame, rewritten: Column) -> DataFrame:
         return record.withField("text", F.when(F.isnotnull("text"), record["text"]))
 
     return with_fields(docs, let(rewritten, keeping_null))
-
-
-def running_sums(numbers: Column) -> Column:
-    """Prefix sums by doubling the stride. Appending to an array would take quadratic time."""
-
-    def add_earlier(sums: Column, level: Column) -> Column:
-        stride = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda x, at: x + F.coalesce(F.get(sums, at - stride), F.lit(0)))
-
-    def scan(bound: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))
-        return F.aggregate(levels, bound, add_earlier)
-
-    return let(numbers, scan)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from repovitals.llm.columns import let
+from repovitals.functions.arrays import let
 
 ROUNDS = 10
 

@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repovitals.functions.arrays import let
 from repovitals.llm import arrays
 from repovitals.llm.buckets import compare_in_buckets
-from repovitals.llm.columns import let, spare_name, whole_text
+from repovitals.llm.columns import spare_name, whole_text
 from repovitals.llm.edit_distance import edit_similarity
 from repovitals.llm.pigeonhole import BUCKET_SIZE, block_masks, in_buckets, with_neighbours
 from repovitals.llm.simhash import bit_distance, majority_bits
@@ -98,6 +99,14 @@ def line_signatures(docs: DataFrame) -> DataFrame:
     return lines.select(place, "digest", "fingerprint")
 
 
+def line_fingerprints(words: Words) -> np.ndarray:
+    """SimHash each line's distinct words, so that common words do not outweigh the others."""
+    lines = arrays.owners(words.counts).view(np.uint64)
+    keys = arrays.distinct(lines << 32 | words.hashes() >> 32)
+    bounds = np.searchsorted(keys, np.arange(len(words.bounds), dtype=np.uint64) << 32)
+    return majority_bits(arrays.mixed(keys << 32), np.diff(bounds))
+
+
 def _repeated_places(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = scratch_table(line_signatures(docs))
     equal = ["digest", "fingerprint"]
@@ -189,19 +198,11 @@ def _signatures(texts: pa.Array) -> pa.Array:
     signatures = arrays.records(
         line_no=(worded - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32),
         digest=np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64).view(np.int64),
-        fingerprint=_fingerprints(words)[worded],
+        fingerprint=line_fingerprints(words)[worded],
     )
     return arrays.lists(signatures, offsets)
 
 
 def _forms(lines: pa.Array) -> pa.Array:
     words = unicode_words(lines)
-    return arrays.records(words=words.each_text(), fingerprint=_fingerprints(words))
-
-
-def _fingerprints(words: Words) -> np.ndarray:
-    """SimHash each line's distinct words, so that common words do not outweigh the others."""
-    lines = arrays.owners(words.counts).view(np.uint64)
-    keys = arrays.distinct(lines << 32 | words.hashes() >> 32)
-    bounds = np.searchsorted(keys, np.arange(len(words.bounds), dtype=np.uint64) << 32)
-    return majority_bits(arrays.mixed(keys << 32), np.diff(bounds))
+    return arrays.records(words=words.each_text(), fingerprint=line_fingerprints(words))

@@ -50,20 +50,21 @@ def near_duplicate_groups(
     missed; ``shard_size`` only says how many fingerprints a task searches at once. Copies are
     merged before the search, so any number of them costs as much as one.
 
-    Null and blank texts have fingerprint zero and are linked like any other. Repeated rows come
-    again, and rows that share an id share a component. A row without an id gets its fingerprint
-    and a null component, and links nothing.
+    Null and blank texts have fingerprint zero and are linked like any other. Only texts link rows,
+    so repeated rows get the same result and rows that merely share an id need not. A row without
+    an id is linked too, but names no component; one that has no id at all is null.
     """
     ids = F.col("doc_id").cast("long").alias("doc_id")
     prints = docs.select(ids, fingerprint(whole_text(), shingle_words).alias("fingerprint"))
     prints = scratch_table(prints)
-    known = prints.where("doc_id IS NOT NULL")
-    classes = scratch_table(known.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    node = "struct(min(doc_id) IS NULL AS unnamed, min(doc_id) AS doc_id, fingerprint) AS node"
+    classes = scratch_table(prints.groupBy("fingerprint").agg(F.expr(node)))
 
-    copies = skew_join(known, classes, "fingerprint", "inner").selectExpr("doc_id a", "node b")
-    components = connected_components(copies.union(spanning_links(classes, max_distance, shard_size)))
-    labelled = skew_join(prints, components.withColumnRenamed("node", "doc_id"), "doc_id")
-    return labelled.selectExpr("doc_id", "fingerprint", "coalesce(component, doc_id) component_id")
+    components = connected_components(spanning_links(classes, max_distance, shard_size))
+    joined = classes.join(components.select("node.fingerprint", "component"), "fingerprint", "left")
+    named = joined.selectExpr("fingerprint", "coalesce(component, node).doc_id AS component_id")
+    groups = skew_join(prints, scratch_table(named), "fingerprint", "inner")
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -71,11 +72,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each of the :func:`near_duplicate_groups`.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Rows are dropped by id. So rows that share an id all stay if it is the smallest of some group,
+    and rows without an id stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    verdicts = groups.groupBy("doc_id").agg(F.expr("bool_or(component_id = doc_id) AS stays"))
     name = spare_name(docs, "duplicate")
-    duplicates = groups.where("component_id != doc_id").select(F.col("doc_id").alias(name))
+    duplicates = scratch_table(verdicts.where("NOT stays").select(F.col("doc_id").alias(name)))
     return docs.join(duplicates, F.col("doc_id") == F.col(name), "left_anti")
 
 

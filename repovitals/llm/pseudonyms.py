@@ -28,7 +28,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repovitals.llm.columns import interleave, let, replace_matches, whole_text, with_rewritten_text
+from repovitals.functions.arrays import let
+from repovitals.llm.columns import interleave, replace_matches, whole_text, with_rewritten_text
 from repovitals.llm.feistel import Feistel
 
 # A character of an address is replaced by another of the same alphabet.

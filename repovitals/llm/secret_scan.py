@@ -21,7 +21,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repovitals.llm.columns import let, replace_matches, whole_text, with_rewritten_text
+from repovitals.functions.arrays import let
+from repovitals.llm.columns import replace_matches, whole_text, with_rewritten_text
 from repovitals.llm.sampling import bounded_sample
 from repovitals.model.trees import Node, read_trees
 from repovitals.sources.storage import counted_scratch_table

@@ -24,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repovitals.functions.arrays import let, running_sums
 from repovitals.llm import arrays
 from repovitals.llm.bpe import ByteBPE
-from repovitals.llm.columns import let, running_sums, spare_name, whole_text, with_fields
+from repovitals.llm.columns import spare_name, whole_text, with_fields
 
 RULES = ("first", "middle", "last")
 

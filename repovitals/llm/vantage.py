@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,18 +39,18 @@ def close_pairs(
 ) -> DataFrame:
     """Every pair ``a < b`` of a stored table's distinct ``fingerprint`` values that is close."""
     compare = partial(_pairs_in_shard, max_distance=max_distance)
-    return _search(fingerprints, max_distance, shard_size, compare).distinct()
+    return _search(fingerprints, max_distance, shard_size, compare, "fingerprint").distinct()
 
 
 def spanning_links(
     fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """Links ``(a, b)`` between ``node`` ids that connect just what :func:`close_pairs` connects.
+    """Links ``(a, b)`` between ``node`` values that connect just what :func:`close_pairs` connects.
 
     A shard gives fewer links than it has fingerprints, however many of its pairs are close.
     """
     compare = partial(_links_in_shard, max_distance=max_distance)
-    return _search(fingerprints, max_distance, shard_size, compare)
+    return _search(fingerprints, max_distance, shard_size, compare, "node")
 
 
 def close_positions(
@@ -75,7 +76,10 @@ def close_positions(
                 yield members[start + row[later]], members[start + column[later]]
 
 
-def _search(rows: DataFrame, max_distance: int, shard_size: int, compare: Comparison) -> DataFrame:
+def _search(
+    rows: DataFrame, max_distance: int, shard_size: int, compare: Comparison, paired: str
+) -> DataFrame:
+    """Route rows to their shards, where ``compare`` makes pairs of the column ``paired``."""
     if not 0 <= max_distance <= 64:
         raise ValueError(f"max_distance must be from 0 to 64, not {max_distance}")
     branches = [
@@ -87,13 +91,13 @@ def _search(rows: DataFrame, max_distance: int, shard_size: int, compare: Compar
     ]
 
     def descend(paths: Column, sides: Column) -> Column:
-        return F.flatten(F.transform(sides, lambda side: F.transform(paths, lambda p: 2 * p + side)))
+        return F.flatten(F.transform(sides, lambda s: F.transform(paths, lambda p: 2 * p + s)))
 
     levels = F.array(*branches).cast("array<array<long>>")
     shards = F.aggregate(levels, F.array(F.lit(0)).cast("array<long>"), descend)
-    sharded = rows.withColumn("member", F.col("fingerprint")).withColumn("bucket", F.explode(shards))
-    capacity = _SHARD_SLACK * shard_size
-    return compare_in_buckets(sharded, F.lit(1), capacity, compare, "a long, b long")
+    sharded = rows.select("*", F.expr("fingerprint AS member"), F.explode(shards).alias("bucket"))
+    schema = "a {0}, b {0}".format(dict(rows.dtypes)[paired])
+    return compare_in_buckets(sharded, F.lit(1), _SHARD_SLACK * shard_size, compare, schema)
 
 
 def _upper_levels(rows: DataFrame, max_distance: int, shard_size: int) -> list[tuple[int, int]]:
@@ -143,16 +147,14 @@ def _pairs_in_shard(shard: pa.RecordBatch, max_distance: int) -> Iterator[pa.Rec
 
 
 def _links_in_shard(shard: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
-    nodes, roots = shard["node"].to_numpy(), np.arange(len(shard))
+    shard, roots = shard.take(pc.array_sort_indices(shard["node"])), np.arange(len(shard))
     for a, b in close_positions(shard["fingerprint"].to_numpy(), max_distance):
         while (apart := (a := _roots_of(roots, a)) != (b := _roots_of(roots, b))).any():
             a, b = a[apart], b[apart]
             np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
     roots = _roots_of(roots, np.arange(len(shard)))
-    smallest = nodes.copy()
-    np.minimum.at(smallest, roots, nodes)
-    linked = smallest[roots] != nodes
-    yield pa.record_batch({"a": nodes[linked], "b": smallest[roots][linked]})
+    linked = np.flatnonzero(roots != np.arange(len(shard)))
+    yield pa.record_batch({"a": shard["node"].take(linked), "b": shard["node"].take(roots[linked])})
 
 
 def _roots_of(parents: np.ndarray, members: np.ndarray) -> np.ndarray:

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import SparkSession
 
+from repovitals.model.trees import read_trees
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow one model. The defaults are the full-length settings; depth 5 means 32 leaves."""
+    """How to grow one model. The defaults are the full-length settings; depth 5 means 32 leaves.
+
+    ``partitions`` is the number of tasks that fit it. The default suits a workstation; on a cluster
+    allow about a million rows for each. Rows are sampled within partitions, so like ``seed`` it
+    changes the trees, and it never follows from the data or the cluster unasked.
+    """
 
     rounds: int = 2000
     learning_rate: float = 0.01
@@ -22,6 +28,7 @@ class Boosting:
     feature_fraction: float = 0.8
     bins: int = 255
     seed: int = 0
+    partitions: int = 2
 
     def classifier(self) -> GBTClassifier:
         """A learner with these settings, for the columns ``features`` and ``label``."""
@@ -41,22 +48,21 @@ FULL = Boosting()
 STARTER = Boosting(rounds=100, learning_rate=0.1, row_fraction=1.0, feature_fraction=1.0)
 # Every level of every tree is a Spark job. The first tree has full weight whatever the rate, so a
 # few rounds at a higher rate come close to the full model in a small part of the time.
-QUICK = Boosting(rounds=10, learning_rate=0.1, bins=32)
-QUICK_STARTER = Boosting(10, learning_rate=0.1, row_fraction=1.0, feature_fraction=1.0, bins=32)
+QUICK = Boosting(rounds=10, learning_rate=0.1)
 
 
-def split_counts(model: GBTClassificationModel) -> Counter[int]:
+def split_counts(spark: SparkSession, model: GBTClassificationModel) -> Counter[int]:
     """How many splits use each position of the feature vector, over all trees."""
-    return Counter(map(int, re.findall(r"If \(feature (\d+) ", model.toDebugString)))
+    nodes = (node for tree in read_trees(spark, model) for node in tree.walk())
+    return Counter(node.feature for node in nodes if node.children)
 
 
-def leaf_margins(model: GBTClassificationModel) -> list[list[float]]:
+def leaf_margins(spark: SparkSession, model: GBTClassificationModel) -> list[list[float]]:
     """For each tree, what each of its leaves adds to the log-odds, in the order of leaf numbers."""
-    trees = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
     # Spark's trees add up to half the log-odds.
     return [
-        [2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, model.treeWeights, strict=True)
+        [2 * weight * node.prediction for node in tree.walk() if not node.children]
+        for tree, weight in zip(read_trees(spark, model), model.treeWeights, strict=True)
     ]
 
 

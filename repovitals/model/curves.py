@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repovitals.features.names import STARTER_FEATURES
+from repovitals.functions.arrays import running_sums
 from repovitals.model.boosting import STARTER, Boosting, first_rounds, leaf_margins
-from repovitals.model.ensemble import Ensemble, apply_model
+from repovitals.model.ensemble import Ensemble, apply_model, fit_folds
 from repovitals.model.folds import Folds
 from repovitals.model.metrics import cross_entropy, is_misjudged, roc_auc
 from repovitals.operators.columns import literal_table, stack
+from repovitals.session import concurrently
 
 PATIENCE = 100
 
@@ -33,47 +38,11 @@ class EarlyStopping(NamedTuple):
 def scores_by_round(ensemble: Ensemble, train: DataFrame, held_out_only: bool = False) -> DataFrame:
     """Each row's ``pred`` from each ``fold``'s model cut off after each ``round_no``.
 
-    A row goes through each tree once: the leaves it lands in are looked up and summed in order.
-    ``held_out`` tells whether the model never saw the row.
+    A row goes through each tree once: the leaves it lands in are looked up and summed within the
+    row, without a shuffle. ``held_out`` tells whether the model never saw the row.
     """
     rows = ensemble.vectorised(ensemble.folds.assign(train))
-    paths = stack(
-        apply_model(model, rows, leaves="leaves").select(
-            F.expr(f"{fold} AS fold"),
-            F.expr(f"fold = {fold} AS held_out"),
-            "repo_id",
-            "active",
-            vector_to_array("leaves").cast("array<int>").alias("leaves"),
-        )
-        for fold, model in enumerate(ensemble.models)
-    )
-    if held_out_only:
-        paths = paths.where("held_out")
-    # Shuffling before the explode moves one row per repository instead of one per tree.
-    visits = paths.repartition("fold", "repo_id").selectExpr(
-        "fold", "held_out", "repo_id", "active", "posexplode(leaves) AS (tree, leaf)"
-    )
-    margins = literal_table(
-        train.sparkSession,
-        "fold int, tree int, leaf int, margin double",
-        (
-            (fold, tree, leaf, margin)
-            for fold, model in enumerate(ensemble.models)
-            for tree, leaves in enumerate(leaf_margins(model))
-            for leaf, margin in enumerate(leaves)
-        ),
-    )
-    so_far = Window.partitionBy("fold", "repo_id").orderBy("tree")
-    log_odds = F.sum("margin").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    # The settings bound the number of leaves, whatever the size of the data.
-    return visits.join(F.broadcast(margins), ["fold", "tree", "leaf"]).select(
-        "fold",
-        F.expr("tree + 1 AS round_no"),
-        "held_out",
-        "repo_id",
-        "active",
-        (1 / (1 + F.exp(-log_odds))).alias("pred"),
-    )
+    return _by_round(dict(enumerate(ensemble.models)), rows, held_out_only)
 
 
 def validation_curve(ensemble: Ensemble, train: DataFrame) -> DataFrame:
@@ -102,29 +71,30 @@ def fit_with_early_stopping(
     """Fit until ``patience`` rounds bring no better held-out AUC, and keep each best round.
 
     Spark can neither watch AUC while fitting nor continue a model. A longer fit begins with the
-    same trees, though, so the number of rounds is doubled until every fold has stopped or
-    ``settings.rounds`` is reached. A fold whose held-out rows lack a class keeps all its trees.
+    same trees, though, so the folds that have not stopped are fitted again with twice the rounds,
+    up to ``settings.rounds``. A fold whose held-out rows lack a class keeps all its trees.
     """
     if patience < 1:
         raise ValueError(f"patience must be at least 1, not {patience}")
     spark = train.sparkSession
-    budget = patience
-    while True:
+    unfitted = Ensemble((), tuple(features), folds, settings=settings)
+    rows = unfitted.fitting_rows(train)
+    running, budget, models, stops = list(range(folds.count)), patience, {}, []
+    while running:
         budget = min(2 * budget, settings.rounds)
-        ensemble = Ensemble.fit(train, features, replace(settings, rounds=budget), folds)
-        sizes, histories = _held_out_aucs(ensemble, train)
-        histories = [until_no_improvement(aucs, patience) for aucs in histories]
-        if budget == settings.rounds or all(len(aucs) < budget for aucs in histories):
-            break
-
-    models, stops = [], []
-    for fold, (model, aucs) in enumerate(zip(ensemble.models, histories)):
-        best_auc = max(aucs, default=None)
-        best_round = aucs.index(best_auc) + 1 if aucs else None
-        models.append(first_rounds(spark, model, best_round) if aucs else model)
-        stops.append((fold, sizes[fold], settings.rounds, patience, aucs, best_round, best_auc))
-    kept = replace(ensemble, models=tuple(models))
-    return EarlyStopping(kept, literal_table(spark, _STOPS, stops))
+        fitted = dict(zip(running, fit_folds(rows, replace(settings, rounds=budget), running)))
+        sizes, histories = _held_out_aucs(fitted, rows.withColumn("active", F.expr("label = 1")))
+        for fold, model in fitted.items():
+            aucs = until_no_improvement(histories[fold], patience)
+            if len(aucs) == budget < settings.rounds:
+                continue
+            best_auc = max(aucs, default=None)
+            best_round = aucs.index(best_auc) + 1 if aucs else None
+            models[fold] = first_rounds(spark, model, best_round) if aucs else model
+            stops.append((fold, sizes[fold], settings.rounds, patience, aucs, best_round, best_auc))
+            running.remove(fold)
+    kept = replace(unfitted, models=tuple(models[fold] for fold in range(folds.count)))
+    return EarlyStopping(kept, literal_table(spark, _STOPS, sorted(stops)))
 
 
 def until_no_improvement(aucs: Sequence[float], patience: int) -> list[float]:
@@ -138,11 +108,33 @@ def until_no_improvement(aucs: Sequence[float], patience: int) -> list[float]:
     return list(aucs)
 
 
-def _held_out_aucs(ensemble: Ensemble, train: DataFrame) -> tuple[list[int], list[list[float]]]:
+def _by_round(
+    models: Mapping[int, GBTClassificationModel], rows: DataFrame, held_out_only: bool
+) -> DataFrame:
+    def scores(fold: int) -> DataFrame:
+        # The settings bound the number of leaves, whatever the size of the data.
+        table = json.dumps(leaf_margins(rows.sparkSession, models[fold]))
+        margins = F.from_json(F.lit(table), "array<array<double>>")
+        leaves = vector_to_array("leaves").cast("array<int>")
+        steps = F.transform(leaves, lambda leaf, tree: F.get(F.get(margins, tree), leaf))
+        marked = rows.withColumn("held_out", F.col("fold") == fold)
+        marked = marked.where("held_out") if held_out_only else marked
+        visits = apply_model(models[fold], marked, leaves="leaves").select(
+            "held_out", "repo_id", "active", F.posexplode_outer(running_sums(steps))
+        )
+        columns = "pos + 1 AS round_no", "held_out", "repo_id", "active"
+        return visits.selectExpr(f"{fold} AS fold", *columns, "1 / (1 + exp(-col)) AS pred")
+
+    return stack(concurrently(rows.sparkSession, [partial(scores, fold) for fold in models]))
+
+
+def _held_out_aucs(
+    models: Mapping[int, GBTClassificationModel], rows: DataFrame
+) -> tuple[dict[int, int], dict[int, list[float]]]:
     """Each fold's number of held-out rows, and their AUC by round if they hold both classes."""
-    scores = scores_by_round(ensemble, train, held_out_only=True)
-    sizes = [0 for _ in ensemble.models]
-    histories: list[list[float]] = [[] for _ in ensemble.models]
+    scores = _by_round(models, rows, held_out_only=True)
+    sizes = dict.fromkeys(models, 0)
+    histories: dict[int, list[float]] = {fold: [] for fold in models}
     for point in sorted(roc_auc(scores, ["fold", "round_no"]).collect()):
         sizes[point.fold] = point.n_active + point.n_inactive
         if point.auc is not None:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -21,19 +21,23 @@ from repovitals.operators.columns import stack
 from repovitals.session import concurrently
 from repovitals.sources import files
 from repovitals.sources.schemas import require_columns
-from repovitals.sources.storage import checkpointed, free_path
+from repovitals.sources.storage import checkpointed, replacing
 
 _DESCRIPTION = "_ensemble.json"
+_MANY_ROWS_PER_TASK = 5_000_000
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Fitted models, where model ``k`` never saw fold ``k``, and how rows are prepared for them."""
+    """Fitted models, where model ``k`` never saw fold ``k``, and how they were made."""
 
     models: tuple[GBTClassificationModel, ...]
     features: tuple[str, ...]
     folds: Folds = Folds()
     markers: Markers = Markers()
+    settings: Boosting = FULL
 
     @classmethod
     def fit(
@@ -44,13 +48,20 @@ class Ensemble:
         folds: Folds = Folds(),
     ) -> Ensemble:
         """Fit the models side by side. ``train`` is read twice, so store or checkpoint it."""
-        unfitted = cls((), tuple(features), folds)
-        rows = _laid_out(folds.assign(unfitted.vectorised(train)))
-        fits = [
-            partial(settings.classifier().fit, rows.where(f"fold != {fold}"))
-            for fold in range(folds.count)
-        ]
-        return replace(unfitted, models=tuple(concurrently(train.sparkSession, fits)))
+        unfitted = cls((), tuple(features), folds, settings=settings)
+        models = fit_folds(unfitted.fitting_rows(train), settings, range(folds.count))
+        return replace(unfitted, models=tuple(models))
+
+    def fitting_rows(self, train: DataFrame) -> DataFrame:
+        """The fold, label and feature vector of each row, ready for :func:`fit_folds`."""
+        rows = self.folds.assign(self.vectorised(train))
+        rows = rows.selectExpr("repo_id", "fold", "double(active) AS label", "features")
+        sizes = [size for _, size in rows.groupBy("fold").count().collect()]
+        if len(sizes) < 2:
+            raise ValueError("too few training rows: some fold has nothing to be fitted on")
+        if sum(sizes) > _MANY_ROWS_PER_TASK * self.settings.partitions:
+            log.warning("fitting %d rows will be slow unless partitions is raised", sum(sizes))
+        return laid_out(rows, ["repo_id"], self.settings.partitions)
 
     @property
     def member_columns(self) -> list[str]:
@@ -70,7 +81,7 @@ class Ensemble:
         names = self.member_columns
         scored = self.vectorised(rows)
         for model, name in zip(self.models, names):
-            scored = _with_probability(model, scored, name)
+            scored = with_probability(model, scored, name)
         mean = F.expr(f"({' + '.join(names)}) / {len(names)}")
         return scored.withColumn("pred", mean).drop("features")
 
@@ -78,7 +89,7 @@ class Ensemble:
         """Add each row's ``fold`` and, as ``pred``, its score by the model that never saw it."""
         rows = self.vectorised(self.folds.assign(train))
         return stack(
-            _with_probability(model, rows.where(f"fold = {fold}"), "pred")
+            with_probability(model, rows.where(f"fold = {fold}"), "pred")
             for fold, model in enumerate(self.models)
         ).drop("features")
 
@@ -90,16 +101,17 @@ class Ensemble:
 
     def save(self, spark: SparkSession, folder: str, name: str = "models") -> str:
         """Save everything needed for scoring to ``folder/name``, and return that path."""
-        path = free_path(spark, folder, name)
-        saves = [partial(model.save, f"{path}/fold={k}") for k, model in enumerate(self.models)]
-        concurrently(spark, saves)
         description = {
             "features": self.features,
             "folds": asdict(self.folds),
             "markers": asdict(self.markers),
+            "settings": asdict(self.settings),
         }
-        files.write_json(spark, f"{path}/{_DESCRIPTION}", description)
-        return path
+        with replacing(spark, folder, name) as path:
+            saves = [partial(model.save, f"{path}/fold={k}") for k, model in enumerate(self.models)]
+            concurrently(spark, saves)
+            files.write_json(spark, f"{path}/{_DESCRIPTION}", description)
+        return f"{folder}/{name}"
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
@@ -113,7 +125,16 @@ class Ensemble:
             for fold in range(folds.count)
         ]
         models = tuple(concurrently(spark, loads))
-        return cls(models, tuple(saved["features"]), folds, Markers(**saved["markers"]))
+        markers, settings = Markers(**saved["markers"]), Boosting(**saved["settings"])
+        return cls(models, tuple(saved["features"]), folds, markers, settings)
+
+
+def fit_folds(
+    rows: DataFrame, settings: Boosting, folds: Iterable[int]
+) -> list[GBTClassificationModel]:
+    """Fit side by side, for each of some folds, a model on the rows of all the others."""
+    fits = [partial(settings.classifier().fit, rows.where(f"fold != {fold}")) for fold in folds]
+    return concurrently(rows.sparkSession, fits)
 
 
 def apply_model(
@@ -129,20 +150,15 @@ def apply_model(
     return model.transform(rows, outputs)
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    """Fold, label and feature vector, in partitions and an order that follow from the ids alone.
+def laid_out(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+    """The rows in partitions and an order that follow from their key alone.
 
     Boosting samples rows by position, so this makes the models independent of input order, cluster
-    size and lost executors. Each partition sends a histogram per tree node; letting their number
-    grow with the square root of the rows balances that traffic against the scanning.
+    size and lost executors.
     """
-    fold_sizes = [size for _, size in rows.groupBy("fold").count().collect()]
-    if len(fold_sizes) < 2:
-        raise ValueError("too few training rows: some fold has nothing to be fitted on")
-    partitions = max(2, math.isqrt(sum(fold_sizes)) // 40)
-    ordered = rows.repartition(partitions, "repo_id").sortWithinPartitions("repo_id")
-    return checkpointed(ordered.selectExpr("fold", "double(active) AS label", "features"))
+    return checkpointed(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 
-def _with_probability(model: GBTClassificationModel, rows: DataFrame, name: str) -> DataFrame:
+def with_probability(model: GBTClassificationModel, rows: DataFrame, name: str) -> DataFrame:
+    """Add a model's probability of the label 1 as the column ``name``."""
     return apply_model(model, rows, probability=name).withColumn(name, vector_to_array(name)[1])

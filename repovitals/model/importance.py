@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repovitals.model.boosting import split_counts
 from repovitals.model.ensemble import Ensemble
 from repovitals.operators.columns import literal_table
+from repovitals.session import concurrently
 
 _SPREAD = {
     "min_importance": 0,
@@ -21,8 +24,8 @@ _SPREAD = {
 def importance_by_fold(spark: SparkSession, ensemble: Ensemble) -> DataFrame:
     """One row per model, numbered from 1, and feature, with the model's trees and leaves."""
     rows = []
-    for fold_no, model in enumerate(ensemble.models, start=1):
-        splits = split_counts(model)
+    counts = concurrently(spark, [partial(split_counts, spark, m) for m in ensemble.models])
+    for fold_no, (model, splits) in enumerate(zip(ensemble.models, counts), start=1):
         n_trees, n_leaves = model.getNumTrees, model.totalNumNodes - splits.total()
         for position, feature in enumerate(ensemble.features):
             rows.append((fold_no, feature, splits[position], n_trees, n_leaves))

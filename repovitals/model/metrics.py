@@ -17,6 +17,10 @@ from repovitals.operators.ordering import RANGE, in_ranges, running_totals, sum_
 THRESHOLD = 0.5
 LEAST_PROBABILITY = 1e-15
 POOLED = -1
+# The features that are shown next to a wrong prediction.
+MISS_CONTEXT = ("n_commits", "last_commit_date", "n_stars", "n_issues")
+
+_SKETCHES_PER_MERGE = 256
 
 
 def cross_entropy() -> Column:
@@ -56,49 +60,34 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     It is the share of pairs of an active and an inactive row in which the active one scores
     higher, ties counting half; null if a class is absent. Null and NaN scores are left out.
     """
-    part = [*by, RANGE]
-    counts = in_ranges(_labels_by_score(scores, by), [*by, "pred"])
-    ranges = (
-        counts.withColumn("below", sum_before("n_inactive", part, ["pred"]))
-        .groupBy(*part)
-        .agg(*_class_sizes(), F.expr("sum(n_active * (below + n_inactive / 2)) AS wins_within"))
-    )
-    totals = ranges.groupBy(*by).agg(
-        *_class_sizes(),
-        F.expr("sum(wins_within) AS wins_within"),
-        F.expr(f"sort_array(collect_list(struct({RANGE}, n_active, n_inactive))) AS ranges"),
-    )
-    # There is one range per shuffle partition at most. Its active rows beat all earlier ranges.
-    wins_across = """aggregate(
-        ranges,
-        struct(0D AS wins, 0D AS below),
-        (sums, next) -> struct(
-            sums.wins + next.n_active * sums.below AS wins, sums.below + next.n_inactive AS below)
-    ).wins"""
-    auc = f"try_divide(wins_within + {wins_across}, double(n_active) * n_inactive) AS auc"
-    return totals.selectExpr(*by, "n_active", "n_inactive", auc)
+    return _auc_of_counts(_labels_by_score(scores, by), by)
 
 
 def approx_roc_auc(scores: DataFrame, max_error: float = 0.005) -> DataFrame:
-    """The area under the ROC curve within ``max_error``, from one pass that sorts nothing.
+    """The area under the ROC curve within ``max_error``, from one pass that sorts no scores.
 
-    Each class is replaced by k evenly spaced quantiles from a sketch. That moves its distribution
-    by at most 1 / 2k plus the sketch's rank error, whatever the ties and outliers, and the area by
-    no more than the two classes' moves together.
+    Within each group of 256 input partitions, each class is replaced by k evenly spaced quantiles
+    from a sketch. That moves its distribution by at most 1 / 2k plus the sketch's rank error,
+    whatever the ties and outliers, and the area by no more than the two classes' moves together.
     """
     points = round(2 / max_error)
     levels = f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})"
-    accuracy = round(50 / max_error)
-    sketches = _scored(scores).agg(
-        F.expr("count_if(active) AS n_active"),
-        F.expr("count_if(NOT active) AS n_inactive"),
-        F.expr(f"percentile_approx(if(active, pred, NULL), {levels}, {accuracy}) AS highs"),
-        F.expr(f"percentile_approx(if(active, NULL, pred), {levels}, {accuracy}) AS lows"),
+    grouped = _scored(scores).withColumn("group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+    sketches = grouped.groupBy("group", "active").agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"percentile_approx(pred, {levels}, {round(50 / max_error)}) AS quantiles"),
+    )
+    # Each quantile counts for its whole group, which keeps the sums whole and the area the same.
+    weighted = sketches.selectExpr(
+        "explode(quantiles) AS pred",
+        "if(active, size, 0) AS n_active",
+        "if(active, 0, size) AS n_inactive",
+    )
+    return _auc_of_counts(weighted.groupBy("pred").agg(*_class_sizes())).selectExpr(
+        f"n_active DIV {points} AS n_active",
+        f"n_inactive DIV {points} AS n_inactive",
+        "auc AS approx_auc",
     )
-    half_wins = "size(filter(lows, low -> low < high)) + size(filter(lows, low -> low <= high))"
-    total = f"aggregate(highs, 0L, (total, high) -> total + {half_wins})"
-    auc = f"if(n_active > 0 AND n_inactive > 0, {total} / {2 * points**2}, NULL) AS approx_auc"
-    return sketches.selectExpr("n_active", "n_inactive", auc)
 
 
 def roc_curve(scores: DataFrame) -> DataFrame:
@@ -138,8 +127,49 @@ def fold_report(scores: DataFrame, n_folds: int) -> DataFrame:
 
 def worst_predictions(scores: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` rows of each label whose score lies furthest from it, by ``miss`` and ``place``."""
-    missed = scores.withColumn("miss", F.expr("if(active, 1 - pred, pred)"))
-    return top_k(missed, ["active"], [F.desc("miss"), F.asc("repo_id")], k)
+    return top_k(_with_miss(scores), ["active"], [F.desc("miss"), F.asc("repo_id")], k)
+
+
+def explained_misses(scores: DataFrame) -> DataFrame:
+    """The :func:`worst_predictions`, with their names and what they have of ``MISS_CONTEXT``."""
+    context = [name for name in MISS_CONTEXT if name in scores.columns]
+    columns = "active", "place", "repo_id", "repo_url", "pred", "miss"
+    return worst_predictions(scores).select(*columns, *context)
+
+
+def ranked_misses(scores: DataFrame) -> DataFrame:
+    """Give every row, however many they are, its ``place`` as in :func:`worst_predictions`."""
+    counted = _with_miss(scores).withColumn("row", F.lit(1))
+    ranked = running_totals(counted, [F.desc("miss"), F.asc("repo_id")], ["row"], ["active"])
+    return ranked.select(*scores.columns, "miss", F.expr("row_before + 1 AS place"))
+
+
+def _auc_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    part = [*by, RANGE]
+    counts = in_ranges(counts, [*by, "pred"])
+    ranges = (
+        counts.withColumn("below", sum_before("n_inactive", part, ["pred"]))
+        .groupBy(*part)
+        .agg(*_class_sizes(), F.expr("sum(n_active * (below + n_inactive / 2)) AS wins_within"))
+    )
+    totals = ranges.groupBy(*by).agg(
+        *_class_sizes(),
+        F.expr("sum(wins_within) AS wins_within"),
+        F.expr(f"sort_array(collect_list(struct({RANGE}, n_active, n_inactive))) AS ranges"),
+    )
+    # There is one range per shuffle partition at most. Its active rows beat all earlier ranges.
+    wins_across = """aggregate(
+        ranges,
+        struct(0D AS wins, 0D AS below),
+        (sums, next) -> struct(
+            sums.wins + next.n_active * sums.below AS wins, sums.below + next.n_inactive AS below)
+    ).wins"""
+    auc = f"try_divide(wins_within + {wins_across}, double(n_active) * n_inactive) AS auc"
+    return totals.selectExpr(*by, "n_active", "n_inactive", auc)
+
+
+def _with_miss(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("miss", F.expr("if(active, 1 - pred, pred)"))
 
 
 def _scored(scores: DataFrame) -> DataFrame:

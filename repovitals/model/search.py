@@ -30,7 +30,7 @@ CONCURRENT_EXPERIMENTS = 4
 
 
 class Outcome(NamedTuple):
-    """The rows scored, their pooled out-of-fold AUC, and the splits on each feature."""
+    """The rows scored, their pooled out-of-fold AUC, and if asked the splits on each feature."""
 
     n_repos: int
     auc: float | None
@@ -44,12 +44,15 @@ class Experiment:
     features: Sequence[str]
     settings: Boosting
     folds: Folds
+    count_splits: bool = False
 
     def run(self, train: DataFrame) -> Outcome:
         """Fit and judge the fold models, and let go of them."""
         ensemble = Ensemble.fit(train, self.features, self.settings, self.folds)
         pooled = roc_auc(ensemble.out_of_fold(train)).first()
-        splits = sum(map(split_counts, ensemble.models), Counter())
+        counted = ensemble.models if self.count_splits else ()
+        counts = [partial(split_counts, train.sparkSession, model) for model in counted]
+        splits = sum(concurrently(train.sparkSession, counts), Counter())
         named = Counter({self.features[position]: n for position, n in splits.items()})
         return Outcome(pooled.n_active + pooled.n_inactive, pooled.auc, named)
 
@@ -72,6 +75,21 @@ def random_settings(base: Boosting, chance: random.Random) -> Boosting:
     )
 
 
+def draw_trials(base: Boosting, trials: int, seed: int = 0) -> list[Boosting]:
+    """The settings that :func:`tune` tries."""
+    chance = random.Random(seed)
+    return [random_settings(base, chance) for _ in range(trials)]
+
+
+def least_telling_rounds(trials: int, seed: int = 0) -> int:
+    """The fewest rounds at which, in every trial, the later trees together outweigh the first.
+
+    The first tree has weight 1 whatever the rate, so a shorter search mostly compares first trees.
+    """
+    slowest = min(settings.learning_rate for settings in draw_trials(FULL, trials, seed))
+    return 2 + math.floor(1 / slowest)
+
+
 def tune(
     train: DataFrame,
     trials: int = 300,
@@ -85,8 +103,7 @@ def tune(
     Settings carry their usual names. Spark's learner has neither a hessian limit nor a bagging
     interval (it samples afresh for every tree), so those two columns are null.
     """
-    chance = random.Random(seed)
-    drawn = [random_settings(base, chance) for _ in range(trials)]
+    drawn = draw_trials(base, trials, seed)
     outcomes = run_experiments(train, [Experiment(features, settings, folds) for settings in drawn])
     best = max(range(trials), key=lambda trial: outcomes[trial].auc or 0.0)
     rows = [
@@ -140,7 +157,8 @@ def select_features(
     """Backward elimination: the smallest set of features within ``tolerance`` of the best AUC.
 
     Each step cross-validates the remaining features ``repeats`` times, on different folds, and
-    keeps the share ``keep`` that is split on most. It ends when the mean AUC falls too far.
+    keeps the share ``keep`` that is split on most. Once the mean AUC falls too far, the sizes
+    between that set and the last good one are searched by bisection.
 
     Returns one row per candidate: whether it is ``selected``, and its ``place`` by how long it
     lasted. ``n_features`` and ``auc`` describe the smallest set it was tried in, ``importance`` is
@@ -151,17 +169,23 @@ def select_features(
     foldings = [replace(folds, seed=folds.seed + repeat) for repeat in range(repeats)]
     ranking, size = list(candidates), len(candidates)
     n_selected, selected_auc, best, last_tried = size, None, 0.0, {}
-    while size:
+    too_few = 0
+    while size > too_few:
         tried = ranking[:size]
-        outcomes = run_experiments(train, [Experiment(tried, settings, f) for f in foldings])
+        outcomes = run_experiments(train, [Experiment(tried, settings, f, True) for f in foldings])
         splits = sum((outcome.splits for outcome in outcomes), Counter())
         auc = None if outcomes[0].auc is None else fmean(outcome.auc for outcome in outcomes)
-        last_tried.update({name: (size, auc, splits[name]) for name in tried})
+        for name in tried:
+            if name not in last_tried or size < last_tried[name][0]:
+                last_tried[name] = size, auc, splits[name]
         ranking[:size] = sorted(sorted(tried), key=splits.__getitem__, reverse=True)
-        if auc is None or auc < best - tolerance:
+        if auc is None:
             break
-        n_selected, selected_auc, best = size, auc, max(best, auc)
-        size = math.floor(size * keep)
+        if auc < best - tolerance:
+            too_few = size
+        else:
+            n_selected, selected_auc, best = size, auc, max(best, auc)
+        size = (too_few + n_selected) // 2 if too_few else math.floor(size * keep)
 
     rows = [
         (name, place <= n_selected, place, *last_tried[name], selected_auc)

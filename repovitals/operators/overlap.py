@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +15,29 @@ from repovitals.sources.storage import checkpointed, scratch_table
 BLOCK_SIZE = 256
 
 
-def overlaps(memberships: DataFrame, holders: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def overlaps(
+    memberships: DataFrame,
+    holders: DataFrame,
+    block_size: int = BLOCK_SIZE,
+    hot: Mapping[Any, int] | None = None,
+) -> DataFrame:
     """How many items each two ``holders`` share, given rows of ``(item, holder)``.
 
     Returns ``holder_a < holder_b``, ``n_shared``, and the sizes ``n_a`` and ``n_b`` of their sets,
-    for every pair that shares anything. No pair is formed that is not in the result.
+    for every pair that shares anything. No pair is formed that is not in the result. Other
+    holders are dropped before anything else; pass the ``hot`` ones if they are known.
 
     Items with the same holders are first merged into one weighted item, so a long history shared
     by the same forks costs as much as a single commit. An item's holders are then cut into blocks
     of about ``block_size``, and no task has to pair more than two blocks at a time.
     """
-    members = scratch_table(memberships.select("item", "holder").distinct())
+    wanted = scratch_table(holders.select("holder").distinct())
+    listed = skew_join(memberships.select("item", "holder"), wanted, "holder", "left_semi", hot)
+    members = scratch_table(listed.distinct())
     sizes = members.groupBy("holder").agg(F.expr("count(*) AS n_items"))
-    wanted = sizes.join(holders.select("holder").distinct(), "holder", "left_semi")
 
     merged = skew_join(members, _weighted_items(members), "item", "inner")
-    merged = skew_join(merged, wanted, "holder", "inner", hot=hot_keys(members, "holder"))
+    merged = skew_join(merged, sizes, "holder", "inner", hot=hot_keys(members, "holder"))
     n_blocks = f"int(ceil(n_holders / {block_size}))"
     blocks = merged.groupBy(
         "item",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from repovitals.features.commits import BY_AUTHOR, commit_totals, merged_totals, repo_measures
 from repovitals.functions.times import Recency
-from repovitals.operators.skew import skew_join
 from repovitals.sources import files
-from repovitals.sources.keyed_table import KeyedTable
+from repovitals.sources.keyed_table import BUCKETS, KeyedTable
+from repovitals.sources.storage import scratch_table
 
 
 class CommitLedger:
@@ -17,18 +17,20 @@ class CommitLedger:
 
     Member counts and author shares cannot be updated from the features alone, so totals per
     repository and author are kept next to them. A delivery adds to those totals and replaces the
-    features of just the repositories it touches. Deliveries may come in any order, but must all
-    be merged with the same ``recency``.
+    features of just the repositories it touches, reading only those of the ``buckets`` in which
+    they lie. Deliveries may come in any order, but must all be merged with the same ``recency``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, recency: Recency = Recency()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, recency: Recency = Recency(), buckets: int = BUCKETS
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.recency = recency
         self._last_batch = F.max("last_batch")
         add_up = [*merged_totals(), self._last_batch.alias("last_batch")]
-        self._authors = KeyedTable(spark, f"{folder}/authors", BY_AUTHOR, add_up)
-        self._repos = KeyedTable(spark, f"{folder}/repos", ["repo_url"])
+        self._authors = KeyedTable(spark, f"{folder}/authors", BY_AUTHOR, add_up, buckets=buckets)
+        self._repos = KeyedTable(spark, f"{folder}/repos", ["repo_url"], buckets=buckets)
 
     def merge(self, commits: DataFrame, batch: int) -> bool:
         """Merge the delivery numbered ``batch``; return False if it had been merged before.
@@ -40,8 +42,11 @@ class CommitLedger:
         self._keep_to_one_recency()
         totals = commit_totals(commits, BY_AUTHOR, self.recency)
         added = self._authors.apply(totals.withColumn("last_batch", F.lit(batch)), batch)
-        names = added.select("repo_url").distinct()
-        touched = self._authors.read(lambda rows: skew_join(rows, names, "repo_url", "left_semi"))
+        # Stored, the names have a true size: Spark broadcasts them or splits a hot name's task.
+        names = scratch_table(added.select("repo_url").distinct())
+        touched = self._authors.read(
+            lambda rows: rows.join(names, "repo_url", "left_semi"), self._authors.buckets_of(names)
+        )
         self._repos.apply(repo_measures(touched, last_batch=self._last_batch), batch)
         return True
 

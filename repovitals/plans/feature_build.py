@@ -11,11 +11,13 @@ from repovitals.features.table import assemble, changed_values, compute_features
 from repovitals.functions.times import Recency
 from repovitals.plans.stages import Stages
 from repovitals.session import concurrently
+from repovitals.sources import files
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.schemas import EXPORTS
-from repovitals.sources.storage import checkpointed, store
+from repovitals.sources.storage import store
 
 FEATURES = "features"
+_PREVIOUS = "previous_features"
 
 
 def validate_inputs(inputs: Inputs, output: str) -> DataFrame:
@@ -53,7 +55,17 @@ def build_in_stages(inputs: Inputs, stages: Stages, recency: Recency = Recency()
 
 
 def refresh_features(inputs: Inputs, stages: Stages, recency: Recency = Recency()) -> DataFrame:
-    """Bring a table from :func:`build_in_stages` up to date, and store its ``feature_changes``."""
-    before = checkpointed(stages.stored(FEATURES))
-    after = build_in_stages(inputs, stages, recency)
-    return store(changed_values(before, after), stages.folder, "feature_changes")
+    """Bring a table from :func:`build_in_stages` up to date, and store its ``feature_changes``.
+
+    The table as it was is kept as ``previous_features``. A refresh that was stopped and is run
+    again still compares with that, however far it had come.
+    """
+    spark, marker = inputs.spark, f"{stages.folder}/refresh.json"
+    copies = Stages(spark, stages.folder)
+    if files.read_json(spark, marker) != "unfinished":
+        copies.table(_PREVIOUS, lambda: stages.stored(FEATURES), [stages.path(FEATURES)])
+        files.write_json(spark, marker, "unfinished")
+    before, after = copies.stored(_PREVIOUS), build_in_stages(inputs, stages, recency)
+    changes = store(changed_values(before, after), stages.folder, "feature_changes")
+    files.write_json(spark, marker, "finished")
+    return changes

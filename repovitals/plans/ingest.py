@@ -24,6 +24,7 @@ from repovitals.sources.inputs import Inputs
 from repovitals.sources.storage import store
 
 SAMPLE_PERCENTS = (10, 1)
+COMMIT_LOG, ISSUE_LOG = "commit_log", "issue_log"
 
 
 def load_repo_lists(inputs: Inputs, output: str) -> DataFrame:
@@ -46,13 +47,18 @@ def load_commit_log(inputs: Inputs, output: str) -> DataFrame:
         "parent": ("parent", STRING_LIST.decode("parent")),
         "repo_names": ("repo_names", STRING_LIST.decode("repo_names")),
     }
-    return _load_log(inputs["commits"], decoders, output, "commit_log")
+    return _load_log(inputs["commits"], decoders, output, COMMIT_LOG)
 
 
 def load_issue_log(inputs: Inputs, output: str) -> DataFrame:
     """Store ``issue_log``: every issue with its closing time decoded, and ``damaged``."""
     decoders = {"closed_at": ("closed_time", iso_time(F.col("closed_at")))}
-    return _load_log(inputs["issues"], decoders, output, "issue_log")
+    return _load_log(inputs["issues"], decoders, output, ISSUE_LOG)
+
+
+def loaded_logs(output: str) -> dict[str, str]:
+    """The ``paths`` with which :class:`Inputs` builds features from the two logs in ``output``."""
+    return {"commits": f"{output}/{COMMIT_LOG}", "issues": f"{output}/{ISSUE_LOG}"}
 
 
 def decode_file_lists(inputs: Inputs, output: str) -> DataFrame:

@@ -26,6 +26,7 @@ class Stages:
     and its own files. A half-written stage has no record, and one that is rebuilt has new files,
     so the stages that read it are rebuilt too. Files are compared by name, size and time.
 
+    An instance is one run: it lists each path once, and again only after writing to it.
     ``outcomes`` tells for each stage of this run whether it ran or was reused.
     """
 
@@ -33,6 +34,7 @@ class Stages:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.outcomes: dict[str, str] = {}
+        self._listings: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         """Where a stage is stored."""
@@ -49,6 +51,7 @@ class Stages:
         record = self._record(name)
         self.outcomes[name] = REUSED if record and record["made_from"] == made_from else RAN
         if self.outcomes[name] == RAN:
+            self._listings.pop(self.path(name), None)
             written = write()
             record = {"made_from": made_from, "holds": self._digest([self.path(name)])}
             if isinstance(written, DataFrame):
@@ -88,5 +91,8 @@ class Stages:
         return record if record and record["holds"] == self._digest([self.path(name)]) else None
 
     def _digest(self, paths: Sequence[str], settings: object = None) -> str:
-        listings = [files.data_files(self.spark, path) for path in paths]
+        for path in paths:
+            if path not in self._listings:
+                self._listings[path] = files.listing_digest(self.spark, path)
+        listings = [self._listings[path] for path in paths]
         return hashlib.sha256(repr((listings, settings, __version__)).encode()).hexdigest()

@@ -23,7 +23,7 @@ from repovitals.plans.stages import RAN, Stages
 from repovitals.plans.submission import SUBMISSION, write_submission
 from repovitals.session import concurrently
 from repovitals.sources.inputs import Inputs
-from repovitals.sources.storage import checkpointed, store
+from repovitals.sources.storage import store
 
 MODELS, SCORES, METRICS = "models", "scores", "metrics"
 
@@ -46,7 +46,7 @@ def train_and_predict(
     single_file: bool = False,
     model_features: Sequence[str] = MODEL_FEATURES,
 ) -> Training:
-    """Cross-validate on a stored feature table; write ``scores``, ``metrics`` and a submission."""
+    """Cross-validate on a stored feature table; save models, scores, metrics and a submission."""
     ensemble = Ensemble.fit(train_rows(features), model_features, settings, folds)
     return _publish(ensemble, features, template, output, single_file)
 
@@ -60,7 +60,8 @@ def starter_baseline(
     single_file: bool = False,
 ) -> Training:
     """Like :func:`train_and_predict`, but on three features that need no log, stopping early."""
-    features = checkpointed(starter_table(listed_repos(inputs), inputs["repo_meta"]))
+    features = starter_table(listed_repos(inputs), inputs["repo_meta"])
+    features = store(features, output, FEATURES, ["split"])
     train = train_rows(features)
     stopped = fit_with_early_stopping(train, STARTER_FEATURES, settings, folds, patience)
     template = inputs.as_given("submission_template")
@@ -114,13 +115,14 @@ def run_pipeline(
 def _publish(
     ensemble: Ensemble, features: DataFrame, template: DataFrame, output: str, single_file: bool
 ) -> Training:
+    spark = features.sparkSession
     scores = store(ensemble.score(features), output, SCORES, ["split"])
     writes = [
         lambda: store(_pooled_auc(scores), output, METRICS),
         lambda: write_submission(template, rows_to_score(scores), output, single_file),
+        lambda: ensemble.save(spark, output, MODELS),
     ]
-    metrics, _ = concurrently(features.sparkSession, writes)
-    return _reported(scores, metrics)
+    return _reported(scores, concurrently(spark, writes)[0])
 
 
 def _pooled_auc(scores: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ready-made queries. Each takes a session and a folder of Parquet exports and returns a table.
 
-They use the default dates, folds and seeds, and the quick boosting settings. Whatever they store
-goes to a new folder inside ``spark.checkpoint.dir``. For other settings or places, call the
-functions that they are made of.
+They use the default dates, folds and seeds. Starter models search all their rounds, and the others
+use the quick boosting settings. Whatever they store goes to a new folder inside the session's
+shared folder. For other settings or places, call the functions that they are made of.
 
 ``sql/`` states the same results in DuckDB's SQL, independently, wherever SQL can.
 """

@@ -10,7 +10,10 @@ from repovitals.analysis import activity, lineage
 from repovitals.features.commits import with_commit_features_as_of
 from repovitals.features.names import COMMIT_FEATURES, KEY
 from repovitals.features.repos import listed_repos
+from repovitals.model.boosting import QUICK
+from repovitals.plans.backtest import backtest
 from repovitals.sources.inputs import Inputs
+from repovitals.sources.storage import new_folder
 
 QUARTER_STARTS = (*(date(2021, month, 1) for month in (1, 4, 7, 10)), date(2022, 1, 1))
 
@@ -22,6 +25,13 @@ def commit_features_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return features.select(*KEY, "as_of", *COMMIT_FEATURES)
 
 
+def backtest_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast for three quarters who keeps committing, each from the quarters before it."""
+    inputs, output = Inputs(spark, folder), new_folder(spark, "backtest")
+    repos, commits = listed_repos(inputs), inputs["commits"]
+    return backtest(repos, commits, QUARTER_STARTS, output, QUICK).forecasts
+
+
 def commit_sample_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Set commit features from a 10% sample against those of the whole log."""
     inputs = Inputs(spark, folder)

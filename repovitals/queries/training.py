@@ -2,35 +2,51 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repovitals.analysis.profile import prediction_histogram
 from repovitals.features.repos import rows_to_score, train_rows
 from repovitals.features.table import compute_features, starter_table
 from repovitals.model import curves, importance, metrics, search
-from repovitals.model.boosting import QUICK, QUICK_STARTER
+from repovitals.model.boosting import FULL, QUICK
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
+from repovitals.operators.columns import stack
 from repovitals.plans import training
+from repovitals.plans.diagnosis import diagnose
 from repovitals.plans.feature_build import build_features
+from repovitals.session import concurrently
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.storage import checkpointed, new_folder, store
 
-QUICK_PATIENCE = 5
 QUICK_TRIALS = 4
 
 
 def train_and_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate on 25 features, score every repository, and write the submission."""
-    inputs, output = Inputs(spark, folder), new_folder(spark, "training")
-    features, template = build_features(inputs, output), inputs.as_given("submission_template")
-    return training.train_and_predict(features, template, output, QUICK).scores
+    return _full_run(Inputs(spark, folder), new_folder(spark, "training")).scores
 
 
 def starter_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Do the same from star and file counts alone: a first model that needs none of the logs."""
-    inputs, output = Inputs(spark, folder), new_folder(spark, "starter")
-    return training.starter_baseline(inputs, output, QUICK_STARTER).scores
+    return training.starter_baseline(Inputs(spark, folder), new_folder(spark, "starter")).scores
+
+
+def diagnose_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Save a full and a starter run, then report on each from its folder alone."""
+    jobs = {"full": _full_run, "starter": training.starter_baseline}
+
+    def diagnosed(name: str) -> DataFrame:
+        place = new_folder(spark, f"{name}-run")
+        jobs[name](Inputs(spark, folder), f"{place}/work")
+        report = diagnose(spark, f"{place}/work", f"{place}/reports")
+        return report.select(F.lit(name).alias("run"), "*")
+
+    return stack(concurrently(spark, [partial(diagnosed, name) for name in jobs]))
 
 
 def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,9 +65,8 @@ def cross_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def worst_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """List the 50 active and 50 inactive repositories that the model gets most wrong."""
-    context = ("n_commits", "last_commit_date", "n_stars", "n_issues")
-    worst = metrics.worst_predictions(_stored_out_of_fold(spark, folder, "repo_url", *context))
-    return worst.select("active", "place", "repo_id", "repo_url", "pred", "miss", *context)
+    scores = _stored_out_of_fold(spark, folder, "repo_url", *metrics.MISS_CONTEXT)
+    return metrics.explained_misses(scores)
 
 
 def model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +112,8 @@ def starter_importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Try a few random boosting settings and mark the one with the best out-of-fold AUC."""
-    return search.tune(_train(spark, folder), QUICK_TRIALS, QUICK)
+    base = replace(FULL, rounds=search.least_telling_rounds(QUICK_TRIALS))
+    return search.tune(_train(spark, folder), QUICK_TRIALS, base)
 
 
 def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +126,11 @@ def select_model_features(spark: SparkSession, folder: str) -> DataFrame:
     return search.select_features(_train(spark, folder), settings=QUICK)
 
 
+def _full_run(inputs: Inputs, output: str) -> training.Training:
+    features, template = build_features(inputs, output), inputs.as_given("submission_template")
+    return training.train_and_predict(features, template, output, QUICK)
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return checkpointed(compute_features(Inputs(spark, folder)))
 
@@ -128,4 +149,4 @@ def _stored_out_of_fold(spark: SparkSession, folder: str, *context: str) -> Data
 def _stopped_starter(spark: SparkSession, folder: str) -> curves.EarlyStopping:
     repos, meta = Inputs(spark, folder).read("train_repos", "repo_meta")
     train = checkpointed(starter_table(repos, meta))
-    return curves.fit_with_early_stopping(train, settings=QUICK_STARTER, patience=QUICK_PATIENCE)
+    return curves.fit_with_early_stopping(train)

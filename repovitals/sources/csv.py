@@ -1,7 +1,7 @@
 """CSV that keeps text exactly: line breaks, quotes, outer spaces, and null apart from empty.
 
-Records end with LF, quotes inside a field are doubled, an empty field is null and ``""`` is the
-empty string. Records may also end with CRLF, but Spark then reads a CRLF inside a field as LF.
+Records end with LF or CRLF, quotes inside a field are doubled, an empty field is null and ``""``
+is the empty string.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ import uuid
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
+from repovitals.sources import files
 from repovitals.sources.schemas import Columns, ddl, require_columns
-from repovitals.sources.storage import free_path
+from repovitals.sources.storage import replacing
 
 _DIALECT = {"header": True, "escape": '"'}
 # Spark turns "" into null unless its null marker is some text that never occurs.
@@ -27,6 +27,7 @@ _READING = {
     "enforceSchema": False,
     "mode": "FAILFAST",
 }
+_WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def is_csv(path: str) -> bool:
@@ -38,24 +39,37 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a CSV file or folder, giving the named columns their declared types.
 
     Columns are found by header name, in any order. Undeclared ones are read as text, and an index
-    column without a name is dropped. The files of a folder must share one header, and a cell that
-    does not fit its type stops the job. Fields may span lines, so one task reads each file.
+    column without a name is dropped. The files of a folder must share one header and one kind of
+    record end. One that does not, or a cell that does not fit its type, stops the job. Fields may
+    span lines, so one task reads each file.
     """
-    header = spark.read.csv(path, **_READING).columns
-    require_columns(path, header, columns)
-    # When Spark checks the header of each file, a column without a name shows as the null marker.
-    names = [_NULL_MARKER if name == f"_c{place}" else name for place, name in enumerate(header)]
-    schema = ddl({name: columns.get(name, "string") for name in names})
-    return spark.read.csv(path, schema, **_READING).drop(_NULL_MARKER)
+    return spark.read.csv(path, **_layout(spark, path, columns), **_READING).drop(_NULL_MARKER)
 
 
-def stream_csv(reader: DataStreamReader, folder: str, columns: Columns) -> DataFrame:
-    """Read the CSV files that arrive in a folder. Each must have just these columns, in order."""
-    return reader.csv(folder, ddl(columns), **_READING)
+def stream_csv(spark: SparkSession, folder: str, columns: Columns, **options: object) -> DataFrame:
+    """Read the named columns of the CSV files that arrive in a folder.
+
+    They are found by name as in :func:`read_csv`, in the header of the files that are there at the
+    start. If there is none yet, files must have just these columns, in order, and end in LF.
+    """
+    arrived = any(not name.startswith(("_", ".")) for name in files.names_in(spark, folder))
+    layout = _layout(spark, folder, columns) if arrived else {"schema": ddl(columns), "lineSep": "\n"}
+    return spark.readStream.options(**options).csv(folder, **layout, **_READING).select(*columns)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write one CSV file per partition to ``folder/name``, in place of an earlier output."""
-    path = free_path(rows.sparkSession, folder, name)
-    rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
-    return path
+    with replacing(rows.sparkSession, folder, name) as path:
+        rows.write.csv(path, **_WRITING)
+    return f"{folder}/{name}"
+
+
+def _layout(spark: SparkSession, path: str, columns: Columns) -> dict[str, str]:
+    """The schema and the record end, from a header. Left to guess, Spark turns CRLF into LF."""
+    line = spark.read.text(path, lineSep="\n").first()
+    record_end = "\r\n" if line and line.value.endswith("\r") else "\n"
+    header = spark.read.csv(path, lineSep=record_end, **_READING).columns
+    require_columns(path, header, columns)
+    # When Spark checks the header of each file, a column without a name shows as the null marker.
+    names = [_NULL_MARKER if name == f"_c{place}" else name for place, name in enumerate(header)]
+    return {"schema": ddl({n: columns.get(n, "string") for n in names}), "lineSep": record_end}

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -39,22 +40,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Relative name, size and modification time of each file that Spark would read at the path."""
-    require_path(spark, path)
-    system, location = _locate(spark, path)
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the name, size and time of each file that Spark would read at the path.
 
-    def walk(current: Any, prefix: str) -> Iterator[tuple[str, int, int]]:
-        for status in system.listStatus(current):
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from walk(status.getPath(), f"{prefix}{name}/")
-            else:
-                yield prefix + name, status.getLen(), status.getModificationTime()
-
-    return sorted(walk(location, ""))
+    Spark lists and hashes them, without reading their content, and only the sum comes back.
+    """
+    require_path(spark, path)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    name = F.substring_index("path", f"/{PurePosixPath(path).name}", -1)
+    hashes = F.xxhash64(name, "length", "modificationTime").cast("decimal(20)")
+    return "{}:{}".format(*listed.agg(F.count("*"), F.sum(hashes)).first())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

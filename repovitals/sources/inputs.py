@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repovitals.session import concurrently
 from repovitals.sources.csv import is_csv, read_csv
 from repovitals.sources.files import require_path
-from repovitals.sources.schemas import EXPORTS, require_types
+from repovitals.sources.schemas import EXPORTS, LOADED_LOGS, require_types
 
 FORMATS = ("parquet", "csv")
 
@@ -57,6 +57,17 @@ class Inputs:
         """The required columns of a table."""
         return self.as_given(table).select(*EXPORTS[table])
 
+    def log(self, table: str) -> DataFrame:
+        """The commits or the issues: as a loader stored them if they lie there so, or else raw."""
+        path, loaded = self.paths[table], LOADED_LOGS[table]
+        require_path(self.spark, path)
+        if is_csv(path):
+            return self[table]
+        rows = self.spark.read.parquet(path)
+        columns = loaded if set(loaded) <= set(rows.columns) else EXPORTS[table]
+        require_types(table, rows, columns)
+        return rows.select(*columns)
+
     def read(self, *tables: str) -> list[DataFrame]:
         """Several tables, whose files are listed and checked side by side."""
         return concurrently(self.spark, [partial(self.__getitem__, table) for table in tables])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from repovitals.sources import files
 from repovitals.sources.storage import store
 
+BUCKETS = 8
+
 
 class KeyedTable:
     """One row per key, kept in a folder of numbered parts. There may be one writer at a time.
@@ -19,7 +21,11 @@ class KeyedTable:
     A batch writes only its own rows, as a new part. It counts once a small manifest names it, so
     a batch that was cut off leaves no trace and one that comes again is ignored. Reading combines
     the rows that a key has in different parts: by the aggregates in ``merge``, or else by taking
-    the newest. When there are ``max_parts`` parts, they are rewritten as one.
+    the newest.
+
+    Parts are divided into ``buckets`` by a hash of the first key; the first batch fixes their
+    number. Some keys can be read from their buckets alone, and a bucket is rewritten on its own
+    once it has ``max_parts`` parts. Choose the number so that a bucket holds a few gigabytes.
     """
 
     def __init__(
@@ -29,17 +35,19 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Sequence[Column] | None = None,
         max_parts: int = 16,
+        buckets: int = BUCKETS,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.merge = merge
         self.max_parts = max_parts
+        self._new_buckets = buckets
         self._manifest_path = f"{folder}/_manifest.json"
 
     def has(self, batch: int) -> bool:
         """Whether the batch with this number is in the table."""
-        return batch in self._manifest()["batches"]
+        return any(first <= batch <= last for first, last in self._manifest()["batches"])
 
     def is_new(self) -> bool:
         """Whether no batch has been applied yet."""
@@ -47,44 +55,85 @@ class KeyedTable:
 
     def apply(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch with at most one row per key, unless it is there already; return its rows."""
-        manifest = self._manifest()
-        if batch in manifest["batches"]:
+        if self.has(batch):
             return rows
-        parts = manifest["parts"]
-        number = max(parts, default=-1) + 1
-        if len(parts) >= self.max_parts:
-            store(self.read(), self.folder, f"part={number}")
-            parts, number = [number], number + 1
-        stored = store(rows, self.folder, f"part={number}")
-        manifest = {
-            "schema": rows.schema.jsonValue(),
-            "parts": [*parts, number],
-            "batches": [*manifest["batches"], batch],
-        }
+        manifest = self._manifest()
+        full = [n for n, parts in enumerate(manifest["parts"]) if len(parts) >= self.max_parts]
+        if full:
+            for bucket in full:
+                manifest["parts"][bucket] = []
+            self._add_part(manifest, self.read(buckets=full))
+        stored = self._add_part(manifest, rows)
+        manifest["schema"] = rows.schema.jsonValue()
+        manifest["batches"] = _with_number(manifest["batches"], batch)
         files.write_json(self.spark, self._manifest_path, manifest)
         return stored
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``only`` may filter them by key, before the parts are combined."""
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the first keys of some rows lie."""
+        buckets = rows.select(self._bucket(self._manifest())).distinct()
+        return sorted(bucket for (bucket,) in buckets.collect())
+
+    def read(
+        self,
+        only: Callable[[DataFrame], DataFrame] | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The current rows of some or all buckets. ``only`` may filter the parts by key."""
         manifest = self._manifest()
-        if not manifest["parts"]:
+        if not manifest["batches"]:
             raise FileNotFoundError(f"no batch has been applied to {self.folder}")
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [f"{self.folder}/part={number}" for number in manifest["parts"]]
+        schema, parts = StructType.fromJson(manifest["schema"]), manifest["parts"]
+        buckets = range(len(parts)) if buckets is None else buckets
+        paths = [f"{self.folder}/part={n}/bucket={b}" for b in buckets for n in parts[b]]
         rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
         if only is not None:
             rows = only(rows)
-        if len(paths) > 1:
+        if any(len(parts[bucket]) > 1 for bucket in buckets):
             values = [name for name in schema.names if name not in self.keys]
             newest = (F.expr(f"max_by(`{name}`, part) AS `{name}`") for name in values)
             rows = rows.groupBy(self.keys).agg(*(self.merge or newest))
         return rows.select(schema.names)
 
     def superseded(self) -> list[str]:
-        """The folders of parts that were rewritten. They may go once no reader uses them."""
-        oldest = min(self._manifest()["parts"], default=0)
-        parts = (name for name in files.names_in(self.spark, self.folder) if "=" in name)
-        return [f"{self.folder}/{name}" for name in parts if int(name.split("=")[1]) < oldest]
+        """The folders whose rows were rewritten. They may go once no reader uses them."""
+        manifest = self._manifest()
+        names = (name for name in files.names_in(self.spark, self.folder) if "=" in name)
+        numbers = (int(name.partition("=")[2]) for name in names)
+        return [
+            f"{self.folder}/part={number}/bucket={bucket}"
+            for number in numbers
+            for bucket in self._buckets_in(number)
+            if number < manifest["next_part"] and number not in manifest["parts"][bucket]
+        ]
+
+    def _add_part(self, manifest: dict[str, Any], rows: DataFrame) -> DataFrame:
+        number = manifest["next_part"]
+        bucketed = rows.withColumn("bucket", self._bucket(manifest)).hint("rebalance", "bucket")
+        stored = store(bucketed, self.folder, f"part={number}", ["bucket"])
+        for bucket in self._buckets_in(number):
+            manifest["parts"][bucket].append(number)
+        manifest["next_part"] += 1
+        return stored.drop("bucket")
+
+    def _bucket(self, manifest: dict[str, Any]) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), len(manifest["parts"])).cast("int")
+
+    def _buckets_in(self, part: int) -> list[int]:
+        names = files.names_in(self.spark, f"{self.folder}/part={part}")
+        return [int(name.partition("=")[2]) for name in names if name.startswith("bucket=")]
 
     def _manifest(self) -> dict[str, Any]:
-        return files.read_json(self.spark, self._manifest_path) or {"parts": [], "batches": []}
+        new = {"parts": [[] for _ in range(self._new_buckets)], "next_part": 0, "batches": []}
+        return files.read_json(self.spark, self._manifest_path) or new
+
+
+def _with_number(runs: list[list[int]], number: int) -> list[list[int]]:
+    """Add a number to runs ``[first, last]``, so that consecutive batches take one entry."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*runs, [number, number]]):
+        if merged and merged[-1][1] + 1 == first:
+            merged[-1][1] = last
+        else:
+            merged.append([first, last])
+    return merged

@@ -32,6 +32,28 @@ EXPORTS: dict[str, Columns] = {
     "submission_template": {"repo_id": "string", "pred": "double"},
 }
 
+# The two logs as the loaders store them, with times and lists decoded.
+LOADED_LOGS: dict[str, Columns] = {
+    "commits": {
+        "commit_sha": "string",
+        "author_time": "timestamp",
+        "author_name": "string",
+        "author_timezonedelta": "bigint",
+        "message": "string",
+        "parent": "array<string>",
+        "repo_names": "array<string>",
+        "damaged": "boolean",
+    },
+    "issues": {
+        "issue_id": "bigint",
+        "repo_id": "string",
+        "state": "string",
+        "closed_time": "timestamp",
+        "body": "string",
+        "damaged": "boolean",
+    },
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it with the wrong type."""

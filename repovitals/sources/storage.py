@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from repovitals.sources import files
 
-REPLACED = "_replaced"
+DRAFTS, REPLACED = "_drafts", "_replaced"
 
 # What Spark itself puts into an output folder: markers, part files and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"[_.]|part-|\w+=")
@@ -72,27 +73,33 @@ def counted_scratch_table(rows: DataFrame, **conditions: str) -> tuple[DataFrame
     return scratch_table(rows.observe(seen, *counts)), seen.get
 
 
-def free_path(spark: SparkSession, folder: str, name: str) -> str:
-    """The path ``folder/name``, ready for a new output.
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A path to write to, whose content is at ``folder/name`` once the block has ended well.
 
-    An earlier output, whole or half written, is kept under ``folder/_replaced``, where Spark's
-    readers do not look. Anything else at the path is an error.
+    An earlier output stays readable while the new one is drafted beside it, and stays in place if
+    that fails. Afterwards it is kept under ``folder/_replaced``, where Spark's readers do not
+    look. Anything at the path that Spark did not write is an error.
     """
     folder = folder.rstrip("/")
     path = f"{folder}/{name}"
-    if files.exists(spark, path):
-        for entry in files.names_in(spark, path):
-            if not _WRITTEN_BY_SPARK.match(entry):
-                raise FileExistsError(f"will not replace {path}: {entry} is not an earlier output")
-        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        files.move(spark, path, f"{folder}/{REPLACED}/{stamp}/{name}")
-    return path
+    if not files.exists(spark, path):
+        yield path
+        return
+    for entry in files.names_in(spark, path):
+        if not _WRITTEN_BY_SPARK.match(entry):
+            raise FileExistsError(f"will not replace {path}: {entry} is not an earlier output")
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{folder}/{DRAFTS}/{stamp}"
+    yield draft
+    files.move(spark, path, f"{folder}/{REPLACED}/{stamp}/{name}")
+    files.move(spark, draft, path)
 
 
 def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to ``folder/name``, in place of an earlier output, and read it back."""
     spark = rows.sparkSession
-    path = free_path(spark, folder, name)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    with replacing(spark, folder, name) as path:
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
     return stored.select(rows.columns) if partition_by else stored

@@ -12,7 +12,7 @@ from repovitals.features.names import KEY
 from repovitals.functions.times import Recency, utc_day
 from repovitals.plans.deliveries import CommitLedger
 from repovitals.session import concurrently
-from repovitals.sources.keyed_table import KeyedTable
+from repovitals.sources.keyed_table import BUCKETS, KeyedTable
 from repovitals.streaming.feeds import StreamJob, upsert_updates
 
 
@@ -48,9 +48,11 @@ class CommitIngest(StreamJob):
 class CommitAggregates(StreamJob):
     """Keep the ten commit features of every repository current, author shares included."""
 
-    def start(self, commits: DataFrame, recency: Recency = Recency()) -> StreamingQuery:
+    def start(
+        self, commits: DataFrame, recency: Recency = Recency(), buckets: int = BUCKETS
+    ) -> StreamingQuery:
         """Merge each batch of the stream into a :class:`CommitLedger` as one delivery."""
-        ledger = CommitLedger(self.spark, self.folder, recency)
+        ledger = CommitLedger(self.spark, self.folder, recency, buckets)
         return self._launch(commits.writeStream.foreachBatch(ledger.merge))
 
     def table(self) -> DataFrame:
@@ -84,7 +86,7 @@ class DailyCommits(StreamJob):
         return self._days().read()
 
     def _days(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/days", ["commit_day"])
+        return KeyedTable(self.spark, f"{self.folder}/days", ["commit_day"], buckets=1)
 
     @staticmethod
     def _entries(commits: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ def read_feed(
 
     They are CSV if the folder is named like ``x.csv``, and otherwise Parquet.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if is_csv(folder):
-        return stream_csv(reader, folder, EXPORTS[table])
+        return stream_csv(spark, folder, EXPORTS[table], maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(ddl(EXPORTS[table])).parquet(folder)
 
 

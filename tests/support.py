@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -88,6 +89,11 @@ def pairwise_auc(scores: Iterable[tuple[bool, float]]) -> float | None:
     return wins / (len(highs) * len(lows)) if highs and lows else None
 
 
+def trapezoid_area(points: Iterable[tuple[float, float]]) -> float:
+    """The area under a rising curve through the origin and some points ``(x, y)``."""
+    return sum((x - u) * (y + v) / 2 for (u, v), (x, y) in pairwise(sorted([(0, 0), *points])))
+
+
 def final_plan(table: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     table.collect()

@@ -38,6 +38,11 @@ def test_run_then_score_and_tune(spark, command, tmp_path):
     command(f"run --input {data_folder('sf0.001')} {places} {model} {chosen} --single-file")
     assert Ensemble.load(spark, f"{tmp_path}/work/models").features == tuple(chosen.split()[1:])
     command(f"score {places}")
+    command(f"query cross_validation_report {places}")
+    pooled = spark.read.parquet(f"{tmp_path}/out/cross_validation_report").where("fold = -1")
+    assert pooled.first().auc == spark.read.parquet(f"{tmp_path}/work/metrics").first().auc
+    for name in ("importance_ranking", "worst_predictions"):
+        assert "last_commit_date" in command(f"query {name} --work {tmp_path}/work")
     assert "true" in command(f"tune {places} {model} --trials 2")
     scores = spark.read.parquet(f"{tmp_path}/out/test_scores")
     assert scores.columns == ["repo_id", "pred_0", "pred_1", "pred"]

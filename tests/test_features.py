@@ -43,6 +43,20 @@ def test_without_any_data_only_the_final_features_stay_unfilled(spark, tmp_path)
     assert known == pytest.approx(wanted, nan_ok=True)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_names_are_looked_for_before_any_join(spark, golden_folder, monkeypatch):
+    reduced = [checkpointed(step.compute()) for step in reductions(Inputs(spark, golden_folder))]
+    probed, sample = [], type(reduced[0]).sample
+
+    def recorded(rows, *args, **kwargs):
+        probed.append(final_plan(rows))
+        return sample(rows, *args, **kwargs)
+
+    monkeypatch.setattr(type(reduced[0]), "sample", recorded)
+    assemble(*reduced)
+    assert probed and not any("Join" in plan for plan in probed)
+
+
 def test_recency_is_a_setting(spark, golden_folder):
     features = compute_features(Inputs(spark, golden_folder), Recency(date(2021, 6, 8), 7))
     first = features.where("repo_id = 'r1'").first()

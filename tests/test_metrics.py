@@ -46,6 +46,14 @@ def test_auc_exactly_approximately_and_under_the_curve(spark, case):
         assert area == pytest.approx(wanted)
 
 
+def test_approximate_auc_over_more_partitions_than_one_task_merges(spark):
+    scores = spark.range(30_000, numPartitions=300).selectExpr(
+        "pmod(hash(id), 30000) < id AS active", "double(id DIV 7) AS pred"
+    )
+    exact, estimate = metrics.roc_auc(scores.coalesce(4)).first(), metrics.approx_roc_auc(scores)
+    assert tuple(estimate.first()) == (*exact[:2], pytest.approx(exact.auc, abs=0.005))
+
+
 def test_log_loss_is_finite_and_one_half_means_inactive(spark):
     scores = scores_table(spark, [(True, 0.0), (True, 0.5), (False, 0.5), (False, 0.2)])
     loss = -(math.log(1e-15) + 2 * math.log(0.5) + math.log(0.8)) / 4

@@ -14,13 +14,13 @@ from repovitals.features.names import MODEL_FEATURES
 from repovitals.features.repos import train_rows
 from repovitals.features.table import compute_features
 from repovitals.model import curves, importance, metrics, search
-from repovitals.model.boosting import QUICK, QUICK_STARTER, first_rounds
+from repovitals.model.boosting import QUICK, STARTER, first_rounds
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.schemas import SchemaError
 from repovitals.sources.storage import checkpointed
-from tests.support import assert_rows, data_folder, pairwise_auc, rows_of
+from tests.support import assert_rows, data_folder, final_plan, pairwise_auc, rows_of
 
 SHORT = replace(QUICK, rounds=2, max_depth=3)
 TWO_FOLDS = Folds(2)
@@ -88,6 +88,7 @@ def test_models_do_not_depend_on_input_order_and_longer_ones_begin_alike(spark,
 
 def test_saved_models_score_as_before(spark, ensemble, features, tmp_path):
     loaded = Ensemble.load(spark, ensemble.save(spark, str(tmp_path)))
+    assert loaded.settings == QUICK
     reordered = features.select(features.columns[::-1])
     columns = ["repo_id", *ensemble.member_columns, "pred"]
     scores = rows_of(loaded.predict(reordered).select(columns))
@@ -105,8 +106,12 @@ def test_a_save_that_was_cut_off_never_loads_as_a_mix_of_two_runs(spark, ensembl
     failing = replace(ensemble, models=(*ensemble.models[1:], SimpleNamespace(save=fail)))
     with pytest.raises(OSError, match="no space"):
         failing.save(spark, str(tmp_path))
+    kept = Ensemble.load(spark, f"{tmp_path}/models")
+    assert [model.uid for model in kept.models] == [model.uid for model in ensemble.models]
+    with pytest.raises(OSError, match="no space"):
+        failing.save(spark, str(tmp_path), "first")
     with pytest.raises(FileNotFoundError, match="no complete set"):
-        Ensemble.load(spark, f"{tmp_path}/models")
+        Ensemble.load(spark, f"{tmp_path}/first")
 
 
 def test_the_validation_curve_ends_at_the_finished_model(ensemble, train):
@@ -118,6 +123,22 @@ def test_the_validation_curve_ends_at_the_finished_model(ensemble, train):
         assert losses.fit_log_loss.is_monotonic_decreasing
 
 
+def test_the_validation_curve_shuffles_only_its_sums(ensemble, train):
+    plan = final_plan(curves.validation_curve(ensemble, train))
+    assert "Window" not in plan and plan.count("Exchange ") == 1
+
+
+def test_the_number_of_partitions_is_a_setting(planted):
+    unfitted = Ensemble((), ("a",), settings=replace(SHORT, partitions=5))
+    tasks = unfitted.fitting_rows(planted).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == 5 and QUICK.bins == STARTER.bins == 255
+
+
+def test_short_searches_let_the_later_trees_outweigh_the_first():
+    later_trees = search.least_telling_rounds(4) - 1
+    assert all(later_trees * trial.learning_rate > 1 for trial in search.draw_trials(QUICK, 4))
+
+
 def test_importance_counts_the_splits_of_the_saved_trees(spark, ensemble, tmp_path):
     by_fold = importance.importance_by_fold(spark, ensemble)
     ensemble.models[2].save(str(tmp_path / "model"))
@@ -142,7 +163,7 @@ def test_patience_needs_a_strictly_better_auc(aucs, kept):
 
 
 def test_early_stopping_keeps_the_best_round(spark, train, tmp_path):
-    settings = replace(QUICK_STARTER, rounds=500, max_depth=3)
+    settings = replace(STARTER, rounds=500, max_depth=3)
     stopped = curves.fit_with_early_stopping(train, settings=settings, folds=TWO_FOLDS, patience=2)
     kept = Ensemble.load(spark, stopped.ensemble.save(spark, str(tmp_path)))
     scores = rows_of(held_out(kept, train))
@@ -197,6 +218,12 @@ def test_selection_finds_the_planted_features(planted):
     assert {row.place for row in selected} == {1, 2} and selected[0].selected_auc > 0.99
 
 
+def test_selection_searches_between_its_halvings(planted):
+    three = planted.withColumn("active", F.expr("a > 30 AND b > 30 AND c > 30"))
+    choice = search.select_features(three, list("dcba"), SHORT, TWO_FOLDS, repeats=1)
+    assert_rows(choice.where("selected").select("feature"), zip("abc"))
+
+
 def test_constant_features_give_models_without_splits(spark, planted):
     flat = Ensemble.fit(planted.withColumn("a", F.lit(None).cast("int")), ["a"], SHORT, TWO_FOLDS)
     wanted = [(fold_no, "a", 0, SHORT.rounds, SHORT.rounds) for fold_no in (1, 2)]

@@ -6,11 +6,12 @@ import json
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from repovitals.features.commits import commit_aggregates
 from repovitals.functions.times import Recency
-from repovitals.model.boosting import QUICK, QUICK_STARTER
+from repovitals.model.boosting import QUICK, STARTER
 from repovitals.operators.columns import literal_table
 from repovitals.plans import feature_build, ingest, submission, training
 from repovitals.plans.deliveries import CommitLedger
@@ -102,6 +103,17 @@ def test_building_again_replaces_the_table(spark, odd_csv, golden_folder, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/features/split=test").count() == 2
 
 
+def test_features_from_the_loaded_logs_equal_those_from_the_exports(
+    spark, odd_csv, odd_folder, tmp_path
+):
+    for load in (ingest.load_commit_log, ingest.load_issue_log):
+        load(odd_csv, f"{tmp_path}/logs")
+    others = write_exports(tmp_path / "in", {**ODD, "commits": [], "issues": []})
+    inputs = Inputs(spark, others, paths=ingest.loaded_logs(f"{tmp_path}/logs"))
+    table = feature_build.build_in_stages(inputs, Stages(spark, f"{tmp_path}/work"))
+    assert_matches_sql(table, odd_folder, statement("feature_table"))
+
+
 def test_stages_run_only_when_missing_damaged_or_out_of_date(spark, tmp_path):
     folder, work = write_exports(tmp_path / "in", GOLDEN), tmp_path / "work"
 
@@ -126,7 +138,7 @@ def test_stages_run_only_when_missing_damaged_or_out_of_date(spark, tmp_path):
     assert build(Recency(date(2020, 1, 1))) == {"file_features", "commit_aggregates", "features"}
 
 
-def test_a_refresh_lists_what_a_new_export_changes(spark, tmp_path):
+def test_a_refresh_lists_what_a_new_export_changes(spark, tmp_path, monkeypatch):
     inputs = Inputs(spark, write_exports(tmp_path / "in", GOLDEN))
     feature_build.build_in_stages(inputs, Stages(spark, f"{tmp_path}/work"))
     *others, last = GOLDEN["commits"]
@@ -138,6 +150,28 @@ def test_a_refresh_lists_what_a_new_export_changes(spark, tmp_path):
     assert_rows(changes, [("train", "r2", "len_commit_messages", 0.0, 5.0)])
     assert those_that_ran(stages.outcomes) == {"commit_aggregates", "features"}
 
+    def crash(*_):
+        raise OSError("lost the connection")
+
+    write_export(tmp_path / "in" / "commits.parquet", "commits", GOLDEN["commits"])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(feature_build, "changed_values", crash)
+        feature_build.refresh_features(inputs, Stages(spark, f"{tmp_path}/work"))
+    for wanted in ([("train", "r2", "len_commit_messages", 5.0, 0.0)], []):
+        assert_rows(feature_build.refresh_features(inputs, Stages(spark, stages.folder)), wanted)
+
+
+def test_a_delivery_reads_only_the_buckets_it_touches(spark, golden_folder, tmp_path):
+    commits, ledger = Inputs(spark, golden_folder)["commits"], CommitLedger(spark, str(tmp_path))
+    ledger.merge(commits, 1)
+    # Text that is made up for the test takes the place of the other repositories' totals.
+    paths = (tmp_path / "authors").rglob("*.parquet")
+    others = [p for p in paths if "acme/beta" not in pq.ParquetFile(p).read()["repo_url"].to_pylist()]
+    for path in others:
+        path.write_text("unreadable")
+    assert others and ledger.merge(commits.where("commit_sha = 'c6'"), 2)
+    assert ledger.table().where("repo_url = 'acme/beta'").first().n_commits == 2
+
 
 def test_deliveries_in_any_order_repeated_or_cut_off(spark, odd_folder, tmp_path, monkeypatch):
     commits = Inputs(spark, odd_folder)["commits"]
@@ -197,7 +231,8 @@ def test_the_pipeline_goes_from_csv_to_a_submission_and_skips_finished_work(spar
 
 def test_the_starter_beats_the_star_count_on_held_out_rows(spark, tmp_path):
     folder = data_folder("sf0.01")
-    result = training.starter_baseline(Inputs(spark, folder), str(tmp_path), QUICK_STARTER)
+    settings = replace(STARTER, rounds=10)
+    result = training.starter_baseline(Inputs(spark, folder), str(tmp_path), settings)
     stars = f"FROM train_repos LEFT JOIN ({statement('comma_counts')}) USING (repo_id)"
     _, by_stars = run_sql(folder, f"SELECT active, coalesce(n_stars, -1) {stars}")
     assert result.auc > pairwise_auc(by_stars)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import json
 from itertools import product
 from types import SimpleNamespace
 
@@ -18,7 +20,8 @@ from repovitals.sources.storage import REPLACED, scratch_table, shared_folder, s
 from tests.support import assert_rows
 
 
-def test_csv_keeps_text_exactly(spark, tmp_path):
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_csv_keeps_text_exactly(spark, tmp_path, record_end):
     texts = [None, "", " ", "null", "NA", "\\N", "007", '"', '""', '","', 'a"', "a\\", '\\"', "#a"]
     texts += ["\r", "\n", "a\r\nb", "a\n\n", "\t", "\x00", "\ufeff", "é🙂", "x" * 2_000_000]
     texts += map("".join, product('a ",\n\r\\#\x00', repeat=4))
@@ -27,6 +30,11 @@ def test_csv_keeps_text_exactly(spark, tmp_path):
     path = write_csv(table, str(tmp_path), "out")
     assert_rows(read_csv(spark, path, dict(table.dtypes)), rows)
 
+    with open(tmp_path / "other.csv", "w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, lineterminator=record_end)
+        writer.writerows([table.columns, *rows[2:]])
+    assert_rows(read_csv(spark, file.name, dict(table.dtypes)), rows[2:])
+
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "train_repos.csv").write_text('active,,repo,owner,repo_id\nTrue,x,"",,007\n')
@@ -72,6 +80,13 @@ def test_store_replaces_an_earlier_output_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "out" / "notes.txt").read_text() == "mine"
 
 
+def test_a_failed_rewrite_leaves_the_table_in_place(spark, tmp_path):
+    table = store(spark.range(3), str(tmp_path), "out")
+    with pytest.raises(Exception, match="no luck"):
+        store(table.selectExpr("bigint(raise_error('no luck')) AS id"), str(tmp_path), "out")
+    assert_rows(store(table.where("id > 0"), str(tmp_path), "out"), [(1,), (2,)])
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     root = shared_folder(spark).removeprefix("file:")
     assert all(root in path for path in scratch_table(spark.range(3)).inputFiles())
@@ -84,8 +99,15 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
 
 
-def test_without_a_checkpoint_folder_the_warehouse_is_used(spark):
-    assert shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+def test_without_a_checkpoint_folder_the_warehouse_is_used(monkeypatch):
+    chosen, discarded = [None], []
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/house"})
+    monkeypatch.setattr(files, "discard_at_exit", lambda spark, path: discarded.append(path))
+    assert shared_folder(session).startswith("hdfs:/house/repovitals-")
+    assert [shared_folder(session)] == discarded
 
 
 def test_json_documents_are_replaced_whole(spark, tmp_path):
@@ -121,6 +143,17 @@ def test_keyed_table_can_add_up_and_read_some_keys(spark, tmp_path):
     assert_rows(table.read(only=lambda rows: rows.where("key = 'b'")), [("b", 6)])
 
 
+def test_keyed_table_rewrites_only_full_buckets_and_keeps_a_short_list(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=2)
+    table.apply(pairs(spark, *((key, 0) for key in "abcdefgh")), 0)
+    for number in (2, 1):
+        table.apply(pairs(spark, ("a", number)), number)
+    (bucket,) = table.buckets_of(pairs(spark, ("a", 0)))
+    assert table.superseded() == [f"{tmp_path}/part={part}/bucket={bucket}" for part in (0, 1)]
+    assert json.loads((tmp_path / "_manifest.json").read_text())["batches"] == [[0, 2]]
+    assert_rows(table.read(), [(key, int(key == "a")) for key in "abcdefgh"])
+
+
 def test_keyed_table_ignores_a_batch_that_was_cut_off(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.apply(pairs(spark, ("a", 1)), 0)

@@ -34,7 +34,7 @@ def inputs(spark, odd_folder):
 def deliver(spark, tmp_path, monkeypatch):
     """Feed a job in three deliveries, each followed by a start from its saved progress.
 
-    With ``crash``, the second batch fails after writing its output, so Spark has to replay it.
+    The second batch fails after writing its output, so Spark has to replay it.
     """
     for_each_batch = DataStreamWriter.foreachBatch
 
@@ -49,11 +49,11 @@ def deliver(spark, tmp_path, monkeypatch):
         feeds = [read_feed(spark, table, f"{tmp_path}/{table}") for table in tables]
         start(*feeds).awaitTermination()
 
-    def deliver(start, *tables, crash=True):
+    def deliver(start, *tables):
         for number in range(3):
             for table in tables:
                 write_export(tmp_path / table / f"{number}.parquet", table, ODD[table][number::3])
-            if crash and number == 1:
+            if number == 1:
                 fails = pytest.raises(StreamingQueryException, match="lost the connection")
                 with monkeypatch.context() as patch, fails:
                     patch.setattr(DataStreamWriter, "foreachBatch", failing_afterwards)
@@ -79,7 +79,8 @@ def test_commit_aggregates(spark, odd_folder, deliver, tmp_path):
 
 
 def test_a_csv_feed_in_batches_of_one_file(spark, inputs, odd_folder, tmp_path):
-    folder = write_csv(inputs["commits"].repartition(3), str(tmp_path), "commits.csv")
+    rearranged = inputs["commits"].selectExpr("'x' AS extra", *inputs["commits"].columns[::-1])
+    folder = write_csv(rearranged.repartition(3), str(tmp_path), "commits.csv")
     job = CommitAggregates(spark, f"{tmp_path}/job")
     query = job.start(read_feed(spark, "commits", folder, files_per_batch=1))
     query.awaitTermination()
@@ -114,5 +115,5 @@ def test_scores(spark, inputs, deliver, tmp_path):
     settings = replace(QUICK, rounds=2, min_rows_per_leaf=1)
     ensemble = Ensemble.fit(train_rows(features), settings=settings)
     job = RepoScores(spark, f"{tmp_path}/job")
-    deliver(partial(job.start, features=features, ensemble=ensemble), "test_repos", crash=False)
+    deliver(partial(job.start, features=features, ensemble=ensemble), "test_repos")
     assert_rows(job.table(), ensemble.predict(rows_to_score(features)).select(job.table().columns))
