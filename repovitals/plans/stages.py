@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from repovitals import __version__
 from repovitals.sources import files
-from repovitals.sources.storage import store
+from repovitals.sources.storage import read_stored, store
 
 RAN, REUSED = "ran", "reused"
 
@@ -76,8 +76,7 @@ class Stages:
         record = self._record(name)
         if record is None:
             raise FileNotFoundError(f"there is no complete stage in {self.path(name)}")
-        schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+        return read_stored(self.spark, self.path(name), StructType.fromJson(record["schema"]))
 
     def report(self) -> None:
         """Leave ``outcomes`` in the folder, as ``last_run.json``."""

@@ -13,8 +13,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from repovitals.sources import files
 
@@ -67,10 +67,14 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def counted_scratch_table(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """A :func:`scratch_table` and, from the same pass, how many rows meet each named condition."""
-    seen = Observation()
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    return scratch_table(rows.observe(seen, *counts)), seen.get
+    """A :func:`scratch_table`, and how many of its rows meet each named condition.
+
+    Counting reads back just the columns of the conditions. An ``Observation`` would spare that, but
+    leaves the session unserialisable, which breaks Spark ML models that hold a training summary.
+    """
+    stored = scratch_table(rows)
+    counts = (f"count_if({condition}) AS {name}" for name, condition in conditions.items())
+    return stored, stored.selectExpr(*counts).first().asDict()
 
 
 @contextmanager
@@ -101,5 +105,12 @@ def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
     spark = rows.sparkSession
     with replacing(spark, folder, name) as path:
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    stored = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-    return stored.select(rows.columns) if partition_by else stored
+    return read_stored(spark, f"{folder}/{name}", rows.schema)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet in the column order of a schema, partition columns and dotted names included."""
+    stored = spark.read.schema(schema).parquet(path)
+    if stored.columns == schema.names:
+        return stored
+    return stored.select(["`" + name.replace("`", "``") + "`" for name in schema.names])
