@@ -178,7 +178,7 @@ def _document_key() -> list[Column]:
 
 
 def _by_document(places: DataFrame) -> DataFrame:
-    line_nos = F.collect_list("place.line_no").alias("line_nos")
+    line_nos = F.collect_set("place.line_no").alias("line_nos")
     return places.groupBy("place.doc_id", "place.text_hash").agg(line_nos)
 
 

@@ -52,7 +52,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, and how they divide among its paragraphs."""
+    """Each document's number of tokens, and how they divide among its lines."""
     counted = tokens_by_section(read_table(spark, folder, "documents"), bpe.ByteBPE.from_ranks())
     return counted.select("doc_id", "n_tokens", "sections")
 

@@ -18,4 +18,4 @@ def bounded_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
 
     The sample passes through one task, so keep its rows narrow.
     """
-    return scratch_table(about(rows, hashed, size).orderBy(hashed).limit(size))
+    return scratch_table(about(rows, hashed, size).orderBy(hashed.cast("long")).limit(size))

@@ -72,7 +72,8 @@ class SecretForest:
         """Learn from rows of :func:`find_candidates` that have a boolean ``is_secret``.
 
         At most ``max_findings`` are used, chosen by hash. Rows without a label or a candidate are
-        left out. With none left, the forest rejects nothing.
+        left out. Without a false positive to learn from, the forest rejects nothing. A tree whose
+        bag drew no row has no vote.
         """
         texts = [whole_text(name) for name in ("candidate", "before", "after", "path")]
         labelled = findings.where("is_secret IS NOT NULL AND candidate != ''")
@@ -80,15 +81,17 @@ class SecretForest:
         examples = sample.select(
             F.col("is_secret").cast("double").alias("label"), _features(*texts, dictionary).alias("x")
         )
-        examples, counted = counted_scratch_table(examples, examples="true")
-        if not counted["examples"]:
+        examples, counted = counted_scratch_table(examples, examples="true", secrets="label = 1")
+        if counted["secrets"] == counted["examples"]:
             return cls(["1D"], list(dictionary))
 
         # Bagging draws rows by position, so a fixed layout makes the forest repeatable.
         laid_out = examples.repartition(4, "x").sortWithinPartitions("x", "label").coalesce(4)
         learner = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=0)
         forest = learner.fit(laid_out.withColumn("features", array_to_vector("x")))
-        return cls(list(map(_as_sql, read_trees(findings.sparkSession, forest))), list(dictionary))
+        grown = read_trees(findings.sparkSession, forest)
+        voting = [_as_sql(tree) for tree in grown if sum(tree.statistics)]
+        return cls(voting or [f"{counted['secrets'] / counted['examples']}D"], list(dictionary))
 
     def score(self, candidate: Column, before: Column, after: Column, path: Column) -> Column:
         """The trees' mean probability that a candidate in this context is a secret."""
