@@ -132,20 +132,23 @@ def _telling_terms(
     toxic: DataFrame, unlabelled: DataFrame, training: Training
 ) -> tuple[pa.Array, np.ndarray]:
     """The terms that mark toxic documents, and how many times more common each is in them."""
-    counts = _corpus_counts(toxic, None).where("docs > 2")
-    counts = counts.orderBy(F.desc("docs"), "term").limit(training.max_candidates).toArrow()
+    every_term = scratch_table(_corpus_counts(toxic, None))
+    commonest = every_term.where("docs > 2").orderBy(F.desc("docs"), "term")
+    counts = commonest.limit(training.max_candidates).toArrow()
     candidates = counts["term"].combine_chunks().cast(pa.string())
     overall = _corpus_counts(unlabelled, candidates).toArrow()
     elsewhere = overall["uses"].take(pc.index_in(candidates, overall["term"])).fill_null(0)
-    chosen, lifts = _significant(counts["uses"].to_numpy(), elsewhere.to_numpy(), training)
+    toxic_uses = every_term.agg(F.sum("uses")).first()[0] or 0
+    share = toxic_uses / (pc.sum(overall["uses"]).as_py() or 1)
+    expected = (elsewhere.to_numpy() + 1) * share
+    chosen, lifts = _significant(counts["uses"].to_numpy(), expected, training)
     return candidates.take(chosen), lifts
 
 
 def _significant(
-    in_toxic: np.ndarray, overall: np.ndarray, training: Training
+    in_toxic: np.ndarray, expected: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """Test each count among toxic documents against the Poisson mean that the corpus predicts."""
-    expected = (overall + 1) * in_toxic.sum() / max((overall + 1).sum(), 1)
     lifts = in_toxic / expected
     evidence = np.where(lifts > 2, 2 * (in_toxic * np.log(lifts) - in_toxic + expected), 0)
     best = np.argsort(-evidence, kind="stable")[: training.max_terms]
@@ -154,18 +157,22 @@ def _significant(
 
 
 def _corpus_counts(texts: DataFrame, terms: pa.Array | None) -> DataFrame:
-    """The ``docs`` and the ``uses`` of each ``term``, of the given ones or else of all."""
+    """The ``docs`` and the ``uses`` of each ``term``. If some are given, all others are null."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tables = []
             for piece in arrays.slices(batch["text"], _SLICE_BYTES):
-                found, _, term, uses = _term_counts(unicode_words(piece), terms)
+                found, _, term, uses = _term_counts(unicode_words(piece), None)
                 docs = np.bincount(term, minlength=len(found))
                 uses = np.bincount(term, np.minimum(uses, _MOST_OCCURRENCES), len(found))
                 counts = pa.table({"term": found, "docs": docs, "uses": uses.astype(np.int64)})
                 tables.append(counts.filter(docs > 0))
-            by_term = pa.concat_tables(tables).group_by("term", use_threads=False)
+            table = pa.concat_tables(tables)
+            if terms is not None:
+                named = pc.if_else(pc.is_in(table["term"], terms), table["term"], None)
+                table = table.set_column(0, "term", named)
+            by_term = table.group_by("term", use_threads=False)
             sums = by_term.aggregate([("docs", "sum"), ("uses", "sum")])
             yield from sums.rename_columns(["term", "docs", "uses"]).to_batches()
 
