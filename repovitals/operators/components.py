@@ -5,11 +5,14 @@ Every step is written to the shared folder, so a lost executor costs one step at
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repovitals.operators.skew import hot_keys, skew_join
-from repovitals.sources.storage import counted_scratch_table, scratch_table
+from repovitals.operators.skew import hot_among, skew_join
+from repovitals.sources.storage import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,24 +22,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour as its parent; the edge to the parent moves to the grandparent, and any other edge
     moves to the parents of its ends (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
     Connected Components", 2019). The number of edges never grows, and what remains are stars.
+
+    One count of degrees before each step says both whether it is needed and which hubs to salt.
     """
-    ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    current = scratch_table(ordered.distinct())
+    current = scratch_table(_distinct_edges(edges))
     while True:
-        current, counts = counted_scratch_table(_move_to_parents(current), moved="moved")
-        if not counts["moved"]:
+        degrees = _degrees(current)
+        unsettled, total, largest = degrees.selectExpr(
+            "count_if(has_parent AND degree > 1)", "sum(degree)", "max(degree)"
+        ).first()
+        if not unsettled:
             return current.selectExpr("high AS node", "low AS component")
+        hubs = hot_among(degrees.select("node", "degree"), total, largest)
+        current = scratch_table(_move_to_parents(current, hubs))
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    return ordered.distinct()
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
+    has_parent = F.bool_or(F.col("end") == 0).alias("has_parent")
+    return ends.groupBy("node").agg(F.count("*").alias("degree"), has_parent)
 
 
-def _move_to_parents(edges: DataFrame) -> DataFrame:
+def _move_to_parents(edges: DataFrame, hubs: Mapping[Any, int]) -> DataFrame:
     parents = edges.groupBy("high").agg(F.min("low"))
     ends = edges
     for end in ("high", "low"):
-        ends = skew_join(ends, parents.toDF(end, f"{end}_parent"), end, hot=hot_keys(edges, end))
+        ends = skew_join(ends, parents.toDF(end, f"{end}_parent"), end, hot=hubs)
     moved = ends.selectExpr(
-        "if(low = high_parent, high, high_parent) AS a",
-        "coalesce(low_parent, low) AS b",
-        "low != high_parent OR low_parent IS NOT NULL AS moved",
+        "if(low = high_parent, high, high_parent) AS a", "coalesce(low_parent, low) AS b"
     )
-    ordered = F.expr("greatest(a, b) AS high"), F.expr("least(a, b) AS low")
-    return moved.where("a != b").groupBy(*ordered).agg(F.expr("bool_or(moved) AS moved"))
+    return _distinct_edges(moved)

@@ -37,10 +37,15 @@ def hot_keys(
     estimate = (F.count("*") / _PROBE_FRACTION).alias("_rows")
     counts = derive(rows.sample(_PROBE_FRACTION, seed=0)).groupBy(key).agg(estimate)
     total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
-    share = max(MIN_TASK_ROWS, total / shuffle_partitions(rows.sparkSession))
+    return hot_among(counts, total, largest)
+
+
+def hot_among(counts: DataFrame, total: float, largest: float) -> dict[Any, int]:
+    """The :func:`hot_keys` by a table of keys and their row counts, given its sum and maximum."""
+    share = max(MIN_TASK_ROWS, total / shuffle_partitions(counts.sparkSession))
     if largest < 1.5 * share:
         return {}
-    hot = counts.where(F.col("_rows") >= 1.5 * share).collect()
+    hot = counts.toDF("key", "rows").where(F.col("rows") >= 1.5 * share).collect()
     return {value: math.ceil(_SALTS_PER_TASK * count / share) for value, count in hot}
 
 

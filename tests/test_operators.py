@@ -144,6 +144,12 @@ def test_components_of_paths_hubs_and_random_edges(spark):
     assert_rows(connected_components(literal_table(spark, "a int, b int", edges)), wanted)
 
 
+def test_components_around_a_salted_hub_with_struct_nodes(spark, as_if_large):
+    spokes = spark.range(40_000).selectExpr("struct(id AS n) AS a", "struct(20000L AS n) AS b")
+    components = connected_components(spokes).groupBy("component.n")
+    assert_rows(components.agg(F.count("*"), F.count_distinct("node.n")), [(0, 39_999, 39_999)])
+
+
 @pytest.mark.parametrize("place", ["node", "hash(node)"])
 def test_chains_with_branches_gaps_and_cycles_kept_together_or_scattered(spark, place):
     chance = random.Random(4)
