@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Sequence
 from itertools import compress, count
-from operator import ne
+from operator import eq, ne
 
 _BAND = 4096
 
@@ -15,6 +15,16 @@ def edit_similarity(a: Sequence[Hashable], b: Sequence[Hashable]) -> float:
     return (longer - edit_distance(a, b)) / longer if longer else 1.0
 
 
+def is_similar(a: Sequence[Hashable], b: Sequence[Hashable], least: float) -> bool:
+    """Whether the :func:`edit_similarity` reaches ``least``.
+
+    Replacing every item that differs in its place is one way to edit. Where that is good enough,
+    the best way need not be found.
+    """
+    longer = max(len(a), len(b), 1)
+    return sum(map(eq, a, b)) / longer >= least or edit_similarity(a, b) >= least
+
+
 def edit_distance(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
     """The fewest insertions, deletions and replacements that turn one sequence into the other.
 

@@ -25,7 +25,7 @@ from repovitals.functions.arrays import let
 from repovitals.llm import arrays
 from repovitals.llm.buckets import compare_in_buckets
 from repovitals.llm.columns import spare_name, whole_text
-from repovitals.llm.edit_distance import edit_similarity
+from repovitals.llm.edit_distance import is_similar
 from repovitals.llm.pigeonhole import BUCKET_SIZE, block_masks, in_buckets, with_neighbours
 from repovitals.llm.simhash import bit_distance, majority_bits
 from repovitals.llm.words import Words, unicode_words
@@ -159,7 +159,7 @@ def _link_bucket(bucket: pa.RecordBatch, matching: LineMatching) -> Iterator[pa.
             joins = bit_distance(prints[waiting], prints[current]) <= matching.max_distance
             for at in np.flatnonzero(joins):
                 pair = (lines[line].split(" ")[:-1] for line in (current, waiting[at]))
-                joins[at] = edit_similarity(*pair) >= matching.min_similarity
+                joins[at] = is_similar(*pair, matching.min_similarity)
             joined, waiting = waiting[joins].tolist(), waiting[~joins]
             frontier += joined
             members += joined

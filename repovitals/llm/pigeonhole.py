@@ -8,13 +8,15 @@ Sarma, 2007). A larger ``m`` makes more copies and smaller buckets, and finds th
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations, count
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repovitals.llm.arrays import distinct
 from repovitals.llm.buckets import compare_in_buckets
 from repovitals.llm.simhash import bit_distance
 from repovitals.operators.skew import skew_join
@@ -22,6 +24,7 @@ from repovitals.operators.skew import skew_join
 BUCKET_SIZE = 1 << 15
 
 _FINGERPRINTS_PER_TASK = 1 << 21
+_KEYS_AT_ONCE = 1 << 16
 _LONGEST_RUN_COMPARED = 1024
 
 
@@ -58,23 +61,39 @@ def with_neighbours(rows: DataFrame, masks: Sequence[int], max_distance: int) ->
 
 def _sociable(values: np.ndarray, max_distance: int) -> np.ndarray:
     """Apply the principle once more inside a bucket, to blocks of interleaved bits."""
+    masks, step = _interleaved_masks(max_distance), max(1, _KEYS_AT_ONCE // len(values))
     found = []
-    for first_bit in range(max_distance + 1):
-        mask = _mask_of(np.arange(first_bit, 64, max_distance + 1))
-        values = values[np.argsort(values & mask)]
-        keys = values & mask
-        ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
-        lengths = np.diff(ends, prepend=0)
-        crowded = np.repeat(lengths > _LONGEST_RUN_COMPARED, lengths)
-        found.append(values[crowded])
-
-        run_ends, at = np.repeat(ends, lengths), np.flatnonzero(~crowded)
-        for gap in count(1):
-            if not len(at := at[at + gap < run_ends[at]]):
-                break
-            close = at[bit_distance(values[at], values[at + gap]) <= max_distance]
-            found += [values[close], values[close + gap]]
-    return np.unique(np.concatenate(found))
+    for start in range(0, len(masks), step):
+        found += _close_in_runs(values, masks[start : start + step], max_distance)
+    return distinct(np.concatenate(found))
+
+
+def _close_in_runs(values: np.ndarray, masks: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Sort the values by their bits under each mask, and compare those in a run of equal bits."""
+    values = values[np.argsort(values & masks[:, None])]
+    ends_run = np.ones(values.shape, bool)
+    ends_run[:, :-1] = (values[:, 1:] ^ values[:, :-1]) & masks[:, None] != 0
+    values, ends = values.ravel(), np.flatnonzero(ends_run) + 1
+    lengths = np.diff(ends, prepend=0)
+    crowded = np.repeat(lengths > _LONGEST_RUN_COMPARED, lengths)
+    yield values[crowded]
+
+    goes_on = ~ends_run.ravel()
+    at = np.flatnonzero(goes_on & ~crowded)
+    own = values[at]
+    while len(at):
+        at += 1
+        other = values[at]
+        if (close := bit_distance(own, other) <= max_distance).any():
+            yield from (own[close], other[close])
+        more = np.flatnonzero(goes_on[at])
+        at, own = at[more], own[more]
+
+
+@cache
+def _interleaved_masks(max_distance: int) -> np.ndarray:
+    blocks = max_distance + 1
+    return np.array([_mask_of(np.arange(first, 64, blocks)) for first in range(blocks)])
 
 
 def _mask_of(bits: np.ndarray) -> int:

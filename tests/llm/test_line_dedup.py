@@ -146,3 +146,8 @@ def test_the_query_leaves_no_line_twice_and_nearly_every_line_once(spark):
     after = forms(queries.deduplicated_lines(spark, folder))
     assert set(after.values()) == {1} and set(after) < set(before)
     assert len(after) > 0.95 * len(before)
+
+
+@given(st.text("ab", max_size=8), st.text("ab", max_size=8), st.sampled_from([0, 0.5, 0.8, 1]))
+def test_the_shortcut_for_similar_lines_changes_no_verdict(a, b, least):
+    assert edit_distance.is_similar(a, b, least) == (edit_distance.edit_similarity(a, b) >= least)
