@@ -1,16 +1,16 @@
 """Removal of lines that repeat across a corpus, exactly or with small changes.
 
-Text is the bulk of a corpus, so it moves as little as possible:
+Every two lines that are similar enough end in one group, although few pairs are compared:
 
-1. Each line is normalised and reduced to a digest and a SimHash, and equal lines are merged.
-2. A join on pigeonhole blocks of the fingerprints alone finds the few lines with a close neighbour.
-3. Only those are fetched from their documents and checked for edit similarity.
+1. Each line is normalised and reduced to a digest, and equal lines are merged.
+2. Pigeonhole blocks of words bring together all distinct lines that can be similar.
+3. Sizes and sketches rule out most of those pairs; the rest are checked for edit similarity.
 4. Of each connected group, the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,38 +26,32 @@ from repovitals.llm import arrays
 from repovitals.llm.buckets import compare_in_buckets
 from repovitals.llm.columns import spare_name, whole_text
 from repovitals.llm.edit_distance import is_similar
-from repovitals.llm.pigeonhole import BUCKET_SIZE, block_masks, in_buckets, with_neighbours
-from repovitals.llm.simhash import bit_distance, majority_bits
+from repovitals.llm.pigeonhole import bucket_count, most_edits, shared_keys
 from repovitals.llm.words import Words, unicode_words
 from repovitals.operators.components import connected_components
-from repovitals.operators.skew import skew_join
+from repovitals.operators.skew import hot_keys, skew_join
 from repovitals.session import releasing_shuffles
 from repovitals.sources.storage import counted_scratch_table, scratch_table
 
-# Where a line stands. The text's hash tells apart rows that share an id.
-_PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
-_SIGNATURES = "array<struct<line_no: int, digest: long, fingerprint: long>>"
+_SIGNATURES = "array<struct<line_no: int, digest: long, digest_end: long>>"
+_FORM = "struct<words: string, size: long, sketch: binary>"
+_SKETCH_BITS = 256
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines count as the same, and how much of the search one task takes on.
 
-    Lines are linked if their fingerprints differ in at most ``max_distance`` of 64 bits and at
-    least ``min_similarity`` of the longer line's words need no edit. The fingerprint is the
-    stricter test: by default it passes about four in five pairs that differ in one word of fifty,
-    and few that differ in one of ten. ``bucket_size`` (fingerprints) and ``bucket_bytes`` (text)
-    bound the work in a task and never change the result.
+    Lines are linked if at least ``min_similarity`` of the longer line's words need no edit.
+    ``bucket_size`` bounds the lines that a task compares at once and never changes the result.
     """
 
-    max_distance: int = 5
     min_similarity: float = 0.8
-    bucket_size: int = BUCKET_SIZE
-    bucket_bytes: int = 16 << 20
+    bucket_size: int = 1 << 15
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_distance < 64 or not 0 <= self.min_similarity <= 1:
-            raise ValueError("max_distance must be from 0 to 63 and min_similarity from 0 to 1")
+        if not 0 <= self.min_similarity <= 1 or self.bucket_size < 1:
+            raise ValueError("min_similarity must be from 0 to 1 and bucket_size at least 1")
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -91,34 +85,47 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
-    """The ``place``, exact ``digest`` and SimHash ``fingerprint`` of every line with a word."""
+    """The ``place`` and 128-bit hash (``digest``, ``digest_end``) of every line with a word."""
     signatures = arrays.over_slices(_signatures, whole_text(), _SIGNATURES).alias("lines")
     signed = docs.where("doc_id IS NOT NULL").select(*_document_key(), signatures)
     lines = signed.select("doc_id", "text_hash", F.inline("lines"))
     place = F.struct("doc_id", "text_hash", "line_no").alias("place")
-    return lines.select(place, "digest", "fingerprint")
+    return lines.select(place, "digest", "digest_end")
 
 
-def line_fingerprints(words: Words) -> np.ndarray:
-    """SimHash each line's distinct words, so that common words do not outweigh the others."""
-    lines = arrays.owners(words.counts).view(np.uint64)
-    keys = arrays.distinct(lines << 32 | words.hashes() >> 32)
-    bounds = np.searchsorted(keys, np.arange(len(words.bounds), dtype=np.uint64) << 32)
-    return majority_bits(arrays.mixed(keys << 32), np.diff(bounds))
+def line_sketches(words: Words) -> np.ndarray:
+    """For each line, a row of unsigned numbers in which each of its words has flipped one bit."""
+    bits = (words.hashes() % _SKETCH_BITS).view(np.int64)
+    cells = arrays.owners(words.counts) * _SKETCH_BITS + bits
+    flips = np.bincount(cells, minlength=len(words.counts) * _SKETCH_BITS)
+    return np.packbits(flips & 1 == 1).view(np.uint64).reshape(-1, _SKETCH_BITS // 64)
+
+
+def may_be_similar(
+    sizes: np.ndarray, sketches: np.ndarray, a: np.ndarray, b: np.ndarray, least: float
+) -> np.ndarray:
+    """For lines at the positions ``a`` and ``b``, false only if they cannot be ``least`` similar.
+
+    Each surplus word takes an edit that flips one bit of the sketch; no edit flips more than two.
+    """
+    edits, surplus = most_edits(np.maximum(sizes[a], sizes[b]), least), np.abs(sizes[a] - sizes[b])
+    possible = surplus <= edits
+    at = np.flatnonzero(possible)
+    flipped = np.bitwise_count(sketches.take(a[at], axis=0) ^ sketches.take(b[at], axis=0))
+    possible[at] = sum(flipped.T, surplus[at]) <= 2 * edits[at]
+    return possible
 
 
 def _repeated_places(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = scratch_table(line_signatures(docs))
-    equal = ["digest", "fingerprint"]
+    equal = ["digest", "digest_end"]
     forms = lines.groupBy(equal).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    forms, counted = counted_scratch_table(forms, forms="true")
+    forms = scratch_table(forms)
     exact = skew_join(lines, forms.where("copies > 1"), equal, "inner").where("place != first")
 
-    masks = block_masks(matching.max_distance, counted["forms"], matching.bucket_size)
-    firsts = forms.select(F.col("first").alias("place"), "fingerprint")
-    suspects = scratch_table(_by_document(with_neighbours(firsts, masks, matching.max_distance)))
-    links = _verified_links(scratch_table(_fetch_lines(docs, suspects)), masks, matching)
-    return exact.select("place").union(connected_components(links).select("node"))
+    firsts = _fetch_lines(docs, _by_document(forms.select(F.col("first").alias("place"))))
+    suspects = scratch_table(_with_shared_keys(firsts, matching))
+    return exact.select("place").union(_groups(suspects, matching).select("node"))
 
 
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -130,42 +137,82 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     found = _attach(docs.select("doc_id", "text"), wanted, "wanted", "inner")
     lines = found.select("wanted.doc_id", "wanted.text_hash", F.inline(let(_lines(), pick)))
-    form = arrays.over_slices(_forms, F.col("line"), "struct<words: string, fingerprint: long>")
-    place = F.struct("doc_id", "text_hash", "line_no")
-    return lines.select(place.alias("place"), form.alias("form")).select("place", "form.*")
-
-
-def _verified_links(lines: DataFrame, masks: Sequence[int], matching: LineMatching) -> DataFrame:
-    return compare_in_buckets(
-        in_buckets(lines.withColumn("member", F.xxhash64("place")), masks),
-        F.octet_length("words"),
-        matching.bucket_bytes,
-        partial(_link_bucket, matching=matching),
-        f"a {_PLACE}, b {_PLACE}",
+    return lines.select(F.struct("doc_id", "text_hash", "line_no").alias("place"), "line")
+
+
+def _with_shared_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    lines = scratch_table(lines.withColumn("id", F.monotonically_increasing_id()))
+    shared = shared_keys(lines, matching.min_similarity)
+    keys = scratch_table(shared.groupBy("id").agg(F.collect_set("key").alias("keys")))
+    form = arrays.over_slices(_forms, F.col("line"), _FORM)
+    found = lines.join(keys.hint("shuffle_hash"), "id").withColumn("form", form)
+    return found.select("id", "place", "keys", "form.*")
+
+
+def _groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The connected components of all similar pairs, without listing the pairs within a crowd.
+
+    First each line tries one partner per key, which connects most near copies. Then all pairs are
+    tried whose lines are still in different groups.
+    """
+    total = lines.agg(F.sum(F.size("keys"))).first()[0] or 0
+    buckets = bucket_count(lines, 2 * total // matching.bucket_size)
+    tried = _candidates(lines.withColumn("group", F.col("id")), buckets, matching, every=False)
+    tried = scratch_table(tried)
+    groups = connected_components(_verified_links(tried, lines, matching))
+
+    grouped = lines.join(groups.withColumnRenamed("node", "place"), "place", "left")
+    grouped = grouped.withColumn("group", F.xxhash64(F.coalesce("component", "place")))
+    rest = _candidates(grouped, buckets, matching, every=True).join(tried, ["a", "b"], "left_anti")
+    links, counted = counted_scratch_table(
+        _verified_links(scratch_table(rest), lines, matching), links="true"
     )
+    return connected_components(links.union(groups)) if counted["links"] else groups
+
+
+def _candidates(lines: DataFrame, buckets: int, matching: LineMatching, every: bool) -> DataFrame:
+    entries = lines.select("id", "group", "size", "sketch", F.explode("keys").alias("key"))
+    entries = entries.withColumns({"bucket": F.col("key") % buckets, "member": F.col("id")})
+    pair_up = partial(_pair_up, least=matching.min_similarity, every=every)
+    pairs = compare_in_buckets(entries, F.lit(1), matching.bucket_size, pair_up, "a long, b long")
+    return pairs.distinct()
+
+
+def _pair_up(bucket: pa.RecordBatch, least: float, every: bool) -> Iterator[pa.RecordBatch]:
+    """Pair each line with the first or ``every`` possible match in earlier groups of its key."""
+    bucket = bucket.sort_by([("key", "ascending"), ("group", "ascending")])
+    ids, keys, groups, sizes = (bucket[name].to_numpy() for name in ("id", "key", "group", "size"))
+    sketches = arrays.bytes_of(bucket["sketch"])[0].view(np.uint64).reshape(len(ids), -1)
+
+    def run_starts(values: np.ndarray) -> np.ndarray:
+        return np.maximum.accumulate(np.arange(len(values)) * (values != np.roll(values, 1)))
+
+    own, other = np.arange(len(ids)), run_starts(keys)
+    stops = np.maximum(other, run_starts(groups))
+    goes_on = other < stops
+    while goes_on.any():
+        own, other = own[goes_on], other[goes_on]
+        if (found := may_be_similar(sizes, sketches, own, other, least)).any():
+            a, b = ids[own[found]], ids[other[found]]
+            yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+        other += 1
+        goes_on = (other < stops[own]) & (every | ~found)
+
+
+def _verified_links(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Of a stored table of pairs of ids, the places ``(a, b)`` of those that are similar."""
 
+    def judge(texts: pa.StructArray) -> pa.Array:
+        a, b = ((line.split(" ")[:-1] for line in side.to_pylist()) for side in texts.flatten())
+        return pa.array(map(partial(is_similar, least=matching.min_similarity), a, b), pa.bool_())
 
-def _link_bucket(bucket: pa.RecordBatch, matching: LineMatching) -> Iterator[pa.RecordBatch]:
-    """Link each line to the first one it is connected with. Connected lines are not compared."""
-    bucket = bucket.take(pc.array_sort_indices(bucket["place"]))
-    lines, prints = bucket["words"].to_pylist(), bucket["fingerprint"].to_numpy()
-    members, roots = [], []
-    waiting = np.arange(len(bucket))
-    while len(waiting) > 1:
-        root, waiting = waiting[0], waiting[1:]
-        frontier = [root]
-        while frontier and len(waiting):
-            current = frontier.pop()
-            joins = bit_distance(prints[waiting], prints[current]) <= matching.max_distance
-            for at in np.flatnonzero(joins):
-                pair = (lines[line].split(" ")[:-1] for line in (current, waiting[at]))
-                joins[at] = is_similar(*pair, matching.min_similarity)
-            joined, waiting = waiting[joins].tolist(), waiting[~joins]
-            frontier += joined
-            members += joined
-            roots += [root] * len(joined)
-    if members:
-        yield pa.record_batch({"a": bucket["place"].take(members), "b": bucket["place"].take(roots)})
+    both = pairs
+    for end in ("a", "b"):
+        texts = lines.select("id", "place", "words").toDF(end, f"{end}_place", f"{end}_words")
+        both = skew_join(both, texts, end, "inner", hot_keys(pairs, end))
+    similar = arrays.over_slices(judge, F.struct("a_words", "b_words"), "boolean")
+    judged = both.select("a_place", "b_place", similar).toDF("a", "b", "similar")
+    return judged.where("similar").drop("similar")
 
 
 def _lines() -> Column:
@@ -173,6 +220,7 @@ def _lines() -> Column:
 
 
 def _document_key() -> list[Column]:
+    """The id and the text's hash, which tells apart rows that share an id."""
     text_hash = F.xxhash64(F.col("text").cast("string"))
     return [F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")]
 
@@ -195,14 +243,17 @@ def _signatures(texts: pa.Array) -> pa.Array:
     worded = np.flatnonzero(words.counts)
     offsets = np.searchsorted(worded, first_lines)
     forms = words.each_text().take(worded).cast(pa.binary()).to_pylist()
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, forms)), np.int64)
     signatures = arrays.records(
         line_no=(worded - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32),
-        digest=np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64).view(np.int64),
-        fingerprint=line_fingerprints(words)[worded],
+        digest=digests[::2],
+        digest_end=digests[1::2],
     )
     return arrays.lists(signatures, offsets)
 
 
 def _forms(lines: pa.Array) -> pa.Array:
     words = unicode_words(lines)
-    return arrays.records(words=words.each_text(), fingerprint=line_fingerprints(words))
+    offsets = np.arange(len(lines) + 1) * (_SKETCH_BITS // 8)
+    sketches = arrays.cut(line_sketches(words).ravel().view(np.uint8), offsets, pa.binary())
+    return arrays.records(words=words.each_text(), size=words.counts, sketch=sketches)

@@ -1,100 +1,152 @@
-"""Bringing close fingerprints together by the pigeonhole principle.
+"""Bringing similar lines together by the pigeonhole principle, without losing a pair.
 
-Cut 64 bits into ``k + m`` blocks. Fingerprints that differ in at most ``k`` bits agree on at least
-``m`` whole blocks, so they meet when grouped by every choice of ``m`` blocks (Manku, Jain and Das
-Sarma, 2007). A larger ``m`` makes more copies and smaller buckets, and finds the same pairs.
+Take ``k + 1`` separate blocks of words from a line. An edit spoils one block at most, so any line
+within ``k`` edits holds one of them unchanged (Li, Deng, Wang and Feng, "Pass-Join", 2011). Every
+run of words as wide as a block gets a key, and similar lines meet under the key of such a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import cache
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from repovitals.llm.arrays import distinct
-from repovitals.llm.buckets import compare_in_buckets
-from repovitals.llm.simhash import bit_distance
-from repovitals.operators.skew import skew_join
+from repovitals.llm import arrays
+from repovitals.llm.words import Words, unicode_words
+from repovitals.session import estimated_bytes, shuffle_partitions
 
-BUCKET_SIZE = 1 << 15
+_WIDEST_BLOCK = 4
+# Keeps a product such as 5 * (1 - 0.8) from being rounded down to the wrong integer.
+_SLACK = 1e-6
 
-_FINGERPRINTS_PER_TASK = 1 << 21
-_KEYS_AT_ONCE = 1 << 16
-_LONGEST_RUN_COMPARED = 1024
+_BUCKETS_PER_PARTITION = 4
+_STORED_BYTES_PER_SHARD = 1 << 20
+_TEXT_AT_ONCE = 4 << 20
+_CROWD = 32
+# The last bits of a key and of a line's id. Their first bits, shard and page, stand once in a row.
+_ENTRY = np.dtype([("key", "<u4"), ("id", "<u2")])
+_PACKED = "bucket long, shard long, page long, entries binary"
 
 
-def block_masks(max_distance: int, rows: int, bucket_size: int = BUCKET_SIZE) -> list[int]:
-    """The fewest bit masks that spread so many fingerprints over buckets of a mean size."""
-    for agreeing in range(1, 65 - max_distance):
-        blocks = max_distance + agreeing
-        if rows <= bucket_size * 2 ** (64 * agreeing / blocks):
-            break
-    choices = combinations(np.array_split(np.arange(64), blocks), agreeing)
-    return [_mask_of(np.concatenate(choice)) for choice in choices]
+def most_edits(longer: np.ndarray, least: float) -> np.ndarray:
+    """How many edits leave two lines ``least`` similar, by the number of words in the longer."""
+    return np.floor(longer * (1 - least) + _SLACK)
 
 
-def in_buckets(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
-    """Repeat each row once per mask, with a ``bucket`` for those bits of its ``fingerprint``."""
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    return rows.withColumn("bucket", F.explode(F.array(*buckets)))
+def block_keys(words: Words, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the unsigned key of each run of words. The last bit of a key marks a block.
 
+    Two different lines that are ``least`` similar have keys that agree in all other bits, and at
+    least one of the two is marked.
+    """
+    sizes = words.counts
+    if not least:
+        return np.arange(len(sizes)), np.ones(len(sizes), np.uint64)
+    longest_match = np.floor(sizes / least + _SLACK)
+    own, widest = _block_width(sizes, least), np.minimum(_block_width(longest_match, least), sizes)
+    editable = most_edits(longest_match, least) > 0
+    blocks = np.minimum(most_edits(sizes, least) + 1, sizes).astype(np.int64)
+
+    hashes = words.hashes()
+    runs, found = np.zeros(len(hashes) + 1, np.uint64), []
+    for width in range(1, _WIDEST_BLOCK + 1):
+        runs = runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[width - 1 :]
+        lines = np.flatnonzero(editable & (own <= width) & (width <= widest))
+        counts = sizes[lines] - width + 1
+        keys = runs[arrays.ranges(words.bounds[lines], counts)] << 1
+        marked = np.where(own[lines] == width, blocks[lines], 0)
+        keys[arrays.ranges(arrays.offsets_of(counts)[:-1], marked, width)] |= 1
+        found.append((np.repeat(lines, counts), keys))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def shared_keys(lines: DataFrame, least: float) -> DataFrame:
+    """For a stored table of ``(id, line)``, rows of ``(id, key)`` in which similar lines meet.
+
+    There is a key for about every word, so they travel packed. Only the few come back that are
+    repeated and stand for some line's block, or are too frequent to be gathered in one task.
+    """
+    shards = bucket_count(lines, estimated_bytes(lines) // _STORED_BYTES_PER_SHARD)
 
-def with_neighbours(rows: DataFrame, masks: Sequence[int], max_distance: int) -> DataFrame:
-    """Keep the rows of a stored table whose ``fingerprint`` may be close to another row's.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in pairwise(_run_bounds(batch["id"].to_numpy() >> 16)):
+                page = batch[start:stop]
+                sizes = pc.binary_length(page["line"]).to_numpy()
+                for chunk in arrays.chunks(sizes, _TEXT_AT_ONCE):
+                    yield from _deal(page[chunk], least, shards)
 
-    Every row that has such a neighbour stays. Of the others, only some in dense crowds stay.
-    """
+    packed = lines.select("id", "line").mapInArrow(pack, _PACKED)
+    return packed.groupBy("bucket").applyInArrow(_sift, "id long, key long")
+
+
+def bucket_count(rows: DataFrame, needed: int) -> int:
+    """At least ``needed`` buckets, and enough to fill the shuffle partitions evenly."""
+    return max(needed, _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
 
-    def sift(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        values = bucket["fingerprint"].to_numpy()
-        yield pa.record_batch({"fingerprint": _sociable(values, max_distance)})
-
-    entries = in_buckets(rows.select("fingerprint", F.xxhash64("*").alias("member")), masks)
-    found = compare_in_buckets(entries, F.lit(1), _FINGERPRINTS_PER_TASK, sift, "fingerprint long")
-    return skew_join(rows, found.distinct(), "fingerprint", "left_semi")
-
-
-def _sociable(values: np.ndarray, max_distance: int) -> np.ndarray:
-    """Apply the principle once more inside a bucket, to blocks of interleaved bits."""
-    masks, step = _interleaved_masks(max_distance), max(1, _KEYS_AT_ONCE // len(values))
-    found = []
-    for start in range(0, len(masks), step):
-        found += _close_in_runs(values, masks[start : start + step], max_distance)
-    return distinct(np.concatenate(found))
-
-
-def _close_in_runs(values: np.ndarray, masks: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-    """Sort the values by their bits under each mask, and compare those in a run of equal bits."""
-    values = values[np.argsort(values & masks[:, None])]
-    ends_run = np.ones(values.shape, bool)
-    ends_run[:, :-1] = (values[:, 1:] ^ values[:, :-1]) & masks[:, None] != 0
-    values, ends = values.ravel(), np.flatnonzero(ends_run) + 1
-    lengths = np.diff(ends, prepend=0)
-    crowded = np.repeat(lengths > _LONGEST_RUN_COMPARED, lengths)
-    yield values[crowded]
-
-    goes_on = ~ends_run.ravel()
-    at = np.flatnonzero(goes_on & ~crowded)
-    own = values[at]
-    while len(at):
-        at += 1
-        other = values[at]
-        if (close := bit_distance(own, other) <= max_distance).any():
-            yield from (own[close], other[close])
-        more = np.flatnonzero(goes_on[at])
-        at, own = at[more], own[more]
-
-
-@cache
-def _interleaved_masks(max_distance: int) -> np.ndarray:
-    blocks = max_distance + 1
-    return np.array([_mask_of(np.arange(first, 64, blocks)) for first in range(blocks)])
-
-
-def _mask_of(bits: np.ndarray) -> int:
-    return int(np.bitwise_or.reduce(np.int64(1) << bits))
+
+def _block_width(sizes: np.ndarray, least: float) -> np.ndarray:
+    """A width at which a line has more blocks than edits. It never falls as lines get longer."""
+    return np.clip(np.floor(sizes / (sizes * (1 - least) + 1)), 1, _WIDEST_BLOCK)
+
+
+def _deal(lines: pa.RecordBatch, least: float, shards: int) -> Iterator[pa.RecordBatch]:
+    """Send each key to the bucket of its shard, but those frequent here to a bucket of their own.
+
+    A frequent key also goes twice, marked, to both places, so that all its holders pass the sieve.
+    """
+    owners, keys = block_keys(unicode_words(lines["line"]), least)
+    if not len(keys):
+        return
+    ids, plain = lines["id"].to_numpy()[owners], keys >> 1
+    ordered = np.sort(plain)
+    crowded = _among(plain, ordered[_CROWD:][ordered[_CROWD:] == ordered[:-_CROWD]])
+    if crowded.any():
+        at = np.flatnonzero(crowded)
+        heralds = np.repeat(at[np.unique(plain[at], return_index=True)[1]], 2)
+        aside = ~int(ids[0])
+        yield _pack(ids[at], keys[at], shards, aside)
+        yield from (_pack(ids[heralds], keys[heralds] | 1, shards, to) for to in (aside, None))
+        ids, keys = ids[~crowded], keys[~crowded]
+    if len(keys):
+        yield _pack(ids, keys, shards)
+
+
+def _pack(
+    ids: np.ndarray, keys: np.ndarray, shards: int, bucket: int | None = None
+) -> pa.RecordBatch:
+    shard = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    entries = np.empty(len(keys), _ENTRY)
+    entries["key"], entries["id"] = keys.astype(np.uint32)[order], ids.astype(np.uint16)[order]
+    bounds = _run_bounds(shard[order])
+    shard = shard[order[bounds[:-1]]].astype(np.int64)
+    columns = {
+        "bucket": shard if bucket is None else np.full(len(shard), bucket),
+        "shard": shard,
+        "page": np.full(len(shard), ids[0] >> 16),
+        "entries": arrays.cut(entries.view(np.uint8), bounds * _ENTRY.itemsize, pa.binary()),
+    }
+    return pa.record_batch(columns)
+
+
+def _sift(bucket: pa.Table) -> pa.Table:
+    data, offsets = arrays.bytes_of(bucket["entries"].combine_chunks())
+    entries, rows = data.view(_ENTRY), arrays.owners(np.diff(offsets) // _ENTRY.itemsize)
+    keys = bucket["shard"].to_numpy()[rows] << 32 | entries["key"]
+    ordered = np.sort(keys)
+    at = np.flatnonzero(_among(keys | 1, ordered[1:][ordered[1:] == ordered[:-1] | 1]))
+    ids = bucket["page"].to_numpy()[rows[at]] << 16 | entries["id"][at]
+    return pa.table({"id": ids, "key": keys[at] >> 1})
+
+
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from repovitals.llm import edit_distance, queries
 from repovitals.llm.buckets import compare_in_buckets
-from repovitals.llm.line_dedup import LineMatching, dedup_lines, line_fingerprints
-from repovitals.llm.pigeonhole import block_masks
-from repovitals.llm.simhash import bit_distance
+from repovitals.llm.line_dedup import LineMatching, dedup_lines, line_sketches, may_be_similar
+from repovitals.llm.pigeonhole import block_keys
 from repovitals.llm.words import unicode_words
 from tests.llm.support import (
     clashes_are_kept,
@@ -40,8 +39,14 @@ def plain_edit_distance(a, b):
     return row[-1]
 
 
-def fingerprints(lines):
-    return line_fingerprints(unicode_words(pa.array(lines)))
+def pass_the_sketch(lines, a, b, least=LineMatching.min_similarity):
+    words = unicode_words(pa.array(map(" ".join, lines)))
+    return may_be_similar(words.counts, line_sketches(words), np.array(a), np.array(b), least)
+
+
+def staying(spark, lines, matching=LineMatching()):
+    cleaned = dedup_lines(corpus(spark, list(enumerate(map(" ".join, lines)))), matching)
+    return {row["doc_id"] for row in records(cleaned) if row["text"]}
 
 
 def words_of(line):
@@ -55,19 +60,50 @@ def test_edit_distance_in_bands_of_any_height(a, b, band):
         assert edit_distance.edit_distance(a, b) == plain_edit_distance(a, b)
 
 
-@given(st.sets(st.integers(0, 63), max_size=5), st.sampled_from([1, 10**9, 10**12]))
-def test_close_fingerprints_agree_under_some_mask(bits, rows):
-    difference = sum(1 << bit for bit in bits)
-    assert any(not mask & difference for mask in block_masks(5, rows))
-
-
-def test_the_fingerprint_passes_most_small_changes_and_no_unrelated_line():
-    chance = random.Random(4)
-    lines = [random_words(chance, 50) for _ in range(1000)]
-    before = fingerprints([" ".join(words) for words in lines])
-    after = fingerprints([" ".join(["other", *words[1:]]) for words in lines])
-    assert (bit_distance(before, after) <= LineMatching.max_distance).mean() > 0.75
-    assert bit_distance(before, np.roll(before, 1)).min() > LineMatching.max_distance
+def test_lines_share_a_block_and_pass_the_sketch_at_exactly_their_similarity():
+    chance = random.Random(3)
+    for _ in range(3000):
+        a = random_words(chance, chance.randint(1, 45))
+        b = list(a)
+        for _ in range(chance.randint(1, 12)):
+            at = chance.randint(0, len(b))
+            b[at : at + chance.randint(0, 1)] = random_words(chance, chance.randint(0, 1))
+        if b and a != b:
+            longer = max(len(a), len(b))
+            least = (longer - plain_edit_distance(a, b)) / longer
+            lines, keys = block_keys(unicode_words(pa.array(map(" ".join, (a, b)))), least)
+            assert set(keys[lines == 0] | 1) & set(keys[lines == 1] | 1) & set(keys)
+            assert pass_the_sketch([a, b], [0], [1], least).all()
+
+
+def test_the_sketch_passes_all_small_changes_and_no_unrelated_line():
+    chance, at = random.Random(4), np.arange(1000)
+    lines = [random_words(chance, 50) for _ in at]
+    lines += [["other", *words[1:]] for words in lines]
+    assert pass_the_sketch(lines, at, at + 1000).all()
+    assert not pass_the_sketch(lines, at, np.roll(at, 1)).any()
+
+
+def test_lines_of_any_length_go_at_the_threshold_and_stay_below_it(spark):
+    chance, originals, near, far = random.Random(7), [], [], []
+    for size in [*range(5, 42), 100, 333]:
+        for kind in ("replaced", "deleted", "inserted"):
+            words = random_words(chance, size)
+            short = [word for at, word in enumerate(words) if at % 5 != 4]
+            changed = [word + "0" * (at % 5 == 4) for at, word in enumerate(words)]
+            originals.append(short if kind == "inserted" else words)
+            near.append({"replaced": changed, "deleted": short, "inserted": words}[kind])
+            far.append([word + "1" * (at <= size // 5) for at, word in enumerate(words)])
+    assert staying(spark, originals + far + near) == set(range(len(originals + far)))
+
+
+def test_a_match_is_found_behind_a_crowd_that_only_looks_alike(spark):
+    chance = random.Random(8)
+    opening, rest = random_words(chance, 4), random_words(chance, 16)
+    lines = [opening + chance.sample(rest, 16) for _ in range(120)]
+    # Only the opening, which all lines have, survives as a block.
+    lines.append([word + "0" * (at in (4, 8, 12, 16)) for at, word in enumerate(lines[77])])
+    assert staying(spark, lines) == set(range(120))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -82,7 +118,7 @@ def test_a_crowded_bucket_is_split_without_losing_a_pair(spark):
     assert max(len(ids) for (ids,) in groups) < 70
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(8, 0.95, 1, 5000)])
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(0.95, 12)])
 def test_one_line_of_each_connected_group_stays(spark, matching):
     chance, lines = random.Random(5), ["Home | About"] * 100
     for _ in range(8):
@@ -90,14 +126,12 @@ def test_one_line_of_each_connected_group_stays(spark, matching):
         for _ in range(20):
             words[chance.randrange(60)] = random_words(chance, 1)[0]
             lines.append(" ".join(words))
-        # The same words in another order have the same fingerprint, but fail the edit check.
+        # The same words in another order have the same sketch, but fail the edit check.
         lines += [" ".join(sorted(words)), ", ".join(words).upper()]
     chance.shuffle(lines)
-    prints, forms = fingerprints(lines).view(np.uint64).tolist(), list(map(words_of, lines))
+    forms = list(map(words_of, lines))
 
     def linked(a, b):
-        if (prints[a] ^ prints[b]).bit_count() > matching.max_distance:
-            return False
         longer = max(len(forms[a]), len(forms[b]))
         return (longer - plain_edit_distance(forms[a], forms[b])) / longer >= matching.min_similarity
 
