@@ -6,7 +6,8 @@ import random
 
 import corpus_pipeline
 from repovitals.operators.columns import literal_table
-from tests.llm.support import clashes_are_kept, random_words, records, with_clashes
+from repovitals.sources.storage import scratch_table
+from tests.llm.support import clashes_are_kept, corpus, random_words, records, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -58,6 +59,19 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, encoding, t
     assert set((tmp_path / "work").rglob("*")) == written
 
 
+def test_no_line_of_a_near_copy_passes_the_dedup_stages(spark):
+    chance, originals, copies = random.Random(10), {}, {}
+    for n in range(20):
+        lines = [random_words(chance, size) for size in (8, 15, 30, 60, 120)]
+        # Made up for the test: in a copy, every seventh word of each line is corrupted.
+        edited = [[word + "0" * (at % 7 == 6) for at, word in enumerate(line)] for line in lines]
+        originals[n], copies[100 + n] = ("\n".join(map(" ".join, text)) for text in (lines, edited))
+    docs, stages = corpus(spark, list((originals | copies).items())), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "simhash_near_dedup"):
+        docs = scratch_table(stages[name](spark, docs, ""))
+    assert {row["doc_id"]: row["text"] for row in records(docs) if row["text"]} == originals
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
