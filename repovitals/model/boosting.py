@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import SparkSession
 
 from repovitals.model.trees import read_trees
 
+PARTITIONS_SETTING = "spark.repovitals.boosting.partitions"
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -30,6 +32,13 @@ class Boosting:
     seed: int = 0
     partitions: int = 2
 
+    def in_session(self, spark: SparkSession) -> Boosting:
+        """These settings with the ``partitions`` in :data:`PARTITIONS_SETTING`, if that is set."""
+        value = spark.conf.get(PARTITIONS_SETTING, str(self.partitions))
+        if not value.strip().isdecimal() or int(value) < 1:
+            raise ValueError(f"{PARTITIONS_SETTING} must be a positive integer, not {value!r}")
+        return replace(self, partitions=int(value))
+
     def classifier(self) -> GBTClassifier:
         """A learner with these settings, for the columns ``features`` and ``label``."""
         return GBTClassifier(

@@ -29,7 +29,7 @@ def backtest_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast for three quarters who keeps committing, each from the quarters before it."""
     inputs, output = Inputs(spark, folder), new_folder(spark, "backtest")
     repos, commits = listed_repos(inputs), inputs["commits"]
-    return backtest(repos, commits, QUARTER_STARTS, output, QUICK).forecasts
+    return backtest(repos, commits, QUARTER_STARTS, output, QUICK.in_session(spark)).forecasts
 
 
 def commit_sample_effect(spark: SparkSession, folder: str) -> DataFrame:

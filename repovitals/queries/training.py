@@ -12,7 +12,7 @@ from repovitals.analysis.profile import prediction_histogram
 from repovitals.features.repos import rows_to_score, train_rows
 from repovitals.features.table import compute_features, starter_table
 from repovitals.model import curves, importance, metrics, search
-from repovitals.model.boosting import FULL, QUICK
+from repovitals.model.boosting import FULL, QUICK, STARTER
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.operators.columns import stack
@@ -33,12 +33,12 @@ def train_and_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def starter_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Do the same from star and file counts alone: a first model that needs none of the logs."""
-    return training.starter_baseline(Inputs(spark, folder), new_folder(spark, "starter")).scores
+    return _starter_run(Inputs(spark, folder), new_folder(spark, "starter")).scores
 
 
 def diagnose_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Save a full and a starter run, then report on each from its folder alone."""
-    jobs = {"full": _full_run, "starter": training.starter_baseline}
+    jobs = {"full": _full_run, "starter": _starter_run}
 
     def diagnosed(name: str) -> DataFrame:
         place = new_folder(spark, f"{name}-run")
@@ -52,7 +52,7 @@ def diagnose_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fold models, load them again, and score the test repositories with those."""
     features = _features(spark, folder)
-    fitted = Ensemble.fit(train_rows(features), settings=QUICK)
+    fitted = Ensemble.fit(train_rows(features), settings=QUICK.in_session(spark))
     loaded = Ensemble.load(spark, fitted.save(spark, new_folder(spark, "saved-models")))
     scores = loaded.predict(rows_to_score(features))
     return scores.select("repo_id", *loaded.member_columns, "pred")
@@ -77,14 +77,14 @@ def model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 def model_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Bin the model's out-of-fold and test scores, as a last check before handing them in."""
     features = _features(spark, folder)
-    ensemble = Ensemble.fit(train_rows(features), settings=QUICK)
+    ensemble = Ensemble.fit(train_rows(features), settings=QUICK.in_session(spark))
     return prediction_histogram(ensemble.score(features))
 
 
 def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Track each fold's loss and error after every boosting round, to see overfitting set in."""
     train = _train(spark, folder)
-    return curves.validation_curve(Ensemble.fit(train, settings=QUICK), train)
+    return curves.validation_curve(Ensemble.fit(train, settings=QUICK.in_session(spark)), train)
 
 
 def early_stopping_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,8 @@ def early_stopping_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def importance_by_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Count how often each fold model splits on each feature."""
-    return importance.importance_by_fold(spark, Ensemble.fit(_train(spark, folder), settings=QUICK))
+    ensemble = Ensemble.fit(_train(spark, folder), settings=QUICK.in_session(spark))
+    return importance.importance_by_fold(spark, ensemble)
 
 
 def importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,23 +113,27 @@ def starter_importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Try a few random boosting settings and mark the one with the best out-of-fold AUC."""
-    base = replace(FULL, rounds=search.least_telling_rounds(QUICK_TRIALS))
+    base = replace(FULL.in_session(spark), rounds=search.least_telling_rounds(QUICK_TRIALS))
     return search.tune(_train(spark, folder), QUICK_TRIALS, base)
 
 
 def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Measure what metadata, trackers and commits each add to the starter's three features."""
-    return search.compare_feature_sets(_train(spark, folder), settings=QUICK)
+    return search.compare_feature_sets(_train(spark, folder), settings=QUICK.in_session(spark))
 
 
 def select_model_features(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the fewest of the 32 features that do as well in repeated cross-validation."""
-    return search.select_features(_train(spark, folder), settings=QUICK)
+    return search.select_features(_train(spark, folder), settings=QUICK.in_session(spark))
 
 
 def _full_run(inputs: Inputs, output: str) -> training.Training:
     features, template = build_features(inputs, output), inputs.as_given("submission_template")
-    return training.train_and_predict(features, template, output, QUICK)
+    return training.train_and_predict(features, template, output, QUICK.in_session(inputs.spark))
+
+
+def _starter_run(inputs: Inputs, output: str) -> training.Training:
+    return training.starter_baseline(inputs, output, STARTER.in_session(inputs.spark))
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +146,7 @@ def _train(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_out_of_fold(spark: SparkSession, folder: str, *context: str) -> DataFrame:
     train = _train(spark, folder)
-    scores = Ensemble.fit(train, settings=QUICK).out_of_fold(train)
+    scores = Ensemble.fit(train, settings=QUICK.in_session(spark)).out_of_fold(train)
     scores = scores.select("repo_id", "fold", "active", "pred", *context)
     return store(scores, new_folder(spark, "cross-validation"), "out_of_fold")
 
@@ -149,4 +154,4 @@ def _stored_out_of_fold(spark: SparkSession, folder: str, *context: str) -> Data
 def _stopped_starter(spark: SparkSession, folder: str) -> curves.EarlyStopping:
     repos, meta = Inputs(spark, folder).read("train_repos", "repo_meta")
     train = checkpointed(starter_table(repos, meta))
-    return curves.fit_with_early_stopping(train)
+    return curves.fit_with_early_stopping(train, settings=STARTER.in_session(spark))

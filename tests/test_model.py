@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from repovitals.analysis.profile import prediction_histogram
@@ -17,10 +18,11 @@ from repovitals.model import curves, importance, metrics, search
 from repovitals.model.boosting import QUICK, STARTER, first_rounds
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
+from repovitals.queries import history, training
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.schemas import SchemaError
 from repovitals.sources.storage import checkpointed
-from tests.support import assert_rows, data_folder, final_plan, pairwise_auc, rows_of
+from tests.support import assert_rows, configured, data_folder, final_plan, pairwise_auc, rows_of
 
 SHORT = replace(QUICK, rounds=2, max_depth=3)
 TWO_FOLDS = Folds(2)
@@ -134,6 +136,33 @@ def test_the_number_of_partitions_is_a_setting(planted):
     assert tasks.count() == 5 and QUICK.bins == STARTER.bins == 255
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.train_and_predict,
+        training.starter_baseline,
+        training.early_stopping_rounds,
+        training.tune_parameters,
+        history.backtest_activity_forecast,
+    ],
+)
+def test_queries_fit_in_as_many_tasks_as_the_session_asks(spark, monkeypatch, query):
+    def report_tasks(classifier, rows):
+        raise InterruptedError(f"{rows.rdd.getNumPartitions()} tasks")
+
+    monkeypatch.setattr(GBTClassifier, "fit", report_tasks)
+    with configured(spark, {"spark.repovitals.boosting.partitions": "5"}):
+        with pytest.raises(InterruptedError, match="^5 tasks"):
+            query(spark, data_folder("sf0.001"))
+
+
+def test_the_session_setting_is_optional_and_must_be_positive(spark):
+    assert QUICK.in_session(spark) == QUICK
+    with configured(spark, {"spark.repovitals.boosting.partitions": "0"}):
+        with pytest.raises(ValueError, match="positive integer"):
+            QUICK.in_session(spark)
+
+
 def test_short_searches_let_the_later_trees_outweigh_the_first():
     later_trees = search.least_telling_rounds(4) - 1
     assert all(later_trees * trial.learning_rate > 1 for trial in search.draw_trials(QUICK, 4))
