@@ -11,9 +11,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repovitals.llm import bpe
+from repovitals.llm import bpe, word_bpe
 from repovitals.llm.decontamination import find_contamination
 from repovitals.llm.exact_dedup import exact_duplicates, normalised_text
+from repovitals.llm.fill_in_middle import fill_in_middle, restore
+from repovitals.llm.lexical_search import search
 from repovitals.llm.line_dedup import dedup_lines
 from repovitals.llm.near_dedup import near_duplicate_groups
 from repovitals.llm.pseudonyms import pseudonymise
@@ -112,6 +114,35 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut for infilling, with digests of the output and of its reversal."""
+    return restore(fill_in_middle(read_table(spark, folder, "documents"))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of word-end BPE tokens, with digests of the ids and their decoding."""
+    docs, tokenizer = read_table(spark, folder, "documents"), word_bpe.WordBPE.from_file()
+    return word_bpe.encode(docs, tokenizer, packed=True, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return search(*(read_table(spark, folder, name) for name in ("documents", "benchmark")))
+
+
 def is_held_out() -> Column:
     """Whether a document is among the fixed quarter that is kept for judging the toxicity model."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
