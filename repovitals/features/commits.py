@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from repovitals.features.names import COMMIT_FEATURES
 from repovitals.functions.lists import STRING_LIST
 from repovitals.functions.times import Recency, midnight, plain_time
+from repovitals.operators.bloom import probably_among
 from repovitals.operators.columns import zero_filled
 from repovitals.operators.ordering import top_k
 from repovitals.operators.skew import hot_keys, skew_join
@@ -84,10 +85,20 @@ def matched_links(commits: DataFrame, columns: Sequence[str], repos: DataFrame)
 
 
 def commit_totals(
-    commits: DataFrame, keys: Sequence[str] = ("repo_url",), recency: Recency = Recency()
+    commits: DataFrame,
+    keys: Sequence[str] = ("repo_url",),
+    recency: Recency = Recency(),
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """The seven measures that need no authors, for each group of links, in a single shuffle."""
-    return commit_links(commits).groupBy(*keys).agg(*_totals(recency))
+    """The seven measures that need no authors, for each group of links, in a single shuffle.
+
+    If only the names in ``wanted`` are needed, nearly all others are dropped before the shuffle.
+    Any that remain have their true measures.
+    """
+    links = commit_links(commits)
+    if wanted is not None:
+        links = probably_among(links, wanted, "repo_url")
+    return links.groupBy(*keys).agg(*_totals(recency))
 
 
 def merged_totals() -> list[Column]:
@@ -120,9 +131,11 @@ def repo_measures(
     return repos.withColumns(shares).select(*keys, *COMMIT_FEATURES, *extra)
 
 
-def commit_aggregates(commits: DataFrame, recency: Recency = Recency()) -> DataFrame:
-    """The ten commit features for every repository name in the log, listed or not."""
-    return repo_measures(commit_totals(commits, BY_AUTHOR, recency))
+def commit_aggregates(
+    commits: DataFrame, recency: Recency = Recency(), wanted: DataFrame | None = None
+) -> DataFrame:
+    """The ten commit features for every repository name in the log, or at least those ``wanted``."""
+    return repo_measures(commit_totals(commits, BY_AUTHOR, recency, wanted))
 
 
 def with_commit_measures(

@@ -23,6 +23,7 @@ from repovitals.functions.scalars import ieee_divide
 from repovitals.functions.times import Recency
 from repovitals.operators.skew import hot_keys
 from repovitals.session import concurrently
+from repovitals.sources.bucketed import Buckets
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.storage import scratch_table
 
@@ -36,12 +37,13 @@ _RATIOS = {
 
 
 class Reduction(NamedTuple):
-    """A step that reduces some of the exports to at most one row per repository."""
+    """A step that reduces some of the exports to rows that are joined on ``key``."""
 
     name: str
     tables: tuple[str, ...]
     compute: Callable[[], DataFrame]
     settings: Recency | None = None
+    key: str = "repo_id"
 
 
 def reductions(inputs: Inputs, recency: Recency = Recency()) -> list[Reduction]:
@@ -51,12 +53,12 @@ def reductions(inputs: Inputs, recency: Recency = Recency()) -> list[Reduction]:
         return with_metadata_features(listed_repos(inputs), inputs["repo_meta"], recency)
 
     def commit_measures() -> DataFrame:
-        return commit_aggregates(inputs.log("commits"), recency)
+        return commit_aggregates(inputs.log("commits"), recency, listed_repos(inputs))
 
-    lists_and_metadata = ("train_repos", "test_repos", "repo_meta")
+    lists = ("train_repos", "test_repos")
     return [
-        Reduction("file_features", lists_and_metadata, metadata_features, recency),
-        Reduction("commit_aggregates", ("commits",), commit_measures, recency),
+        Reduction("file_features", (*lists, "repo_meta"), metadata_features, recency),
+        Reduction("commit_aggregates", (*lists, "commits"), commit_measures, recency, "repo_url"),
         Reduction("issue_aggregates", ("issues",), lambda: issue_aggregates(inputs.log("issues"))),
         Reduction("pull_aggregates", ("pulls",), lambda: pull_aggregates(inputs["pulls"])),
     ]
@@ -68,7 +70,8 @@ def compute_features(inputs: Inputs, recency: Recency = Recency()) -> DataFrame:
     The exports are reduced side by side into scratch tables, so that no export is decoded twice,
     however often the table is used and whichever executors are lost afterwards.
     """
-    steps = [partial(_stored, step) for step in reductions(inputs, recency)]
+    buckets = Buckets.in_session(inputs.spark, "repo_id")
+    steps = [partial(_stored, step, buckets) for step in reductions(inputs, recency)]
     return assemble(*concurrently(inputs.spark, steps))
 
 
@@ -77,8 +80,8 @@ def assemble(
 ) -> DataFrame:
     """Join the three log aggregates to repositories that have their metadata features.
 
-    The two joins by id come first, so that they share one shuffle. Hot names are looked for
-    before any join, so that the probe only scans ``repos``.
+    The two joins by id come first, and take no shuffle if their tables lie in the same buckets.
+    Hot names are looked for before any join, so that the probe only scans ``repos``.
     """
     hot = hot_keys(repos, "repo_url")
     repos = with_issue_features(repos, issues)
@@ -114,8 +117,8 @@ def changed_values(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.where("old_value IS DISTINCT FROM new_value")
 
 
-def _stored(step: Reduction) -> DataFrame:
-    return scratch_table(step.compute())
+def _stored(step: Reduction, buckets: Buckets | None) -> DataFrame:
+    return scratch_table(step.compute(), buckets if step.key == "repo_id" else None)
 
 
 def _ratio(name: str) -> Column:

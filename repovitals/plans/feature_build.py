@@ -35,8 +35,9 @@ def build_in_stages(inputs: Inputs, stages: Stages, recency: Recency = Recency()
     """Build the table from stored stages, doing only those that are missing or out of date.
 
     Run it again to resume a build that was stopped, or after some of the exports have changed.
+    The stages that are joined by id lie in the same buckets, so a reused one is never shuffled.
     """
-    steps = reductions(inputs, recency)
+    steps, buckets = reductions(inputs, recency), stages.buckets("repo_id")
     reduce_exports = [
         partial(
             stages.table,
@@ -44,6 +45,7 @@ def build_in_stages(inputs: Inputs, stages: Stages, recency: Recency = Recency()
             step.compute,
             reads=[inputs.paths[table] for table in step.tables],
             settings=step.settings,
+            buckets=buckets if step.key == "repo_id" else None,
         )
         for step in steps
     ]

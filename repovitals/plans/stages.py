@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from repovitals import __version__
 from repovitals.sources import files
-from repovitals.sources.storage import read_stored, store
+from repovitals.sources.bucketed import Buckets
+from repovitals.sources.storage import read_stored, recovered, store
 
 RAN, REUSED = "ran", "reused"
 
@@ -40,12 +41,24 @@ class Stages:
         """Where a stage is stored."""
         return f"{self.folder}/{name}"
 
+    def buckets(self, key: str) -> Buckets | None:
+        """The buckets for stages that are joined on a key. The folder's first run fixes their count."""
+        path, wanted = f"{self.folder}/_buckets.json", Buckets.in_session(self.spark, key)
+        if wanted and not files.exists(self.spark, path):
+            files.write_json(self.spark, path, wanted.count)
+        return wanted and Buckets(key, files.read_json(self.spark, path))
+
     def run(
-        self, name: str, write: Callable[[], object], reads: Sequence[str], settings: object = None
+        self,
+        name: str,
+        write: Callable[[], object],
+        reads: Sequence[str],
+        settings: object = None,
+        buckets: Buckets | None = None,
     ) -> None:
         """Call ``write`` to fill :meth:`path`, unless the stage is complete and up to date.
 
-        If ``write`` returns the table it stored, the stage can be read by :meth:`stored`.
+        If ``write`` returns the table it stored, perhaps in ``buckets``, it can be read by :meth:`stored`.
         """
         made_from = self._digest(reads, settings)
         record = self._record(name)
@@ -55,7 +68,7 @@ class Stages:
             written = write()
             record = {"made_from": made_from, "holds": self._digest([self.path(name)])}
             if isinstance(written, DataFrame):
-                record["schema"] = written.schema.jsonValue()
+                record |= {"schema": written.schema.jsonValue(), "buckets": buckets}
             files.write_json(self.spark, self._record_path(name), record)
         log.info("stage %s: %s", name, self.outcomes[name])
 
@@ -66,9 +79,14 @@ class Stages:
         reads: Sequence[str],
         settings: object = None,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """:meth:`run` a stage that is a Parquet table, and read it."""
-        self.run(name, lambda: store(compute(), self.folder, name, partition_by), reads, settings)
+
+        def write() -> DataFrame:
+            return store(compute(), self.folder, name, partition_by, buckets)
+
+        self.run(name, write, reads, settings, buckets)
         return self.stored(name)
 
     def stored(self, name: str) -> DataFrame:
@@ -76,7 +94,8 @@ class Stages:
         record = self._record(name)
         if record is None:
             raise FileNotFoundError(f"there is no complete stage in {self.path(name)}")
-        return read_stored(self.spark, self.path(name), StructType.fromJson(record["schema"]))
+        schema, buckets = StructType.fromJson(record["schema"]), record.get("buckets")
+        return read_stored(self.spark, self.path(name), schema, buckets and Buckets(*buckets))
 
     def report(self) -> None:
         """Leave ``outcomes`` in the folder, as ``last_run.json``."""
@@ -86,6 +105,7 @@ class Stages:
         return f"{self.path(name)}/_stage.json"
 
     def _record(self, name: str) -> dict | None:
+        recovered(self.spark, self.path(name))
         record = files.read_json(self.spark, self._record_path(name))
         return record if record and record["holds"] == self._digest([self.path(name)]) else None
 

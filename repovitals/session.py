@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_POOL = "spark.scheduler.pool"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,6 +42,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def count_setting(spark: SparkSession, name: str, default: int, least: int = 1) -> int:
+    """One of the library's own session settings, which must be an integer from ``least`` up."""
+    value = spark.conf.get(name, str(default))
+    if not value.strip().isdecimal() or int(value) < least:
+        kind = "a positive integer" if least else "0 or a positive integer"
+        raise ValueError(f"{name} must be {kind}, not {value!r}")
+    return int(value)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, which takes no job. For a join it is far too high."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -64,8 +80,29 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def in_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Put the jobs of a block, and of the threads it starts, in a pool of the fair scheduler.
+
+    Pools get equal shares of the cores if ``spark.scheduler.mode`` is ``FAIR``.
+    """
+    before = spark.sparkContext.getLocalProperty(_POOL)
+    spark.sparkContext.setLocalProperty(_POOL, name)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_POOL, before)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
-    """Run independent steps from threads, so that one's jobs use the cores another leaves idle."""
-    with ThreadPoolExecutor(limit) as pool:
+    """Run independent steps from threads, so that one's jobs use the cores another leaves idle.
+
+    After a failure or an interrupt, the steps that have begun are finished and the rest dropped.
+    """
+    pool = ThreadPoolExecutor(limit, "repovitals")
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        wait(running, return_when=FIRST_EXCEPTION)
+    finally:
+        pool.shutdown(cancel_futures=True)
+    return [step.result() for step in running]

@@ -1,4 +1,4 @@
-"""Listings and small JSON documents on any file system that Spark can reach.
+"""Listings, small JSON documents and whole-file operations on any file system that Spark can reach.
 
 PySpark has no file API of its own, so these helpers call Hadoop's through the session.
 """
@@ -7,13 +7,23 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from pathlib import PurePosixPath
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+class Status(NamedTuple):
+    """What is at a path: a file or a folder, its size in bytes, and when it was last changed."""
+
+    is_file: bool
+    size: int
+    modified: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -26,6 +36,20 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"{path} does not exist")
 
 
+def status(spark: SparkSession, path: str) -> Status:
+    """Describe a path that must exist."""
+    require_path(spark, path)
+    system, location = _locate(spark, path)
+    found = system.getFileStatus(location)
+    return Status(found.isFile(), found.getLen(), found.getModificationTime())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its store and all its folders, spelled as Spark's readers take it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """The full URI of a path, so that it means the same in every process."""
     system, location = _locate(spark, path)
@@ -64,8 +88,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a JSON document in one step: readers see the old one or the new, never a part."""
+def write_json(spark: SparkSession, path: str, document: Any, overwrite: bool = True) -> None:
+    """Write a JSON document in one step: readers see the old one or the new, never a part.
+
+    Without ``overwrite``, it is an error if there is an old one.
+    """
     draft = f"{path}.{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
@@ -75,8 +102,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
     context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
     rename = _hadoop(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
+    options = _array(spark, "Options$Rename", [rename.OVERWRITE if overwrite else rename.NONE])
     context.rename(location, _locate(spark, path)[1], options)
 
 
@@ -89,6 +115,34 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
+def concatenate(spark: SparkSession, scratch_files: Sequence[str], path: str) -> None:
+    """Make a new file of some that this application wrote. They may be gone afterwards."""
+    system, target = _locate(spark, path)
+    sources = [_locate(spark, file) for file in scratch_files if status(spark, file).size]
+    system.mkdirs(target.getParent())
+    alike = all(other.getUri().equals(system.getUri()) for other, _ in sources)
+    if len(sources) > 1 and alike and system.hasPathCapability(target, "fs.capability.paths.concat"):
+        # Blocks can be handed over only between files of one folder.
+        names = [path, *(f"{path}.{number}" for number in range(1, len(sources)))]
+        for (_, source), name in zip(sources, names):
+            move(spark, source.toString(), name)
+        system.concat(target, _array(spark, "Path", [_locate(spark, name)[1] for name in names[1:]]))
+        return
+    if system.getUri().getScheme() == "file":
+        # Without a checksum beside it, the file may still be filled by other means.
+        system = system.getRawFileSystem()
+    with closing(system.create(target, False)) as whole:
+        for other, source in sources:
+            with closing(other.open(source)) as part:
+                part.transferTo(whole)
+
+
+def discard(spark: SparkSession, scratch: str) -> None:
+    """Remove a scratch folder that this application created."""
+    system, location = _locate(spark, scratch)
+    system.delete(location, True)
+
+
 def discard_at_exit(spark: SparkSession, scratch: str) -> None:
     """Have a scratch folder that this application created removed when the application ends."""
     system, location = _locate(spark, scratch)
@@ -99,6 +153,13 @@ def _hadoop(spark: SparkSession, name: str) -> Any:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
+def _array(spark: SparkSession, kind: str, values: Sequence[Any]) -> Any:
+    array = spark.sparkContext._gateway.new_array(_hadoop(spark, kind), len(values))
+    for at, value in enumerate(values):
+        array[at] = value
+    return array
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

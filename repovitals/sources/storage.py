@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from repovitals.sources import files
+from repovitals.sources.bucketed import Buckets
 
 DRAFTS, REPLACED = "_drafts", "_replaced"
 
@@ -48,20 +49,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/repovitals/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed when the block ends, for large intermediate results."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files.discard(spark, folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a plan that reads them again; partitions and order are kept."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Write the rows as a Parquet table that lasts as long as the application.
 
     Unlike a checkpoint, it can be read column by column and has its true size. A checkpoint keeps
     the size estimate of the plan behind it, which a loop of self-joins would square at every step.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    stored = store(rows, folder, "rows")
+    stored = store(rows, folder, "rows", buckets=buckets)
     files.discard_at_exit(rows.sparkSession, folder)
     return stored
 
@@ -84,9 +95,12 @@ def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     An earlier output stays readable while the new one is drafted beside it, and stays in place if
     that fails. Afterwards it is kept under ``folder/_replaced``, where Spark's readers do not
     look. Anything at the path that Spark did not write is an error.
+
+    The exchange takes two renames, and :func:`recovered` completes one that was cut off. For a
+    table that other programs read meanwhile, use :mod:`~repovitals.sources.published` instead.
     """
     folder = folder.rstrip("/")
-    path = f"{folder}/{name}"
+    path = recovered(spark, f"{folder}/{name}")
     if not files.exists(spark, path):
         yield path
         return
@@ -96,20 +110,46 @@ def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     draft = f"{folder}/{DRAFTS}/{stamp}"
     yield draft
+    files.write_json(spark, f"{folder}/{DRAFTS}/{name}.json", stamp)
     files.move(spark, path, f"{folder}/{REPLACED}/{stamp}/{name}")
-    files.move(spark, draft, path)
-
-
-def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    recovered(spark, path)
+
+
+def recovered(spark: SparkSession, path: str) -> str:
+    """The path of an output, after moving its finished draft there if the place is empty."""
+    folder, _, name = path.rpartition("/")
+    drafts = f"{folder or '.'}/{DRAFTS}"
+    if not files.exists(spark, path) and (stamp := files.read_json(spark, f"{drafts}/{name}.json")):
+        if files.exists(spark, f"{drafts}/{stamp}"):
+            files.move(spark, f"{drafts}/{stamp}", path)
+    return path
+
+
+def store(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    buckets: Buckets | None = None,
+) -> DataFrame:
     """Write Parquet to ``folder/name``, in place of an earlier output, and read it back."""
+    if partition_by and buckets:
+        raise ValueError("a table is stored either in partitions or in buckets")
     spark = rows.sparkSession
     with replacing(spark, folder, name) as path:
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return read_stored(spark, f"{folder}/{name}", rows.schema)
+        if buckets:
+            buckets.write(rows, path)
+        else:
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return read_stored(spark, f"{folder}/{name}", rows.schema, buckets)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_stored(
+    spark: SparkSession, path: str, schema: StructType, buckets: Buckets | None = None
+) -> DataFrame:
     """Read Parquet in the column order of a schema, partition columns and dotted names included."""
+    if buckets:
+        return buckets.read(spark, path, schema)
     stored = spark.read.schema(schema).parquet(path)
     if stored.columns == schema.names:
         return stored

@@ -16,7 +16,7 @@ from repovitals.sources.csv import read_csv, write_csv
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.keyed_table import KeyedTable
 from repovitals.sources.schemas import EXPORTS, SchemaError
-from repovitals.sources.storage import REPLACED, scratch_table, shared_folder, store
+from repovitals.sources.storage import REPLACED, recovered, scratch_table, shared_folder, store
 from tests.support import assert_rows
 
 
@@ -87,6 +87,21 @@ def test_a_failed_rewrite_leaves_the_table_in_place(spark, tmp_path):
     assert_rows(store(table.where("id > 0"), str(tmp_path), "out"), [(1,), (2,)])
 
 
+def test_a_replacement_that_was_cut_off_between_its_renames_is_completed(spark, tmp_path, monkeypatch):
+    move = files.move
+
+    def move_only_the_old_one(spark, path, new_path):
+        if REPLACED not in new_path:
+            raise OSError("lost the connection")
+        move(spark, path, new_path)
+
+    store(spark.range(5), str(tmp_path), "out")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move", move_only_the_old_one)
+        store(spark.range(2), str(tmp_path), "out")
+    assert spark.read.parquet(recovered(spark, f"{tmp_path}/out")).count() == 2
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     root = shared_folder(spark).removeprefix("file:")
     assert all(root in path for path in scratch_table(spark.range(3)).inputFiles())
