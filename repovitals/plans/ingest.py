@@ -6,10 +6,10 @@ Damaged input is copied, as it came, to a folder of the same name in ``output/qu
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repovitals.features.metadata import FILE_LIST, STAR_LIST, file_entries, star_events
@@ -20,11 +20,16 @@ from repovitals.functions.lists import STRING_LIST
 from repovitals.functions.times import Recency, iso_time, plain_time
 from repovitals.operators.columns import stack
 from repovitals.session import concurrently
+from repovitals.sources.csv import read_records
 from repovitals.sources.inputs import Inputs
+from repovitals.sources.schemas import EXPORTS
 from repovitals.sources.storage import store
 
 SAMPLE_PERCENTS = (10, 1)
 COMMIT_LOG, ISSUE_LOG = "commit_log", "issue_log"
+LOGS = {"commits": COMMIT_LOG, "issues": ISSUE_LOG}
+# Where a record stands in a single CSV file.
+POSITION = ("record_no", "start_byte", "part_no")
 
 
 def load_repo_lists(inputs: Inputs, output: str) -> DataFrame:
@@ -42,23 +47,42 @@ def attach_repo_metadata(inputs: Inputs, output: str) -> DataFrame:
 
 def load_commit_log(inputs: Inputs, output: str) -> DataFrame:
     """Store ``commit_log``: every commit with its time and lists decoded, and ``damaged``."""
-    decoders = {
-        "author_date": ("author_time", plain_time(F.col("author_date"))),
-        "parent": ("parent", STRING_LIST.decode("parent")),
-        "repo_names": ("repo_names", STRING_LIST.decode("repo_names")),
-    }
-    return _load_log(inputs["commits"], decoders, output, COMMIT_LOG)
+    return _load_log(inputs["commits"], "commits", output)
 
 
 def load_issue_log(inputs: Inputs, output: str) -> DataFrame:
     """Store ``issue_log``: every issue with its closing time decoded, and ``damaged``."""
-    decoders = {"closed_at": ("closed_time", iso_time(F.col("closed_at")))}
-    return _load_log(inputs["issues"], decoders, output, ISSUE_LOG)
+    return _load_log(inputs["issues"], "issues", output)
+
+
+def load_log_file(
+    spark: SparkSession, table: str, path: str, output: str, part_bytes: int | None = None
+) -> DataFrame:
+    """Load the ``commits`` or the ``issues`` from one CSV file, in parts that are read side by side.
+
+    The log is stored as by the two loaders above, with each record's :data:`POSITION` added. The
+    quarantine has that too, and the whole raw ``record``, so that damage can be traced to the file.
+    """
+    _require_log(table)
+    records = read_records(spark, path, EXPORTS[table], part_bytes)
+    cells = (F.col("cells")[name].alias(name) for name in EXPORTS[table])
+    return _load_log(records.select(*cells, *POSITION, "record"), table, output, ["record"])
+
+
+def trace_log_file(
+    spark: SparkSession, table: str, path: str, part_bytes: int | None = None
+) -> DataFrame:
+    """Each record of such a file with its position, its ``cells`` as exact text, and ``damaged``."""
+    _require_log(table)
+    records = read_records(spark, path, dict.fromkeys(EXPORTS[table], "string"), part_bytes)
+    cells = [F.col("cells")[name].alias(name) for name in EXPORTS[table]]
+    log = records.select(*POSITION, *cells, F.array(*cells).alias("cells"))
+    return _decoded(log, table).select(*POSITION, "cells", "damaged")
 
 
 def loaded_logs(output: str) -> dict[str, str]:
     """The ``paths`` with which :class:`Inputs` builds features from the two logs in ``output``."""
-    return {"commits": f"{output}/{COMMIT_LOG}", "issues": f"{output}/{ISSUE_LOG}"}
+    return {table: f"{output}/{name}" for table, name in LOGS.items()}
 
 
 def decode_file_lists(inputs: Inputs, output: str) -> DataFrame:
@@ -91,23 +115,43 @@ def sample_commits(
     return stack(marked)
 
 
-def _load_log(
-    log: DataFrame, decoders: Mapping[str, tuple[str, Column]], output: str, name: str
-) -> DataFrame:
+def _require_log(table: str) -> None:
+    if table not in LOGS:
+        raise ValueError(f"table must be one of {list(LOGS)}, not {table!r}")
+
+
+def _decoders(table: str) -> dict[str, tuple[str, Column]]:
+    """For each column of a log that needs decoding, its new name and its decoded form."""
+    if table == "issues":
+        return {"closed_at": ("closed_time", iso_time(F.col("closed_at")))}
+    return {
+        "author_date": ("author_time", plain_time(F.col("author_date"))),
+        "parent": ("parent", STRING_LIST.decode("parent")),
+        "repo_names": ("repo_names", STRING_LIST.decode("repo_names")),
+    }
+
+
+def _decoded(log: DataFrame, table: str, evidence: Sequence[str] = ()) -> DataFrame:
+    """Decode a log and add ``damaged``. The replaced text and the ``evidence`` move to ``raw``."""
+    decoders, kept = _decoders(table), log.drop(*evidence).columns
+    both = log.select(
+        *(decoders[c][1].alias(decoders[c][0]) if c in decoders else c for c in kept),
+        F.struct(*decoders, *evidence).alias("raw"),
+    )
+    failures = (f"raw.{old} IS NOT NULL AND {new} IS NULL" for old, (new, _) in decoders.items())
+    return both.withColumn("damaged", F.expr(" OR ".join(failures)))
+
+
+def _load_log(log: DataFrame, table: str, output: str, evidence: Sequence[str] = ()) -> DataFrame:
     """Replace text columns by their decoded, possibly renamed, forms in one pass over the export.
 
     Damaged rows keep the replaced text in the stored column ``raw``. The quarantine is filled
     from there, which spares parsing the export a second time.
     """
-    both = log.select(
-        *(decoders[c][1].alias(decoders[c][0]) if c in decoders else c for c in log.columns),
-        F.struct(*decoders).alias("raw"),
-    )
-    failures = (f"raw.{old} IS NOT NULL AND {new} IS NULL" for old, (new, _) in decoders.items())
-    flagged = both.withColumn("damaged", F.expr(" OR ".join(failures)))
-    stored = store(flagged.withColumn("raw", F.expr("if(damaged, raw, NULL)")), output, name)
-    as_exported = (f"raw.{c}" if c in decoders else c for c in log.columns)
-    store(stored.where("damaged").select(*as_exported), f"{output}/quarantine", name)
+    flagged = _decoded(log, table, evidence).withColumn("raw", F.expr("if(damaged, raw, NULL)"))
+    stored, raw = store(flagged, output, LOGS[table]), flagged.schema["raw"].dataType.names
+    as_exported = (f"raw.{c}" if c in raw else c for c in log.columns)
+    store(stored.where("damaged").select(*as_exported), f"{output}/quarantine", LOGS[table])
     return stored.drop("raw")
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repovitals.sources.csv import read_csv, write_csv
+from repovitals.sources import files
+from repovitals.sources.csv import SINGLE_FILE, read_csv, write_csv, write_csv_file
 from repovitals.sources.schemas import EXPORTS
+from repovitals.sources.storage import recovered
 
 SUBMISSION = "submission"
 
@@ -22,18 +24,19 @@ def write_submission(
 ) -> None:
     """Write the filled template to ``output/submission``, replacing an earlier one.
 
-    Tasks write a file each, with a header. With ``single_file``, one task writes one file in the
-    template's own row order; ask for that only if the result is small enough to hand in by hand.
+    Tasks write a file each, with a header. With ``single_file``, their parts are joined into one
+    file, in the row order of a template that is one file too.
     """
     if single_file:
         numbered = template.withColumn("_line", F.monotonically_increasing_id())
-        filled = fill_template(numbered, predictions).repartition(1)
-        filled = filled.sortWithinPartitions("_line").drop("_line")
+        write_csv_file(fill_template(numbered, predictions), output, SUBMISSION, ["_line"])
     else:
-        filled = fill_template(template, predictions)
-    write_csv(filled, output, SUBMISSION)
+        write_csv(fill_template(template, predictions), output, SUBMISSION)
 
 
 def read_submission(spark: SparkSession, output: str) -> DataFrame:
     """What :func:`write_submission` wrote."""
-    return read_csv(spark, f"{output}/{SUBMISSION}", EXPORTS["submission_template"])
+    folder = recovered(spark, f"{output}/{SUBMISSION}")
+    single = f"{folder}/{SINGLE_FILE}"
+    path = single if files.exists(spark, single) else folder
+    return read_csv(spark, path, EXPORTS["submission_template"])

@@ -61,10 +61,10 @@ def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_submission(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the baseline's test predictions as a submission, and return it as read back."""
+    """Write the baseline's test predictions as one submission file, and return it as read back."""
     inputs, output = Inputs(spark, folder), new_folder(spark, "baseline-submission")
     template = inputs.as_given("submission_template")
-    submission.write_submission(template, _baseline(inputs, "test_repos"), output)
+    submission.write_submission(template, _baseline(inputs, "test_repos"), output, single_file=True)
     return submission.read_submission(spark, output)
 
 

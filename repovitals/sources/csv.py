@@ -6,14 +6,25 @@ is the empty string.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Sequence
+from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from repovitals.functions.arrays import let
+from repovitals.session import concurrently
 from repovitals.sources import files
+from repovitals.sources.record_index import QuotingError, RecordIndex, can_be_indexed
 from repovitals.sources.schemas import Columns, ddl, require_columns
-from repovitals.sources.storage import replacing
+from repovitals.sources.single_file import join_parts
+from repovitals.sources.storage import replacing, temporary_folder
+
+SINGLE_FILE = "part-all.csv"
 
 _DIALECT = {"header": True, "escape": '"'}
 # Spark turns "" into null unless its null marker is some text that never occurs.
@@ -28,6 +39,10 @@ _READING = {
     "mode": "FAILFAST",
 }
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# When Spark parses a single record, it takes this character for a line break.
+_MISREAD = "\uffff"
+
+log = logging.getLogger(__name__)
 
 
 def is_csv(path: str) -> bool:
@@ -40,12 +55,37 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
     Columns are found by header name, in any order. Undeclared ones are read as text, and an index
     column without a name is dropped. The files of a folder must share one header and one kind of
-    record end. One that does not, or a cell that does not fit its type, stops the job. Fields may
-    span lines, so one task reads each file.
+    record end. One that does not, or a cell that does not fit its type, stops the job.
+
+    Fields may span lines, so in a folder one task reads each file. A single file that is larger
+    than a partition is read in parts, by :func:`read_records`, if it is not compressed.
     """
+    if can_be_indexed(spark, path) and files.status(spark, path).size > _partition_bytes(spark):
+        try:
+            return read_records(spark, path, columns).select("cells.*")
+        except QuotingError as problem:
+            log.warning("one task has to read the whole file, because %s", problem)
     return spark.read.csv(path, **_layout(spark, path, columns), **_READING).drop(_NULL_MARKER)
 
 
+def read_records(
+    spark: SparkSession, path: str, columns: Columns, part_bytes: int | None = None
+) -> DataFrame:
+    """Read one uncompressed file in parts side by side, by default of Spark's partition size.
+
+    Each record has its ``record_no``, ``start_byte`` and ``part_no``, its raw text ``record``, and
+    as the struct ``cells`` what :func:`read_csv` gives for it. Nothing is shuffled.
+    """
+    schema = StructType.fromDDL(_layout(spark, path, columns)["schema"])
+    part_bytes = _partition_bytes(spark) if part_bytes is None else part_bytes
+    records = RecordIndex.build(spark, path, part_bytes).records(spark)
+    records = records.withColumn("record", F.make_valid_utf8("record"))
+    cells = _parsed(F.col("record"), schema)
+    if _NULL_MARKER in schema.names:
+        cells = let(cells, lambda parsed: parsed.dropFields(f"`{_NULL_MARKER}`"))
+    return records.withColumn("cells", cells)
+
+
 def stream_csv(spark: SparkSession, folder: str, columns: Columns, **options: object) -> DataFrame:
     """Read the named columns of the CSV files that arrive in a folder.
 
@@ -64,6 +104,43 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
+def write_csv_file(rows: DataFrame, folder: str, name: str, order: Sequence[str]) -> str:
+    """Like :func:`write_csv`, but leave one file, sorted by the columns ``order`` and without them.
+
+    Tasks sort and write a range of the order each, and their parts are then joined.
+    """
+    spark, ordered = rows.sparkSession, rows.orderBy(*order).drop(*order)
+    with temporary_folder(spark, "csv-parts") as parts, replacing(spark, folder, name) as path:
+        header = partial(ordered.limit(0).write.csv, f"{parts}/header", **_WRITING)
+        records = partial(ordered.write.csv, f"{parts}/records", **{**_WRITING, "header": False})
+        concurrently(spark, [header, records])
+        join_parts(spark, [f"{parts}/header", f"{parts}/records"], f"{path}/_{SINGLE_FILE}")
+        files.move(spark, f"{path}/_{SINGLE_FILE}", f"{path}/{SINGLE_FILE}")
+    return f"{folder}/{name}/{SINGLE_FILE}"
+
+
+def _partition_bytes(spark: SparkSession) -> int:
+    return spark._jconf.filesMaxPartitionBytes()
+
+
+def _parsed(record: Column, schema: StructType) -> Column:
+    options = {name: str(value) for name, value in _READING.items()}
+
+    def parse(text: Column) -> Column:
+        return F.from_csv(text, schema.toDDL(), options)
+
+    def unmasked(cells: Column) -> Column:
+        def cell(name: str) -> Column:
+            is_text = schema[name].dataType == StringType()
+            return F.replace(cells[name], mask, F.lit(_MISREAD)) if is_text else cells[name]
+
+        return F.struct(*(cell(name).alias(name) for name in schema.names))
+
+    mask = F.lit(f"<{_NULL_MARKER}>")
+    masked = F.replace(record, F.lit(_MISREAD), mask)
+    return F.when(record.contains(_MISREAD), let(parse(masked), unmasked)).otherwise(parse(record))
+
+
 def _layout(spark: SparkSession, path: str, columns: Columns) -> dict[str, str]:
     """The schema and the record end, from a header. Left to guess, Spark turns CRLF into LF."""
     line = spark.read.text(path, lineSep="\n").first()
