@@ -6,20 +6,27 @@ from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from repovitals.model.trees import read_trees
+from repovitals.session import count_setting, is_local, shuffle_partitions
 
 PARTITIONS_SETTING = "spark.repovitals.boosting.partitions"
+# The folds are fitted side by side, so this many tasks for each fill a workstation.
+LOCAL_PARTITIONS = 2
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How to grow one model. The defaults are the full-length settings; depth 5 means 32 leaves.
 
-    ``partitions`` is the number of tasks that fit it. The default suits a workstation; on a cluster
-    allow about a million rows for each. Rows are sampled within partitions, so like ``seed`` it
-    changes the trees, and it never follows from the data or the cluster unasked.
+    ``partitions`` is the number of tasks that fit it; allow about a million rows for each. Left
+    open, it is settled by :meth:`in_session` when a fit begins. Rows are sampled within partitions,
+    so like ``seed`` it changes the trees, and it is saved with them.
+
+    With a ``stop_tolerance``, Spark watches the loss on a model's held-out fold while it fits. It
+    ends at the first round that gains less than that share of the loss, so 0 means when the loss
+    rises. The out-of-fold AUC is then a little optimistic, because the fold chose the length.
     """
 
     rounds: int = 2000
@@ -30,17 +37,36 @@ class Boosting:
     feature_fraction: float = 0.8
     bins: int = 255
     seed: int = 0
-    partitions: int = 2
+    partitions: int | None = None
+    stop_tolerance: float | None = None
 
     def in_session(self, spark: SparkSession) -> Boosting:
-        """These settings with the ``partitions`` in :data:`PARTITIONS_SETTING`, if that is set."""
-        value = spark.conf.get(PARTITIONS_SETTING, str(self.partitions))
-        if not value.strip().isdecimal() or int(value) < 1:
-            raise ValueError(f"{PARTITIONS_SETTING} must be a positive integer, not {value!r}")
-        return replace(self, partitions=int(value))
+        """These settings, with open ``partitions`` taken from :data:`PARTITIONS_SETTING`.
+
+        If that is not set, a cluster gives each fit one task per core. Executors that come on
+        demand may not be there yet, so there the number of shuffle partitions counts.
+        """
+        if self.partitions is not None:
+            return self
+        if is_local(spark):
+            tasks = LOCAL_PARTITIONS
+        elif spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+            tasks = shuffle_partitions(spark)
+        else:
+            tasks = spark.sparkContext.defaultParallelism
+        return replace(self, partitions=count_setting(spark, PARTITIONS_SETTING, tasks))
+
+    def fit(self, rows: DataFrame, held_out: Column) -> GBTClassificationModel:
+        """Fit a model on the rows that are not ``held_out``."""
+        if self.stop_tolerance is None:
+            return self.classifier().fit(rows.where(~held_out))
+        watching = self.classifier().setParams(
+            validationIndicatorCol="held_out", validationTol=float(self.stop_tolerance)
+        )
+        return watching.fit(rows.withColumn("held_out", held_out))
 
     def classifier(self) -> GBTClassifier:
-        """A learner with these settings, for the columns ``features`` and ``label``."""
+        """A learner that runs all rounds, for the columns ``features`` and ``label``."""
         return GBTClassifier(
             maxIter=self.rounds,
             stepSize=self.learning_rate,

@@ -73,13 +73,17 @@ def fit_with_early_stopping(
     Spark can neither watch AUC while fitting nor continue a model. A longer fit begins with the
     same trees, though, so the folds that have not stopped are fitted again with twice the rounds,
     up to ``settings.rounds``. A fold whose held-out rows lack a class keeps all its trees.
+
+    For long fits, give the settings a ``stop_tolerance``. Each fold is then fitted just once, until
+    Spark sees its held-out loss level off, and the best of the rounds up to there is kept.
     """
     if patience < 1:
         raise ValueError(f"patience must be at least 1, not {patience}")
     spark = train.sparkSession
-    unfitted = Ensemble((), tuple(features), folds, settings=settings)
+    unfitted = Ensemble((), tuple(features), folds, settings=settings.in_session(spark))
     rows = unfitted.fitting_rows(train)
-    running, budget, models, stops = list(range(folds.count)), patience, {}, []
+    running, models, stops = list(range(folds.count)), {}, []
+    budget = patience if settings.stop_tolerance is None else settings.rounds
     while running:
         budget = min(2 * budget, settings.rounds)
         fitted = dict(zip(running, fit_folds(rows, replace(settings, rounds=budget), running)))

@@ -21,7 +21,7 @@ from repovitals.operators.columns import stack
 from repovitals.session import concurrently
 from repovitals.sources import files
 from repovitals.sources.schemas import require_columns
-from repovitals.sources.storage import checkpointed, replacing
+from repovitals.sources.storage import checkpointed, recovered, replacing
 
 _DESCRIPTION = "_ensemble.json"
 _MANY_ROWS_PER_TASK = 5_000_000
@@ -48,9 +48,12 @@ class Ensemble:
         folds: Folds = Folds(),
     ) -> Ensemble:
         """Fit the models side by side. ``train`` is read twice, so store or checkpoint it."""
-        unfitted = cls((), tuple(features), folds, settings=settings)
-        models = fit_folds(unfitted.fitting_rows(train), settings, range(folds.count))
-        return replace(unfitted, models=tuple(models))
+        unfitted = cls((), tuple(features), folds, settings=settings.in_session(train.sparkSession))
+        return unfitted.fitted_on(unfitted.fitting_rows(train))
+
+    def fitted_on(self, rows: DataFrame) -> Ensemble:
+        """Fit the models on :meth:`fitting_rows`, which any number of fits may share."""
+        return replace(self, models=tuple(fit_folds(rows, self.settings, range(self.folds.count))))
 
     def fitting_rows(self, train: DataFrame) -> DataFrame:
         """The fold, label and feature vector of each row, ready for :func:`fit_folds`."""
@@ -59,9 +62,10 @@ class Ensemble:
         sizes = [size for _, size in rows.groupBy("fold").count().collect()]
         if len(sizes) < 2:
             raise ValueError("too few training rows: some fold has nothing to be fitted on")
-        if sum(sizes) > _MANY_ROWS_PER_TASK * self.settings.partitions:
+        partitions = self.settings.in_session(train.sparkSession).partitions
+        if sum(sizes) > _MANY_ROWS_PER_TASK * partitions:
             log.warning("fitting %d rows will be slow unless partitions is raised", sum(sizes))
-        return laid_out(rows, ["repo_id"], self.settings.partitions)
+        return laid_out(rows, ["repo_id"], partitions)
 
     @property
     def member_columns(self) -> list[str]:
@@ -87,17 +91,23 @@ class Ensemble:
 
     def out_of_fold(self, train: DataFrame) -> DataFrame:
         """Add each row's ``fold`` and, as ``pred``, its score by the model that never saw it."""
-        rows = self.vectorised(self.folds.assign(train))
+        return self.held_out_scores(self.vectorised(self.folds.assign(train)))
+
+    def held_out_scores(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`out_of_fold`, for rows that have their ``fold`` and ``features`` already."""
         return stack(
             with_probability(model, rows.where(f"fold = {fold}"), "pred")
             for fold, model in enumerate(self.models)
         ).drop("features")
 
+    def with_scores(self, table: DataFrame) -> DataFrame:
+        """Add ``fold`` and ``pred`` to a feature table: out of fold for train, the mean for test."""
+        test = self.predict(rows_to_score(table)).drop(*self.member_columns)
+        return stack([self.out_of_fold(train_rows(table)), test])
+
     def score(self, table: DataFrame) -> DataFrame:
-        """Score a whole feature table: train rows out of fold, test rows by the mean."""
-        train = self.out_of_fold(train_rows(table))
-        test = self.predict(rows_to_score(table))
-        return stack([train.select(*KEY, "fold", "active", "pred"), test.select(*KEY, "pred")])
+        """The key, fold, label and score of each row, as :meth:`with_scores` gives them."""
+        return self.with_scores(table).select(*KEY, "fold", "active", "pred")
 
     def save(self, spark: SparkSession, folder: str, name: str = "models") -> str:
         """Save everything needed for scoring to ``folder/name``, and return that path."""
@@ -116,7 +126,7 @@ class Ensemble:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
         """Load what :meth:`save` wrote. Its description comes last and so marks it complete."""
-        saved = files.read_json(spark, f"{path}/{_DESCRIPTION}")
+        saved = files.read_json(spark, f"{recovered(spark, path)}/{_DESCRIPTION}")
         if saved is None:
             raise FileNotFoundError(f"there is no complete set of models in {path}")
         folds = Folds(**saved["folds"])
@@ -133,7 +143,7 @@ def fit_folds(
     rows: DataFrame, settings: Boosting, folds: Iterable[int]
 ) -> list[GBTClassificationModel]:
     """Fit side by side, for each of some folds, a model on the rows of all the others."""
-    fits = [partial(settings.classifier().fit, rows.where(f"fold != {fold}")) for fold in folds]
+    fits = [partial(settings.fit, rows, F.col("fold") == fold) for fold in folds]
     return concurrently(rows.sparkSession, fits)
 
 

@@ -6,28 +6,40 @@ distributed job, and a few experiments run side by side. Only their outcomes are
 
 from __future__ import annotations
 
+import logging
 import math
 import random
+import threading
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from repovitals import __version__
 from repovitals.features.names import ALL_FEATURES, FEATURE_SETS, MODEL_FEATURES
 from repovitals.model.boosting import FULL, Boosting, split_counts
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
+from repovitals.model.matrix import Markers
 from repovitals.model.metrics import roc_auc
+from repovitals.model.trial_log import Trial, TrialLog
 from repovitals.operators.columns import literal_table
-from repovitals.session import concurrently
+from repovitals.session import concurrently, count_setting, in_pool
+from repovitals.sources.schemas import require_columns
+from repovitals.sources.storage import new_folder
 
+TRIALS, QUICK_TRIALS = 300, 4
+TRIALS_SETTING = "spark.repovitals.search.trials"
 # Each running experiment keeps a binned copy of the training rows per fold.
 CONCURRENT_EXPERIMENTS = 4
 
+log = logging.getLogger(__name__)
+
 
 class Outcome(NamedTuple):
     """The rows scored, their pooled out-of-fold AUC, and if asked the splits on each feature."""
@@ -90,25 +102,85 @@ def least_telling_rounds(trials: int, seed: int = 0) -> int:
     return 2 + math.floor(1 / slowest)
 
 
-def tune(
-    train: DataFrame,
-    trials: int = 300,
-    base: Boosting = FULL,
-    features: Sequence[str] = MODEL_FEATURES,
-    folds: Folds = Folds(),
-    seed: int = 0,
-) -> DataFrame:
-    """Random search: one row per trial with its setting and AUC, the earliest best one marked.
+def quick_search(spark: SparkSession) -> tuple[int, Boosting]:
+    """The number of trials in :data:`TRIALS_SETTING`, or else a few, and a short base for them."""
+    trials = count_setting(spark, TRIALS_SETTING, QUICK_TRIALS)
+    return trials, replace(FULL, rounds=least_telling_rounds(trials))
+
+
+class Search:
+    """A seeded random search for boosting settings that can be stopped, resumed and extended.
+
+    Each trial is stored in ``folder`` as soon as it ends, with its models if it is the best so far.
+    A later run reuses the trials that were made from the same rows, features, folds and ``base``.
+    All trials fit on one training matrix. Each that is running has a scheduler pool of its own, so
+    that the many short jobs of one do not wait behind those of another.
+    """
+
+    def __init__(
+        self,
+        train: DataFrame,
+        folder: str,
+        base: Boosting = FULL,
+        features: Sequence[str] = MODEL_FEATURES,
+        folds: Folds = Folds(),
+        seed: int = 0,
+    ) -> None:
+        subject = {
+            "rows": _content_digest(train, features),
+            "features": list(features),
+            "folds": asdict(folds),
+            "seed": seed,
+            "version": __version__,
+        }
+        self.log = TrialLog(train.sparkSession, folder, subject, base)
+        self._train, self._seed = train, seed
+        self._unfitted = Ensemble((), tuple(features), folds, settings=self.log.base)
+
+    def run(self, trials: int = TRIALS, at_once: int = CONCURRENT_EXPERIMENTS) -> list[Trial]:
+        """The first ``trials`` trials in order, of which only the unfinished ones are fitted."""
+        if trials < 1:
+            raise ValueError(f"trials must be at least 1, not {trials}")
+        drawn = dict(enumerate(draw_trials(self.log.base, trials, self._seed), start=1))
+        stored = filter(None, map(self.log.get, drawn))
+        done = [trial for trial in stored if trial.settings == drawn[trial.number]]
+        log.info("%d of %d trials are finished already", len(done), trials)
+        if missing := sorted(drawn.keys() - {trial.number for trial in done}):
+            rows, run_no = self._unfitted.fitting_rows(self._train), self.log.start_run()
+            steps = [partial(self._try, rows, number, drawn[number], run_no, done) for number in missing]
+            concurrently(rows.sparkSession, steps, at_once)
+        return sorted(done)
+
+    def _try(
+        self, rows: DataFrame, number: int, settings: Boosting, run_no: int, done: list[Trial]
+    ) -> None:
+        with in_pool(rows.sparkSession, threading.current_thread().name):
+            ensemble = replace(self._unfitted, settings=settings).fitted_on(rows)
+            scores = ensemble.held_out_scores(rows).withColumn("active", F.col("label") == 1)
+            pooled = roc_auc(scores).first()
+            trial = Trial(number, settings, pooled.n_active + pooled.n_inactive, pooled.auc, run_no)
+            # Later trials do not count, so the best of any first few trials has its models too.
+            leads = all(trial.merit > other.merit for other in done if other.number < number)
+            self.log.add(trial, ensemble if leads else None)
+        done.append(trial)
+        log.info("trial %d: AUC %s", number, trial.auc)
+
+
+def best_of(trials: Sequence[Trial]) -> Trial:
+    """The trial with the highest AUC, the earliest on a tie."""
+    return max(trials, key=lambda trial: trial.merit)
+
+
+def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """One row per trial with its setting, AUC and ``run_no``, the best one marked.
 
     Settings carry their usual names. Spark's learner has neither a hessian limit nor a bagging
     interval (it samples afresh for every tree), so those two columns are null.
     """
-    drawn = draw_trials(base, trials, seed)
-    outcomes = run_experiments(train, [Experiment(features, settings, folds) for settings in drawn])
-    best = max(range(trials), key=lambda trial: outcomes[trial].auc or 0.0)
+    best = best_of(trials)
     rows = [
         (
-            trial + 1,
+            number,
             settings.learning_rate,
             2**settings.max_depth,
             settings.min_rows_per_leaf,
@@ -116,16 +188,32 @@ def tune(
             settings.row_fraction,
             None,
             settings.feature_fraction,
-            outcome.n_repos,
-            outcome.auc,
-            trial == best,
+            n_repos,
+            auc,
+            number == best.number,
+            run_no,
         )
-        for trial, (settings, outcome) in enumerate(zip(drawn, outcomes))
+        for number, settings, n_repos, auc, run_no in trials
     ]
     schema = """trial int, learning_rate double, num_leaves int, min_data_in_leaf int,
         min_sum_hessian_in_leaf int, bagging_fraction double, bagging_freq int,
-        feature_fraction double, n_repos bigint, auc double, is_best boolean"""
-    return literal_table(train.sparkSession, schema, rows)
+        feature_fraction double, n_repos bigint, auc double, is_best boolean, run_no int"""
+    return literal_table(spark, schema, rows)
+
+
+def tune(
+    train: DataFrame,
+    trials: int = TRIALS,
+    base: Boosting = FULL,
+    features: Sequence[str] = MODEL_FEATURES,
+    folds: Folds = Folds(),
+    seed: int = 0,
+    folder: str | None = None,
+) -> DataFrame:
+    """The :func:`trial_table` of a :class:`Search`. Name a ``folder`` to be able to resume it."""
+    spark = train.sparkSession
+    search = Search(train, folder or new_folder(spark, "search"), base, features, folds, seed)
+    return trial_table(spark, search.run(trials))
 
 
 def compare_feature_sets(
@@ -194,3 +282,10 @@ def select_features(
     schema = """feature string, selected boolean, place int, n_features int, auc double,
         importance bigint, selected_auc double"""
     return literal_table(train.sparkSession, schema, rows)
+
+
+def _content_digest(train: DataFrame, features: Sequence[str]) -> str:
+    """A digest of all that the learner gets to see, whatever the order or the files of the rows."""
+    require_columns("the feature table", train.columns, features)
+    hashes = F.xxhash64("repo_id", "active", *map(Markers().finite, features)).cast("decimal(20)")
+    return "{}:{}".format(*train.agg(F.count("*"), F.sum(hashes)).first())

@@ -51,10 +51,13 @@ def backtest(
     dates = sorted(set(dates))
     if len(dates) < 3:
         raise ValueError("a backtest needs dates to learn from, to forecast on and to check by")
+    if settings.stop_tolerance is not None:
+        raise ValueError("a backtest holds out no rows by which a fit could be stopped")
     later = F.lead("n_commits").over(Window.partitionBy(*KEY).orderBy("as_of"))
     snapshots = with_commit_features_as_of(repos.select(*KEY, "repo_url"), commits, dates)
     snapshots = scratch_table(snapshots.withColumn("committed_next", later > F.col("n_commits")))
     rows = snapshots.withColumn("features", Markers().vector(COMMIT_FEATURES))
+    settings = settings.in_session(repos.sparkSession)
 
     def forecast(day: date) -> DataFrame:
         past = rows.where(F.col("as_of") < day)

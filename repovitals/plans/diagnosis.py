@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repovitals.analysis.profile import prediction_histogram
 from repovitals.features.repos import rows_to_score, train_rows
-from repovitals.model import curves, importance, metrics
+from repovitals.model import contributions, curves, importance, metrics
 from repovitals.model.ensemble import Ensemble
 from repovitals.operators.columns import stack
 from repovitals.operators.skew import hot_keys, skew_join
@@ -17,10 +17,11 @@ from repovitals.plans.feature_build import FEATURES
 from repovitals.plans.training import MODELS
 from repovitals.session import concurrently
 from repovitals.sources.files import require_path
-from repovitals.sources.storage import scratch_table, store
+from repovitals.sources.storage import recovered, scratch_table, store
 
 REPORTS = (
     "cross_validation_report",
+    "explain_predictions",
     "importance_by_fold",
     "importance_ranking",
     "model_roc_curve",
@@ -37,7 +38,7 @@ class SavedRun:
     """
 
     def __init__(self, spark: SparkSession, work: str) -> None:
-        require_path(spark, f"{work}/{FEATURES}")
+        require_path(spark, recovered(spark, f"{work}/{FEATURES}"))
         self.spark = spark
         self.features = spark.read.parquet(f"{work}/{FEATURES}")
         self.ensemble = Ensemble.load(spark, f"{work}/{MODELS}")
@@ -51,6 +52,10 @@ class SavedRun:
         """AUC, log loss and error rate, per fold and pooled."""
         return metrics.fold_report(train_rows(self.scores), self.ensemble.folds.count)
 
+    def explain_predictions(self) -> DataFrame:
+        """How far each feature moves each repository's score in each model."""
+        return contributions.explain(self.ensemble, self.features)
+
     def importance_by_fold(self) -> DataFrame:
         """How often each model splits on each feature."""
         return importance.importance_by_fold(self.spark, self.ensemble)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from repovitals.model.curves import PATIENCE, fit_with_early_stopping
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.model.metrics import roc_auc
+from repovitals.model.search import TRIALS, Search, best_of, trial_table
 from repovitals.plans.feature_build import FEATURES, build_in_stages
 from repovitals.plans.stages import RAN, Stages
 from repovitals.plans.submission import SUBMISSION, write_submission
@@ -26,6 +27,7 @@ from repovitals.sources.inputs import Inputs
 from repovitals.sources.storage import store
 
 MODELS, SCORES, METRICS = "models", "scores", "metrics"
+TRIAL_LOG, TRIAL_TABLE = "trial_log", "trials"
 
 log = logging.getLogger(__name__)
 
@@ -83,33 +85,77 @@ def run_pipeline(
     Features, ``models``, ``scores`` and ``metrics`` are kept in ``work``, and the submission goes
     to ``output``. Returns the training result and, for each stage, whether it ran or was reused.
     """
-    spark = inputs.spark
-    stages, results = Stages(spark, work), Stages(spark, output)
+    stages = Stages(inputs.spark, work)
     features = build_in_stages(inputs, stages, recency)
 
     @cache
     def fitted() -> Ensemble:
         return Ensemble.fit(train_rows(features), model_features, settings, folds)
 
+    reads, recipe = [stages.path(FEATURES)], (list(model_features), settings, folds)
+    stages.run(MODELS, lambda: fitted().save(inputs.spark, work, MODELS), reads, recipe)
+    return _score_and_submit(inputs, stages, features, fitted, output, single_file), stages.outcomes
+
+
+def search_to_submission(
+    inputs: Inputs,
+    work: str,
+    output: str,
+    trials: int = TRIALS,
+    base: Boosting = FULL,
+    folds: Folds = Folds(),
+    recency: Recency = Recency(),
+    single_file: bool = False,
+    model_features: Sequence[str] = MODEL_FEATURES,
+) -> tuple[Training, DataFrame]:
+    """Like :func:`run_pipeline`, with the models of the best trial of a search around ``base``.
+
+    Run it again after a stop, or with more trials: no finished trial is fitted twice, not even the
+    best. Its setting is saved with the ``models``. Also stores and returns the table ``trials``.
+    """
+    spark, stages = inputs.spark, Stages(inputs.spark, work)
+    features = build_in_stages(inputs, stages, recency)
+    search = Search(train_rows(features), stages.path(TRIAL_LOG), base, model_features, folds)
+    tried = search.run(trials)
+    table = stages.table(TRIAL_TABLE, lambda: trial_table(spark, tried), [], tried)
+    best = search.log.models_path(best_of(tried).number)
+
+    @cache
+    def loaded() -> Ensemble:
+        return Ensemble.load(spark, best)
+
+    stages.run(MODELS, lambda: loaded().save(spark, work, MODELS), [best])
+    return _score_and_submit(inputs, stages, features, loaded, output, single_file), table
+
+
+def _score_and_submit(
+    inputs: Inputs,
+    stages: Stages,
+    features: DataFrame,
+    just_saved: Callable[[], Ensemble],
+    output: str,
+    single_file: bool,
+) -> Training:
+    """The stages that follow ``models``."""
+    spark, results = inputs.spark, Stages(inputs.spark, output)
+
     def score() -> DataFrame:
-        just_fitted = stages.outcomes[MODELS] == RAN
-        ensemble = fitted() if just_fitted else Ensemble.load(spark, stages.path(MODELS))
+        is_new = stages.outcomes[MODELS] == RAN
+        ensemble = just_saved() if is_new else Ensemble.load(spark, stages.path(MODELS))
         return ensemble.score(features)
 
     def submit() -> None:
         template = inputs.as_given("submission_template")
         write_submission(template, rows_to_score(scores), output, single_file)
 
-    reads = [stages.path(FEATURES)]
-    recipe = list(model_features), settings, folds
-    stages.run(MODELS, lambda: fitted().save(spark, work, MODELS), reads, recipe)
-    scores = stages.table(SCORES, score, [*reads, stages.path(MODELS)], partition_by=["split"])
+    reads = [stages.path(FEATURES), stages.path(MODELS)]
+    scores = stages.table(SCORES, score, reads, partition_by=["split"])
     reads = [stages.path(SCORES)]
     metrics = stages.table(METRICS, lambda: _pooled_auc(scores), reads)
     results.run(SUBMISSION, submit, [*reads, inputs.paths["submission_template"]], single_file)
     stages.outcomes |= results.outcomes
     stages.report()
-    return _reported(scores, metrics), stages.outcomes
+    return _reported(scores, metrics)
 
 
 def _publish(

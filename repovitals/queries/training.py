@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +11,17 @@ from repovitals.analysis.profile import prediction_histogram
 from repovitals.features.repos import rows_to_score, train_rows
 from repovitals.features.table import compute_features, starter_table
 from repovitals.model import curves, importance, metrics, search
-from repovitals.model.boosting import FULL, QUICK, STARTER
+from repovitals.model.boosting import QUICK, STARTER
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.operators.columns import stack
 from repovitals.plans import training
-from repovitals.plans.diagnosis import diagnose
+from repovitals.plans.diagnosis import SavedRun, diagnose
 from repovitals.plans.feature_build import build_features
 from repovitals.session import concurrently
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.storage import checkpointed, new_folder, store
 
-QUICK_TRIALS = 4
-
 
 def train_and_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate on 25 features, score every repository, and write the submission."""
@@ -52,7 +49,7 @@ def diagnose_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fold models, load them again, and score the test repositories with those."""
     features = _features(spark, folder)
-    fitted = Ensemble.fit(train_rows(features), settings=QUICK.in_session(spark))
+    fitted = Ensemble.fit(train_rows(features), settings=QUICK)
     loaded = Ensemble.load(spark, fitted.save(spark, new_folder(spark, "saved-models")))
     scores = loaded.predict(rows_to_score(features))
     return scores.select("repo_id", *loaded.member_columns, "pred")
@@ -69,6 +66,14 @@ def worst_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.explained_misses(scores)
 
 
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how far each feature raises or lowers each repository's score in each saved model."""
+    work = new_folder(spark, "explained-run")
+    features = build_features(Inputs(spark, folder), work)
+    Ensemble.fit(train_rows(features), settings=QUICK).save(spark, work, training.MODELS)
+    return SavedRun(spark, work).explain_predictions()
+
+
 def model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """List every point on the ROC curve of the out-of-fold scores, for choosing a threshold."""
     return metrics.roc_curve(_stored_out_of_fold(spark, folder))
@@ -77,14 +82,14 @@ def model_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 def model_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Bin the model's out-of-fold and test scores, as a last check before handing them in."""
     features = _features(spark, folder)
-    ensemble = Ensemble.fit(train_rows(features), settings=QUICK.in_session(spark))
+    ensemble = Ensemble.fit(train_rows(features), settings=QUICK)
     return prediction_histogram(ensemble.score(features))
 
 
 def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Track each fold's loss and error after every boosting round, to see overfitting set in."""
     train = _train(spark, folder)
-    return curves.validation_curve(Ensemble.fit(train, settings=QUICK.in_session(spark)), train)
+    return curves.validation_curve(Ensemble.fit(train, settings=QUICK), train)
 
 
 def early_stopping_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +101,7 @@ def early_stopping_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def importance_by_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Count how often each fold model splits on each feature."""
-    ensemble = Ensemble.fit(_train(spark, folder), settings=QUICK.in_session(spark))
+    ensemble = Ensemble.fit(_train(spark, folder), settings=QUICK)
     return importance.importance_by_fold(spark, ensemble)
 
 
@@ -112,28 +117,27 @@ def starter_importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_parameters(spark: SparkSession, folder: str) -> DataFrame:
-    """Try a few random boosting settings and mark the one with the best out-of-fold AUC."""
-    base = replace(FULL.in_session(spark), rounds=search.least_telling_rounds(QUICK_TRIALS))
-    return search.tune(_train(spark, folder), QUICK_TRIALS, base)
+    """Try some random boosting settings and mark the one with the best out-of-fold AUC."""
+    return search.tune(_train(spark, folder), *search.quick_search(spark)).drop("run_no")
 
 
 def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Measure what metadata, trackers and commits each add to the starter's three features."""
-    return search.compare_feature_sets(_train(spark, folder), settings=QUICK.in_session(spark))
+    return search.compare_feature_sets(_train(spark, folder), settings=QUICK)
 
 
 def select_model_features(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the fewest of the 32 features that do as well in repeated cross-validation."""
-    return search.select_features(_train(spark, folder), settings=QUICK.in_session(spark))
+    return search.select_features(_train(spark, folder), settings=QUICK)
 
 
 def _full_run(inputs: Inputs, output: str) -> training.Training:
     features, template = build_features(inputs, output), inputs.as_given("submission_template")
-    return training.train_and_predict(features, template, output, QUICK.in_session(inputs.spark))
+    return training.train_and_predict(features, template, output, QUICK)
 
 
 def _starter_run(inputs: Inputs, output: str) -> training.Training:
-    return training.starter_baseline(inputs, output, STARTER.in_session(inputs.spark))
+    return training.starter_baseline(inputs, output, STARTER)
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +150,7 @@ def _train(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_out_of_fold(spark: SparkSession, folder: str, *context: str) -> DataFrame:
     train = _train(spark, folder)
-    scores = Ensemble.fit(train, settings=QUICK.in_session(spark)).out_of_fold(train)
+    scores = Ensemble.fit(train, settings=QUICK).out_of_fold(train)
     scores = scores.select("repo_id", "fold", "active", "pred", *context)
     return store(scores, new_folder(spark, "cross-validation"), "out_of_fold")
 
@@ -154,4 +158,4 @@ def _stored_out_of_fold(spark: SparkSession, folder: str, *context: str) -> Data
 def _stopped_starter(spark: SparkSession, folder: str) -> curves.EarlyStopping:
     repos, meta = Inputs(spark, folder).read("train_repos", "repo_meta")
     train = checkpointed(starter_table(repos, meta))
-    return curves.fit_with_early_stopping(train, settings=STARTER.in_session(spark))
+    return curves.fit_with_early_stopping(train, settings=STARTER)

@@ -14,7 +14,7 @@ from repovitals.analysis.profile import prediction_histogram
 from repovitals.features.names import MODEL_FEATURES
 from repovitals.features.repos import train_rows
 from repovitals.features.table import compute_features
-from repovitals.model import curves, importance, metrics, search
+from repovitals.model import boosting, curves, importance, metrics, search
 from repovitals.model.boosting import QUICK, STARTER, first_rounds
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
@@ -90,7 +90,7 @@ def test_models_do_not_depend_on_input_order_and_longer_ones_begin_alike(spark,
 
 def test_saved_models_score_as_before(spark, ensemble, features, tmp_path):
     loaded = Ensemble.load(spark, ensemble.save(spark, str(tmp_path)))
-    assert loaded.settings == QUICK
+    assert loaded.settings == replace(QUICK, partitions=2)
     reordered = features.select(features.columns[::-1])
     columns = ["repo_id", *ensemble.member_columns, "pred"]
     scores = rows_of(loaded.predict(reordered).select(columns))
@@ -157,12 +157,40 @@ def test_queries_fit_in_as_many_tasks_as_the_session_asks(spark, monkeypatch, qu
 
 
 def test_the_session_setting_is_optional_and_must_be_positive(spark):
-    assert QUICK.in_session(spark) == QUICK
+    assert QUICK.in_session(spark) == replace(QUICK, partitions=2)
     with configured(spark, {"spark.repovitals.boosting.partitions": "0"}):
         with pytest.raises(ValueError, match="positive integer"):
             QUICK.in_session(spark)
 
 
+def test_a_plain_cluster_session_fits_on_all_its_cores_and_saves_their_number(
+    spark, planted, monkeypatch, tmp_path
+):
+    fit, tasks = GBTClassifier.fit, []
+
+    def counting_tasks(classifier, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", counting_tasks)
+    monkeypatch.setattr(boosting, "is_local", lambda spark: False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 7)
+    saved = Ensemble.fit(planted, ["a"], SHORT, TWO_FOLDS).save(spark, str(tmp_path))
+    assert tasks == [7, 7] and Ensemble.load(spark, saved).settings.partitions == 7
+
+
+@pytest.mark.parametrize(
+    ("master", "on_demand", "tasks"),
+    [("local[64]", "false", 2), ("local-cluster[3,2,1024]", "false", 6), ("yarn", "true", 900)],
+)
+def test_tasks_per_fit_by_the_kind_of_session(master, on_demand, tasks):
+    conf = {"spark.dynamicAllocation.enabled": on_demand, "spark.sql.shuffle.partitions": "900"}
+    context = SimpleNamespace(master=master, defaultParallelism=6)
+    session = SimpleNamespace(sparkContext=context, conf=conf)
+    assert QUICK.in_session(session).partitions == tasks
+    assert replace(QUICK, partitions=3).in_session(session).partitions == 3
+
+
 def test_short_searches_let_the_later_trees_outweigh_the_first():
     later_trees = search.least_telling_rounds(4) - 1
     assert all(later_trees * trial.learning_rate > 1 for trial in search.draw_trials(QUICK, 4))
@@ -203,6 +231,34 @@ def test_early_stopping_keeps_the_best_round(spark, train, tmp_path):
         assert (stop.n_valid, stop.best_auc) == (len(rows), pytest.approx(pairwise_auc(rows)))
 
 
+def test_a_long_fit_stops_on_the_held_out_loss_without_being_refitted(spark, train, monkeypatch):
+    fit, fitted = GBTClassifier.fit, []
+
+    def recorded(classifier, rows):
+        model = fit(classifier, rows)
+        fitted.append((classifier.getMaxIter(), model.getNumTrees))
+        return model
+
+    monkeypatch.setattr(GBTClassifier, "fit", recorded)
+    settings = replace(STARTER, rounds=2000, max_depth=2, stop_tolerance=0.002)
+    stopped = curves.fit_with_early_stopping(train, settings=settings, folds=TWO_FOLDS)
+    assert len(fitted) == 2 and all(limit == 2000 and 1 < trees < 100 for limit, trees in fitted)
+    scores = rows_of(held_out(stopped.ensemble, train))
+    for stop in stopped.report.collect():
+        rows = [(active, pred) for _, fold, active, pred in scores if fold == stop.fold]
+        assert stop.best_auc == max(stop.auc_by_round) == pytest.approx(pairwise_auc(rows))
+
+
+def test_rows_that_stop_a_fit_are_not_fitted_on(planted):
+    settings = replace(SHORT, rounds=1, stop_tolerance=0)
+    flipped = TWO_FOLDS.assign(planted).withColumn("active", F.expr("active != (fold = 0)"))
+    before, after = (
+        held_out(Ensemble.fit(rows, ["a", "b"], settings, TWO_FOLDS), planted).where("fold = 0")
+        for rows in (planted, flipped)
+    )
+    assert_rows(before, after)
+
+
 def test_one_class_gives_no_auc(planted):
     inactive = planted.where("NOT active")
     stops = curves.fit_with_early_stopping(inactive, ["a"], SHORT, TWO_FOLDS).report
