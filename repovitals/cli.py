@@ -8,16 +8,19 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repovitals.features.names import ALL_FEATURES, MODEL_FEATURES
 from repovitals.features.repos import listed_repos, rows_to_score, train_rows
 from repovitals.functions.times import Recency
-from repovitals.model import boosting, search
+from repovitals.model import boosting
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
-from repovitals.plans import diagnosis, feature_build, ingest, training
+from repovitals.model.search import TRIALS
+from repovitals.model.search import tune as run_search
+from repovitals.plans import diagnosis, feature_build, ingest, publishing, training
 from repovitals.plans.backtest import backtest as run_backtest
 from repovitals.plans.deliveries import CommitLedger
 from repovitals.plans.stages import Stages
@@ -26,6 +29,7 @@ from repovitals.queries import training as training_queries
 from repovitals.session import get_session
 from repovitals.sources.inputs import FORMATS, Inputs
 from repovitals.sources.keyed_table import BUCKETS
+from repovitals.sources.published import PublishedTable
 from repovitals.sources.storage import store
 from repovitals.streaming.commits import CommitAggregates, CommitIngest, DailyCommits
 from repovitals.streaming.feeds import read_feed
@@ -75,7 +79,12 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store an export as a typed Parquet table, setting damaged input aside."""
-    LOADERS[args.what](_inputs(spark, args), args.output)
+    inputs = _inputs(spark, args)
+    if args.part_bytes is None:
+        LOADERS[args.what](inputs, args.output)
+    else:
+        path = inputs.paths.get(args.what, "")
+        ingest.load_log_file(spark, args.what, path, args.output, args.part_bytes)
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +98,20 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return feature_build.refresh_features(_inputs(spark, args), stages, _recency(args))
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the features, and the scores of saved models, as the next version of a table."""
+    inputs, table = _inputs(spark, args), PublishedTable(spark, args.output, args.name)
+    if args.models:
+        publishing.publish_scores(inputs, args.models, table, _recency(args), args.work)
+    else:
+        publishing.publish_features(inputs, table, _recency(args), args.work)
+
+
+def rollback(spark: SparkSession, args: Namespace) -> None:
+    """Give the readers of a published table the rows of an earlier version again."""
+    PublishedTable(spark, args.output, args.name).roll_back(args.version)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the stored test features with the saved models, without training."""
     ensemble = _saved_models(spark, args)
@@ -111,11 +134,21 @@ def backtest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Search boosting settings on the stored features, and show the best."""
+    """Search boosting settings on the stored features, or resume a search, and show the best."""
     base = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
-    train = train_rows(_stored_features(spark, args))
-    trials = search.tune(train, args.trials, base, folds=_folds(args))
-    return store(trials, args.output, "trials").where("is_best")
+    train, folder = train_rows(_stored_features(spark, args)), f"{args.work}/{training.TRIAL_LOG}"
+    trials = run_search(train, args.trials, base, args.features, _folds(args), folder=folder)
+    return store(trials, args.output, training.TRIAL_TABLE).where("is_best")
+
+
+def search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Go from the exports through a search to a submission; a stop loses no finished trial."""
+    base = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
+    places = _inputs(spark, args), args.work, args.output
+    _, trials = training.search_to_submission(
+        *places, args.trials, base, _folds(args), _recency(args), args.single_file, args.features
+    )
+    return trials.where("is_best")
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -194,16 +227,13 @@ def _parser() -> ArgumentParser:
             add_options(options)
         return options
 
-    options = command(run, _input_options, _work, _output, _recency_options, _model_options)
-    for add_options in (_quick, _fold_options, _single_file):
-        add_options(options)
-    options.add_argument(
-        "--features", nargs="+", choices=ALL_FEATURES, default=MODEL_FEATURES, metavar="NAME"
-    )
-
+    places = _input_options, _work, _output, _single_file, _recency_options
+    fitting = _model_options, _quick, _fold_options, _features
+    command(run, *places, *fitting)
+    command(search, *places, *fitting, _trials)
+    command(tune, _work, _output, *fitting, _trials)
     command(starter, _input_options, _output, _model_options, _fold_options, _single_file)
     command(validate, _input_options, _output)
-    command(load, _input_options, _output).add_argument("what", choices=LOADERS)
     command(build, _input_options, _work, _recency_options)
     command(refresh, _input_options, _work, _recency_options)
     command(score, _work, _output)
@@ -214,8 +244,16 @@ def _parser() -> ArgumentParser:
         "--dates", nargs="+", type=date.fromisoformat, default=history.QUARTER_STARTS
     )
 
-    options = command(tune, _work, _output, _model_options, _quick, _fold_options)
-    options.add_argument("--trials", type=int, default=300)
+    options = command(load, _input_options, _output)
+    options.add_argument("what", choices=LOADERS)
+    options.add_argument(
+        "--part-bytes", type=int, help="read a log's one CSV file in such parts and keep positions"
+    )
+
+    options = command(publish, _input_options, _output, _recency_options, _catalog_name)
+    options.add_argument("--models", help="folder of saved models, such as WORK/models")
+    options.add_argument("--work", help="folder for stages, so that unchanged exports are not read")
+    command(rollback, _output, _catalog_name).add_argument("version", type=int)
 
     options = command(merge, _input_options, _output, _recency_options, _buckets)
     options.add_argument("--batch", type=int, required=True, help="the delivery's number")
@@ -277,9 +315,23 @@ def _fold_options(options: ArgumentParser) -> None:
     options.add_argument("--fold-seed", type=int, default=Folds.seed)
 
 
+def _features(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--features", nargs="+", choices=ALL_FEATURES, default=MODEL_FEATURES, metavar="NAME"
+    )
+
+
+def _trials(options: ArgumentParser) -> None:
+    options.add_argument("--trials", type=int, default=TRIALS)
+
+
+def _catalog_name(options: ArgumentParser) -> None:
+    options.add_argument("--name", help="a view in the catalog that shows the latest version")
+
+
 def _model_options(options: ArgumentParser) -> None:
-    for setting in fields(boosting.Boosting):
-        options.add_argument("--" + setting.name.replace("_", "-"), type=type(setting.default))
+    for name, kind in get_type_hints(boosting.Boosting).items():
+        options.add_argument("--" + name.replace("_", "-"), type=(*get_args(kind), kind)[0])
 
 
 def _assignments(options: Sequence[str]) -> dict[str, str]:

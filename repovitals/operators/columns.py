@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import Any
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 
@@ -19,12 +21,18 @@ def map_column(
     name: str,
     rule: Callable[[Any], Any],
     result_type: DataType | str,
+    vectorised: bool = False,
 ) -> DataFrame:
     """Add or replace the column ``name`` with a Python rule applied to each value of ``source``.
 
-    Null stays null without the rule being called. Values travel to Python in Arrow batches; where
-    a built-in expression can state the rule, ``withColumn`` is faster.
+    A ``vectorised`` rule is called once per Arrow batch instead. It gets the values as a pandas
+    Series and returns as many results, in the same order; a missing one becomes null.
+
+    Null stays null and never reaches a rule. Where a built-in expression can state the rule,
+    ``withColumn`` is faster.
     """
+    if vectorised:
+        return rows.withColumn(name, _by_batch(rule, result_type)(source))
     apply = F.udf(lambda value: None if value is None else rule(value), result_type, useArrow=True)
     return rows.withColumn(name, apply(source))
 
@@ -50,3 +58,20 @@ def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _by_batch(rule: Callable[[pd.Series], Any], kind: DataType | str) -> Callable[[str], Column]:
+    """Like ``pandas_udf``, but nulls are set aside first; with them, pandas would round integers."""
+    kind = DataType.fromDDL(kind) if isinstance(kind, str) else kind
+    arrow_type = to_arrow_type(kind)
+
+    def apply(values: pa.Array) -> pa.Array:
+        present = values.drop_null()
+        results = rule(present.to_pandas()) if len(present) else []
+        if len(results) != len(present):
+            raise ValueError(f"the rule gave {len(results)} results for {len(present)} values")
+        missing = values.is_null().to_numpy(zero_copy_only=False)
+        places = pa.array(np.cumsum(~missing) - 1, mask=missing)
+        return pa.array(results, arrow_type, from_pandas=True).take(places)
+
+    return F.arrow_udf(apply, kind)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from repovitals.features import commits, metadata, names, trackers
@@ -13,14 +14,16 @@ from repovitals.features.table import compute_features, with_ratios
 from repovitals.functions.lists import QUOTED
 from repovitals.model import matrix
 from repovitals.operators.columns import map_column
-from repovitals.plans.feature_build import build_features
+from repovitals.plans.publishing import publish_features
 from repovitals.sources.inputs import Inputs
+from repovitals.sources.published import PublishedTable
 from repovitals.sources.storage import new_folder, store
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store all 32 features of every train and test repository."""
-    return build_features(Inputs(spark, folder), new_folder(spark, "feature-table"))
+    """Build and publish all 32 features of every train and test repository."""
+    table = PublishedTable(spark, new_folder(spark, "feature-table"))
+    return table.read(publish_features(Inputs(spark, folder), table).number)
 
 
 def file_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +42,9 @@ def commit_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 def commit_features(spark: SparkSession, folder: str) -> DataFrame:
     """Give each repository the ten commit measures of its full name, zero if it has none."""
     inputs = Inputs(spark, folder)
-    aggregates = commits.commit_aggregates(inputs["commits"])
-    features = commits.with_commit_measures(listed_repos(inputs), aggregates)
+    repos = listed_repos(inputs)
+    aggregates = commits.commit_aggregates(inputs["commits"], wanted=repos)
+    features = commits.with_commit_measures(repos, aggregates)
     return features.select(*KEY, "repo_url", *names.COMMIT_FEATURES)
 
 
@@ -84,16 +88,17 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_feature_column(spark: SparkSession, folder: str) -> DataFrame:
-    """Add a feature from a plain Python rule: each repository's largest file, -1 if unreadable."""
+    """Add a feature from a pandas rule: each repository's largest file, -1 if unreadable."""
     readable = re.compile(metadata.FILE_LIST.pattern)
     size_or_other_string = re.compile(rf"""(?:'size'|"size")\s*:\s*(-?\d+)|{QUOTED}""")
 
-    def largest_file(text: str) -> int:
-        if not readable.fullmatch(text):
-            return -1
-        return max((int(size) for size in size_or_other_string.findall(text) if size), default=0)
+    def largest_file(texts: pd.Series) -> pd.Series:
+        lists = texts[texts.str.fullmatch(readable)]
+        sizes = lists.str.findall(size_or_other_string).explode().dropna()
+        largest = sizes[sizes != ""].astype("int64").groupby(level=0).max()
+        return largest.reindex(lists.index, fill_value=0).reindex(texts.index, fill_value=-1)
 
     inputs = Inputs(spark, folder)
     meta = inputs["repo_meta"]
-    largest = map_column(meta, "files", "largest_file", largest_file, "bigint")
+    largest = map_column(meta, "files", "largest_file", largest_file, "bigint", vectorised=True)
     return listed_repos(inputs).join(largest, "repo_id", "left").select(*KEY, "largest_file")

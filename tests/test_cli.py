@@ -6,6 +6,7 @@ import pytest
 
 from repovitals import cli
 from repovitals.model.ensemble import Ensemble
+from repovitals.sources.published import PublishedTable
 from tests.samples import GOLDEN
 from tests.support import data_folder, write_export
 
@@ -50,6 +51,26 @@ def test_run_then_score_and_tune(spark, command, tmp_path):
     assert len(file.read_text().splitlines()) == scores.count() + 1
 
 
+def test_search_then_explain_publish_and_roll_back(spark, command, tmp_path):
+    source, work = f"--input {data_folder('sf0.001')}", f"--work {tmp_path}/work"
+    model = "--rounds 2 --folds 2 --partitions 1 --stop-tolerance 0.0"
+    assert "true" in command(f"search {source} {work} --output {tmp_path}/out {model} --trials 2")
+    assert "contributions" in command(f"query explain_predictions {work}")
+    table = PublishedTable(spark, f"{tmp_path}/table")
+    command(f"publish {source} {work} --output {table.folder}")
+    command(f"publish {source} {work} --output {table.folder} --models {tmp_path}/work/models")
+    assert "pred" in table.read().columns
+    command(f"rollback 1 --output {table.folder}")
+    assert table.numbers() == [1, 2, 3] and "pred" not in table.read().columns
+
+
+def test_a_log_is_loaded_from_one_file_in_parts(spark, command, tmp_path):
+    (tmp_path / "issues.csv").write_text('issue_id,repo_id,state,closed_at,body\n1,a,,,"\n"\n2,b,,,\n')
+    command(f"load issues --input {tmp_path} --format csv --output {tmp_path} --part-bytes 9")
+    loaded = spark.read.parquet(f"{tmp_path}/issue_log").select("issue_id", "start_byte")
+    assert sorted(loaded.collect()) == [(1, 38), (2, 48)]
+
+
 def test_merge_and_stream_share_their_input_layout(command, tmp_path):
     write_export(tmp_path / "commits.parquet" / "monday.parquet", "commits", GOLDEN["commits"])
     merge = f"merge --input {tmp_path} --output {tmp_path}/ledger --batch 1"

@@ -200,6 +200,20 @@ def test_map_column_skips_nulls_and_replaces_a_column(spark):
     assert_rows(mapped, [(2**60 + 1, [2**60 + 1, 2**60 + 2]), (None, None)])
 
 
+def test_a_vectorised_rule_is_called_once_per_batch_and_never_sees_null(spark):
+    def with_batch_size(values):
+        assert values.dtype == "int64"
+        return values * 2 + len(values)
+
+    rows = [(n, None if n % 2 or n >= 20 else 2**60 + n) for n in range(30)]
+    table = literal_table(spark, "id bigint, n bigint", rows).coalesce(1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        mapped = map_column(table, "n", "n", with_batch_size, "bigint", vectorised=True)
+        assert rows_of(mapped) == [(number, n and 2 * n + 5) for number, n in rows]
+    with pytest.raises(Exception, match="1 results for 10 values"):
+        map_column(table, "n", "out", lambda values: values[:1], "bigint", vectorised=True).collect()
+
+
 def test_zero_filled_leaves_nan_and_other_columns_alone(spark):
     table = literal_table(spark, "a double, b int", [(None, None), (math.nan, 1)])
     assert_rows(zero_filled(table, ["a"]), [(0.0, None), (math.nan, 1)])
