@@ -8,9 +8,20 @@ below zero. When the estimate does, the model is memorising its positives, and t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+
+from repovitals.llm import arrays
+
+# A row of a sparse matrix as a Spark column.
+ENTRIES = "array<struct<column: int, value: double>>"
 
 
 class SparseRows(NamedTuple):
@@ -21,6 +32,17 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def from_lists(cls, rows: pa.ListArray) -> SparseRows:
+        """The matrix of some lists of :data:`ENTRIES`."""
+        columns, values = (field.to_numpy() for field in rows.flatten().flatten())
+        return cls(len(rows), arrays.owners(np.diff(arrays.list_offsets(rows))), columns, values)
+
+    def to_lists(self) -> pa.ListArray:
+        """The reverse of :meth:`from_lists`, for entries that are in the order of their rows."""
+        offsets = np.searchsorted(self.rows, np.arange(self.size + 1))
+        return arrays.lists(arrays.records(column=self.columns, value=self.values), offsets)
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each row's score from 0 to 1, for one weight per column followed by the intercept."""
         margins = np.bincount(self.rows, self.values * weights[self.columns], self.size)
@@ -34,8 +56,23 @@ class SparseRows(NamedTuple):
         return scores.mean(), np.append(by_column, slopes.sum())
 
 
+class StoredRows(NamedTuple):
+    """A matrix of ``size`` rows on the cluster. Its ``entries`` leave out the empty rows."""
+
+    size: int
+    entries: DataFrame
+
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """As in :class:`SparseRows`, by one pass in which each task sums its own rows."""
+        sums = self.entries.mapInArrow(partial(_score_sums, weights), "sums array<double>")
+        total = sums.agg(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
+        empty = SparseRows(1, np.empty(0, int), np.empty(0, int), np.empty(0))
+        means = (total[1:] + (self.size - total[0]) * np.append(*empty.mean_score(weights))) / self.size
+        return means[0], means[1:]
+
+
 def risk_and_gradient(
-    positives: SparseRows, unlabelled: SparseRows, prior: float, weights: np.ndarray
+    positives: SparseRows, unlabelled: SparseRows | StoredRows, prior: float, weights: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The non-negative estimate of the error rate, and the direction that training opposes."""
     positive_score, positive_gradient = positives.mean_score(weights)
@@ -50,18 +87,31 @@ def risk_and_gradient(
 
 def fit_weights(
     positives: SparseRows,
-    unlabelled: SparseRows,
+    unlabelled: SparseRows | StoredRows,
     prior: float,
     start: np.ndarray,
     steps: int = 300,
-    rate: float = 0.05,
+    rate: float = 0.5,
     penalty: float = 0.03,
 ) -> np.ndarray:
-    """Minimise the risk by Adam. ``penalty`` pulls towards ``start``, less with more positives."""
+    """Minimise the risk over all rows by Adam, at a rate that falls evenly to nothing.
+
+    Each step takes one pass over the unlabelled rows, so there is little momentum to overshoot
+    with. ``penalty`` pulls towards ``start``, less with more positives.
+    """
     weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    for step in range(1, steps + 1):
+    for step, length in enumerate(np.linspace(rate, 0, steps, endpoint=False), start=1):
         gradient = risk_and_gradient(positives, unlabelled, prior, weights)[1]
         gradient += penalty / positives.size * (weights - start)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        mean, square = 0.5 * mean + 0.5 * gradient, 0.99 * square + 0.01 * gradient**2
+        weights -= length * mean / (1 - 0.5**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights
+
+
+def _score_sums(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row: the number of rows, the sum of their scores, and the gradient of that sum."""
+    sums = np.zeros(len(weights) + 2)
+    for batch in filter(len, batches):
+        score, gradient = SparseRows.from_lists(batch.column(0)).mean_score(weights)
+        sums += len(batch) * np.concatenate([[1, score], gradient])
+    yield pa.record_batch({"sums": [sums]})

@@ -20,7 +20,7 @@ from repovitals.llm.line_dedup import dedup_lines
 from repovitals.llm.near_dedup import near_duplicate_groups
 from repovitals.llm.pseudonyms import pseudonymise
 from repovitals.llm.token_counts import tokens_by_section
-from repovitals.llm.toxicity import ToxicityModel, score_toxicity
+from repovitals.llm.toxicity import ToxicityModel, Training, score_toxicity
 from repovitals.llm.warc import Archive
 from repovitals.sources.storage import new_folder
 
@@ -148,6 +148,9 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """A model that has seen neither the texts nor the labels of the documents that are held out."""
-    return ToxicityModel.from_labels(docs.where(~is_held_out()), labels.where(~is_held_out()))
+    seen = ~is_held_out()
+    return ToxicityModel.from_labels(docs.where(seen), labels.where(seen), training)

@@ -5,31 +5,31 @@ clean here: :mod:`~repovitals.llm.pu_learning` corrects for the toxic ones among
 
 Terms are words and their first four and six letters, which stand in for stems. Spark counts them
 over the whole corpus and keeps those that are significantly more common in toxic documents. NumPy
-then fits their weights on a bounded sample, and scoring is one pass without a shuffle.
+then fits their weights, with the unlabelled part of the risk summed over every document by the
+tasks. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repovitals.llm import arrays
 from repovitals.llm.columns import whole_text
-from repovitals.llm.pu_learning import SparseRows, fit_weights
+from repovitals.llm.pu_learning import ENTRIES, SparseRows, StoredRows, fit_weights
 from repovitals.llm.sampling import about, bounded_sample
 from repovitals.llm.words import Words, unicode_words
 from repovitals.sources.storage import scratch_table
 
 THRESHOLD = 0.3
 
-_TERM_LETTERS = (4, 6, 32)
+_STEM_LETTERS = (4, 6)
 # A term's rate is taken as if its text were this much longer, which calms it in short texts.
 _SMOOTHING_WORDS = 50
 # In choosing terms, one document speaks for this many occurrences at most.
@@ -40,19 +40,17 @@ _SLICE_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of a fit.
+    """How a model is fitted.
 
-    At most ``max_toxic`` confirmed and ``max_unlabelled`` other documents are sampled for the
-    weights. The ``max_candidates`` commonest terms of the toxic ones are counted in all documents,
-    and the model gets the best ``max_terms`` whose likelihood-ratio statistic reaches
-    ``min_evidence``.
+    At most ``max_toxic`` confirmed documents are sampled, and only what they hold is collected.
+    Every term of three or more of them is counted in all documents, and enters the model if its
+    likelihood-ratio statistic reaches ``min_evidence``. Each of the ``steps`` is one pass over the
+    rates of those terms in all unlabelled documents, a small part of the corpus's size.
     """
 
     max_toxic: int = 20_000
-    max_unlabelled: int = 50_000
-    max_candidates: int = 200_000
-    max_terms: int = 2_000
     min_evidence: float = 15.0
+    steps: int = 24
 
 
 @dataclass(frozen=True)
@@ -73,15 +71,19 @@ class ToxicityModel:
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"prior must be from 0 to 1, not {prior}")
-        toxic = scratch_table(_texts(about(toxic, F.xxhash64("doc_id"), training.max_toxic)))
-        terms, lifts = _telling_terms(toxic, _texts(unlabelled), training)
-        start = np.append(np.log(lifts), _START_INTERCEPT)
-        if not len(terms):
-            return cls([], start.tolist())
-        others = _texts(about(unlabelled, F.xxhash64("doc_id"), training.max_unlabelled))
-        positives = _collected_rates(toxic, terms, training.max_toxic)
-        mixed = _collected_rates(others, terms, training.max_unlabelled)
-        return cls(terms.to_pylist(), fit_weights(positives, mixed, prior, start).tolist())
+        toxic, unlabelled = _bounded(toxic, training.max_toxic), unlabelled.select(_text())
+        terms, lifts = _telling_terms(toxic, unlabelled, training)
+        start, size = np.append(np.log(lifts), _START_INTERCEPT), unlabelled.count()
+        if not len(terms) or not size:
+            return cls([], [_START_INTERCEPT])
+
+        rates = arrays.over_slices(lambda texts: _rates(texts, terms).to_lists(), _text(), ENTRIES)
+        positives = SparseRows.from_lists(toxic.select(rates).toArrow().column(0).combine_chunks())
+        mixed = unlabelled.select(rates.alias("rates")).where("size(rates) > 0").hint("rebalance")
+        mixed = StoredRows(size, scratch_table(mixed))
+        weights = fit_weights(positives, mixed, prior, start, training.steps)
+        # The last digits depend on the order in which tasks are summed.
+        return cls(terms.to_pylist(), weights.round(6).tolist())
 
     @classmethod
     def from_labels(
@@ -124,8 +126,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where("predicted = 0").select("row.*")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.xxhash64("doc_id").alias("order"), whole_text().alias("text"))
+def _text() -> Column:
+    return whole_text().alias("text")
+
+
+def _bounded(toxic: DataFrame, size: int) -> DataFrame:
+    """The stored texts of at most ``size`` documents. Repeated rows are one document."""
+    keyed = toxic.select(F.xxhash64("doc_id", whole_text()).alias("key"), _text())
+    sample = scratch_table(about(keyed, F.col("key"), size).dropDuplicates(["key"]))
+    keys = sample.select("key").orderBy("key").limit(size)
+    return sample.join(F.broadcast(keys), "key", "left_semi").select("text")
 
 
 def _telling_terms(
@@ -133,8 +143,7 @@ def _telling_terms(
 ) -> tuple[pa.Array, np.ndarray]:
     """The terms that mark toxic documents, and how many times more common each is in them."""
     every_term = scratch_table(_corpus_counts(toxic, None))
-    commonest = every_term.where("docs > 2").orderBy(F.desc("docs"), "term")
-    counts = commonest.limit(training.max_candidates).toArrow()
+    counts = every_term.where("docs > 2").toArrow().sort_by("term")
     candidates = counts["term"].combine_chunks().cast(pa.string())
     overall = _corpus_counts(unlabelled, candidates).toArrow()
     elsewhere = overall["uses"].take(pc.index_in(candidates, overall["term"])).fill_null(0)
@@ -151,9 +160,8 @@ def _significant(
     """Test each count among toxic documents against the Poisson mean that the corpus predicts."""
     lifts = in_toxic / expected
     evidence = np.where(lifts > 2, 2 * (in_toxic * np.log(lifts) - in_toxic + expected), 0)
-    best = np.argsort(-evidence, kind="stable")[: training.max_terms]
-    best = best[evidence[best] >= training.min_evidence]
-    return best, lifts[best]
+    chosen = np.flatnonzero(evidence >= training.min_evidence)
+    return chosen, lifts[chosen]
 
 
 def _corpus_counts(texts: DataFrame, terms: pa.Array | None) -> DataFrame:
@@ -185,8 +193,8 @@ def _term_counts(
 ) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The terms, all that occur unless given, and the text, term and count of each occurrence."""
     encoded = words.each_word().dictionary_encode()
-    spellings = [pc.utf8_slice_codeunits(encoded.dictionary, 0, n) for n in _TERM_LETTERS]
-    found = pa.concat_arrays(spellings).dictionary_encode()
+    stems = [pc.utf8_slice_codeunits(encoded.dictionary, 0, n) for n in _STEM_LETTERS]
+    found = pa.concat_arrays([*stems, encoded.dictionary]).dictionary_encode()
     numbers = found.indices.to_numpy()
     if terms is None:
         terms = found.dictionary
@@ -197,7 +205,7 @@ def _term_counts(
         numbers = renumbered[numbers]
 
     # A short word is spelled the same at several lengths, and counts once.
-    numbers = numbers.reshape(len(_TERM_LETTERS), -1).copy()
+    numbers = numbers.reshape(len(_STEM_LETTERS) + 1, -1).copy()
     numbers[1:][numbers[1:] == numbers[:-1]] = -1
     keys = arrays.owners(words.counts) << 32 | numbers[:, encoded.indices.to_numpy()]
     keys, counts = np.unique(keys[keys >= 0], return_counts=True)
@@ -210,18 +218,3 @@ def _rates(texts: pa.Array, terms: pa.Array) -> SparseRows:
     _, text, term, counts = _term_counts(words, terms)
     rates = np.sqrt(100 * counts / (words.counts[text] + _SMOOTHING_WORDS))
     return SparseRows(len(texts), text, term, rates)
-
-
-def _rate_lists(texts: pa.Array, terms: pa.Array) -> pa.Array:
-    rates = _rates(texts, terms)
-    offsets = np.searchsorted(rates.rows, np.arange(rates.size + 1))
-    return arrays.lists(arrays.records(term=rates.columns, rate=rates.values), offsets)
-
-
-def _collected_rates(texts: DataFrame, terms: pa.Array, limit: int) -> SparseRows:
-    kind = "array<struct<term: int, rate: double>>"
-    rates = arrays.over_slices(partial(_rate_lists, terms=terms), F.col("text"), kind)
-    sample = texts.select("order", rates.alias("rates")).orderBy("order", "rates").limit(limit)
-    rows = sample.toArrow()["rates"].combine_chunks()
-    term, rate = (field.to_numpy() for field in rows.flatten().flatten())
-    return SparseRows(len(rows), arrays.owners(np.diff(arrays.list_offsets(rows))), term, rate)

@@ -6,11 +6,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from repovitals.llm import queries
-from repovitals.llm.pu_learning import SparseRows, fit_weights, risk_and_gradient
+from repovitals.llm.pu_learning import SparseRows, StoredRows, fit_weights, risk_and_gradient
 from repovitals.llm.sampling import bounded_sample
 from repovitals.llm.toxicity import ToxicityModel, Training, drop_toxic, score_toxicity
 from repovitals.operators.columns import literal_table
@@ -42,6 +43,21 @@ def test_the_risk_estimates_the_error_on_both_classes():
     assert -intercept / slope == pytest.approx(1 + np.log(4) / 2, abs=0.15)
 
 
+def test_a_fit_over_stored_rows_equals_one_in_memory(spark):
+    def sparse(matrix):
+        return SparseRows(len(matrix), *np.nonzero(matrix), matrix[np.nonzero(matrix)])
+
+    chance, start = np.random.default_rng(1), np.array([1.0, 1.0, 1.0, -2.0])
+    positives, mixed = (chance.random((n, 3)) * (chance.random((n, 3)) < p) for n, p in ((50, 0.9), (900, 0.2)))
+    lists = sparse(mixed[mixed.any(axis=1)]).to_lists()
+    stored = StoredRows(len(mixed), spark.createDataFrame(pa.table({"rates": lists})).repartition(5))
+    scores = 1 / (1 + np.exp(-(mixed @ start[:3] + start[3])))
+    slopes = (scores * (1 - scores)) @ np.column_stack([mixed, np.ones(900)]) / 900
+    assert np.append(*stored.mean_score(start)) == pytest.approx([scores.mean(), *slopes])
+    fits = [fit_weights(sparse(positives), rows, 0.1, start, steps=5) for rows in (stored, sparse(mixed))]
+    assert fits[0] == pytest.approx(fits[1]) and fits[0] != pytest.approx(start)
+
+
 def test_a_negative_estimate_is_clipped_and_reverses_the_step():
     memorised = one_feature([9] * 10), one_feature([0] * 100), 0.3, np.array([1.0, -4.0])
     risk, gradient = risk_and_gradient(*memorised)
@@ -55,7 +71,7 @@ def test_unconfirmed_toxic_documents_and_new_word_forms_are_found(spark):
         insults = chance.choices(["grobnak", "Snarfle!", "zuggy"], k=3) if number % 8 == 0 else []
         texts.append(" ".join(chance.choices(vocabulary, k=80) + insults))
     docs = corpus(spark, enumerate(texts))
-    training = Training(max_toxic=30, max_unlabelled=600)
+    training = Training(max_toxic=30)
     model = ToxicityModel.fit(docs.where("doc_id % 24 = 0"), docs, 1 / 8, training)
     assert_rows(drop_toxic(docs, model), docs.where("doc_id % 8 != 0"))
     assert score_toxicity(corpus(spark, [(1, "GROBNAKS, snarfling")]), model).first().predicted
