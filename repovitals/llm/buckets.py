@@ -28,15 +28,29 @@ def compare_in_buckets(
     half that, and each two parts form a group of their own in some task. No pair is lost, but one
     may be met several times. Groups of a single row are skipped. ``rows`` is read twice.
     """
+    crowded = crowded_buckets(rows, weight, capacity)
+    return compare_in_parts(
+        rows, crowded, lambda group: compare(group) if len(group) > 1 else (), schema
+    )
+
+
+def crowded_buckets(rows: DataFrame, weight: Column, capacity: float) -> DataFrame | None:
+    """The ``parts`` of each ``bucket`` whose weight exceeds the capacity, if there is any."""
     parts = F.least(F.ceil(2 * F.sum(weight) / capacity), F.count("*")).alias("parts")
     crowded = rows.groupBy("bucket").agg(parts).where("parts > 2")
     crowded, found = counted_scratch_table(crowded, buckets="true")
-    if found["buckets"]:
+    return crowded if found["buckets"] else None
+
+
+def compare_in_parts(
+    rows: DataFrame, crowded: DataFrame | None, compare: Comparison, schema: str
+) -> DataFrame:
+    """Like :func:`compare_in_buckets` with the :func:`crowded_buckets` given, and on every group."""
+    if crowded is not None:
         rows = _in_pairs_of_parts(skew_join(rows, crowded, "bucket"))
 
     def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = (group for group in _whole_buckets(batches) if group.num_rows > 1)
-        return _gathered(result for group in groups for result in compare(group))
+        return _gathered(result for group in _whole_buckets(batches) for result in compare(group))
 
     ordered = rows.drop("member").repartition("bucket").sortWithinPartitions("bucket")
     return ordered.mapInArrow(compare_groups, schema)

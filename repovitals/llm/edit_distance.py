@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Hashable, Iterable, Sequence
 from itertools import compress, count
-from operator import eq, ne
+from operator import ne
 
 _BAND = 4096
+# Up to this many edits, following diagonals is faster than filling the whole table.
+_FEW_EDITS = 64
 
 
 def edit_similarity(a: Sequence[Hashable], b: Sequence[Hashable]) -> float:
@@ -18,11 +21,20 @@ def edit_similarity(a: Sequence[Hashable], b: Sequence[Hashable]) -> float:
 def is_similar(a: Sequence[Hashable], b: Sequence[Hashable], least: float) -> bool:
     """Whether the :func:`edit_similarity` reaches ``least``.
 
-    Replacing every item that differs in its place is one way to edit. Where that is good enough,
-    the best way need not be found.
+    The check ends as soon as more edits are needed than that allows. Each item that the other
+    sequence lacks takes one, which often settles it.
     """
-    longer = max(len(a), len(b), 1)
-    return sum(map(eq, a, b)) / longer >= least or edit_similarity(a, b) >= least
+    short, long = sorted((a, b), key=len)
+    size = len(long)
+    allowed = bisect_left(range(1, size + 1), True, key=lambda edits: (size - edits) / size < least)
+    needed = len(long) - min(len(short), sum(map(set(short).__contains__, long)))
+    if needed > allowed:
+        return False
+    # The fewer edits are to spare, the fewer diagonals have to be followed.
+    limits = sorted({min(limit, allowed, _FEW_EDITS) for limit in (needed + 2, allowed)})
+    if any(_is_within(short, long, limit) for limit in limits):
+        return True
+    return allowed > _FEW_EDITS and edit_distance(short, long) <= allowed
 
 
 def edit_distance(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
@@ -43,6 +55,26 @@ def edit_distance(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
     return len(a) + sum(steps)
 
 
+def _is_within(short: Sequence[Hashable], long: Sequence[Hashable], allowed: int) -> bool:
+    """Ukkonen's algorithm (1985): how far each diagonal of the table gets with each further edit."""
+    size, surplus = len(short), len(long) - len(short)
+    # Diagonals below the main one have negative numbers, and so lie at the end of the list.
+    furthest = [-1] + [-2] * (2 * allowed + 2)
+    for edits in range(allowed + 1):
+        spare = allowed - edits
+        shifts = range(max(-edits, surplus - spare), min(edits, surplus + spare) + 1)
+        lower = furthest[shifts.start - 1] if shifts else None
+        for shift in shifts:
+            at = max(furthest[shift] + 1, furthest[shift + 1] + 1, lower)
+            end = size if shift <= surplus else size + surplus - shift
+            while at < end and short[at] == long[at + shift]:
+                at += 1
+            if at >= end and shift == surplus:
+                return True
+            lower, furthest[shift] = furthest[shift], at if at < end else end
+    return False
+
+
 def _cross_band(band: Sequence[Hashable], b: Sequence[Hashable], above: list[int]) -> list[int]:
     places: dict[Hashable, int] = {}
     for place, item in enumerate(band):

@@ -1,17 +1,14 @@
 """Removal of lines that repeat across a corpus, exactly or with small changes.
 
-Every two lines that are similar enough end in one group, although few pairs are compared:
-
-1. Each line is normalised and reduced to a digest, and equal lines are merged.
-2. Pigeonhole blocks of words bring together all distinct lines that can be similar.
-3. Sizes and sketches rule out most of those pairs; the rest are checked for edit similarity.
+1. Each line is normalised, and equal lines are merged into their first occurrence.
+2. Each distinct line gets SimHash fingerprints, and lines are joined on their pigeonhole blocks.
+3. Inside each bucket, candidates are checked for edit similarity and linked.
 4. Of each connected group, the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -23,200 +20,66 @@ from pyspark.sql import functions as F
 
 from repovitals.functions.arrays import let
 from repovitals.llm import arrays
-from repovitals.llm.buckets import compare_in_buckets
-from repovitals.llm.columns import spare_name, whole_text
-from repovitals.llm.edit_distance import is_similar
-from repovitals.llm.pigeonhole import bucket_count, most_edits, shared_keys
-from repovitals.llm.words import Words, unicode_words
+from repovitals.llm.columns import spare_name, whole_text, with_fields
+from repovitals.llm.line_links import LineMatching, spanning_links
+from repovitals.llm.pigeonhole import fingerprints, word_codes
+from repovitals.llm.words import unicode_words
 from repovitals.operators.components import connected_components
-from repovitals.operators.skew import hot_keys, skew_join
 from repovitals.session import releasing_shuffles
-from repovitals.sources.storage import counted_scratch_table, scratch_table
-
-_SIGNATURES = "array<struct<line_no: int, digest: long, digest_end: long>>"
-_FORM = "struct<words: string, size: long, sketch: binary>"
-_SKETCH_BITS = 256
-
-
-@dataclass(frozen=True)
-class LineMatching:
-    """When two lines count as the same, and how much of the search one task takes on.
-
-    Lines are linked if at least ``min_similarity`` of the longer line's words need no edit.
-    ``bucket_size`` bounds the lines that a task compares at once and never changes the result.
-    """
+from repovitals.sources.storage import scratch_table, store, temporary_folder
 
-    min_similarity: float = 0.8
-    bucket_size: int = 1 << 15
+# Finds about 99% of the pairs at a similarity of just 0.8, in about twice the time.
+THOROUGH = LineMatching(blocks=(32, 32))
 
-    def __post_init__(self) -> None:
-        if not 0 <= self.min_similarity <= 1 or self.bucket_size < 1:
-            raise ValueError("min_similarity must be from 0 to 1 and bucket_size at least 1")
+_FORMS = "array<struct<line_no: int, digest: long, digest_end: long, words: binary>>"
+# Any character at which :func:`~repovitals.llm.words.unicode_words` does not split.
+_PART_OF_A_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\x{2000}-\x{203F}]"
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Remove all but one line of each connected group; add ``n_lines`` and ``n_lines_removed``.
 
-    Lines end at LF and are compared as lower-case words without punctuation. The one that stays
-    is the first in the document with the smallest id, and it stays as it was written. Lines
+    Lines end at LF and are compared whole, as lower-case words without punctuation. The one that
+    stays is the first in the document with the smallest id, and it stays as it was written. Lines
     without a word, such as blank ones, always stay. No row is dropped, even if it is left empty.
+    Equal lines are always found, similar ones as often as ``matching`` says, and no others.
 
     Null text stays null and has no lines, like the empty text. A row without an id takes no part
     and stays as it is. Rows with the same id and text are one document, and each gets its result;
-    different texts under one id are separate documents. ``docs`` is read three times.
-    """
-    with releasing_shuffles(docs.sparkSession):
-        removals = scratch_table(_by_document(_repeated_places(docs, matching)))
-    name = spare_name(docs, "removed")
-    removed = F.col(name)["line_nos"]
-
-    def without_removed(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
-
-    text = F.col("text").cast("string")
-    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    columns = {
-        "text": F.when(removed.isNull(), text).otherwise(let(_lines(), without_removed)),
-        "n_lines": F.when(text != "", breaks + 1).otherwise(0).cast("long"),
-        "n_lines_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
-    }
-    return _attach(docs, removals, name, "left").withColumns(columns).drop(name)
-
-
-def line_signatures(docs: DataFrame) -> DataFrame:
-    """The ``place`` and 128-bit hash (``digest``, ``digest_end``) of every line with a word."""
-    signatures = arrays.over_slices(_signatures, whole_text(), _SIGNATURES).alias("lines")
-    signed = docs.where("doc_id IS NOT NULL").select(*_document_key(), signatures)
-    lines = signed.select("doc_id", "text_hash", F.inline("lines"))
-    place = F.struct("doc_id", "text_hash", "line_no").alias("place")
-    return lines.select(place, "digest", "digest_end")
-
-
-def line_sketches(words: Words) -> np.ndarray:
-    """For each line, a row of unsigned numbers in which each of its words has flipped one bit."""
-    bits = (words.hashes() % _SKETCH_BITS).view(np.int64)
-    cells = arrays.owners(words.counts) * _SKETCH_BITS + bits
-    flips = np.bincount(cells, minlength=len(words.counts) * _SKETCH_BITS)
-    return np.packbits(flips & 1 == 1).view(np.uint64).reshape(-1, _SKETCH_BITS // 64)
-
-
-def may_be_similar(
-    sizes: np.ndarray, sketches: np.ndarray, a: np.ndarray, b: np.ndarray, least: float
-) -> np.ndarray:
-    """For lines at the positions ``a`` and ``b``, false only if they cannot be ``least`` similar.
-
-    Each surplus word takes an edit that flips one bit of the sketch; no edit flips more than two.
+    different texts under one id are separate documents. ``docs`` is read twice.
     """
-    edits, surplus = most_edits(np.maximum(sizes[a], sizes[b]), least), np.abs(sizes[a] - sizes[b])
-    possible = surplus <= edits
-    at = np.flatnonzero(possible)
-    flipped = np.bitwise_count(sketches.take(a[at], axis=0) ^ sketches.take(b[at], axis=0))
-    possible[at] = sum(flipped.T, surplus[at]) <= 2 * edits[at]
-    return possible
-
-
-def _repeated_places(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    lines = scratch_table(line_signatures(docs))
-    equal = ["digest", "digest_end"]
-    forms = lines.groupBy(equal).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    forms = scratch_table(forms)
-    exact = skew_join(lines, forms.where("copies > 1"), equal, "inner").where("place != first")
-
-    firsts = _fetch_lines(docs, _by_document(forms.select(F.col("first").alias("place"))))
-    suspects = scratch_table(_with_shared_keys(firsts, matching))
-    return exact.select("place").union(_groups(suspects, matching).select("node"))
-
-
-def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    def pick(lines: Column) -> Column:
-        def line_at(line_no: Column) -> Column:
-            return F.struct(line_no.alias("line_no"), F.get(lines, line_no).alias("line"))
-
-        return F.transform("wanted.line_nos", line_at)
-
-    found = _attach(docs.select("doc_id", "text"), wanted, "wanted", "inner")
-    lines = found.select("wanted.doc_id", "wanted.text_hash", F.inline(let(_lines(), pick)))
-    return lines.select(F.struct("doc_id", "text_hash", "line_no").alias("place"), "line")
-
-
-def _with_shared_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    lines = scratch_table(lines.withColumn("id", F.monotonically_increasing_id()))
-    shared = shared_keys(lines, matching.min_similarity)
-    keys = scratch_table(shared.groupBy("id").agg(F.collect_set("key").alias("keys")))
-    form = arrays.over_slices(_forms, F.col("line"), _FORM)
-    found = lines.join(keys.hint("shuffle_hash"), "id").withColumn("form", form)
-    return found.select("id", "place", "keys", "form.*")
+    spark = docs.sparkSession
+    with releasing_shuffles(spark), temporary_folder(spark, "lines") as folder:
+        lines = store(distinct_lines(docs, matching.blocks), folder, "distinct")
+        later = connected_components(spanning_links(lines, matching))
+        staying = lines.select("place").join(later, F.col("place") == F.col("node"), "left_anti")
+        by_document = staying.groupBy("place.doc_id", "place.text_hash")
+        staying = scratch_table(by_document.agg(F.collect_list("place.line_no").alias("line_nos")))
+
+    name = spare_name(docs, "staying")
+    doc_id, text_hash = _document_key()
+    same = (doc_id == F.col(name)["doc_id"]) & (text_hash == F.col(name)["text_hash"])
+    # A hash join spares sorting the texts.
+    joined = docs.join(staying.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left")
+    cleaned = let(F.split(whole_text(), "\n"), partial(_keeping, F.col(name)["line_nos"]))
+    return with_fields(joined, cleaned).drop(name)
 
 
-def _groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The connected components of all similar pairs, without listing the pairs within a crowd.
+def distinct_lines(docs: DataFrame, blocks: Sequence[int] = LineMatching.blocks) -> DataFrame:
+    """Each distinct line with a word: an ``id``, its first ``place``, and its SimHash ``prints``.
 
-    First each line tries one partner per key, which connects most near copies. Then all pairs are
-    tried whose lines are still in different groups.
+    Its ``size`` words are kept as ``words``, four bytes of hash each. Lines are told apart by a
+    128-bit digest. Store the result before using the ids.
     """
-    total = lines.agg(F.sum(F.size("keys"))).first()[0] or 0
-    buckets = bucket_count(lines, 2 * total // matching.bucket_size)
-    tried = _candidates(lines.withColumn("group", F.col("id")), buckets, matching, every=False)
-    tried = scratch_table(tried)
-    groups = connected_components(_verified_links(tried, lines, matching))
-
-    grouped = lines.join(groups.withColumnRenamed("node", "place"), "place", "left")
-    grouped = grouped.withColumn("group", F.xxhash64(F.coalesce("component", "place")))
-    rest = _candidates(grouped, buckets, matching, every=True).join(tried, ["a", "b"], "left_anti")
-    links, counted = counted_scratch_table(
-        _verified_links(scratch_table(rest), lines, matching), links="true"
-    )
-    return connected_components(links.union(groups)) if counted["links"] else groups
-
-
-def _candidates(lines: DataFrame, buckets: int, matching: LineMatching, every: bool) -> DataFrame:
-    entries = lines.select("id", "group", "size", "sketch", F.explode("keys").alias("key"))
-    entries = entries.withColumns({"bucket": F.col("key") % buckets, "member": F.col("id")})
-    pair_up = partial(_pair_up, least=matching.min_similarity, every=every)
-    pairs = compare_in_buckets(entries, F.lit(1), matching.bucket_size, pair_up, "a long, b long")
-    return pairs.distinct()
-
-
-def _pair_up(bucket: pa.RecordBatch, least: float, every: bool) -> Iterator[pa.RecordBatch]:
-    """Pair each line with the first or ``every`` possible match in earlier groups of its key."""
-    bucket = bucket.sort_by([("key", "ascending"), ("group", "ascending")])
-    ids, keys, groups, sizes = (bucket[name].to_numpy() for name in ("id", "key", "group", "size"))
-    sketches = arrays.bytes_of(bucket["sketch"])[0].view(np.uint64).reshape(len(ids), -1)
-
-    def run_starts(values: np.ndarray) -> np.ndarray:
-        return np.maximum.accumulate(np.arange(len(values)) * (values != np.roll(values, 1)))
-
-    own, other = np.arange(len(ids)), run_starts(keys)
-    stops = np.maximum(other, run_starts(groups))
-    goes_on = other < stops
-    while goes_on.any():
-        own, other = own[goes_on], other[goes_on]
-        if (found := may_be_similar(sizes, sketches, own, other, least)).any():
-            a, b = ids[own[found]], ids[other[found]]
-            yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-        other += 1
-        goes_on = (other < stops[own]) & (every | ~found)
-
-
-def _verified_links(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Of a stored table of pairs of ids, the places ``(a, b)`` of those that are similar."""
-
-    def judge(texts: pa.StructArray) -> pa.Array:
-        a, b = ((line.split(" ")[:-1] for line in side.to_pylist()) for side in texts.flatten())
-        return pa.array(map(partial(is_similar, least=matching.min_similarity), a, b), pa.bool_())
-
-    both = pairs
-    for end in ("a", "b"):
-        texts = lines.select("id", "place", "words").toDF(end, f"{end}_place", f"{end}_words")
-        both = skew_join(both, texts, end, "inner", hot_keys(pairs, end))
-    similar = arrays.over_slices(judge, F.struct("a_words", "b_words"), "boolean")
-    judged = both.select("a_place", "b_place", similar).toDF("a", "b", "similar")
-    return judged.where("similar").drop("similar")
-
-
-def _lines() -> Column:
-    return F.split(whole_text(), "\n")
+    forms = arrays.over_slices(_forms, whole_text(), _FORMS).alias("lines")
+    formed = docs.where("doc_id IS NOT NULL").select(*_document_key(), forms)
+    lines = formed.select("doc_id", "text_hash", F.inline("lines"))
+    first = F.min(F.struct("doc_id", "text_hash", "line_no")).alias("place")
+    distinct = lines.groupBy("digest", "digest_end").agg(first, F.first("words").alias("words"))
+    prints = arrays.over_slices(partial(_prints, blocks), F.col("words"), "binary")
+    printed = distinct.select("place", "words", prints.alias("prints"))
+    size = (F.length("words") / 4).cast("int")
+    return printed.withColumns({"id": F.monotonically_increasing_id(), "size": size})
 
 
 def _document_key() -> list[Column]:
@@ -225,35 +88,42 @@ def _document_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")]
 
 
-def _by_document(places: DataFrame) -> DataFrame:
-    line_nos = F.collect_set("place.line_no").alias("line_nos")
-    return places.groupBy("place.doc_id", "place.text_hash").agg(line_nos)
+def _keeping(staying: Column, lines: Column) -> Column:
+    """A text's result, from its lines and the numbers of those with a word that stay."""
+    text, numbers = F.col("text").cast("string"), F.sequence(F.lit(0), F.size(lines) - 1)
 
+    def goes(line_no: Column) -> Column:
+        return F.isnotnull("doc_id") & F.get(lines, line_no).rlike(_PART_OF_A_WORD)
 
-def _attach(docs: DataFrame, by_document: DataFrame, name: str, how: str) -> DataFrame:
-    """Join line numbers to their documents as the struct ``name``, without sorting the texts."""
-    doc_id, text_hash = _document_key()
-    same = (doc_id == F.col(name)["doc_id"]) & (text_hash == F.col(name)["text_hash"])
-    return docs.join(by_document.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, how)
+    def without(removed: Column) -> Column:
+        kept = F.transform(F.array_except(numbers, removed), lambda line_no: F.get(lines, line_no))
+        return F.struct(
+            F.when(F.size(removed) == 0, text).otherwise(F.array_join(kept, "\n")).alias("text"),
+            F.when(text != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+            F.size(removed).cast("long").alias("n_lines_removed"),
+        )
+
+    return let(F.filter(F.coalesce(F.array_except(numbers, staying), numbers), goes), without)
 
 
-def _signatures(texts: pa.Array) -> pa.Array:
+def _forms(texts: pa.Array) -> pa.Array:
     lines = pc.split_pattern(texts, "\n")
     first_lines, words = arrays.list_offsets(lines), unicode_words(lines.flatten())
     worded = np.flatnonzero(words.counts)
     offsets = np.searchsorted(worded, first_lines)
-    forms = words.each_text().take(worded).cast(pa.binary()).to_pylist()
+    forms = words.each_text().take(worded).cast(pa.binary()).to_numpy(zero_copy_only=False)
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, forms)), np.int64)
-    signatures = arrays.records(
+    hashes = word_codes(words).view(np.uint8)
+    described = arrays.records(
         line_no=(worded - np.repeat(first_lines[:-1], np.diff(offsets))).astype(np.int32),
         digest=digests[::2],
         digest_end=digests[1::2],
+        words=arrays.cut(hashes, 4 * arrays.offsets_of(words.counts[worded]), pa.binary()),
     )
-    return arrays.lists(signatures, offsets)
+    return arrays.lists(described, offsets)
 
 
-def _forms(lines: pa.Array) -> pa.Array:
-    words = unicode_words(lines)
-    offsets = np.arange(len(lines) + 1) * (_SKETCH_BITS // 8)
-    sketches = arrays.cut(line_sketches(words).ravel().view(np.uint8), offsets, pa.binary())
-    return arrays.records(words=words.each_text(), size=words.counts, sketch=sketches)
+def _prints(blocks: Sequence[int], words: pa.Array) -> pa.Array:
+    data, offsets = arrays.bytes_of(words)
+    prints = fingerprints(data.view(np.uint32), np.diff(offsets) // 4, blocks)
+    return arrays.cut(prints.ravel(), np.arange(len(words) + 1) * sum(blocks), pa.binary())

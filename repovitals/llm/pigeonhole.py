@@ -1,152 +1,267 @@
-"""Bringing similar lines together by the pigeonhole principle, without losing a pair.
+"""Finding close SimHash fingerprints by the pigeonhole principle.
 
-Take ``k + 1`` separate blocks of words from a line. An edit spoils one block at most, so any line
-within ``k`` edits holds one of them unchanged (Li, Deng, Wang and Feng, "Pass-Join", 2011). Every
-run of words as wide as a block gets a key, and similar lines meet under the key of such a block.
+A line has several independent fingerprints, each cut into blocks of eight bits. Two fingerprints
+that differ in fewer bits than they have blocks are sure to agree in a whole block, and nearly all
+that differ in twice as many bits do too. Lines are candidates if they agree in some block of every
+fingerprint and differ in few bits overall.
+
+So lines can be divided into buckets by each block of the first fingerprint, a crowded bucket again
+by each block of the second, and so on. How far that goes changes the work, never the candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+import math
+from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate, pairwise
+from typing import NamedTuple, Protocol
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from repovitals.llm import arrays
-from repovitals.llm.words import Words, unicode_words
-from repovitals.session import estimated_bytes, shuffle_partitions
-
-_WIDEST_BLOCK = 4
-# Keeps a product such as 5 * (1 - 0.8) from being rounded down to the wrong integer.
+from repovitals.llm.simhash import bit_distance
+from repovitals.llm.words import Words
+
+# From this many comparisons per line, dividing buckets is cheaper than going through them.
+CROWDED = 300
+
+_NEIGHBOURS = 3
+_STEPS_AT_ONCE = 8
+_AT_ONCE = 1 << 15
+# Picking out single lines costs about this many times more than sweeping over all of them.
+_PICKING_COST = 10
+_ENOUGH_WORDS = 30
+_DEVIATIONS = 3.5
+# Keeps a quotient such as 4 / 0.8 from being rounded down to the wrong integer.
 _SLACK = 1e-6
 
-_BUCKETS_PER_PARTITION = 4
-_STORED_BYTES_PER_SHARD = 1 << 20
-_TEXT_AT_ONCE = 4 << 20
-_CROWD = 32
-# The last bits of a key and of a line's id. Their first bits, shard and page, stand once in a row.
-_ENTRY = np.dtype([("key", "<u4"), ("id", "<u2")])
-_PACKED = "bucket long, shard long, page long, entries binary"
 
+class Groups(Protocol):
+    """A division of lines into groups, which is told of candidates in different groups."""
 
-def most_edits(longer: np.ndarray, least: float) -> np.ndarray:
-    """How many edits leave two lines ``least`` similar, by the number of words in the longer."""
-    return np.floor(longer * (1 - least) + _SLACK)
+    labels: np.ndarray
 
+    def offer(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Consider pairs of lines, and give those that belong together the same label."""
 
-def block_keys(words: Words, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The line and the unsigned key of each run of words. The last bit of a key marks a block.
-
-    Two different lines that are ``least`` similar have keys that agree in all other bits, and at
-    least one of the two is marked.
-    """
-    sizes = words.counts
-    if not least:
-        return np.arange(len(sizes)), np.ones(len(sizes), np.uint64)
-    longest_match = np.floor(sizes / least + _SLACK)
-    own, widest = _block_width(sizes, least), np.minimum(_block_width(longest_match, least), sizes)
-    editable = most_edits(longest_match, least) > 0
-    blocks = np.minimum(most_edits(sizes, least) + 1, sizes).astype(np.int64)
-
-    hashes = words.hashes()
-    runs, found = np.zeros(len(hashes) + 1, np.uint64), []
-    for width in range(1, _WIDEST_BLOCK + 1):
-        runs = runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[width - 1 :]
-        lines = np.flatnonzero(editable & (own <= width) & (width <= widest))
-        counts = sizes[lines] - width + 1
-        keys = runs[arrays.ranges(words.bounds[lines], counts)] << 1
-        marked = np.where(own[lines] == width, blocks[lines], 0)
-        keys[arrays.ranges(arrays.offsets_of(counts)[:-1], marked, width)] |= 1
-        found.append((np.repeat(lines, counts), keys))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def shared_keys(lines: DataFrame, least: float) -> DataFrame:
-    """For a stored table of ``(id, line)``, rows of ``(id, key)`` in which similar lines meet.
-
-    There is a key for about every word, so they travel packed. Only the few come back that are
-    repeated and stand for some line's block, or are too frequent to be gathered in one task.
-    """
-    shards = bucket_count(lines, estimated_bytes(lines) // _STORED_BYTES_PER_SHARD)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in pairwise(_run_bounds(batch["id"].to_numpy() >> 16)):
-                page = batch[start:stop]
-                sizes = pc.binary_length(page["line"]).to_numpy()
-                for chunk in arrays.chunks(sizes, _TEXT_AT_ONCE):
-                    yield from _deal(page[chunk], least, shards)
+def word_codes(words: Words) -> np.ndarray:
+    """An unsigned 32-bit hash of every word, which is odd if the word has more than three bytes."""
+    return words.hashes().astype(np.uint32) << 1 | (np.diff(words.edges) > 4)
 
-    packed = lines.select("id", "line").mapInArrow(pack, _PACKED)
-    return packed.groupBy("bucket").applyInArrow(_sift, "id long, key long")
 
+def voters(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the words that vote on a line's fingerprints, and how many each has.
 
-def bucket_count(rows: DataFrame, needed: int) -> int:
-    """At least ``needed`` buckets, and enough to fill the shuffle partitions evenly."""
-    return max(needed, _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    Each repeat of a word is hashed apart, so lines share as many voters as they share words. Short
+    words are in most lines and would crowd some buckets. They lose their vote one by one, in the
+    order of their hashes, as a line has more long words; a sudden switch would part similar lines.
+    """
+    is_long = words & 1 == 1
+    n_long = np.add.reduceat(is_long, arrays.offsets_of(sizes)[:-1], dtype=np.int64)
+    share = np.clip(1.5 - 1.5 * n_long / np.maximum(_ENOUGH_WORDS, sizes / 3), 0, 1)
+    votes = is_long | (words < (share * np.iinfo(np.uint32).max).astype(np.uint32).repeat(sizes))
+    entries = np.sort((arrays.owners(sizes) << 32 | words)[votes])
+    features = entries << 32
+    repeats = np.flatnonzero(entries[1:] == entries[:-1]) + 1
+    features[repeats] |= repeats - entries.searchsorted(entries[repeats])
+    return arrays.mixed(features.view(np.uint64)), np.bincount(entries >> 32)
+
+
+def fingerprints(words: np.ndarray, sizes: np.ndarray, blocks: Sequence[int]) -> np.ndarray:
+    """For lines of :func:`word_codes`, a row of bytes each: SimHashes of their :func:`voters`."""
+    hashes, counts = voters(words, sizes)
+    hashes, starts = np.append(hashes, np.uint64(0)), arrays.offsets_of(counts)
+    factors = arrays.mixed(np.arange(1, sum(blocks) // 8 + 1, dtype=np.uint64))[:, None] | 1
+    prints = np.empty((len(sizes), len(factors)), np.uint64)
+    heights = 1 << np.ceil(np.log2(counts)).astype(np.int64)
+    for height in arrays.distinct(heights):
+        alike, step = np.flatnonzero(heights == height), 2 * _AT_ONCE // height // len(factors) + 1
+        for lines in (alike[first : first + step] for first in range(0, len(alike), step)):
+            # A column per line, filled up with zeros, which stay zeros when they are hashed again.
+            rows = np.arange(height)[:, None]
+            votes = hashes[np.where(rows < counts[lines], starts[lines] + rows, -1)]
+            votes = votes[:, None] * factors
+            prints[lines] = _set_in_more_than(counts[lines] // 2, votes ^ votes >> 32).T
+    return prints.view(np.uint8)
+
+
+def levels_of(blocks: Sequence[int]) -> list[slice]:
+    """Where each fingerprint lies in a row of :func:`fingerprints`."""
+    return [slice(*ends) for ends in pairwise(accumulate(blocks, initial=0))]
+
+
+def first_path(equal: np.ndarray, levels: Sequence[slice]) -> np.ndarray | int:
+    """For each pair, the number of the first choice of one ``equal`` block from each level."""
+    path = 0
+    for blocks in levels:
+        path = path * (blocks.stop - blocks.start) + equal[:, blocks].argmax(axis=1)
+    return path
+
+
+def longest_match(sizes: np.ndarray, least: float) -> np.ndarray:
+    """The most words that a line may have to be ``least`` similar to one of each size."""
+    return np.minimum(sizes / least + _SLACK, np.iinfo(np.int32).max).astype(np.int64)
+
+
+def most_differing_bits(bits: int, least: float) -> int:
+    """How far apart fingerprints may be: as far as lines just ``least`` similar rarely are."""
+    share = math.acos(least) / math.pi
+    return math.ceil(bits * share + _DEVIATIONS * math.sqrt(bits * share * (1 - share)))
+
+
+class _Buckets(NamedTuple):
+    """Lines by ascending ``key``, each to be compared with the later ones up to its ``reach``.
+
+    The key orders them by bucket and then by size. They were divided by ``level`` fingerprints, and
+    the key's bits from ``shift`` up, added to ``path``, number the choice of blocks from those.
+    """
 
+    line: np.ndarray
+    key: np.ndarray
+    reach: np.ndarray
+    level: int = 0
+    path: int = 0
+    shift: int = 62
 
-def _block_width(sizes: np.ndarray, least: float) -> np.ndarray:
-    """A width at which a line has more blocks than edits. It never falls as lines get longer."""
-    return np.clip(np.floor(sizes / (sizes * (1 - least) + 1)), 1, _WIDEST_BLOCK)
 
+class CandidateSearch:
+    """A search among lines that already share a block of the first ``depth`` fingerprints.
 
-def _deal(lines: pa.RecordBatch, least: float, shards: int) -> Iterator[pa.RecordBatch]:
-    """Send each key to the bucket of its shard, but those frequent here to a bucket of their own.
+    Neighbours are tried first, which connects a crowd of near copies. The crowd is then compared
+    only with the other lines, so it takes time in proportion to its size.
+    """
 
-    A frequent key also goes twice, marked, to both places, so that all its holders pass the sieve.
+    def __init__(
+        self, prints: np.ndarray, sizes: np.ndarray, blocks: Sequence[int], depth: int, least: float
+    ) -> None:
+        self._prints, self._sizes = np.ascontiguousarray(prints).view(np.uint64), sizes
+        self._longest = longest_match(sizes, least)
+        self._levels = levels_of(blocks)[depth:]
+        self._limit = most_differing_bits(8 * sum(blocks), least)
+        # The last 128 bits rule out nearly all pairs before the others are looked at.
+        self._tails = np.ascontiguousarray(self._prints.T[-2:])
+        self._tail_limit = most_differing_bits(64 * len(self._tails), least)
+
+    def run(self, groups: Groups) -> None:
+        """Offer every pair of candidates whose lines are in different groups when its turn comes."""
+        lines = np.argsort(self._sizes)
+        reach = self._sizes[lines].searchsorted(self._longest[lines], "right") - 1
+        self._search(_Buckets(lines, np.arange(len(lines)), reach), groups)
+
+    def _search(self, buckets: _Buckets, groups: Groups) -> None:
+        line, key, reach = buckets[:3]
+        tails, step = self._tails.take(line, axis=1), 1
+        if (key[CROWDED:] <= reach[:-CROWDED]).any():
+            step = self._sweep(buckets, tails, range(1, _NEIGHBOURS + 1), groups)
+            runs = np.cumsum(np.diff(groups.labels[line], prepend=-1) != 0)
+            comparisons = runs[key.searchsorted(reach, "right") - 1] - runs
+            if comparisons.mean() > CROWDED and buckets.level < len(self._levels):
+                return self._divide(buckets, groups)
+        stop = step
+        while step == stop:
+            stop += _STEPS_AT_ONCE
+            step = self._sweep(buckets, tails, range(step, stop), groups)
+        self._finish(buckets, tails, step, groups)
+
+    def _sweep(self, buckets: _Buckets, tails: np.ndarray, steps: range, groups: Groups) -> int:
+        """Compare all lines with those some steps further on, while that concerns many of them.
+
+        Returns the first step that was not taken.
+        """
+        labels, found = groups.labels[buckets.line], []
+        for step in steps:
+            wanted = buckets.key[step:] <= buckets.reach[:-step]
+            wanted &= labels[step:] != labels[:-step]
+            if _PICKING_COST * np.count_nonzero(wanted) <= len(labels):
+                break
+            found.append(np.flatnonzero(wanted & self._are_close(tails[:, :-step], tails[:, step:])))
+        if found:
+            a = np.concatenate(found)
+            self._offer(buckets, a, a + steps.start + arrays.owners(list(map(len, found))), groups)
+        return steps.start + len(found)
+
+    def _finish(self, buckets: _Buckets, tails: np.ndarray, step: int, groups: Groups) -> None:
+        """Compare the few lines that reach ``step`` or further with all that is left for them."""
+        own = np.flatnonzero(buckets.key[step:] <= buckets.reach[:-step])
+        other, stops = own + step, buckets.key.searchsorted(buckets.reach[own], "right")
+        while len(own):
+            other = _past_own_group(groups.labels, buckets.line, own, other)
+            counts = np.clip(stops - other, 0, max(_AT_ONCE, len(buckets.line)) // len(own))
+            b = arrays.ranges(other, counts)
+            repeated = tails.take(own, axis=1).repeat(counts, axis=1)
+            close = np.flatnonzero(self._are_close(repeated, tails.take(b, axis=1)))
+            self._offer(buckets, own[counts.cumsum().searchsorted(close, "right")], b[close], groups)
+            goes_on = (other := other + counts) < stops
+            own, other, stops = own[goes_on], other[goes_on], stops[goes_on]
+
+    def _divide(self, buckets: _Buckets, groups: Groups) -> None:
+        """Search the parts into which each block of the next fingerprint divides some buckets."""
+        blocks, paths = self._levels[buckets.level], buckets.key >> buckets.shift
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(paths)) + 1, len(paths)]):
+            line, key, reach = (column[start:stop] for column in buckets[:3])
+            values = self._prints.view(np.uint8)[line, blocks].T
+            path = (buckets.path + int(paths[start])) * len(values)
+            # A new key is made of the block's number, its value, and the line's old position.
+            bits, step = len(line).bit_length(), max(1, _AT_ONCE // len(line))
+            positions = np.arange(len(line), dtype=np.int32 if bits < 23 else np.int64)
+            widths = (key.searchsorted(reach, "right") - 1 - positions).astype(positions.dtype)
+            for first in range(0, len(values), step):
+                keys = values[first : first + step].astype(positions.dtype, order="C")
+                keys |= np.arange(len(keys), dtype=keys.dtype)[:, None] << 8
+                keys = np.sort(keys << bits | positions).ravel()
+                old = (keys & (1 << bits) - 1).astype(np.intp)
+                numbering = buckets.level + 1, path + first, bits + 8
+                self._search(_Buckets(line[old], keys, keys + widths[old], *numbering), groups)
+
+    def _are_close(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return reduce(np.add, map(bit_distance, a, b)) <= self._tail_limit
+
+    def _offer(self, buckets: _Buckets, a: np.ndarray, b: np.ndarray, groups: Groups) -> None:
+        """Pass on the candidates among some pairs, each only from the first bucket it shares."""
+        paths = buckets.path + (buckets.key[a] >> buckets.shift)
+        a, b = buckets.line[a], buckets.line[b]
+        differences = self._prints.take(a, axis=0) ^ self._prints.take(b, axis=0)
+        at = np.flatnonzero(np.bitwise_count(differences).sum(axis=1) <= self._limit)
+        if not len(at):
+            return
+        a, b, equal = a[at], b[at], differences[at].view(np.uint8) == 0
+        wanted = groups.labels[a] != groups.labels[b]
+        wanted &= first_path(equal, self._levels[: buckets.level]) == paths[at]
+        for blocks in self._levels[buckets.level :]:
+            wanted &= equal[:, blocks].any(axis=1)
+        if wanted.any():
+            groups.offer(a[wanted], b[wanted])
+
+
+def _past_own_group(
+    labels: np.ndarray, lines: np.ndarray, own: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """Move each position ``other`` in ``lines`` past the group of ``own``, if many are in it."""
+    together = labels[lines[own]] == labels[lines[other]]
+    if _PICKING_COST * together.sum() > len(own):
+        run_ends = np.flatnonzero(np.diff(labels[lines], append=-1) != 0) + 1
+        other[together] = run_ends[run_ends.searchsorted(other[together], "right")]
+    return other
+
+
+def _set_in_more_than(limits: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """For each column, the bits that are set in more rows than its limit. Rows are a power of 2.
+
+    The upper half of the rows is added to the lower again and again, for all 64 bits at once:
+    ``digits[k]`` holds binary digit ``k`` of every count.
     """
-    owners, keys = block_keys(unicode_words(lines["line"]), least)
-    if not len(keys):
-        return
-    ids, plain = lines["id"].to_numpy()[owners], keys >> 1
-    ordered = np.sort(plain)
-    crowded = _among(plain, ordered[_CROWD:][ordered[_CROWD:] == ordered[:-_CROWD]])
-    if crowded.any():
-        at = np.flatnonzero(crowded)
-        heralds = np.repeat(at[np.unique(plain[at], return_index=True)[1]], 2)
-        aside = ~int(ids[0])
-        yield _pack(ids[at], keys[at], shards, aside)
-        yield from (_pack(ids[heralds], keys[heralds] | 1, shards, to) for to in (aside, None))
-        ids, keys = ids[~crowded], keys[~crowded]
-    if len(keys):
-        yield _pack(ids, keys, shards)
-
-
-def _pack(
-    ids: np.ndarray, keys: np.ndarray, shards: int, bucket: int | None = None
-) -> pa.RecordBatch:
-    shard = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    entries = np.empty(len(keys), _ENTRY)
-    entries["key"], entries["id"] = keys.astype(np.uint32)[order], ids.astype(np.uint16)[order]
-    bounds = _run_bounds(shard[order])
-    shard = shard[order[bounds[:-1]]].astype(np.int64)
-    columns = {
-        "bucket": shard if bucket is None else np.full(len(shard), bucket),
-        "shard": shard,
-        "page": np.full(len(shard), ids[0] >> 16),
-        "entries": arrays.cut(entries.view(np.uint8), bounds * _ENTRY.itemsize, pa.binary()),
-    }
-    return pa.record_batch(columns)
-
-
-def _sift(bucket: pa.Table) -> pa.Table:
-    data, offsets = arrays.bytes_of(bucket["entries"].combine_chunks())
-    entries, rows = data.view(_ENTRY), arrays.owners(np.diff(offsets) // _ENTRY.itemsize)
-    keys = bucket["shard"].to_numpy()[rows] << 32 | entries["key"]
-    ordered = np.sort(keys)
-    at = np.flatnonzero(_among(keys | 1, ordered[1:][ordered[1:] == ordered[:-1] | 1]))
-    ids = bucket["page"].to_numpy()[rows[at]] << 16 | entries["id"][at]
-    return pa.table({"id": ids, "key": keys[at] >> 1})
-
-
-def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
-
-
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
+    digits = [votes]
+    while half := len(digits[0]) // 2:
+        a, b = digits[0][:half], digits[0][half:]
+        sums, carry = [a ^ b], a & b
+        for digit in digits[1:]:
+            a, b = digit[:half], digit[half:]
+            sums.append((either := a ^ b) ^ carry)
+            carry = a & b | either & carry
+        digits = [*sums, carry]
+    more = np.uint64(0)
+    for place, (digit,) in enumerate(digits):
+        more = np.where(limits >> place & 1, more & digit, more | digit)
+    return more

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from repovitals.llm import edit_distance, queries
+from repovitals.llm import edit_distance, line_links, pigeonhole, queries
+from repovitals.llm.arrays import mixed
 from repovitals.llm.buckets import compare_in_buckets
-from repovitals.llm.line_dedup import LineMatching, dedup_lines, line_sketches, may_be_similar
-from repovitals.llm.pigeonhole import block_keys
-from repovitals.llm.words import unicode_words
+from repovitals.llm.line_dedup import THOROUGH, LineMatching, dedup_lines, distinct_lines
+from repovitals.llm.line_links import SimilarLines, Suspects, spanning_links
+from repovitals.llm.pigeonhole import CandidateSearch, fingerprints, most_differing_bits
+from repovitals.llm.simhash import majority_bits
+from repovitals.sources.storage import scratch_table
 from tests.llm.support import (
     clashes_are_kept,
     corpus,
@@ -29,6 +32,9 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows, data_folder, rows_of
 
+# Fingerprints so long that missing a pair is too rare to matter in a test of something else.
+EXHAUSTIVE = LineMatching(blocks=(64, 64))
+
 
 def plain_edit_distance(a, b):
     row = range(len(b) + 1)
@@ -39,9 +45,40 @@ def plain_edit_distance(a, b):
     return row[-1]
 
 
-def pass_the_sketch(lines, a, b, least=LineMatching.min_similarity):
-    words = unicode_words(pa.array(map(" ".join, lines)))
-    return may_be_similar(words.counts, line_sketches(words), np.array(a), np.array(b), least)
+def prints_of(lines, blocks=LineMatching.blocks):
+    """The fingerprints of a matrix with the hashes of a line's long words in each row."""
+    sizes = np.full(len(lines), lines.shape[1])
+    return fingerprints(lines.ravel().astype(np.uint32) | 1, sizes, blocks)
+
+
+def with_replaced_words(chance, lines, count):
+    edited = lines.copy()
+    places = chance.random(lines.shape).argsort(axis=1)[:, :count]
+    np.put_along_axis(edited, places, chance.integers(1 << 32, size=places.shape), axis=1)
+    return edited
+
+
+def exactly_staying(forms):
+    """The first of each group of distinct lines at a similarity of 0.8, by a search without loss.
+
+    Such lines share a run of three words, or of two if the longer one has fewer than 15.
+    """
+    holders, roots = defaultdict(list), list(range(len(forms)))
+
+    def root(n):
+        return n if roots[n] == n else root(roots[n])
+
+    for n, words in enumerate(forms):
+        widths = (2, 3) if len(words) < 15 else (3,)
+        runs = {words[at : at + width] for width in widths for at in range(len(words) - width + 1)}
+        for other in {other for run in runs for other in holders[run]}:
+            shorter, longer = sorted((len(words), len(forms[other])))
+            if shorter / longer >= 0.8 and edit_distance.is_similar(words, forms[other], 0.8):
+                low, high = sorted((root(n), root(other)))
+                roots[high] = low
+        for run in runs:
+            holders[run].append(n)
+    return {words for n, words in enumerate(forms) if roots[n] == n}
 
 
 def staying(spark, lines, matching=LineMatching()):
@@ -60,28 +97,83 @@ def test_edit_distance_in_bands_of_any_height(a, b, band):
         assert edit_distance.edit_distance(a, b) == plain_edit_distance(a, b)
 
 
-def test_lines_share_a_block_and_pass_the_sketch_at_exactly_their_similarity():
-    chance = random.Random(3)
-    for _ in range(3000):
-        a = random_words(chance, chance.randint(1, 45))
-        b = list(a)
-        for _ in range(chance.randint(1, 12)):
-            at = chance.randint(0, len(b))
-            b[at : at + chance.randint(0, 1)] = random_words(chance, chance.randint(0, 1))
-        if b and a != b:
-            longer = max(len(a), len(b))
-            least = (longer - plain_edit_distance(a, b)) / longer
-            lines, keys = block_keys(unicode_words(pa.array(map(" ".join, (a, b)))), least)
-            assert set(keys[lines == 0] | 1) & set(keys[lines == 1] | 1) & set(keys)
-            assert pass_the_sketch([a, b], [0], [1], least).all()
-
-
-def test_the_sketch_passes_all_small_changes_and_no_unrelated_line():
-    chance, at = random.Random(4), np.arange(1000)
-    lines = [random_words(chance, 50) for _ in at]
-    lines += [["other", *words[1:]] for words in lines]
-    assert pass_the_sketch(lines, at, at + 1000).all()
-    assert not pass_the_sketch(lines, at, np.roll(at, 1)).any()
+@pytest.mark.parametrize(
+    ("matching", "replaced", "least", "most"),
+    [
+        (LineMatching(), 10, 0.9, 1),
+        (LineMatching(), 5, 0.985, 1),
+        (THOROUGH, 10, 0.985, 1),
+        (THOROUGH, 50, 0, 0),
+    ],
+)
+def test_the_share_of_pairs_that_become_candidates(matching, replaced, least, most):
+    chance, found = np.random.default_rng(3), 0
+    lines = chance.integers(1 << 32, size=(3000, 50))
+    edited = with_replaced_words(chance, lines, replaced)
+    both = (prints_of(some, matching.blocks) for some in (lines, edited))
+    for pair in np.stack(list(both), axis=1):
+        suspects = Suspects(2, np.not_equal)
+        CandidateSearch(pair, np.array([50, 50]), matching.blocks, 0, 0.8).run(suspects)
+        found += not suspects.labels.any()
+    assert least <= found / len(lines) <= most
+
+
+@pytest.mark.parametrize("crowded", [2, 40, 10_000])
+def test_dividing_buckets_further_never_changes_the_candidates(monkeypatch, crowded):
+    chance, blocks = np.random.default_rng(4), (8, 16, 8)
+    originals = chance.integers(1 << 32, size=(6, 30)).repeat(50, axis=0)
+    prints = prints_of(with_replaced_words(chance, originals, 4), blocks)
+    sizes = chance.integers(20, 30, 300)
+
+    def are_candidates(a, b):
+        bits = np.bitwise_count(prints[a] ^ prints[b])
+        close = all(bits[-n:].sum() <= most_differing_bits(8 * n, 0.8) for n in (16, len(bits)))
+        alike = min(sizes[[a, b]]) / max(sizes[[a, b]]) >= 0.8
+        return close and alike and all(0 in part for part in np.split(bits, [8, 24]))
+
+    class Recording:
+        labels, pairs = np.arange(300), set()
+
+        def offer(self, a, b):
+            self.pairs.update(zip(np.minimum(a, b), np.maximum(a, b)))
+
+    monkeypatch.setattr(pigeonhole, "CROWDED", crowded)
+    CandidateSearch(prints, sizes, blocks, 0, 0.8).run(Recording())
+    assert Recording.pairs == {pair for pair in combinations(range(300), 2) if are_candidates(*pair)}
+    assert len(Recording.pairs) > 300
+
+
+def test_twice_the_crowd_takes_about_twice_the_edit_checks():
+    def checks(count):
+        class Counting(SimilarLines):
+            checked = 0
+
+            def offer(self, a, b):
+                self.checked += len(a)
+                super().offer(a, b)
+
+        chance = np.random.default_rng(5)
+        original = chance.integers(1 << 32, size=(1, 20))
+        lines = with_replaced_words(chance, original.repeat(count, axis=0), 2)
+        groups = Counting(lines.ravel(), sizes := np.full(count, 20), 0.8)
+        CandidateSearch(prints_of(lines), sizes, LineMatching.blocks, 0, 0.8).run(groups)
+        assert not groups.labels.any()
+        return groups.checked
+
+    assert checks(40_000) < 2.2 * checks(20_000) < 200_000
+
+
+def test_twice_the_crowd_gives_about_twice_the_links(spark):
+    def links(count):
+        chance = random.Random(11)
+        words, texts = random_words(chance, 20), []
+        for _ in range(count):
+            changed = dict(zip(chance.sample(range(20), 2), random_words(chance, 2)))
+            texts.append(" ".join(changed.get(at, word) for at, word in enumerate(words)))
+        lines = scratch_table(distinct_lines(corpus(spark, enumerate(texts))))
+        return spanning_links(lines, LineMatching()).count()
+
+    assert 2000 < links(2000) < 2.3 * links(1000)
 
 
 def test_lines_of_any_length_go_at_the_threshold_and_stay_below_it(spark):
@@ -94,14 +186,14 @@ def test_lines_of_any_length_go_at_the_threshold_and_stay_below_it(spark):
             originals.append(short if kind == "inserted" else words)
             near.append({"replaced": changed, "deleted": short, "inserted": words}[kind])
             far.append([word + "1" * (at <= size // 5) for at, word in enumerate(words)])
-    assert staying(spark, originals + far + near) == set(range(len(originals + far)))
+    assert staying(spark, originals + far + near, EXHAUSTIVE) == set(range(len(originals + far)))
 
 
 def test_a_match_is_found_behind_a_crowd_that_only_looks_alike(spark):
     chance = random.Random(8)
     opening, rest = random_words(chance, 4), random_words(chance, 16)
     lines = [opening + chance.sample(rest, 16) for _ in range(120)]
-    # Only the opening, which all lines have, survives as a block.
+    # All these lines have the same fingerprints, and just one is similar to the next.
     lines.append([word + "0" * (at in (4, 8, 12, 16)) for at, word in enumerate(lines[77])])
     assert staying(spark, lines) == set(range(120))
 
@@ -126,7 +218,7 @@ def test_one_line_of_each_connected_group_stays(spark, matching):
         for _ in range(20):
             words[chance.randrange(60)] = random_words(chance, 1)[0]
             lines.append(" ".join(words))
-        # The same words in another order have the same sketch, but fail the edit check.
+        # The same words in another order have the same fingerprints, but fail the edit check.
         lines += [" ".join(sorted(words)), ", ".join(words).upper()]
     chance.shuffle(lines)
     forms = list(map(words_of, lines))
@@ -166,13 +258,24 @@ def test_odd_rows(spark):
     assert all(map(clashes_are_kept, cleaned))
 
 
+def test_a_corpus_too_large_for_one_fingerprints_buckets_gives_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(line_links, "_PRINTS_PER_LINE", 1)
+    monkeypatch.setattr(line_links, "_PATHS_PER_SHUFFLE", 64)
+    chance = random.Random(12)
+    lines = [random_words(chance, 20) for _ in range(300)]
+    lines += [["other", "words", *words[2:]] for words in lines]
+    roomy, tight = (staying(spark, lines, LineMatching(0.8, size, (8, 8))) for size in (1000, 4))
+    assert roomy == tight and 300 <= len(tight) < 360
+
+
 def test_an_empty_corpus(spark):
     assert dedup_lines(corpus(spark, [])).collect() == []
 
 
-def test_the_query_leaves_no_line_twice_and_nearly_every_line_once(spark):
+def test_the_query_removes_nearly_all_that_an_exact_search_would_and_nothing_else(spark):
     def forms(docs):
-        lines = (line for (text,) in rows_of(docs.select("text")) for line in text.split("\n"))
+        texts = (text for _, text in sorted(rows_of(docs.select("doc_id", "text"))))
+        lines = (line for text in texts for line in text.split("\n"))
         return Counter(filter(None, map(words_of, lines)))
 
     folder = data_folder("sf0.01")
@@ -180,8 +283,32 @@ def test_the_query_leaves_no_line_twice_and_nearly_every_line_once(spark):
     after = forms(queries.deduplicated_lines(spark, folder))
     assert set(after.values()) == {1} and set(after) < set(before)
     assert len(after) > 0.95 * len(before)
+    wanted = exactly_staying(list(before))
+    assert wanted <= set(after)
+    assert len(before) - len(after) >= 0.95 * (len(before) - len(wanted)) > 100
 
 
-@given(st.text("ab", max_size=8), st.text("ab", max_size=8), st.sampled_from([0, 0.5, 0.8, 1]))
-def test_the_shortcut_for_similar_lines_changes_no_verdict(a, b, least):
-    assert edit_distance.is_similar(a, b, least) == (edit_distance.edit_similarity(a, b) >= least)
+@settings(max_examples=1000)
+@given(
+    st.text("abc", max_size=12),
+    st.text("abc", max_size=12),
+    st.sampled_from([0, 0.3, 0.5, 0.8, 1]),
+    st.sampled_from([1, 64]),
+)
+def test_the_shortcuts_for_similar_lines_change_no_verdict(a, b, least, few_edits):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(edit_distance, "_FEW_EDITS", few_edits)
+        verdict = edit_distance.is_similar(a, b, least)
+        assert verdict == (edit_distance.edit_similarity(a, b) >= least)
+
+
+def test_fingerprints_are_the_simhashes_of_the_words_that_vote():
+    chance, sizes = np.random.default_rng(6), np.array([1, 2, 3, 10, 30, 64, 65, 700])
+    short_word = np.array([8, 8], np.uint32)
+    lines = [(chance.integers(99, size=size, dtype=np.uint32) | 1, short_word) for size in sizes]
+    words = np.concatenate([part for line in lines for part in line])
+    hashes, counts = pigeonhole.voters(words, sizes + 2)
+    assert list(counts) == [3, 4, 5, 12, 30, 64, 65, 700] and len(set(hashes[-700:])) == 700
+    found = fingerprints(words, sizes + 2, (8, 8)).view(np.int64)
+    for column, factor in zip(found.T, mixed(np.array([1, 2], np.uint64)) | 1):
+        assert list(column) == list(majority_bits(hashes * factor ^ hashes * factor >> 32, counts))
