@@ -43,6 +43,7 @@ def replace_matches(
     judge: Callable[[Column, Column, Column], Column],
     label: str,
     telltale: str = "",
+    divide: Callable[[Column], Column] | None = None,
 ) -> Column:
     """Replace those matches of a pattern that ``judge(match, text before, text after)`` picks.
 
@@ -50,7 +51,8 @@ def replace_matches(
     null to leave the match alone, and a field named ``label``. The result is a struct of the new
     ``text``, ``n_candidates``, ``n_findings`` and the ``findings``: for each replaced match its
     label and its characters ``[start, end)`` in the old text. ``telltale`` is a cheaper pattern
-    that every match contains; texts without it are not searched.
+    that every match contains; texts without it are not searched. ``divide`` may cut a match into
+    consecutive pieces, which then count as matches of their own.
     """
 
     def assemble(matches: Column, gaps: Column, verdicts: Column) -> Column:
@@ -76,7 +78,17 @@ def replace_matches(
 
     def with_matches(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.split(text, pattern)).otherwise(F.array(text))
-        return let(gaps, partial(with_gaps, matches))
+        if divide is None:
+            return let(gaps, partial(with_gaps, matches))
+        return let(F.transform(matches, divide), partial(with_pieces, gaps))
+
+    def with_pieces(gaps: Column, pieces: Column) -> Column:
+        def widened(gap: Column, following: Column) -> Column:
+            within = F.coalesce(F.array_size(following), F.lit(1)) - 1
+            return F.concat(F.array(gap), F.array_repeat(F.lit(""), within))
+
+        gaps = F.flatten(F.zip_with(gaps, pieces, widened))
+        return let(F.flatten(pieces), lambda matches: let(gaps, partial(with_gaps, matches)))
 
     searched = F.when(text.rlike(telltale), text).otherwise("") if telltale else text
     return let(F.regexp_extract_all(searched, F.lit(pattern), 0), with_matches)

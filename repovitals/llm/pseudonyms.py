@@ -5,24 +5,25 @@ each valid value to another valid value of the same format. Equal values get equ
 every document and every run with that key, however they are spaced, so they can still be counted
 and joined. No table of values is kept and nothing is shuffled.
 
-========= ============================= ==========================================
+========= ============================= ============================================
 Kind      Valid if                      What stays
-========= ============================= ==========================================
+========= ============================= ============================================
 email     it has a local part and host  the domain, punctuation, character classes
 iban      its remainder modulo 97 is 1  the country, letters and spacing
-date      a real day from 1900 to 2099  the notation
+date      a real day from 1900 to 2099  the notation, and whether the day exceeds 12
 ssn       no part is a reserved number  the hyphens
 ipv4      no number exceeds 255         the length of each number
 phone     it has 8 to 15 digits         the country code and punctuation
 card      the Luhn checksum holds       the first digit and spacing
-========= ============================= ==========================================
+========= ============================= ============================================
 """
 
 from __future__ import annotations
 
 import string
+from calendar import isleap, monthrange
 from collections.abc import Callable, Sequence
-from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,16 +40,82 @@ _LOWER_CASE = (
     "αβγδεζηθικλμνξοπρστυφχψω",
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
 )
-_ALPHABETS = (string.digits, *_LOWER_CASE, *map(str.upper, _LOWER_CASE))
+# The first and last letter of scripts without case: Hebrew, Arabic (in two runs), Devanagari, Thai,
+# Hiragana, Katakana, Chinese characters and Hangul.
+_CASELESS = (
+    (0x05D0, 0x05EA),
+    (0x0621, 0x063A),
+    (0x0641, 0x064A),
+    (0x0905, 0x0939),
+    (0x0E01, 0x0E2E),
+    (0x3041, 0x3096),
+    (0x30A1, 0x30FA),
+    (0x4E00, 0x9FA5),
+    (0xAC00, 0xD7A3),
+)
+_ALPHABETS = (
+    string.digits,
+    *_LOWER_CASE,
+    *map(str.upper, _LOWER_CASE),
+    *("".join(map(chr, range(first, last + 1))) for first, last in _CASELESS),
+)
 
-# The days from 1900 to 2099 number 17 times 4297, so two digits in those radices name each once.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
-_DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
+# Days are permuted within two classes: those that are a date too with day and month swapped, and
+# the others. So a date with slashes stays valid in just the readings in which it was valid before.
+# A class is made of some years times some days, written as month * 100 + day. It is numbered by two
+# digits in the given radices, which leaves one number over at most.
+_YEARS = list(range(1900, 2100))
+_YEARLY = [100 * month + day + 1 for month in range(1, 13) for day in range(monthrange(1, month)[1])]
+_DAY_CLASSES = {
+    (160, 180): [(_YEARS, [day for day in _YEARLY if day % 100 <= 12])],
+    (177, 250): [
+        (_YEARS, [day for day in _YEARLY if day % 100 > 12]),
+        (list(filter(isleap, _YEARS)), [229]),
+    ],
+}
+# A date is in the first notation whose pattern it begins with.
+_NOTATIONS = {
+    "yyyy-MM-dd": r"\d{4}",
+    "dd.MM.yyyy": r"\d\d\.\d\d",
+    "d.M.yyyy": r"\d+\.",
+    "dd/MM/yyyy": r"(?:1[3-9]|[23]\d)/\d\d",
+    "d/M/yyyy": r"(?:1[3-9]|[23]\d)/",
+    "MM/dd/yyyy": r"\d\d/\d\d",
+    "M/d/yyyy": r"\d+/",
+    "d MMMM yyyy": r"\d",
+    "MMMM d, yyyy": "",
+}
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 # Calling codes of one and two digits; all others have three.
 _COUNTRY_CODE = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Calling codes by the number of digits that follow them, where that is fixed.
+_PHONE_LENGTHS = {
+    8: "45 47 65 852",
+    9: "27 31 33 34 40 41 48 56 61 351 380 420 421",
+    10: "1 7 30 44 52 57 90 91",
+}
+# How the numbers of the large card networks begin.
+_ISSUERS = "^(?:2[2-7]|[3-6])"
+# Countries by the length of their account numbers, as the IBAN registry gives it.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
 
 
 def pseudonymise(docs: DataFrame, key: str, kinds: Sequence[str] | None = None) -> DataFrame:
@@ -67,8 +134,8 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Sequence[str] | None = None)
 def restore(docs: DataFrame, key: str, kinds: Sequence[str] | None = None) -> DataFrame:
     """Undo :func:`pseudonymise`.
 
-    Dates with slashes are read month first where that is possible, so one that was written day
-    first may not come back.
+    Three things may not come back: a date's lack of leading zeros, a letter of an address that is
+    in none of the known alphabets, and a card number right after another group of four digits.
     """
     return _permuted(docs, Feistel(key, reverse=True), kinds)
 
@@ -89,13 +156,13 @@ def _permuted(docs: DataFrame, cipher: Feistel, kinds: Sequence[str] | None) ->
         return F.coalesce(*(verdict(name, kind) for name, kind in chosen.items()))
 
     pattern = "|".join(kind.pattern for kind in chosen.values())
-    replaced = replace_matches(whole_text(), pattern, judge, "kind", telltale=r"[\d@]")
+    replaced = replace_matches(whole_text(), pattern, judge, "kind", r"[\d@]", _around_cards)
     return with_rewritten_text(docs, replaced)
 
 
 def _email(cipher: Feistel, value: Column) -> Column:
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    return F.concat(_scrambled(cipher, local, F.lower(domain)), F.lit("@"), domain)
+    return F.concat(_scrambled(cipher, local, F.lower(domain), _ALPHABETS), F.lit("@"), domain)
 
 
 def _iban(cipher: Feistel, value: Column) -> Column:
@@ -115,19 +182,47 @@ def _iban(cipher: Feistel, value: Column) -> Column:
 
 
 def _date(cipher: Feistel, value: Column) -> Column:
+    def moved(day: Column) -> Column:
+        return F.coalesce(*(_moved_day(cipher, day, *each) for each in _DAY_CLASSES.items()))
+
     def in_notation(notation: Column) -> Column:
-        day = F.datediff(F.call_function("try_to_date", value, notation), F.lit(_FIRST_DAY))
-        high, low = _DAY_RADICES
-        digits = F.array(F.floor(day / low), day % low)
-        permuted = cipher.permute(digits, F.lit([high, low]), F.lit("date"))
-        new_day = F.date_add(F.lit(_FIRST_DAY), let(permuted, lambda d: d[0] * low + d[1]).cast("int"))
-        written = F.call_function("date_format", new_day, notation)
-        return F.when(day.between(0, high * low - 1), written)
-
-    fitting = (F.when(F.try_to_date(value, name).isNotNull(), name) for name in _DATE_FORMATS)
+        day = F.call_function("try_to_date", value, notation)
+        return F.call_function("date_format", let(day, moved), notation)
+
+    fitting = (F.when(value.rlike(f"^{start}"), name) for name, start in _NOTATIONS.items())
     return let(F.coalesce(*fitting), in_notation)
 
 
+def _moved_day(
+    cipher: Feistel, day: Column, radices: tuple[int, int], grids: list[tuple[list[int], list[int]]]
+) -> Column:
+    """The pseudonym of a day within one class, or null if it is not of that class."""
+    *firsts, size = accumulate((len(years) * len(days) for years, days in grids), initial=0)
+
+    def number_in(first: int, years: list[int], days: list[int]) -> Column:
+        year_no = F.array_position(_numbers(years), F.year(day)) - 1
+        day_no = F.array_position(_numbers(days), 100 * F.month(day) + F.day(day)) - 1
+        return F.when((year_no >= 0) & (day_no >= 0), first + year_no * len(days) + day_no)
+
+    def day_in(first: int, years: list[int], days: list[int], number: Column) -> Column:
+        year = F.get(_numbers(years), F.floor((number - first) / len(days)).cast("int"))
+        code = F.get(_numbers(days), ((number - first) % len(days)).cast("int"))
+        return F.make_date(year, (code / 100).cast("int"), code % 100)
+
+    def walk(number: Column, step: Column) -> Column:
+        """Permute once, and a second time from the number that is left over."""
+        digits = F.array(F.floor(number / radices[1]), number % radices[1])
+        permuted = cipher.permute(digits, _numbers(radices), F.lit("date"))
+        further = let(permuted, lambda digits: digits[0] * radices[1] + digits[1])
+        return F.when(number.isNotNull() & (step == 1) | (number == size), further).otherwise(number)
+
+    def as_day(number: Column) -> Column:
+        return F.coalesce(*(day_in(first, *grid, number) for first, grid in zip(firsts, grids)))
+
+    start = F.coalesce(*(number_in(first, *grid) for first, grid in zip(firsts, grids)))
+    return F.aggregate(_numbers([1, 2]), start, walk, as_day)
+
+
 def _ssn(cipher: Feistel, value: Column) -> Column:
     def written(digits: Column) -> Column:
         new_area = digits[0] + 1 + (digits[0] >= 665).cast("int")
@@ -159,29 +254,74 @@ def _phone(cipher: Feistel, value: Column) -> Column:
 
 
 def _card(cipher: Feistel, value: Column) -> Column:
-    def signed(payload: Column) -> Column:
-        def weighted(digit: Column, at: Column) -> Column:
-            return F.when(at % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
-
-        from_right = F.split(F.reverse(payload), "").cast("array<int>")
-        total = F.aggregate(F.transform(from_right, weighted), F.lit(0), lambda a, b: a + b)
-        return F.concat(payload, F.pmod(-total, 10).cast("string"))
-
     digits = _digits(value)
     network, account = F.substring(digits, 1, 1), F.substr(digits, F.lit(2), F.length(digits) - 2)
+
+    def signed(payload: Column) -> Column:
+        check = F.pmod(-_luhn_sum(F.concat(payload, F.lit("0"))), 10)
+        return F.concat(payload, check.cast("string"))
+
     permuted = let(F.concat(network, _scrambled(cipher, account, network)), signed)
-    return F.when(signed(F.concat(network, account)) == digits, _with_digits(value, permuted))
+    valid = (F.length(digits) <= 19) & (_luhn_sum(digits) % 10 == 0)
+    return F.when(valid, _with_digits(value, permuted))
+
+
+def _luhn_sum(digits: Column) -> Column:
+    def weighted(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
+    from_right = F.split(F.reverse(digits), "").cast("array<int>")
+    return F.aggregate(F.transform(from_right, weighted), F.lit(0), lambda a, b: a + b)
 
-def _scrambled(cipher: Feistel, text: Column, tweak: Column) -> Column:
-    """Permute a text among those with the same alphabet at each position."""
+
+def _around_cards(match: Column) -> Column:
+    """Cut a run of over four groups of digits into its card numbers and what lies around them.
+
+    From the left, every group that begins like a card and is not yet taken is tried as its start.
+    """
+
+    def pieces(tokens: Column) -> Column:
+        def joined(start: Column, stop: Column) -> Column:
+            count = F.coalesce(stop, F.size(tokens)) - start
+            return F.array_join(F.slice(tokens, start + 1, count), "")
+
+        def starts_card(at: Column) -> Column:
+            card = joined(at, at + 7)
+            return card.rlike(_ISSUERS) & (_luhn_sum(_digits(card)) % 10 == 0)
+
+        def taking(cuts: Column, at: Column) -> Column:
+            is_free = at >= F.element_at(cuts, -1)
+            return F.when(is_free, F.concat(cuts, F.array(at, at + 7))).otherwise(cuts)
+
+        def between(cuts: Column) -> Column:
+            return F.transform(cuts, lambda cut, n: joined(cut, F.get(cuts, n + 1)))
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(tokens) - 7, F.lit(2)), starts_card)
+        return F.array_remove(F.aggregate(starts, F.array(F.lit(0)), taking, between), "")
+
+    divided = let(F.regexp_extract_all(match, F.lit(r"\d{4}|."), 0), pieces)
+    return F.when(match.rlike(r"^\d{4}(?:[ -]\d{4}){4}"), divided).otherwise(F.array(match))
+
+
+def _scrambled(
+    cipher: Feistel, text: Column, tweak: Column, known: Sequence[str] = (string.digits,)
+) -> Column:
+    """Permute a text among those with the same alphabet at each position.
+
+    Punctuation stays. A letter of no ``known`` alphabet is first folded onto one from a to z.
+    """
 
     def alphabet_of(sign: Column) -> Column:
-        holding = F.filter(F.lit(list(_ALPHABETS)), lambda alphabet: alphabet.contains(sign))
-        return F.coalesce(F.get(holding, 0), sign)
+        punctuation = F.when(F.lit(string.punctuation).contains(sign), sign)
+        holding = (F.when(F.lit(alphabet).contains(sign), alphabet) for alphabet in known)
+        return F.coalesce(punctuation, *holding, F.lit(string.ascii_lowercase))
+
+    def digit(alphabet: Column, sign: Column) -> Column:
+        place = F.when(alphabet.contains(sign), F.instr(alphabet, sign) - 1)
+        return place.otherwise(F.ascii(sign) % 26)
 
     def scramble(alphabets: Column) -> Column:
-        digits = F.zip_with(alphabets, signs, lambda alphabet, sign: F.instr(alphabet, sign) - 1)
+        digits = F.zip_with(alphabets, signs, digit)
         permuted = cipher.permute(digits, F.transform(alphabets, F.length), tweak)
         picked = F.zip_with(alphabets, permuted, lambda a, d: F.substring(a, d.cast("int") + 1, 1))
         return F.array_join(picked, "")
@@ -190,6 +330,10 @@ def _scrambled(cipher: Feistel, text: Column, tweak: Column) -> Column:
     return let(F.transform(signs, alphabet_of), scramble)
 
 
+def _numbers(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
@@ -203,6 +347,11 @@ def _number(*patterns: str) -> str:
     return r"(?=[\d+(A-Z])(?<!\w|\d\.)(?:" + "|".join(patterns) + r")(?:(?=T\d\d:)|(?!\w|\.\d))"
 
 
+def _by_length(pattern: str, table: dict[int, str], fixed: int = 0) -> list[str]:
+    """A pattern for each length of a table, filled with its prefixes and its further characters."""
+    return [pattern % (names.replace(" ", "|"), length - fixed) for length, names in table.items()]
+
+
 class Kind(NamedTuple):
     """What some personal data looks like, and its pseudonym, which is null if it is not valid."""
 
@@ -215,11 +364,20 @@ KINDS = {
         r"(?<![\p{L}\d])[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
         _email,
     ),
-    "iban": Kind(_number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?"), _iban),
+    "iban": Kind(
+        r"(?=[A-Z]{2}\d\d)"
+        + _number(
+            *_by_length(r"(?:%s)\d\d(?: ?[A-Z\d]){%d}", _IBAN_LENGTHS, fixed=4),
+            r"[A-Z]{2}\d\d[A-Z\d]{11,30}",
+            r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?",
+        ),
+        _iban,
+    ),
     "date": Kind(
         _number(
             r"\d{4}-\d\d-\d\d",
-            r"\d\d[./]\d\d[./]\d{4}",
+            r"\d\d?\.\d\d?\.\d{4}",
+            r"\d\d?/\d\d?/\d{4}",
             _MONTH + r" [1-9]\d?, \d{4}",
             r"[1-9]\d? " + _MONTH + r" \d{4}",
         ),
@@ -230,10 +388,20 @@ KINDS = {
     "phone": Kind(
         _number(
             r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
-            r"\+1 \d{3} \d{3} \d{4}",
-            r"\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,12}",
+            r"\d{3} \d{3} \d{4}(?!(?: \d{4}){3})",
+            *_by_length(r"\+(?:%s)(?:[ -]?\d){%d}", _PHONE_LENGTHS),
+            # Once a number is long enough, a short group after a long one is no part of it.
+            r"\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,8}"
+            r"(?:(?!(?<=\d{4}) \d\d?\b)[ -]?\d){0,4}",
         ),
         _phone,
     ),
-    "card": Kind(_number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"), _card),
+    "card": Kind(
+        _number(
+            r"\d{13,19}",
+            r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?!\w|\.\d|-\d\d-))*+",
+            r"\d{4}[ -]\d{6}[ -]\d{5}",
+        ),
+        _card,
+    ),
 }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from repovitals.llm import queries
 from repovitals.llm.feistel import Feistel
 from repovitals.llm.pseudonyms import pseudonymise, restore
+from tests.llm import plain_pseudonyms
 from tests.llm.support import clashes_are_kept, corpus, records, with_clashes
 from tests.support import data_folder, final_plan, rows_of
 
@@ -106,6 +107,42 @@ def test_different_values_never_share_a_pseudonym(spark):
     assert replaced(spark, [new], operator=restore, kinds=kinds) == [text]
 
 
+def test_a_neighbouring_number_neither_hides_a_value_nor_changes_its_pseudonym(spark):
+    card, other_card = "4111 1111 1111 1111", "5500-0000-0000-0004"
+    cases = [
+        ("{} 100 EUR", "BE68 5390 0754 7034"),
+        ("{} 2024", "ES9121000418450200051332"),
+        ("2024 {}", card),
+        ("7001 {} 1226 123", card),
+        ("4025 {}", card),
+        ("{} {}", card, other_card),
+        ("{} {}", card, "2020-02-29"),
+        ("300 200 {}", card),
+        ("{} 24 hours", "+44 20 7946 0958"),
+        ("{} 24 hours", "+49 30 9018 2000"),
+        ("call {} now", "202 555 0143"),
+        ("born {}", "3/7/1985"),
+        ("to {}", "田中@example.org"),
+        ("to {}", "ნინო@example.org"),
+    ]
+    values = [value for _, *some in cases for value in some]
+    new = replaced(spark, values + [form.format(*some) for form, *some in cases])
+    alone = dict(zip(values, new))
+    assert all(value != pseudonym for value, pseudonym in alone.items())
+    assert new[len(values) :] == [form.format(*map(alone.get, some)) for form, *some in cases]
+    assert re.fullmatch("[一-龥]{2}@example.org", alone["田中@example.org"])
+    # Here the first four groups pass the checksum too. Only the card's last group is left to see.
+    assert "4111 1111" not in replaced(spark, [f"4024 {card}"], kinds=["card"])[0]
+
+
+@pytest.mark.parametrize("notation", ["%d/%m/%Y", "%m/%d/%Y"])
+def test_dates_with_slashes_stay_valid_and_apart_in_either_reading(spark, notation):
+    text = " ".join(format(date(1950, 1, 1) + timedelta(n), notation) for n in range(18_262))
+    (new,) = replaced(spark, [text], kinds=["date"])
+    assert len(set(new.split())) == 18_262 and all(map(is_date(notation), new.split()))
+    assert replaced(spark, [new], operator=restore, kinds=["date"]) == [text]
+
+
 def test_odd_rows(spark):
     long_text = "a" * 300_000 + " " + "1" * 300_000 + " filler" * 50_000 + " 192.0.2.17"
     rows = [(1, None), (2, ""), (3, LOOK_ALIKES), (None, "192.0.2.17"), (None, "192.0.2.17")]
@@ -135,4 +172,5 @@ def test_the_query_replaces_personal_data_and_nothing_else(spark):
         values = [value for value in personal.findall(old) if not value.isdigit() or is_card(value)]
         assert row["n_findings"] == len(values) and not any(v in row["text"] for v in values)
         assert personal.sub("", row["text"]) == personal.sub("", old)
+        assert row["text"] == plain_pseudonyms.pseudonymised(old, queries.DEMONSTRATION_KEY)
     assert not texts
