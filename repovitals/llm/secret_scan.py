@@ -100,7 +100,11 @@ class SecretForest:
 
 
 def common_words(docs: DataFrame, size: int = 2000) -> list[str]:
-    """The ``size`` commonest words of 3 to 12 ASCII letters in a whole corpus, as a dictionary."""
+    """The ``size`` commonest words of 3 to 12 ASCII letters in a whole corpus, as a dictionary.
+
+    It serves one feature: how much of a candidate is made of ordinary words. A much larger one
+    would hold so many short words that they cover random tokens too. Ties go by the alphabet.
+    """
     pattern = F.lit("(?<![A-Za-z0-9])[A-Za-z]{%d,%d}+(?![A-Za-z0-9])" % _WORD_LETTERS)
     words = docs.select(F.explode(F.regexp_extract_all(whole_text(), pattern, 0)).alias("word"))
     counts = words.groupBy(F.lower("word").alias("word")).count()
@@ -111,7 +115,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """One row per candidate, with the other columns of its document but without ``text``.
 
     Adds ``candidate``, the text just ``before`` and ``after`` it, and ``path``, a copy of the named
-    column or else empty.
+    column or else empty. A null path is empty, a null or empty text gives no row, and a repeated
+    row gives its candidates again.
     """
 
     def in_context(gaps: Column) -> Column:

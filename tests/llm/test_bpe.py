@@ -59,6 +59,14 @@ def test_decoding_split_characters_and_bad_ids(spark, tokenizer, encoding):
     ]
 
 
+def test_decoding_long_and_repeated_lists_beside_clashing_columns(spark, tokenizer, encoding):
+    lists = [encoding.encode_ordinary("a語 ") * 300_000] * 2
+    rows = with_clashes(literal_table(spark, "token_ids array<int>", zip(lists)), "decoded", "text")
+    decoded = records(bpe.decode(rows, tokenizer))
+    assert [row["text"] for row in decoded] == ["a語 " * 300_000] * 2
+    assert all(map(clashes_are_kept, decoded))
+
+
 def test_the_query_on_generated_documents(spark, encoding):
     folder, wanted = data_folder("sf0.01"), []
     for doc_id, text, *_ in rows_of(queries.read_table(spark, folder, "documents")):

@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from repovitals.llm import secret_scan
+from repovitals.llm import queries, secret_scan
 from repovitals.llm.secret_scan import (
     REDACTED,
     SecretForest,
@@ -23,8 +23,9 @@ from repovitals.llm.secret_scan import (
 )
 from repovitals.model.trees import read_trees
 from repovitals.operators.columns import literal_table
+from tests.llm import plain_secret_scan
 from tests.llm.support import clashes_are_kept, corpus, records, with_clashes
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, data_folder, final_plan, rows_of
 
 DICTIONARY = "account manager factory request handler default service provider".split()
 
@@ -59,6 +60,19 @@ def test_held_out_secrets_are_redacted_and_look_alikes_stay(spark, forest):
         assert row["text"] == (row["old"].replace(*spans, REDACTED) if spans else row["old"])
 
 
+def test_the_scan_agrees_with_one_in_plain_python(spark, forest):
+    docs = queries.read_table(spark, data_folder("sf0.01"), "documents").select("text", "source")
+    docs = docs.union(reviewed_lines(spark, 2).select("text", "file"))
+    docs = docs.withColumn("old", F.col("text"))
+    rows = records(scan_secrets(docs, forest, "source"))
+    assert 100 < sum(row["n_findings"] for row in rows) < sum(row["n_candidates"] for row in rows)
+    for row in rows:
+        scored = list(plain_secret_scan.scored_spans(row["old"], row["source"], forest))
+        found = [(finding["start"], finding["end"], finding["score"]) for finding in row["findings"]]
+        assert_rows(found, [span for span in scored if span[2] >= 0.5])
+        assert row["n_candidates"] == len(scored)
+
+
 def test_trees_as_sql_give_the_forests_own_probabilities(spark):
     rows = spark.range(500).selectExpr(
         "array(hash(id) / 1e9, id % 7) AS x", "double(pmod(hash(id, 1), 9) < id % 7) AS label"
@@ -79,6 +93,15 @@ def test_candidates_come_with_their_surroundings(spark):
     ]
 
 
+def test_candidates_of_odd_rows(spark):
+    line = "key = " + "Zx9" * 8
+    rows = [(1, None), (2, ""), (None, line), (None, line), (3, "filler " * 200_000 + line)]
+    docs = with_clashes(corpus(spark, rows), "candidate", "before").withColumn("path", F.lit(None))
+    found = records(find_candidates(docs, "path"))
+    assert [(row["candidate"], row["path"]) for row in found] == [("Zx9" * 8, "")] * 3
+    assert all(map(clashes_are_kept, found)) and find_candidates(corpus(spark, [])).collect() == []
+
+
 def test_the_dictionary_and_its_coverage(spark):
     docs = corpus(spark, [(1, "The cat; the Cats, THE cat of x9cat"), (2, None)])
     assert common_words(docs, 2) == ["the", "cat"]

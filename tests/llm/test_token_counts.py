@@ -56,6 +56,15 @@ def test_the_rule_decides_on_a_token_that_two_fields_share(spark, tokenizer, rul
     assert counts_of(empty) == [("title", 1), ("body", 0)]
 
 
+def test_fields_of_odd_rows(spark, tokenizer):
+    rows = literal_table(spark, "title string, body string", [("a", "word " * 300_000)] * 2)
+    rows = with_clashes(rows, "n_tokens", "sections", "text")
+    counted = records(tokens_by_field(rows, tokenizer, ["title", "body"]))
+    assert list(map(counts_of, counted)) == [[("title", 2), ("body", 300_001)]] * 2
+    assert all(clashes_are_kept(row) and row["text"] == "text" for row in counted)
+    assert tokens_by_field(rows.limit(0), tokenizer, ["title", "body"]).collect() == []
+
+
 def test_odd_rows(spark, tokenizer):
     rows = [(1, None), (2, ""), (None, "a b\nc"), (None, "a b\nc"), (3, "a line\n" * 50_000)]
     docs = with_clashes(corpus(spark, rows), "n_tokens", "sections")
