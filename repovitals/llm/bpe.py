@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from functools import cached_property
 from itertools import pairwise
@@ -67,6 +68,11 @@ class ByteBPE:
         library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(library.to_str())
 
+    @property
+    def digest(self) -> str:
+        """A digest of the vocabulary, for telling whether stored ids were made with it."""
+        return hashlib.sha256(self._definition.encode()).hexdigest()
+
     @cached_property
     def library(self) -> tokenizers.Tokenizer:
         """The underlying tokenizer."""

@@ -17,7 +17,7 @@ from repovitals.llm.simhash import majority_bits
 from repovitals.llm.vantage import SHARD_SIZE, spanning_links
 from repovitals.operators.components import connected_components
 from repovitals.operators.skew import skew_join
-from repovitals.sources.storage import scratch_table
+from repovitals.sources.storage import counted_scratch_table, scratch_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -82,6 +82,20 @@ def drop_near_duplicates(
     return docs.join(duplicates, F.col("doc_id") == F.col(name), "left_anti")
 
 
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that agree in id and text, null or not. Only shared ids are shuffled."""
+    name = spare_name(docs, "shared")
+    shared = docs.groupBy(F.col("doc_id").alias(name)).count().where("count > 1").select(name)
+    shared, found = counted_scratch_table(shared, ids="true")
+    if not found["ids"]:
+        return docs
+    same = F.col("doc_id").eqNullSafe(F.col(name))
+    sharing = docs.join(shared, same, "left_semi")
+    packed = sharing.select("doc_id", "text", F.struct("*").alias("row"))
+    once = packed.dropDuplicates(["doc_id", "text"]).select("row.*")
+    return docs.join(shared, same, "left_anti").union(once)
+
+
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
     hashes = [_shingle_hashes(text, width) for text in texts.cast(pa.binary()).to_pylist()]
     return pa.array(majority_bits(np.concatenate(hashes), np.array(list(map(len, hashes)))))

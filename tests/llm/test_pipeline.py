@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
+from pathlib import Path
 
 import corpus_pipeline
+from repovitals.llm.bpe import DEFAULT_RANKS
 from repovitals.operators.columns import literal_table
 from repovitals.sources.storage import scratch_table
 from tests.llm.support import clashes_are_kept, corpus, random_words, records, with_clashes
@@ -24,7 +27,9 @@ def write_tables(spark, folder, texts, toxic, passages):
     return tables["documents"].dtypes
 
 
-def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, encoding, tmp_path):
+def test_each_stage_takes_effect_and_is_reused_while_nothing_changes(
+    spark, encoding, tmp_path, monkeypatch
+):
     chance = random.Random(9)
     texts = {n: " ".join(random_words(chance, 60)) for n in range(100)}
     passage = " ".join(random_words(chance, 15))
@@ -49,7 +54,7 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, encoding, t
     assert kept[1]["text"] == texts[1] and kept[2]["text"] == texts[2].split("\n")[0]
     assert (kept[2]["n_chars"], kept[101]["text"]) == (len(kept[2]["text"]), "")
 
-    assert len(result) == len(kept) + 1
+    assert len(result) == len(kept) - 1 and {row["doc_id"] for row in result} == set(kept) - {101}
     for row in result:
         assert row["token_ids"] == encoding.encode_ordinary(kept[row["doc_id"]]["text"])
         assert row["round_trip"] and row["n_tokens"] == len(row["token_ids"])
@@ -58,6 +63,17 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, encoding, t
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").count() == len(result)
     assert set((tmp_path / "work").rglob("*")) == written
 
+    def rerun_stages():
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+        return sorted(path.name for path in (tmp_path / "work").glob("_replaced/*/*"))
+
+    other_ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    (tmp_path / DEFAULT_RANKS).symlink_to(other_ranks)
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert rerun_stages() == ["byte_bpe"]
+    monkeypatch.setattr(corpus_pipeline, "WINDOW_WORDS", 8)
+    assert rerun_stages() == ["byte_bpe", "byte_bpe", "decontamination"]
+
 
 def test_no_line_of_a_near_copy_passes_the_dedup_stages(spark):
     chance, originals, copies = random.Random(10), {}, {}
