@@ -67,7 +67,8 @@ class StoredRows(NamedTuple):
         sums = self.entries.mapInArrow(partial(_score_sums, weights), "sums array<double>")
         total = sums.agg(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
         empty = SparseRows(1, np.empty(0, int), np.empty(0, int), np.empty(0))
-        means = (total[1:] + (self.size - total[0]) * np.append(*empty.mean_score(weights))) / self.size
+        of_empty_rows = (self.size - total[0]) * np.append(*empty.mean_score(weights))
+        means = (total[1:] + of_empty_rows) / self.size
         return means[0], means[1:]
 
 

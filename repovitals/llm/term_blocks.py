@@ -99,7 +99,8 @@ class BlockedIndex:
                 continue
             blocks = self.blocks(term)
             bounds = weights[at:] @ blocks.summaries[blocks.terms.searchsorted(terms[at:])]
-            found = blocks.documents[(bounds >= best.floor)[blocks.block_of] & unmet[blocks.documents]]
+            found = blocks.documents[(bounds >= best.floor)[blocks.block_of]]
+            found = found[unmet[found]]
             unmet[blocks.documents] = False
             if len(found):
                 best.offer(self._ids[found], weights[at:] @ self._impacts[terms[at:, None], found])

@@ -32,7 +32,8 @@ def by_pattern(doc_id, text, infilling=Infilling()):
     units = re.findall(UNIT_PATTERNS[infilling.unit], text)
     key = f"{infilling.seed}:{'' if doc_id is None else doc_id}"
     draws = np.frombuffer(hashlib.sha256(key.encode()).digest(), ">u4").tolist()
-    if not text or any(s in text for s in infilling.sentinels) or draws[2] % 100 >= infilling.percent:
+    is_unfit = not text or any(sentinel in text for sentinel in infilling.sentinels)
+    if is_unfit or draws[2] % 100 >= infilling.percent:
         return len(units), "plain", None, None, text, text
     low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
     pieces = ["".join(some) for some in (units[:low], units[low:high], units[high:])]
@@ -66,7 +67,8 @@ def test_characters_end_where_utf8_says(text):
     ],
 )
 def test_every_unit_and_form(spark, infilling):
-    chance, signs = random.Random(1), ["\n", "\n", "\r", " ", "\0", "a", "é", "Ċ", "日", "🙂", "<", "P>"]
+    chance = random.Random(1)
+    signs = ["\n", "\n", "\r", " ", "\0", "a", "é", "Ċ", "日", "🙂", "<", "P>"]
     rows = [(n - 50, "".join(chance.choices(signs, k=chance.randrange(40)))) for n in range(1500)]
     result = restore(fill_in_middle(corpus(spark, rows), infilling), infilling)
     wanted = [by_pattern(*row, infilling) for row in rows]
@@ -93,7 +95,12 @@ def test_a_damaged_output_is_not_restored(spark):
 
 @pytest.mark.parametrize(
     "settings",
-    [{"unit": "page"}, {"percent": 101}, {"sentinels": ("ab", "bc", "d")}, {"sentinels": ("a", "", "b")}],
+    [
+        {"unit": "page"},
+        {"percent": 101},
+        {"sentinels": ("ab", "bc", "d")},
+        {"sentinels": ("a", "", "b")},
+    ],
 )
 def test_bad_settings_are_refused(settings):
     with pytest.raises(ValueError, match="must"):

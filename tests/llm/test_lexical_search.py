@@ -30,7 +30,8 @@ def by_scoring_everything(docs, asked, k=10, scoring=BM25()):
     docs = [(doc_id, terms_of(text)) for doc_id, text in docs if doc_id is not None]
     docs = [(doc_id, terms, terms.total()) for doc_id, terms in docs if terms]
     holders = Counter(term for _, terms, _ in docs for term in terms)
-    weights = {t: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * n + 1))) for t, n in holders.items()}
+    odds = {term: (2 * len(docs) + 2) / (2 * count + 1) for term, count in holders.items()}
+    weights = {term: math.floor(1000 * math.log(odds[term])) for term in odds}
     total, k1, b = sum(length for *_, length in docs), scoring.k1_tenths, scoring.b_percent
 
     def score(query, terms, length):
@@ -61,7 +62,8 @@ def test_blocks_gather_similar_documents_and_most_are_skipped():
     assert sorted(blocks.documents) == list(range(3000))
     for number, summary in enumerate(blocks.summaries.T):
         members = blocks.documents[blocks.block_of == number]
-        assert list(summary) == list(impacts[:, members].max(axis=1)) and len(set(topics[members])) == 1
+        assert list(summary) == list(impacts[:, members].max(axis=1))
+        assert len(set(topics[members])) == 1
 
     class Counting(Best):
         scored = 0
@@ -80,8 +82,9 @@ def test_any_division_into_indexes_gives_the_exact_best_with_ties(monkeypatch, g
     monkeypatch.setattr(term_blocks, "GROUP_TERMS", group_terms)
     monkeypatch.setattr(term_blocks, "INDEX_CELLS", cells)
     chance = np.random.default_rng(1)
-    docs, asked = (chance.integers(1, 3, (n, 25)) * (chance.random((n, 25)) < 0.2) for n in (400, 60))
-    ids, weights, results = chance.permutation(400), chance.integers(0, 4, 25), [Best(7) for _ in asked]
+    docs, asked = (chance.choice(3, (rows, 25), p=[0.8, 0.1, 0.1]) for rows in (400, 60))
+    ids, weights = chance.permutation(400), chance.integers(0, 4, 25)
+    results = [Best(7) for _ in asked]
     search_all(ids, sparse(docs), sparse(asked), weights, results, block_size=3)
     for query, best in zip(asked, results):
         wanted = sorted((-score, n) for score, n in zip(docs @ (query * weights), ids) if score)
@@ -89,7 +92,9 @@ def test_any_division_into_indexes_gives_the_exact_best_with_ties(monkeypatch, g
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("k", "scoring", "query_bytes"), [(10, BM25(), 1 << 20), (3, BM25(12, 100), 900)])
+@pytest.mark.parametrize(
+    ("k", "scoring", "query_bytes"), [(10, BM25(), 1 << 20), (3, BM25(12, 100), 900)]
+)
 def test_the_best_documents_among_many_copies(spark, k, scoring, query_bytes):
     chance = random.Random(2)
     vocabulary, shares = random_words(chance, 300), [1 / n for n in range(1, 301)]
@@ -107,7 +112,8 @@ def test_the_best_documents_among_many_copies(spark, k, scoring, query_bytes):
 
 def test_odd_rows(spark):
     long_text = " ".join(random_words(random.Random(3), 150_000))
-    docs = [(1, None), (2, ""), (3, "?!"), (None, "été"), (4, "Été_ÉTÉ"), (4, "Été_ÉTÉ"), (4, "été x")]
+    docs = [(1, None), (2, ""), (3, "?!"), (None, "été")]
+    docs += [(4, "Été_ÉTÉ"), (4, "Été_ÉTÉ"), (4, "été x")]
     docs += [(5, long_text + " last1"), (6, "LAST1 " * 200_000), (7, "x")]
     asked = [("a", None), ("b", "--"), ("c", "unknown0"), (None, "été"), ("d", "Été"), ("d", "Été")]
     asked += [("d", "x x last1"), ("long", long_text)]
@@ -117,7 +123,9 @@ def test_odd_rows(spark):
     assert_rows(found, by_scoring_everything(docs, asked))
 
 
-@pytest.mark.parametrize(("docs", "asked"), [([], [("a", "x")]), ([(1, "x")], []), ([(1, None)], [("a", None)])])
+@pytest.mark.parametrize(
+    ("docs", "asked"), [([], [("a", "x")]), ([(1, "x")], []), ([(1, None)], [("a", None)])]
+)
 def test_nothing_to_search_or_to_search_for(spark, docs, asked):
     assert search(corpus(spark, docs), items(spark, asked)).collect() == []
 

@@ -48,13 +48,13 @@ def test_a_fit_over_stored_rows_equals_one_in_memory(spark):
         return SparseRows(len(matrix), *np.nonzero(matrix), matrix[np.nonzero(matrix)])
 
     chance, start = np.random.default_rng(1), np.array([1.0, 1.0, 1.0, -2.0])
-    positives, mixed = (chance.random((n, 3)) * (chance.random((n, 3)) < p) for n, p in ((50, 0.9), (900, 0.2)))
+    positives, mixed = chance.random((50, 3)), np.maximum(5 * chance.random((900, 3)) - 4, 0)
     lists = sparse(mixed[mixed.any(axis=1)]).to_lists()
     stored = StoredRows(len(mixed), spark.createDataFrame(pa.table({"rates": lists})).repartition(5))
     scores = 1 / (1 + np.exp(-(mixed @ start[:3] + start[3])))
     slopes = (scores * (1 - scores)) @ np.column_stack([mixed, np.ones(900)]) / 900
     assert np.append(*stored.mean_score(start)) == pytest.approx([scores.mean(), *slopes])
-    fits = [fit_weights(sparse(positives), rows, 0.1, start, steps=5) for rows in (stored, sparse(mixed))]
+    fits = [fit_weights(sparse(positives), rows, 0.1, start, 5) for rows in (stored, sparse(mixed))]
     assert fits[0] == pytest.approx(fits[1]) and fits[0] != pytest.approx(start)
 
 

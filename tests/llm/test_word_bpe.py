@@ -23,8 +23,8 @@ from tests.llm.support import clashes_are_kept, corpus, random_words, records, w
 from tests.support import assert_rows, data_folder, final_plan, rows_of
 
 AWKWARD = [
-    *" \t\n\r\v\f\0\x1c\x85\xa0 　​̸́",
-    *"aeésΣςİẞﬁ한하日🙂7²'.<|>",
+    *" \t\n\r\v\f\0\x1c\x85\xa0\u2003\u3000\u200b\u0301\u0338",
+    *"aeésΣςİẞﬁ한\u1112\u1161日🙂7²'.<|>",
     *("'S", "'ll", "the", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
@@ -61,7 +61,8 @@ def test_one_sweep_over_the_ranks_equals_merging_each_word_alone(seed):
     words = [chance.choices([0, 1], [3, 1], k=chance.randrange(30)) for _ in range(200)]
     index = PairIndex(np.concatenate(words), np.array(list(map(len, words))), Merges(merges))
     tokens, offsets = index.merge_all()
-    assert [list(tokens[a:b]) for a, b in pairwise(offsets)] == [merged_alone(w, merges) for w in words]
+    merged = [list(tokens[start:stop]) for start, stop in pairwise(offsets)]
+    assert merged == [merged_alone(word, merges) for word in words]
 
 
 @settings(deadline=None)
