@@ -147,7 +147,7 @@ class Search:
         log.info("%d of %d trials are finished already", len(done), trials)
         if missing := sorted(drawn.keys() - {trial.number for trial in done}):
             rows, run_no = self._unfitted.fitting_rows(self._train), self.log.start_run()
-            steps = [partial(self._try, rows, number, drawn[number], run_no, done) for number in missing]
+            steps = [partial(self._try, rows, n, drawn[n], run_no, done) for n in missing]
             concurrently(rows.sparkSession, steps, at_once)
         return sorted(done)
 

@@ -61,5 +61,6 @@ def _features(inputs: Inputs, recency: Recency, work: str | None) -> DataFrame:
 def _made_from(inputs: Inputs, recency: Recency, more: Sequence[str] = ()) -> str:
     exports = sorted({table for step in reductions(inputs, recency) for table in step.tables})
     paths = [*map(inputs.paths.get, exports), *more]
-    listings = concurrently(inputs.spark, [partial(files.listing_digest, inputs.spark, p) for p in paths])
+    digests = [partial(files.listing_digest, inputs.spark, path) for path in paths]
+    listings = concurrently(inputs.spark, digests)
     return hashlib.sha256(repr((listings, recency, __version__)).encode()).hexdigest()[:32]

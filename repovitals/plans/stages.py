@@ -42,7 +42,7 @@ class Stages:
         return f"{self.folder}/{name}"
 
     def buckets(self, key: str) -> Buckets | None:
-        """The buckets for stages that are joined on a key. The folder's first run fixes their count."""
+        """The buckets for stages that are joined on a key. The first run fixes their count."""
         path, wanted = f"{self.folder}/_buckets.json", Buckets.in_session(self.spark, key)
         if wanted and not files.exists(self.spark, path):
             files.write_json(self.spark, path, wanted.count)
@@ -58,7 +58,7 @@ class Stages:
     ) -> None:
         """Call ``write`` to fill :meth:`path`, unless the stage is complete and up to date.
 
-        If ``write`` returns the table it stored, perhaps in ``buckets``, it can be read by :meth:`stored`.
+        If ``write`` returns the table it stored, perhaps in ``buckets``, :meth:`stored` reads it.
         """
         made_from = self._digest(reads, settings)
         record = self._record(name)

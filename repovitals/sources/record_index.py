@@ -144,7 +144,7 @@ def _chunks(uri: str, start: int, stop: int, starts_line: bool, size: int) -> It
             quotes, lines = np.flatnonzero(data == _QUOTE), np.flatnonzero(before == _LF)
             lines = lines[(data[lines] != _LF) & ((data[lines] != _CR) | (after[lines] != _LF))]
             strays = quotes[~np.isin(before[quotes], [_COMMA, _LF, _QUOTE])]
-            divided = (_by_parity(found, counted + quotes.searchsorted(found)) for found in (lines, strays))
+            divided = (_by_parity(at, counted + quotes.searchsorted(at)) for at in (lines, strays))
             yield _Chunk(offset, data, len(quotes), *divided)
             counted, previous = counted + len(quotes), data[-1:].tobytes()
 
@@ -156,7 +156,8 @@ def _by_parity(positions: np.ndarray, quotes_before: np.ndarray) -> list[np.ndar
 def _survey(uri: str, ranges: range, chunk_bytes: int, number: int) -> Iterator[pa.RecordBatch]:
     start, quotes = ranges[number], 0
     cases = [{"first": None, "count": 0, "stray": None} for _ in range(2)]
-    for chunk in _chunks(uri, start, min(start + ranges.step, ranges.stop), number == 0, chunk_bytes):
+    stop = min(start + ranges.step, ranges.stop)
+    for chunk in _chunks(uri, start, stop, number == 0, chunk_bytes):
         quotes += chunk.quotes
         for case, lines, strays in zip(cases, chunk.lines, chunk.strays):
             case["count"] += len(lines)

@@ -65,7 +65,8 @@ def test_search_then_explain_publish_and_roll_back(spark, command, tmp_path):
 
 
 def test_a_log_is_loaded_from_one_file_in_parts(spark, command, tmp_path):
-    (tmp_path / "issues.csv").write_text('issue_id,repo_id,state,closed_at,body\n1,a,,,"\n"\n2,b,,,\n')
+    header = "issue_id,repo_id,state,closed_at,body"
+    (tmp_path / "issues.csv").write_text(f'{header}\n1,a,,,"\n"\n2,b,,,\n')
     command(f"load issues --input {tmp_path} --format csv --output {tmp_path} --part-bytes 9")
     loaded = spark.read.parquet(f"{tmp_path}/issue_log").select("issue_id", "start_byte")
     assert sorted(loaded.collect()) == [(1, 38), (2, 48)]

@@ -42,7 +42,8 @@ def by_walking(tree, values, in_fit):
     def descend(node, here):
         for child, goes_left in zip(node.children, (True, False)):
             there = here & ((values[:, node.feature] <= node.threshold) == goes_left)
-            credits[there, node.feature] += added[there & in_fit].mean() - added[here & in_fit].mean()
+            step = added[there & in_fit].mean() - added[here & in_fit].mean()
+            credits[there, node.feature] += step
             descend(child, there)
 
     added, credits = outputs(tree), np.zeros(values.shape)

@@ -89,7 +89,7 @@ def test_the_joins_by_id_have_no_exchange_even_with_stages_of_different_runs(spa
         plan = final_plan(table)
         assert plan.count("SortMergeJoin [repo_id") == 2 and "hashpartitioning(repo_id" not in plan
         assert_matches_sql(table, f"{tmp_path}/in", statement("feature_table"))
-    assert not [table for table in spark.catalog.listTables() if table.name.startswith("repovitals_")]
+    assert not spark.catalog.listTables(pattern="repovitals_*")
 
 
 def test_buckets_can_be_turned_off(spark, odd_folder, tmp_path):

@@ -22,7 +22,8 @@ COLUMNS = {"a": "string", "n": "bigint", "b": "string"}
 
 
 def quoted(cells):
-    return ",".join("" if cell is None else '"' + str(cell).replace('"', '""') + '"' for cell in cells)
+    fields = ("" if cell is None else '"' + str(cell).replace('"', '""') + '"' for cell in cells)
+    return ",".join(fields)
 
 
 def write_file(path, header, rows, end):
@@ -34,7 +35,7 @@ def write_file(path, header, rows, end):
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_a_large_file_is_read_in_many_tasks_with_the_same_rows(spark, tmp_path, monkeypatch, end):
-    texts = [None, "", " ", "null", "\\N", "﻿", "￿", "a￿\n￾", "é🙂", "#a"]
+    texts = [None, "", " ", "null", "\\N", "\ufeff", "\uffff", "a\uffff\n\ufffe", "é🙂", "#a"]
     texts += [f'"x","1","y"{end}' * 5000, *map("".join, product('a ",\n\r\\#\x00', repeat=4))]
     random.Random(0).shuffle(texts)
     rows = [(text, number, text) for number, text in enumerate(texts)]
@@ -53,7 +54,7 @@ def test_a_large_file_is_read_in_many_tasks_with_the_same_rows(spark, tmp_path,
 
 @pytest.mark.parametrize("part_bytes", [1, 7, 1000])
 def test_a_part_may_begin_at_any_byte(spark, tmp_path, part_bytes):
-    content = '﻿"a",,n,b\r\n#x,0,1,"""\r\n"\r\n\r\n\r\n,1,,""\r\n é ,2,3,"\n\n"'
+    content = '\ufeff"a",,n,b\r\n#x,0,1,"""\r\n"\r\n\r\n\r\n,1,,""\r\n é ,2,3,"\n\n"'
     (tmp_path / "t.csv").write_bytes(content.encode())
     records = read_records(spark, f"{tmp_path}/t.csv", COLUMNS, part_bytes)
     assert rows_of(records.select("record_no", "start_byte", "cells.*")) == [
@@ -66,7 +67,8 @@ def test_a_part_may_begin_at_any_byte(spark, tmp_path, part_bytes):
 def test_a_header_alone_gives_no_rows_and_a_changed_file_a_new_index(spark, tmp_path):
     for content, rows in (("a,n,b", []), ("a,n,b\nx,1,y\n", [("x", 1, "y")])):
         (tmp_path / "t.csv").write_text(content)
-        assert rows_of(read_records(spark, f"{tmp_path}/t.csv", COLUMNS, 4).select("cells.*")) == rows
+        records = read_records(spark, f"{tmp_path}/t.csv", COLUMNS, 4)
+        assert rows_of(records.select("cells.*")) == rows
 
 
 def test_broken_quoting_is_reported_and_left_to_a_single_reader(spark, tmp_path):
@@ -101,7 +103,8 @@ def test_a_log_from_one_file_is_the_same_and_its_damage_can_be_found(
     write_file(path, EXPORTS[table], ODD[table], end)
     log = ingest.load_log_file(spark, table, str(path), f"{tmp_path}/out", part_bytes=100)
     assert_rows(log.drop(*ingest.POSITION), load(Inputs(spark, odd_folder), f"{tmp_path}/other"))
-    assert Inputs(spark, "", paths=ingest.loaded_logs(f"{tmp_path}/out")).log(table).count() == log.count()
+    loaded = Inputs(spark, "", paths=ingest.loaded_logs(f"{tmp_path}/out"))
+    assert loaded.log(table).count() == log.count()
 
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/{ingest.LOGS[table]}").collect()
     assert len(quarantine) == log.where("damaged").count() > 0
@@ -122,11 +125,12 @@ def test_one_submission_file_from_many_tasks_has_the_bytes_that_one_task_writes(
         join_parts(spark, folders, target)
 
     monkeypatch.setattr(csv, "join_parts", counting_parts)
-    ids = spark.range(count, numPartitions=3).selectExpr("concat('\"é,\\n', hash(id), id) AS repo_id")
-    template, scores = ids.withColumn("pred", F.lit(0.5)), ids.withColumn("pred", F.hash("repo_id") / 7)
+    ids = spark.range(count, numPartitions=3)
+    ids = ids.selectExpr("concat('\"é,\\n', hash(id), id) AS repo_id")
+    template, scores = (ids.withColumn("pred", x) for x in (F.lit(0.5), F.hash("repo_id") / 7))
     submission.write_submission(template, scores, f"{tmp_path}/a b", single_file=True)
     write_csv(scores.coalesce(1), str(tmp_path), "plain")
-    (joined,), (plain,) = (list((tmp_path / name).glob("*.csv")) for name in ("a b/submission", "plain"))
+    (joined,), (plain,) = ((tmp_path / name).glob("*.csv") for name in ("a b/submission", "plain"))
     assert joined.read_bytes() == plain.read_bytes() and len(parts) == (8 if count else 1)
     assert_rows(submission.read_submission(spark, f"{tmp_path}/a b"), scores)
 

@@ -40,7 +40,9 @@ def never():
     ("step", "by_folder", "by_name"),
     [("rows", 3, 3), ("_schema.json", 3, 3), ("000002.json", 3, 3), ("ALTER VIEW", 5, 3)],
 )
-def test_a_crash_at_any_step_leaves_a_whole_version(spark, table, monkeypatch, step, by_folder, by_name):
+def test_a_crash_at_any_step_leaves_a_whole_version(
+    spark, table, monkeypatch, step, by_folder, by_name
+):
     def failing_at_the_step(function):
         def guarded(*arguments, **options):
             if any(step in argument for argument in arguments if isinstance(argument, str)):
@@ -97,8 +99,10 @@ def test_new_exports_or_models_make_a_version_and_nothing_else_does(spark, table
     settings = replace(QUICK, rounds=2, min_rows_per_leaf=3)
     ensemble = Ensemble.fit(train_rows(table.read()), settings=settings, folds=Folds(2))
     models = ensemble.save(spark, str(tmp_path))
-    assert [publish_scores(inputs, models, table).number for inputs in (older, newer, newer)] == [2, 3, 3]
+    versions = [publish_scores(inputs, models, table) for inputs in (older, newer, newer)]
+    assert [version.number for version in versions] == [2, 3, 3]
     features = table.read().select(*TABLE_COLUMNS)
     assert_matches_sql(features, folder, statement("feature_table"))
-    assert_rows(table.read().select("split", "repo_id", "fold", "active", "pred"), ensemble.score(features))
+    wanted = ensemble.score(features)
+    assert_rows(table.read().select(wanted.columns), wanted)
     assert publish_scores(newer, ensemble.save(spark, str(tmp_path)), table).number == 4

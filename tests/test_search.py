@@ -48,7 +48,8 @@ def searching(train, folder, base=SHORT, features="ab", folds=TWO_FOLDS):
 def test_trials_share_one_matrix_and_each_has_a_fair_pool(spark, train, tmp_path, fits):
     searching(train, tmp_path).run(3)
     assert len(fits) == 6 and len({id(rows) for _, rows, _ in fits}) == 1
-    assert len({(settings, pool) for settings, _, pool in fits}) == len({pool for *_, pool in fits}) == 3
+    assert len({(settings, pool) for settings, _, pool in fits}) == 3
+    assert len({pool for *_, pool in fits}) == 3
     assert spark.conf.get("spark.scheduler.mode") == "FAIR"
 
 
@@ -95,7 +96,8 @@ def test_the_submission_comes_from_the_best_trials_own_models(spark, tmp_path, f
     best = trials.where("is_best").first()
     held_out = rows_of(result.scores.where("split = 'train'").select("active", "pred"))
     assert best.auc == result.auc == pytest.approx(pairwise_auc(held_out))
-    assert Ensemble.load(spark, f"{tmp_path}/work/models").settings.learning_rate == best.learning_rate
+    saved = Ensemble.load(spark, f"{tmp_path}/work/models")
+    assert saved.settings.learning_rate == best.learning_rate
     test_scores = result.scores.where("split = 'test'").select("repo_id", "pred")
     assert_rows(read_submission(spark, f"{tmp_path}/out"), test_scores)
 

@@ -87,7 +87,7 @@ def test_a_failed_rewrite_leaves_the_table_in_place(spark, tmp_path):
     assert_rows(store(table.where("id > 0"), str(tmp_path), "out"), [(1,), (2,)])
 
 
-def test_a_replacement_that_was_cut_off_between_its_renames_is_completed(spark, tmp_path, monkeypatch):
+def test_a_replacement_cut_off_between_its_renames_is_completed(spark, tmp_path, monkeypatch):
     move = files.move
 
     def move_only_the_old_one(spark, path, new_path):
