@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repovitals.sources import files
-from repovitals.sources.csv import SINGLE_FILE, read_csv, write_csv, write_csv_file
+from repovitals.sources.csv import read_csv, write_csv, write_csv_file
 from repovitals.sources.schemas import EXPORTS
 from repovitals.sources.storage import recovered
 
@@ -37,6 +36,4 @@ def write_submission(
 def read_submission(spark: SparkSession, output: str) -> DataFrame:
     """What :func:`write_submission` wrote."""
     folder = recovered(spark, f"{output}/{SUBMISSION}")
-    single = f"{folder}/{SINGLE_FILE}"
-    path = single if files.exists(spark, single) else folder
-    return read_csv(spark, path, EXPORTS["submission_template"])
+    return read_csv(spark, folder, EXPORTS["submission_template"])

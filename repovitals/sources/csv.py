@@ -11,15 +11,16 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 from pathlib import PurePosixPath
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from repovitals.functions.arrays import let
-from repovitals.session import concurrently
+from repovitals.session import concurrently, estimated_bytes
 from repovitals.sources import files
-from repovitals.sources.record_index import QuotingError, RecordIndex, can_be_indexed
+from repovitals.sources.record_index import RecordIndex
 from repovitals.sources.schemas import Columns, ddl, require_columns
 from repovitals.sources.single_file import join_parts
 from repovitals.sources.storage import replacing, temporary_folder
@@ -45,6 +46,18 @@ _MISREAD = "\uffff"
 log = logging.getLogger(__name__)
 
 
+class _Layout(NamedTuple):
+    """A table's schema, and its first line up to the LF."""
+
+    schema: str | None
+    header: str
+
+    @property
+    def options(self) -> dict[str, str | None]:
+        """What Spark's reader is told. Left to guess the record end, it turns CRLF into LF."""
+        return {"schema": self.schema, "lineSep": "\r\n" if self.header.endswith("\r") else "\n"}
+
+
 def is_csv(path: str) -> bool:
     """Whether a file or folder is named like ``x.csv`` or ``x.csv.gz``."""
     return ".csv" in PurePosixPath(path).suffixes
@@ -57,15 +70,20 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     column without a name is dropped. The files of a folder must share one header and one kind of
     record end. One that does not, or a cell that does not fit its type, stops the job.
 
-    Fields may span lines, so in a folder one task reads each file. A single file that is larger
-    than a partition is read in parts, by :func:`read_records`, if it is not compressed.
+    Fields may span lines, so Spark's own reader takes one task per file. Files that are larger than
+    a partition and not compressed are instead read in parts, as by :func:`read_records`.
     """
-    if can_be_indexed(spark, path) and files.status(spark, path).size > _partition_bytes(spark):
+    layout, part_bytes = _layout(spark, path, columns), _partition_bytes(spark)
+    rows = spark.read.csv(path, **layout.options, **_READING)
+    if estimated_bytes(rows) > part_bytes and (large := _larger_files(spark, path, part_bytes)):
         try:
-            return read_records(spark, path, columns).select("cells.*")
-        except QuotingError as problem:
-            log.warning("one task has to read the whole file, because %s", problem)
-    return spark.read.csv(path, **_layout(spark, path, columns), **_READING).drop(_NULL_MARKER)
+            records = _parsed_records(spark, RecordIndex.build(spark, large, part_bytes), layout)
+        except ValueError as problem:
+            log.warning("each file has to be read by one task, because %s", problem)
+        else:
+            small = rows.where(rows.metadataColumn("_metadata")["file_size"] <= part_bytes)
+            return records.select("cells.*").union(small.drop(_NULL_MARKER))
+    return rows.drop(_NULL_MARKER)
 
 
 def read_records(
@@ -76,14 +94,9 @@ def read_records(
     Each record has its ``record_no``, ``start_byte`` and ``part_no``, its raw text ``record``, and
     as the struct ``cells`` what :func:`read_csv` gives for it. Nothing is shuffled.
     """
-    schema = StructType.fromDDL(_layout(spark, path, columns)["schema"])
     part_bytes = _partition_bytes(spark) if part_bytes is None else part_bytes
-    records = RecordIndex.build(spark, path, part_bytes).records(spark)
-    records = records.withColumn("record", F.make_valid_utf8("record"))
-    cells = _parsed(F.col("record"), schema)
-    if _NULL_MARKER in schema.names:
-        cells = let(cells, lambda parsed: parsed.dropFields(f"`{_NULL_MARKER}`"))
-    return records.withColumn("cells", cells)
+    index = RecordIndex.build(spark, [path], part_bytes)
+    return _parsed_records(spark, index, _layout(spark, path, columns))
 
 
 def stream_csv(spark: SparkSession, folder: str, columns: Columns, **options: object) -> DataFrame:
@@ -93,8 +106,9 @@ def stream_csv(spark: SparkSession, folder: str, columns: Columns, **options: ob
     start. If there is none yet, files must have just these columns, in order, and end in LF.
     """
     arrived = any(not name.startswith(("_", ".")) for name in files.names_in(spark, folder))
-    layout = _layout(spark, folder, columns) if arrived else {"schema": ddl(columns), "lineSep": "\n"}
-    return spark.readStream.options(**options).csv(folder, **layout, **_READING).select(*columns)
+    layout = _layout(spark, folder, columns) if arrived else _Layout(ddl(columns), "")
+    feed = spark.readStream.options(**options).csv(folder, **layout.options, **_READING)
+    return feed.select(*columns)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -123,6 +137,21 @@ def _partition_bytes(spark: SparkSession) -> int:
     return spark._jconf.filesMaxPartitionBytes()
 
 
+def _larger_files(spark: SparkSession, path: str, size: int) -> list[str]:
+    """The files at a path that exceed a size. There are fewer of them than tasks to read them."""
+    listed = spark.read.format("binaryFile").load(path).where(F.col("length") > size)
+    return sorted(row.path for row in listed.select("path").collect())
+
+
+def _parsed_records(spark: SparkSession, index: RecordIndex, layout: _Layout) -> DataFrame:
+    schema = StructType.fromDDL(layout.schema)
+    records = index.records(spark, layout.header).withColumn("record", F.make_valid_utf8("record"))
+    cells = _parsed(F.col("record"), schema)
+    if _NULL_MARKER in schema.names:
+        cells = let(cells, lambda parsed: parsed.dropFields(f"`{_NULL_MARKER}`"))
+    return records.withColumn("cells", cells)
+
+
 def _parsed(record: Column, schema: StructType) -> Column:
     options = {name: str(value) for name, value in _READING.items()}
 
@@ -141,12 +170,11 @@ def _parsed(record: Column, schema: StructType) -> Column:
     return F.when(record.contains(_MISREAD), let(parse(masked), unmasked)).otherwise(parse(record))
 
 
-def _layout(spark: SparkSession, path: str, columns: Columns) -> dict[str, str]:
-    """The schema and the record end, from a header. Left to guess, Spark turns CRLF into LF."""
-    line = spark.read.text(path, lineSep="\n").first()
-    record_end = "\r\n" if line and line.value.endswith("\r") else "\n"
-    header = spark.read.csv(path, lineSep=record_end, **_READING).columns
+def _layout(spark: SparkSession, path: str, columns: Columns) -> _Layout:
+    line = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r")).first()
+    layout = _Layout(None, line.value if line else "")
+    header = spark.read.csv(path, **layout.options, **_READING).columns
     require_columns(path, header, columns)
     # When Spark checks the header of each file, a column without a name shows as the null marker.
     names = [_NULL_MARKER if name == f"_c{place}" else name for place, name in enumerate(header)]
-    return {"schema": ddl({n: columns.get(n, "string") for n in names}), "lineSep": record_end}
+    return layout._replace(schema=ddl({name: columns.get(name, "string") for name in names}))

@@ -1,4 +1,4 @@
-"""Where the records of one large CSV file begin, so that many tasks can read it.
+"""Where the records of large CSV files begin, so that many tasks can read each.
 
 A line break ends a record only outside quotes, and no reader can tell that from the middle of a
 file: quoted text may look just like records. But quotes inside a field are doubled, so a byte is
@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import codecs
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from repovitals.sources import files
 
@@ -47,8 +48,10 @@ class QuotingError(ValueError):
 
 
 class Part(NamedTuple):
-    """The bytes ``[start, stop)`` of some whole records. The header is record number 0."""
+    """The bytes ``[start, stop)`` of some whole records of a file. Its header is record 0."""
 
+    uri: str
+    number: int
     start: int
     stop: int
     first_record: int
@@ -56,29 +59,32 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class RecordIndex:
-    """The parts of an uncompressed UTF-8 file: three numbers for each task that will read it."""
+    """The parts of some uncompressed UTF-8 files: one entry for each task that will read them."""
 
-    uri: str
     parts: tuple[Part, ...]
 
     @classmethod
-    def build(cls, spark: SparkSession, path: str, part_bytes: int) -> RecordIndex:
-        """Index a file so that the records of a part start less than ``part_bytes`` apart.
+    def build(cls, spark: SparkSession, paths: Sequence[str], part_bytes: int) -> RecordIndex:
+        """Index files so that the records of a part start less than ``part_bytes`` apart.
 
-        The index is remembered for as long as the file keeps its size and time.
+        The index is remembered for as long as the files keep their sizes and times.
         """
         if part_bytes < 1:
             raise ValueError(f"part_bytes must be at least 1, not {part_bytes}")
-        if not can_be_indexed(spark, path):
-            raise ValueError(f"{path} must be one file named *.csv in one of {sorted(SCHEMES)}")
-        return _index(spark, files.uri_of(spark, path), files.status(spark, path), part_bytes)
+        for path in paths:
+            if not can_be_indexed(spark, path):
+                raise ValueError(f"{path} must be a file named *.csv in one of {sorted(SCHEMES)}")
+        found = tuple((files.uri_of(spark, path), files.status(spark, path)) for path in paths)
+        return _index(spark, found, part_bytes)
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        """Each ``record`` after the header as text, without its line break, and where it stands.
+    def records(self, spark: SparkSession, header: str) -> DataFrame:
+        """Each ``record`` as text, without its line break, and where it stands in its file.
 
         ``record_no`` counts from 1, ``start_byte`` and ``part_no`` from 0. Empty lines are skipped.
+        A file whose first line is not ``header``, up to its LF, stops the job.
         """
-        return _one_task_each(spark, len(self.parts), partial(_read, self, CHUNK_BYTES), _RECORDS)
+        read = partial(_read, self.parts, header.encode(), CHUNK_BYTES)
+        return _one_task_each(spark, len(self.parts), read, _RECORDS)
 
 
 def can_be_indexed(spark: SparkSession, path: str) -> bool:
@@ -87,25 +93,47 @@ def can_be_indexed(spark: SparkSession, path: str) -> bool:
     return files.status(spark, path).is_file and path.endswith(".csv") and scheme in SCHEMES
 
 
-@lru_cache(maxsize=16)
-def _index(spark: SparkSession, uri: str, status: files.Status, part_bytes: int) -> RecordIndex:
-    with _opened(uri) as file:
-        begin = len(codecs.BOM_UTF8) if file.read(3) == codecs.BOM_UTF8 else 0
-    ranges = range(begin, status.size, part_bytes)
-    surveys = _one_task_each(spark, len(ranges), partial(_survey, uri, ranges, CHUNK_BYTES), _SURVEY)
+class _Range(NamedTuple):
+    """The bytes of a file that one task surveys."""
+
+    uri: str
+    start: int
+    stop: int
+    is_first: bool
 
+
+@lru_cache(maxsize=16)
+def _index(
+    spark: SparkSession, found: tuple[tuple[str, files.Status], ...], part_bytes: int
+) -> RecordIndex:
+    ranges = []
+    for uri, status in found:
+        with _opened(uri) as file:
+            begin = len(codecs.BOM_UTF8) if file.read(3) == codecs.BOM_UTF8 else 0
+        for start in range(begin, status.size, part_bytes):
+            ranges.append(_Range(uri, start, min(start + part_bytes, status.size), start == begin))
+    surveys = _one_task_each(spark, len(ranges), partial(_survey, ranges, CHUNK_BYTES), _SURVEY)
+    sizes = {uri: status.size for uri, status in found}
+    by_file = groupby(sorted(surveys.collect()), lambda survey: ranges[survey.range].uri)
+    return RecordIndex(tuple(part for uri, own in by_file for part in _parts(uri, sizes[uri], own)))
+
+
+def _parts(uri: str, size: int, surveys: Iterator[Row]) -> list[Part]:
+    """Go through the surveys of a file, taking from each the case that the earlier quotes imply."""
     starts, numbers, quotes, records = [], [], 0, 0
-    for survey in sorted(surveys.collect()):
+    for survey in surveys:
         first, count, stray = survey.cases[quotes % 2]
         if stray is not None:
             raise QuotingError(f"{uri} has a quote inside an unquoted field, at byte {stray}")
-        if count and records + count > 1:
+        # A range with nothing but the header makes one part with the next.
+        if count and records != 1:
             starts.append(first)
             numbers.append(records)
         quotes, records = quotes + survey.quotes, records + count
     if quotes % 2:
         raise QuotingError(f"{uri} ends inside a quoted field")
-    return RecordIndex(uri, tuple(map(Part, starts, [*starts[1:], status.size], numbers)))
+    spans = zip(starts, [*starts[1:], size], numbers)
+    return [Part(uri, number, *span) for number, span in enumerate(spans)]
 
 
 def _one_task_each(
@@ -153,11 +181,9 @@ def _by_parity(positions: np.ndarray, quotes_before: np.ndarray) -> list[np.ndar
     return [positions[quotes_before % 2 == parity] for parity in (0, 1)]
 
 
-def _survey(uri: str, ranges: range, chunk_bytes: int, number: int) -> Iterator[pa.RecordBatch]:
-    start, quotes = ranges[number], 0
-    cases = [{"first": None, "count": 0, "stray": None} for _ in range(2)]
-    stop = min(start + ranges.step, ranges.stop)
-    for chunk in _chunks(uri, start, stop, number == 0, chunk_bytes):
+def _survey(ranges: Sequence[_Range], chunk_bytes: int, number: int) -> Iterator[pa.RecordBatch]:
+    quotes, cases = 0, [{"first": None, "count": 0, "stray": None} for _ in range(2)]
+    for chunk in _chunks(*ranges[number], chunk_bytes):
         quotes += chunk.quotes
         for case, lines, strays in zip(cases, chunk.lines, chunk.strays):
             case["count"] += len(lines)
@@ -168,10 +194,12 @@ def _survey(uri: str, ranges: range, chunk_bytes: int, number: int) -> Iterator[
     yield pa.record_batch({"range": [number], "quotes": [quotes], "cases": pa.array([cases], kind)})
 
 
-def _read(index: RecordIndex, chunk_bytes: int, number: int) -> Iterator[pa.RecordBatch]:
-    part = index.parts[number]
+def _read(
+    parts: Sequence[Part], header: bytes, chunk_bytes: int, number: int
+) -> Iterator[pa.RecordBatch]:
+    part = parts[number]
     record_no, begun, waiting = part.first_record, np.empty(0, np.int64), []
-    for chunk in _chunks(index.uri, part.start, part.stop, True, chunk_bytes):
+    for chunk in _chunks(part.uri, part.start, part.stop, True, chunk_bytes):
         waiting.append(chunk.data)
         begun = np.append(begun, chunk.offset + chunk.lines[0])
         if chunk.offset + len(chunk.data) == part.stop:
@@ -179,11 +207,13 @@ def _read(index: RecordIndex, chunk_bytes: int, number: int) -> Iterator[pa.Reco
         if (count := len(begun) - 1) < 1:
             continue
         data, offsets = np.concatenate(waiting), begun - begun[0]
+        if record_no == 0 and data[: offsets[1]].tobytes().partition(b"\n")[0] != header:
+            raise ValueError(f"{part.uri} does not begin with the header {header!r}")
         texts = pa.StringArray.from_buffers(count, *map(pa.py_buffer, (offsets.astype("i4"), data)))
         found = {
             "record_no": record_no + np.arange(count),
             "start_byte": begun[:-1],
-            "part_no": np.full(count, number, np.int32),
+            "part_no": np.full(count, part.number, np.int32),
             "record": pc.ascii_rtrim(texts, "\r\n"),
         }
         yield pa.record_batch(found).slice(record_no == 0)

@@ -64,6 +64,19 @@ def test_a_part_may_begin_at_any_byte(spark, tmp_path, part_bytes):
     ]
 
 
+def test_the_large_files_of_a_folder_are_read_in_parts_and_must_share_its_header(spark, tmp_path):
+    rows = [("one\ntwo", number, None) for number in range(1000)]
+    for name, some in (("a 1%", rows[:500]), ("b", rows[500:995]), ("small", rows[995:])):
+        write_file(tmp_path / f"{name}.csv", COLUMNS, some, "\n")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        table = read_csv(spark, str(tmp_path), COLUMNS)
+        assert_rows(table, rows)
+        assert table.select(F.spark_partition_id()).distinct().count() == 3 + 3 + 1
+        write_file(tmp_path / "b.csv", ["b", "n", "a"], rows[500:995], "\n")
+        with pytest.raises(Exception, match="header"):
+            read_csv(spark, str(tmp_path), COLUMNS).collect()
+
+
 def test_a_header_alone_gives_no_rows_and_a_changed_file_a_new_index(spark, tmp_path):
     for content, rows in (("a,n,b", []), ("a,n,b\nx,1,y\n", [("x", 1, "y")])):
         (tmp_path / "t.csv").write_text(content)
@@ -78,7 +91,7 @@ def test_broken_quoting_is_reported_and_left_to_a_single_reader(spark, tmp_path)
     (tmp_path / "t.csv.gz").write_bytes(gzip.compress(b"a,n,b\nx,1,y\n"))
     for name, message in (("stray", "at byte 7"), ("cut", "ends inside")):
         with pytest.raises(QuotingError, match=message):
-            RecordIndex.build(spark, f"{tmp_path}/{name}.csv", 5)
+            RecordIndex.build(spark, [f"{tmp_path}/{name}.csv"], 5)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "10"}):
         stray = read_csv(spark, f"{tmp_path}/stray.csv", COLUMNS)
         assert_rows(stray, [('5" disk', 1, "x"), ("y\n", 2, "z")])
