@@ -23,6 +23,7 @@ from repovitals.functions.scalars import ieee_divide
 from repovitals.functions.times import Recency
 from repovitals.operators.skew import hot_keys
 from repovitals.session import concurrently
+from repovitals.sources import files
 from repovitals.sources.bucketed import Buckets
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.storage import scratch_table
@@ -64,13 +65,20 @@ def reductions(inputs: Inputs, recency: Recency = Recency()) -> list[Reduction]:
     ]
 
 
+def id_buckets(inputs: Inputs) -> Buckets | None:
+    """The buckets for the reductions that are joined by id, by the size of their exports."""
+    tables = {table for step in reductions(inputs) if step.key == "repo_id" for table in step.tables}
+    size = sum(files.total_size(inputs.spark, inputs.paths[table]) for table in sorted(tables))
+    return Buckets.in_session(inputs.spark, "repo_id", size)
+
+
 def compute_features(inputs: Inputs, recency: Recency = Recency()) -> DataFrame:
     """Compute the feature table from the exports, of which the two logs may be loaded ones.
 
     The exports are reduced side by side into scratch tables, so that no export is decoded twice,
     however often the table is used and whichever executors are lost afterwards.
     """
-    buckets = Buckets.in_session(inputs.spark, "repo_id")
+    buckets = id_buckets(inputs)
     steps = [partial(_stored, step, buckets) for step in reductions(inputs, recency)]
     return assemble(*concurrently(inputs.spark, steps))
 

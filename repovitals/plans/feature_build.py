@@ -7,7 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from repovitals.analysis.quality import validation_report
-from repovitals.features.table import assemble, changed_values, compute_features, reductions
+from repovitals.features.table import (
+    assemble,
+    changed_values,
+    compute_features,
+    id_buckets,
+    reductions,
+)
 from repovitals.functions.times import Recency
 from repovitals.plans.stages import Stages
 from repovitals.session import concurrently
@@ -37,7 +43,7 @@ def build_in_stages(inputs: Inputs, stages: Stages, recency: Recency = Recency()
     Run it again to resume a build that was stopped, or after some of the exports have changed.
     The stages that are joined by id lie in the same buckets, so a reused one is never shuffled.
     """
-    steps, buckets = reductions(inputs, recency), stages.buckets("repo_id")
+    steps, buckets = reductions(inputs, recency), stages.buckets(id_buckets(inputs))
     reduce_exports = [
         partial(
             stages.table,

@@ -16,6 +16,8 @@ from repovitals.sources.storage import read_stored, recovered, store
 
 RAN, REUSED = "ran", "reused"
 
+_OUTGROWN = 4
+
 log = logging.getLogger(__name__)
 
 
@@ -41,12 +43,12 @@ class Stages:
         """Where a stage is stored."""
         return f"{self.folder}/{name}"
 
-    def buckets(self, key: str) -> Buckets | None:
-        """The buckets for stages that are joined on a key. The first run fixes their count."""
-        path, wanted = f"{self.folder}/_buckets.json", Buckets.in_session(self.spark, key)
-        if wanted and not files.exists(self.spark, path):
+    def buckets(self, wanted: Buckets | None) -> Buckets | None:
+        """The buckets for this run: those of the last one, unless they have become far too few."""
+        path = f"{self.folder}/_buckets.json"
+        if wanted and wanted.count > _OUTGROWN * (files.read_json(self.spark, path) or 0):
             files.write_json(self.spark, path, wanted.count)
-        return wanted and Buckets(key, files.read_json(self.spark, path))
+        return wanted and wanted._replace(count=files.read_json(self.spark, path))
 
     def run(
         self,
@@ -60,7 +62,7 @@ class Stages:
 
         If ``write`` returns the table it stored, perhaps in ``buckets``, :meth:`stored` reads it.
         """
-        made_from = self._digest(reads, settings)
+        made_from = self._digest(reads, (settings, buckets) if buckets else settings)
         record = self._record(name)
         self.outcomes[name] = REUSED if record and record["made_from"] == made_from else RAN
         if self.outcomes[name] == RAN:

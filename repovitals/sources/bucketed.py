@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from repovitals.session import count_setting, shuffle_partitions
 from repovitals.sources import files
 
 BUCKETS_SETTING = "spark.repovitals.buckets"
+BYTES_PER_BUCKET = 16 << 20
 
 
 class Buckets(NamedTuple):
@@ -27,13 +29,14 @@ class Buckets(NamedTuple):
     count: int
 
     @classmethod
-    def in_session(cls, spark: SparkSession, key: str) -> Buckets | None:
-        """As many as :data:`BUCKETS_SETTING` says, by default one per shuffle partition.
+    def in_session(cls, spark: SparkSession, key: str, input_bytes: int) -> Buckets | None:
+        """One per shuffle partition, or fewer for a table that is made from little input.
 
-        Set it to 0 for none, where the session may not create tables.
+        :data:`BUCKETS_SETTING` overrides that. Set it to 0 where the session may not create tables.
         """
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        count = count_setting(spark, BUCKETS_SETTING, min(shuffle_partitions(spark), most), least=0)
+        count = min(shuffle_partitions(spark), most, math.ceil(input_bytes / BYTES_PER_BUCKET) or 1)
+        count = count_setting(spark, BUCKETS_SETTING, count, least=0)
         return cls(key, count) if count else None
 
     def write(self, rows: DataFrame, path: str) -> None:

@@ -44,6 +44,13 @@ def status(spark: SparkSession, path: str) -> Status:
     return Status(found.isFile(), found.getLen(), found.getModificationTime())
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    require_path(spark, path)
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its store and all its folders, spelled as Spark's readers take it."""
     system, location = _locate(spark, path)

@@ -9,8 +9,9 @@ from repovitals.features.table import assemble, compute_features, reductions
 from repovitals.operators.bloom import probably_among
 from repovitals.operators.columns import literal_table
 from repovitals.plans.feature_build import build_in_stages
-from repovitals.plans.stages import Stages
+from repovitals.plans.stages import RAN, Stages
 from repovitals.queries.sql import statement
+from repovitals.sources import bucketed
 from repovitals.sources.bucketed import BUCKETS_SETTING
 from repovitals.sources.inputs import Inputs
 from tests.samples import GOLDEN
@@ -78,7 +79,11 @@ def test_a_newly_listed_repository_gets_its_old_commits(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_joins_by_id_have_no_exchange_even_with_stages_of_different_runs(spark, tmp_path):
+@pytest.mark.parametrize("bytes_per_bucket", [1, 1 << 24])
+def test_the_joins_by_id_have_no_exchange_even_with_stages_of_different_runs(
+    spark, tmp_path, monkeypatch, bytes_per_bucket
+):
+    monkeypatch.setattr(bucketed, "BYTES_PER_BUCKET", bytes_per_bucket)
     inputs, work = Inputs(spark, write_exports(tmp_path / "in", GOLDEN)), f"{tmp_path}/it's work"
     build_in_stages(inputs, Stages(spark, work))
     write_export(tmp_path / "in" / "pulls.parquet", "pulls", GOLDEN["pulls"][1:])
@@ -92,9 +97,16 @@ def test_the_joins_by_id_have_no_exchange_even_with_stages_of_different_runs(spa
     assert not spark.catalog.listTables(pattern="repovitals_*")
 
 
-def test_buckets_can_be_turned_off(spark, odd_folder, tmp_path):
+def test_outgrown_buckets_are_rebuilt_together(spark, golden_folder, tmp_path):
+    build_in_stages(Inputs(spark, golden_folder), Stages(spark, str(tmp_path)))
+    with configured(spark, {BUCKETS_SETTING: "5"}):
+        build_in_stages(Inputs(spark, golden_folder), stages := Stages(spark, str(tmp_path)))
+    kept = [name for name, outcome in stages.outcomes.items() if outcome != RAN]
+    assert kept == ["commit_aggregates"]
+
+
+def test_buckets_can_be_turned_off(spark, odd_folder):
     with configured(spark, {BUCKETS_SETTING: "0"}):
         table = compute_features(Inputs(spark, odd_folder))
-        assert Stages(spark, str(tmp_path)).buckets("repo_id") is None
     assert "spark_catalog" not in final_plan(table)
     assert_matches_sql(table, odd_folder, statement("feature_table"))
