@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the tables that
-:mod:`repovitals.llm.queries` describes. All but the last return the columns they were given.
+:mod:`repovitals.llm.queries` describes. All but the last return the columns they were given,
+whatever those are called. Every stage reads texts whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -12,28 +13,39 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repovitals.llm import bpe
-from repovitals.llm.decontamination import drop_contaminated
-from repovitals.llm.line_dedup import dedup_lines
-from repovitals.llm.near_dedup import drop_near_duplicates
+from repovitals.llm import bpe, decontamination, line_dedup, near_dedup, toxicity
 from repovitals.llm.queries import fit_toxicity, read_table
-from repovitals.llm.toxicity import drop_toxic
 from repovitals.plans.stages import Stages
 from repovitals.session import get_session
 from repovitals.sources.storage import new_folder
 
+TRAINING = toxicity.Training()
+THRESHOLD = toxicity.THRESHOLD
+# A missed line leaves a remnant of its document that no later stage can know for a copy.
+MATCHING = line_dedup.THOROUGH
+SHINGLE_WORDS = near_dedup.SHINGLE_WORDS
+MAX_DISTANCE = near_dedup.MAX_DISTANCE
+WINDOW_WORDS = decontamination.WINDOW_WORDS
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on them and on ``labels`` rejects."""
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a model fitted on them and on ``labels`` rejects.
+
+    The text alone decides, so repeated rows stay or go together. Null and empty texts stay.
+    """
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"), TRAINING)
+    return toxicity.drop_toxic(docs, model, THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one line of each group of like lines, and recount ``n_chars`` where a text changed.
 
-    A copy of an earlier document is left empty. The next stage takes all of those as one group.
+    The smallest id wins, so a copy of an earlier document is left empty. The next stage takes all
+    of those as one group. Null texts and rows without an id stay as they are, and repeated rows
+    get the same result.
     """
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cleaned = line_dedup.dedup_lines(packed, MATCHING)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -43,18 +55,31 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each SimHash group, and of repeated rows one.
+
+    Null and blank texts form one group. A row without an id stays unless it is repeated.
+    """
+    once = near_dedup.drop_repeated_rows(docs)
+    return near_dedup.drop_near_duplicates(once, SHINGLE_WORDS, MAX_DISTANCE)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a passage of ``benchmark``.
+
+    The text alone decides, so repeated rows stay or go together. Null and empty texts stay, and
+    such an item matches nothing.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(docs, benchmark, WINDOW_WORDS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``token_ids``, their number, and whether they decode to its text."""
-    encoded = bpe.encode(docs, bpe.ByteBPE.from_ranks(), round_trip=True)
+    """Give each document's ``token_ids``, their number, and whether they decode to its text.
+
+    A null or blank text has nothing to learn from and gives no row. Every other row gives one.
+    """
+    written = docs.where(F.col("text").cast("string").rlike(r"\S"))
+    encoded = bpe.encode(written, bpe.ByteBPE.from_ranks(), round_trip=True)
     return encoded.select(
         "doc_id",
         "token_ids",
@@ -76,14 +101,22 @@ def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet to ``work`` and read again.
 
     By default ``work`` is a new shared folder. Name the same one again to resume a run: stages
-    that are complete and whose inputs have not changed are reused.
+    that are complete are reused unless their tables, their settings or the vocabulary have changed.
     """
+    settings = {
+        "toxicity": (TRAINING, THRESHOLD),
+        "line_dedup": MATCHING,
+        "simhash_near_dedup": (SHINGLE_WORDS, MAX_DISTANCE),
+        "decontamination": WINDOW_WORDS,
+        "byte_bpe": bpe.ByteBPE.from_ranks().digest,
+    }
+    tables = {"toxicity": ["labels"], "decontamination": ["benchmark"]}
     stages = Stages(spark, work or new_folder(spark, "corpus"))
-    docs = read_table(spark, sf_dir, "documents")
-    reads = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    docs, source = read_table(spark, sf_dir, "documents"), f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        docs = stages.table(name, partial(stage, spark, docs, sf_dir), reads)
-        reads = [stages.path(name)]
+        reads = [source, *(f"{sf_dir}/{table}.parquet" for table in tables.get(name, ()))]
+        docs = stages.table(name, partial(stage, spark, docs, sf_dir), reads, settings.get(name))
+        source = stages.path(name)
     return docs
 
 
