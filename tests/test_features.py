@@ -100,7 +100,9 @@ def test_copies_of_one_commit_are_salted_and_all_matched(spark):
 def test_the_plan_stays_in_the_jvm_and_scans_each_log_once(spark, golden_folder):
     steps = reductions(Inputs(spark, golden_folder))
     plan = final_plan(assemble(*(step.compute() for step in steps)))
-    assert not re.search("Python|Cartesian|NestedLoop|Window|SinglePartition|Broadcast", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|Window|SinglePartition", plan)
+    # The one broadcast is the Bloom filter of the listed names, whose size is bounded.
+    assert plan.count("BroadcastExchange") == 1 and re.search("BroadcastHashJoin .*_block", plan)
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert sum("author_date" in scan for scan in scans) == 1
     assert sum("closed_at" in scan for scan in scans) == 1
