@@ -32,7 +32,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows, data_folder, rows_of
 
-# Fingerprints so long that missing a pair is too rare to matter in a test of something else.
+# For tests that need every pair at a similarity of just 0.8, of which the default misses a few.
 EXHAUSTIVE = LineMatching(blocks=(64, 64))
 
 
@@ -195,7 +195,7 @@ def test_a_match_is_found_behind_a_crowd_that_only_looks_alike(spark):
     lines = [opening + chance.sample(rest, 16) for _ in range(120)]
     # All these lines have the same fingerprints, and just one is similar to the next.
     lines.append([word + "0" * (at in (4, 8, 12, 16)) for at, word in enumerate(lines[77])])
-    assert staying(spark, lines) == set(range(120))
+    assert staying(spark, lines, EXHAUSTIVE) == set(range(120))
 
 
 @pytest.mark.usefixtures("as_if_large")
