@@ -30,6 +30,7 @@ COMMIT_LOG, ISSUE_LOG = "commit_log", "issue_log"
 LOGS = {"commits": COMMIT_LOG, "issues": ISSUE_LOG}
 # Where a record stands in a single CSV file.
 POSITION = ("record_no", "start_byte", "part_no")
+MALFORMED = "malformed"
 
 
 def load_repo_lists(inputs: Inputs, output: str) -> DataFrame:
@@ -56,17 +57,27 @@ def load_issue_log(inputs: Inputs, output: str) -> DataFrame:
 
 
 def load_log_file(
-    spark: SparkSession, table: str, path: str, output: str, part_bytes: int | None = None
+    spark: SparkSession,
+    table: str,
+    path: str,
+    output: str,
+    part_bytes: int | None = None,
+    tolerant: bool = False,
 ) -> DataFrame:
     """Load the ``commits`` or the ``issues`` from one CSV file, in parts that are read side by side.
 
     The log is stored as by the two loaders above, with each record's :data:`POSITION` added. The
     quarantine has that too, and the whole raw ``record``, so that damage can be traced to the file.
+
+    If ``tolerant``, a record whose fields do not fit the header does not stop the load. It becomes
+    a damaged row with nothing but its position, and the quarantine marks it as ``malformed``.
     """
     _require_log(table)
-    records = read_records(spark, path, EXPORTS[table], part_bytes)
+    records = read_records(spark, path, EXPORTS[table], part_bytes, tolerant)
     cells = (F.col("cells")[name].alias(name) for name in EXPORTS[table])
-    return _load_log(records.select(*cells, *POSITION, "record"), table, output, ["record"])
+    evidence = ["record", MALFORMED] if tolerant else ["record"]
+    log = records.withColumn(MALFORMED, F.isnull("cells")).select(*cells, *POSITION, *evidence)
+    return _load_log(log, table, output, evidence)
 
 
 def trace_log_file(
@@ -138,7 +149,9 @@ def _decoded(log: DataFrame, table: str, evidence: Sequence[str] = ()) -> DataFr
         *(decoders[c][1].alias(decoders[c][0]) if c in decoders else c for c in kept),
         F.struct(*decoders, *evidence).alias("raw"),
     )
-    failures = (f"raw.{old} IS NOT NULL AND {new} IS NULL" for old, (new, _) in decoders.items())
+    failures = [f"raw.{old} IS NOT NULL AND {new} IS NULL" for old, (new, _) in decoders.items()]
+    if MALFORMED in evidence:
+        failures.append(f"raw.{MALFORMED}")
     return both.withColumn("damaged", F.expr(" OR ".join(failures)))
 
 

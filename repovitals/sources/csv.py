@@ -20,10 +20,11 @@ from pyspark.sql.types import StringType, StructType
 from repovitals.functions.arrays import let
 from repovitals.session import concurrently, estimated_bytes
 from repovitals.sources import files
-from repovitals.sources.record_index import RecordIndex
+from repovitals.sources.record_index import QuotingError, RecordIndex, can_be_indexed
 from repovitals.sources.schemas import Columns, ddl, require_columns
 from repovitals.sources.single_file import join_parts
 from repovitals.sources.storage import replacing, temporary_folder
+from repovitals.sources.unpacked import unpacked_records
 
 SINGLE_FILE = "part-all.csv"
 
@@ -42,6 +43,8 @@ _READING = {
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # When Spark parses a single record, it takes this character for a line break.
 _MISREAD = "\uffff"
+_UNFIT = "_unfit_record"
+_TOLERANT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNFIT}
 
 log = logging.getLogger(__name__)
 
@@ -71,14 +74,14 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     record end. One that does not, or a cell that does not fit its type, stops the job.
 
     Fields may span lines, so Spark's own reader takes one task per file. Files that are larger than
-    a partition and not compressed are instead read in parts, as by :func:`read_records`.
+    a partition are instead read in parts, as by :func:`read_records`.
     """
     layout, part_bytes = _layout(spark, path, columns), _partition_bytes(spark)
     rows = spark.read.csv(path, **layout.options, **_READING)
     if estimated_bytes(rows) > part_bytes and (large := _larger_files(spark, path, part_bytes)):
         try:
-            records = _parsed_records(spark, RecordIndex.build(spark, large, part_bytes), layout)
-        except ValueError as problem:
+            records = _parsed_records(_records(spark, large, layout, part_bytes), layout)
+        except QuotingError as problem:
             log.warning("each file has to be read by one task, because %s", problem)
         else:
             small = rows.where(rows.metadataColumn("_metadata")["file_size"] <= part_bytes)
@@ -87,16 +90,28 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, path: str, columns: Columns, part_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    part_bytes: int | None = None,
+    tolerant: bool = False,
 ) -> DataFrame:
-    """Read one uncompressed file in parts side by side, by default of Spark's partition size.
+    """Read one file in parts side by side, by default of Spark's partition size.
 
     Each record has its ``record_no``, ``start_byte`` and ``part_no``, its raw text ``record``, and
-    as the struct ``cells`` what :func:`read_csv` gives for it. Nothing is shuffled.
+    as the struct ``cells`` what :func:`read_csv` gives for it. A record with too few or too many
+    fields, or a cell that does not fit its type, stops the job; if ``tolerant``, it has no ``cells``.
+
+    A plain file that PyArrow can open is read where it lies, and nothing is shuffled. Any other,
+    such as ``x.csv.gz`` or ``x.csv.bz2``, goes through :mod:`~repovitals.sources.unpacked`.
     """
     part_bytes = _partition_bytes(spark) if part_bytes is None else part_bytes
-    index = RecordIndex.build(spark, [path], part_bytes)
-    return _parsed_records(spark, index, _layout(spark, path, columns))
+    if part_bytes < 1:
+        raise ValueError(f"part_bytes must be at least 1, not {part_bytes}")
+    if not (files.status(spark, path).is_file and is_csv(path)):
+        raise ValueError(f"{path} must be a file named *.csv, or like *.csv.gz if it is compressed")
+    layout = _layout(spark, path, columns)
+    return _parsed_records(_records(spark, [path], layout, part_bytes), layout, tolerant)
 
 
 def stream_csv(spark: SparkSession, folder: str, columns: Columns, **options: object) -> DataFrame:
@@ -143,17 +158,27 @@ def _larger_files(spark: SparkSession, path: str, size: int) -> list[str]:
     return sorted(row.path for row in listed.select("path").collect())
 
 
-def _parsed_records(spark: SparkSession, index: RecordIndex, layout: _Layout) -> DataFrame:
+def _records(spark: SparkSession, paths: list[str], layout: _Layout, part_bytes: int) -> DataFrame:
+    if not all(can_be_indexed(spark, path) for path in paths):
+        return unpacked_records(spark, paths, layout.header, part_bytes)
+    records = RecordIndex.build(spark, paths, part_bytes).records(spark, layout.header)
+    return records.withColumn("record", F.make_valid_utf8("record"))
+
+
+def _parsed_records(records: DataFrame, layout: _Layout, tolerant: bool = False) -> DataFrame:
     schema = StructType.fromDDL(layout.schema)
-    records = index.records(spark, layout.header).withColumn("record", F.make_valid_utf8("record"))
-    cells = _parsed(F.col("record"), schema)
+    if tolerant:
+        attempt = _parsed(F.col("record"), schema.add(_UNFIT, StringType()), **_TOLERANT)
+        cells = let(attempt, lambda got: F.when(got[_UNFIT].isNull(), got.dropFields(_UNFIT)))
+    else:
+        cells = _parsed(F.col("record"), schema)
     if _NULL_MARKER in schema.names:
         cells = let(cells, lambda parsed: parsed.dropFields(f"`{_NULL_MARKER}`"))
     return records.withColumn("cells", cells)
 
 
-def _parsed(record: Column, schema: StructType) -> Column:
-    options = {name: str(value) for name, value in _READING.items()}
+def _parsed(record: Column, schema: StructType, **more: str) -> Column:
+    options = {name: str(value) for name, value in _READING.items()} | more
 
     def parse(text: Column) -> Column:
         return F.from_csv(text, schema.toDDL(), options)

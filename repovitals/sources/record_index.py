@@ -46,6 +46,16 @@ _RECORDS = "record_no long, start_byte long, part_no int, record string"
 class QuotingError(ValueError):
     """A file has a quote that neither opens nor closes a field, nor is doubled inside one."""
 
+    @classmethod
+    def stray(cls, uri: str, byte: int) -> QuotingError:
+        """The error for a quote in the middle of a field that did not begin with one."""
+        return cls(f"{uri} has a quote inside an unquoted field, at byte {byte}")
+
+    @classmethod
+    def unclosed(cls, uri: str) -> QuotingError:
+        """The error for a file whose last quote opens a field."""
+        return cls(f"{uri} ends inside a quoted field")
+
 
 class Part(NamedTuple):
     """The bytes ``[start, stop)`` of some whole records of a file. Its header is record 0."""
@@ -89,8 +99,15 @@ class RecordIndex:
 
 def can_be_indexed(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single uncompressed CSV file whose bytes tasks can reach."""
-    scheme = files.uri_of(spark, path).partition(":")[0]
-    return files.status(spark, path).is_file and path.endswith(".csv") and scheme in SCHEMES
+    uri, is_file = files.uri_of(spark, path), files.status(spark, path).is_file
+    if not (is_file and path.endswith(".csv") and uri.partition(":")[0] in SCHEMES):
+        return False
+    try:
+        _opened(uri).close()
+    except (OSError, pa.ArrowException):
+        # PyArrow knows nothing of the credentials and endpoints in Hadoop's settings.
+        return False
+    return True
 
 
 class _Range(NamedTuple):
@@ -124,14 +141,14 @@ def _parts(uri: str, size: int, surveys: Iterator[Row]) -> list[Part]:
     for survey in surveys:
         first, count, stray = survey.cases[quotes % 2]
         if stray is not None:
-            raise QuotingError(f"{uri} has a quote inside an unquoted field, at byte {stray}")
+            raise QuotingError.stray(uri, stray)
         # A range with nothing but the header makes one part with the next.
         if count and records != 1:
             starts.append(first)
             numbers.append(records)
         quotes, records = quotes + survey.quotes, records + count
     if quotes % 2:
-        raise QuotingError(f"{uri} ends inside a quoted field")
+        raise QuotingError.unclosed(uri)
     spans = zip(starts, [*starts[1:], size], numbers)
     return [Part(uri, number, *span) for number, span in enumerate(spans)]
 
@@ -147,7 +164,7 @@ def _one_task_each(
     return spark.range(count, numPartitions=max(count, 1)).mapInArrow(run, schema)
 
 
-class _Chunk(NamedTuple):
+class Chunk(NamedTuple):
     """Some bytes from ``offset`` on, and positions in them by the parity of the quotes before.
 
     ``lines`` are the starts of lines that are not empty. ``strays`` are the quotes that could not
@@ -161,20 +178,25 @@ class _Chunk(NamedTuple):
     strays: list[np.ndarray]
 
 
-def _chunks(uri: str, start: int, stop: int, starts_line: bool, size: int) -> Iterator[_Chunk]:
+def scanned(window: bytes, offset: int, counted: int) -> Chunk:
+    """The chunk between the first and the last byte of a window, after ``counted`` quotes."""
+    before, data, after = (np.frombuffer(window, np.uint8, len(window) - 2, n) for n in range(3))
+    quotes, lines = np.flatnonzero(data == _QUOTE), np.flatnonzero(before == _LF)
+    lines = lines[(data[lines] != _LF) & ((data[lines] != _CR) | (after[lines] != _LF))]
+    strays = quotes[~np.isin(before[quotes], [_COMMA, _LF, _QUOTE])]
+    divided = (_by_parity(at, counted + quotes.searchsorted(at)) for at in (lines, strays))
+    return Chunk(offset, data, len(quotes), *divided)
+
+
+def _chunks(uri: str, start: int, stop: int, starts_line: bool, size: int) -> Iterator[Chunk]:
     counted = 0
     with _opened(uri) as file:
         previous = b"\n" if starts_line else file.read_at(1, start - 1)
         for offset in range(start, stop, size):
             length = min(size, stop - offset)
             window = previous + file.read_at(length + 1, offset).ljust(length + 1, b"\n")
-            before, data, after = (np.frombuffer(window, np.uint8, length, n) for n in range(3))
-            quotes, lines = np.flatnonzero(data == _QUOTE), np.flatnonzero(before == _LF)
-            lines = lines[(data[lines] != _LF) & ((data[lines] != _CR) | (after[lines] != _LF))]
-            strays = quotes[~np.isin(before[quotes], [_COMMA, _LF, _QUOTE])]
-            divided = (_by_parity(at, counted + quotes.searchsorted(at)) for at in (lines, strays))
-            yield _Chunk(offset, data, len(quotes), *divided)
-            counted, previous = counted + len(quotes), data[-1:].tobytes()
+            yield (chunk := scanned(window, offset, counted))
+            counted, previous = counted + chunk.quotes, chunk.data[-1:].tobytes()
 
 
 def _by_parity(positions: np.ndarray, quotes_before: np.ndarray) -> list[np.ndarray]:

@@ -17,11 +17,11 @@ from pyspark.sql import SparkSession
 from repovitals.sources import files
 
 # Spark's name for an output file: its partition, the job, and its place within the partition.
-_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.\w+")
+_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.[\w.]+")
 
 
 def join_parts(spark: SparkSession, folders: Sequence[str], target: str) -> None:
-    """Join the uncompressed part files of some scratch folders, in order, into a new file.
+    """Join the part files of some scratch folders, in order, into a new file.
 
     On a mounted file system, tasks copy each part to its place. HDFS takes over the parts' blocks
     without copying. Any other store allows one writer per file, so the bytes are streamed.
