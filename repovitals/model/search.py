@@ -11,9 +11,9 @@ import math
 import random
 import threading
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from statistics import fmean
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ from repovitals.model.folds import Folds
 from repovitals.model.matrix import Markers
 from repovitals.model.metrics import roc_auc
 from repovitals.model.trial_log import Trial, TrialLog
-from repovitals.operators.columns import literal_table
+from repovitals.operators.columns import literal_table, stack
 from repovitals.session import concurrently, count_setting, in_pool
 from repovitals.sources.schemas import require_columns
 from repovitals.sources.storage import new_folder
@@ -49,6 +49,14 @@ class Outcome(NamedTuple):
     splits: Counter[str]
 
 
+class SearchResult(NamedTuple):
+    """Every cross-validation of a search, the same as a table, and the path of the best models."""
+
+    trials: list[Trial]
+    table: DataFrame
+    models: str
+
+
 @dataclass(frozen=True)
 class Experiment:
     """One cross-validation to run."""
@@ -108,6 +116,32 @@ def quick_search(spark: SparkSession) -> tuple[int, Boosting]:
     return trials, replace(FULL, rounds=least_telling_rounds(trials))
 
 
+@dataclass(frozen=True)
+class Halving:
+    """Successive halving (Jamieson and Talwalkar, 2016): only promising trials run at full length.
+
+    All trials start on the lowest of ``rungs``. The best one in ``factor`` goes on to the next,
+    with ``factor`` times the rounds. By default 300 trials of 2,000 rounds become 300 of 125, 75 of
+    500 and 19 of 2,000, under a fifth of the rounds. A setting that starts slowly may be missed.
+    """
+
+    rungs: int = 3
+    factor: int = 4
+
+    def __post_init__(self) -> None:
+        if self.rungs < 1 or self.factor < 2:
+            raise ValueError("rungs must be at least 1 and factor at least 2")
+
+    def rounds(self, full: int) -> list[int]:
+        """The rounds on each rung. Rungs that would be equally short are one."""
+        return sorted({math.ceil(full / self.factor**rung) for rung in range(self.rungs)})
+
+    def promoted(self, trials: Sequence[Trial]) -> list[Trial]:
+        """The trials that go on to the next rung, at least one."""
+        ranking = sorted(trials, key=lambda trial: trial.merit, reverse=True)
+        return ranking[: math.ceil(len(trials) / self.factor)]
+
+
 class Search:
     """A seeded random search for boosting settings that can be stopped, resumed and extended.
 
@@ -139,32 +173,80 @@ class Search:
 
     def run(self, trials: int = TRIALS, at_once: int = CONCURRENT_EXPERIMENTS) -> list[Trial]:
         """The first ``trials`` trials in order, of which only the unfinished ones are fitted."""
+        return self._finish(self.log, self._drawn(trials), _leads, at_once)
+
+    def run_halving(
+        self,
+        trials: int = TRIALS,
+        halving: Halving = Halving(),
+        at_once: int = CONCURRENT_EXPERIMENTS,
+    ) -> list[list[Trial]]:
+        """The same trials by :class:`Halving`, rung by rung. It resumes like :meth:`run`.
+
+        More trials can change who reaches the last rung, so all on it keep their models.
+        """
+        racing, full, rungs = self._drawn(trials), self.log.base.rounds, []
+        for rounds in halving.rounds(full):
+            drawn = {number: replace(settings, rounds=rounds) for number, settings in racing.items()}
+            tried = self._finish(
+                self.log.at_rounds(rounds),
+                drawn,
+                lambda trial, _: trial.settings.rounds == full,
+                at_once,
+            )
+            rungs.append(tried)
+            racing = {trial.number: trial.settings for trial in halving.promoted(tried)}
+        return rungs
+
+    def result(self, trials: int = TRIALS, halving: Halving | None = None) -> SearchResult:
+        """Finish the search, at full length throughout or by ``halving``, and describe it."""
+        spark = self.log.spark
+        if halving is None:
+            tried = self.run(trials)
+            models = self.log.models_path(best_of(tried).number)
+            return SearchResult(tried, trial_table(spark, tried), models)
+        rungs = self.run_halving(trials, halving)
+        models = self.log.at_rounds(self.log.base.rounds).models_path(best_of(rungs[-1]).number)
+        tried = [trial for rung in rungs for trial in rung]
+        return SearchResult(tried, rung_table(spark, rungs), models)
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        return self._unfitted.fitting_rows(self._train)
+
+    def _drawn(self, trials: int) -> dict[int, Boosting]:
         if trials < 1:
             raise ValueError(f"trials must be at least 1, not {trials}")
-        drawn = dict(enumerate(draw_trials(self.log.base, trials, self._seed), start=1))
-        stored = filter(None, map(self.log.get, drawn))
+        return dict(enumerate(draw_trials(self.log.base, trials, self._seed), start=1))
+
+    def _finish(
+        self,
+        trial_log: TrialLog,
+        drawn: Mapping[int, Boosting],
+        keeps_models: Callable[[Trial, Sequence[Trial]], bool],
+        at_once: int,
+    ) -> list[Trial]:
+        """Fit and store those of some numbered settings that a log lacks; return all in order."""
+        stored = filter(None, map(trial_log.get, drawn))
         done = [trial for trial in stored if trial.settings == drawn[trial.number]]
-        log.info("%d of %d trials are finished already", len(done), trials)
+        log.info("%d of %d trials are finished already", len(done), len(drawn))
+
+        def attempt(rows: DataFrame, run_no: int, number: int) -> None:
+            with in_pool(rows.sparkSession, threading.current_thread().name):
+                ensemble = replace(self._unfitted, settings=drawn[number]).fitted_on(rows)
+                scores = ensemble.held_out_scores(rows).withColumn("active", F.col("label") == 1)
+                pooled = roc_auc(scores).first()
+                n_repos = pooled.n_active + pooled.n_inactive
+                trial = Trial(number, drawn[number], n_repos, pooled.auc, run_no)
+                trial_log.add(trial, ensemble if keeps_models(trial, done) else None)
+            done.append(trial)
+            log.info("trial %d: AUC %s", number, trial.auc)
+
         if missing := sorted(drawn.keys() - {trial.number for trial in done}):
-            rows, run_no = self._unfitted.fitting_rows(self._train), self.log.start_run()
-            steps = [partial(self._try, rows, n, drawn[n], run_no, done) for n in missing]
-            concurrently(rows.sparkSession, steps, at_once)
+            step = partial(attempt, self._rows, trial_log.start_run())
+            concurrently(trial_log.spark, [partial(step, number) for number in missing], at_once)
         return sorted(done)
 
-    def _try(
-        self, rows: DataFrame, number: int, settings: Boosting, run_no: int, done: list[Trial]
-    ) -> None:
-        with in_pool(rows.sparkSession, threading.current_thread().name):
-            ensemble = replace(self._unfitted, settings=settings).fitted_on(rows)
-            scores = ensemble.held_out_scores(rows).withColumn("active", F.col("label") == 1)
-            pooled = roc_auc(scores).first()
-            trial = Trial(number, settings, pooled.n_active + pooled.n_inactive, pooled.auc, run_no)
-            # Later trials do not count, so the best of any first few trials has its models too.
-            leads = all(trial.merit > other.merit for other in done if other.number < number)
-            self.log.add(trial, ensemble if leads else None)
-        done.append(trial)
-        log.info("trial %d: AUC %s", number, trial.auc)
-
 
 def best_of(trials: Sequence[Trial]) -> Trial:
     """The trial with the highest AUC, the earliest on a tie."""
@@ -201,6 +283,16 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     return literal_table(spark, schema, rows)
 
 
+def rung_table(spark: SparkSession, rungs: Sequence[Sequence[Trial]]) -> DataFrame:
+    """A :func:`trial_table` for each rung, with its ``rounds``. The best is on the last one."""
+    tables = (
+        trial_table(spark, rung).withColumn("rounds", F.lit(rung[0].settings.rounds))
+        for rung in rungs
+    )
+    on_last = F.col("rounds") == rungs[-1][0].settings.rounds
+    return stack(tables).withColumn("is_best", F.col("is_best") & on_last)
+
+
 def tune(
     train: DataFrame,
     trials: int = TRIALS,
@@ -209,11 +301,12 @@ def tune(
     folds: Folds = Folds(),
     seed: int = 0,
     folder: str | None = None,
+    halving: Halving | None = None,
 ) -> DataFrame:
-    """The :func:`trial_table` of a :class:`Search`. Name a ``folder`` to be able to resume it."""
+    """The table of trials of a :class:`Search`. Name a ``folder`` to be able to resume it."""
     spark = train.sparkSession
     search = Search(train, folder or new_folder(spark, "search"), base, features, folds, seed)
-    return trial_table(spark, search.run(trials))
+    return search.result(trials, halving).table
 
 
 def compare_feature_sets(
@@ -284,6 +377,11 @@ def select_features(
     return literal_table(train.sparkSession, schema, rows)
 
 
+def _leads(trial: Trial, done: Sequence[Trial]) -> bool:
+    """Later trials do not count, so the best of any first few trials has its models too."""
+    return all(trial.merit > other.merit for other in done if other.number < trial.number)
+
+
 def _content_digest(train: DataFrame, features: Sequence[str]) -> str:
     """A digest of all that the learner gets to see, whatever the order or the files of the rows."""
     require_columns("the feature table", train.columns, features)

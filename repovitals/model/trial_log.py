@@ -49,6 +49,10 @@ class TrialLog:
         self._state = files.read_json(spark, f"{self.folder}/search.json") or new
         self.base = replace(base, partitions=self._state["partitions"])
 
+    def at_rounds(self, rounds: int) -> TrialLog:
+        """A log inside this one, for the same trials fitted with some number of rounds."""
+        return TrialLog(self.spark, self.folder, {}, replace(self.base, rounds=rounds))
+
     def start_run(self) -> int:
         """Note that another run begins, and return its number."""
         self._state["runs"] += 1
@@ -56,8 +60,8 @@ class TrialLog:
         return self._state["runs"]
 
     def get(self, number: int) -> Trial | None:
-        """A finished trial. One whose file is missing or cut off is not finished."""
-        with suppress(json.JSONDecodeError):
+        """A finished trial. One whose file is missing, cut off or damaged is not finished."""
+        with suppress(ValueError):
             if record := files.read_json(self.spark, self.path(number)):
                 return Trial(**{**record, "settings": Boosting(**record["settings"])})
         return None

@@ -18,7 +18,7 @@ from repovitals.model.curves import PATIENCE, fit_with_early_stopping
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.model.metrics import roc_auc
-from repovitals.model.search import TRIALS, Search, best_of, trial_table
+from repovitals.model.search import TRIALS, Halving, Search
 from repovitals.plans.feature_build import FEATURES, build_in_stages
 from repovitals.plans.stages import RAN, Stages
 from repovitals.plans.submission import SUBMISSION, write_submission
@@ -107,24 +107,25 @@ def search_to_submission(
     recency: Recency = Recency(),
     single_file: bool = False,
     model_features: Sequence[str] = MODEL_FEATURES,
+    halving: Halving | None = None,
 ) -> tuple[Training, DataFrame]:
     """Like :func:`run_pipeline`, with the models of the best trial of a search around ``base``.
 
     Run it again after a stop, or with more trials: no finished trial is fitted twice, not even the
     best. Its setting is saved with the ``models``. Also stores and returns the table ``trials``.
+    With ``halving``, only the trials that do best in shorter fits get all the rounds of ``base``.
     """
     spark, stages = inputs.spark, Stages(inputs.spark, work)
     features = build_in_stages(inputs, stages, recency)
     search = Search(train_rows(features), stages.path(TRIAL_LOG), base, model_features, folds)
-    tried = search.run(trials)
-    table = stages.table(TRIAL_TABLE, lambda: trial_table(spark, tried), [], tried)
-    best = search.log.models_path(best_of(tried).number)
+    found = search.result(trials, halving)
+    table = stages.table(TRIAL_TABLE, lambda: found.table, [], (found.trials, halving))
 
     @cache
     def loaded() -> Ensemble:
-        return Ensemble.load(spark, best)
+        return Ensemble.load(spark, found.models)
 
-    stages.run(MODELS, lambda: loaded().save(spark, work, MODELS), [best])
+    stages.run(MODELS, lambda: loaded().save(spark, work, MODELS), [found.models])
     return _score_and_submit(inputs, stages, features, loaded, output, single_file), table
 
 

@@ -12,6 +12,7 @@ from contextlib import closing
 from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -84,13 +85,17 @@ def listing_digest(spark: SparkSession, path: str) -> str:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The JSON document at the path, or None if there is none."""
+    """The JSON document at the path, if there is any. A damaged one is a ``ValueError``."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
+    except Py4JJavaError as problem:
+        if problem.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise ValueError(f"{path} does not match its checksum") from problem
+        raise
     finally:
         stream.close()
 

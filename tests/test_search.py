@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from repovitals.model.boosting import PARTITIONS_SETTING, QUICK, Boosting
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
-from repovitals.model.search import TRIALS_SETTING, Search, draw_trials, quick_search
+from repovitals.model.search import TRIALS_SETTING, Halving, Search, draw_trials, quick_search
 from repovitals.plans.submission import read_submission
 from repovitals.plans.training import search_to_submission
 from repovitals.sources.inputs import Inputs
@@ -105,6 +105,44 @@ def test_the_submission_comes_from_the_best_trials_own_models(spark, tmp_path, f
     assert len(fits) == 6 and not list(tmp_path.glob("*/_replaced"))
 
 
+def test_rungs_grow_by_the_factor_up_to_the_full_length():
+    assert Halving().rounds(2000) == [125, 500, 2000]
+    assert Halving(5, 3).rounds(4) == [1, 2, 4] and Halving(1).rounds(7) == [7]
+    for rungs, factor in ((0, 2), (2, 1)):
+        with pytest.raises(ValueError, match="at least"):
+            Halving(rungs, factor)
+
+
+def test_halving_lengthens_only_the_best_and_resumes_on_any_rung(train, tmp_path, fits):
+    base, halving = replace(SHORT, rounds=2), Halving(2, 2)
+    search = searching(train, tmp_path, base)
+    short, full = search.run_halving(4, halving)
+    best_two = sorted(short, key=lambda trial: (-trial.auc, trial.number))[:2]
+    assert [(trial.number, trial.settings) for trial in full] == [
+        (trial.number, replace(trial.settings, rounds=2)) for trial in sorted(best_two)
+    ]
+    assert [settings.rounds for settings, *_ in fits] == [1] * 8 + [2] * 4
+    assert len({id(rows) for _, rows, _ in fits}) == 1
+
+    # The half of a record is made up for the test.
+    Path(search.log.at_rounds(2).path(full[1].number)).write_text('{"number": ')
+    fits.clear()
+    resumed = searching(train, tmp_path, base).run_halving(4, halving)
+    assert resumed == [short, [full[0], full[1]._replace(run_no=2)]]
+    assert [settings for settings, *_ in fits] == [full[1].settings] * 2
+
+
+def test_a_halving_search_submits_the_best_trial_of_full_length(spark, tmp_path, fits):
+    places = Inputs(spark, data_folder("sf0.01")), f"{tmp_path}/work", f"{tmp_path}/out"
+    searched = 3, replace(SHORT, rounds=2), TWO_FOLDS
+    result, trials = search_to_submission(*places, *searched, halving=Halving(2, 2))
+    (best,), finalists = trials.where("is_best").collect(), trials.where("rounds = 2").collect()
+    assert (trials.count(), len(finalists), len(fits)) == (5, 2, 10)
+    assert best in finalists and best.auc == result.auc == max(row.auc for row in finalists)
+    saved = Ensemble.load(spark, f"{tmp_path}/work/models").settings
+    assert (saved.rounds, saved.learning_rate) == (2, best.learning_rate)
+
+
 def test_the_number_of_quick_trials_is_a_setting(spark):
     with configured(spark, {TRIALS_SETTING: "300"}):
         trials, base = quick_search(spark)
