@@ -18,7 +18,7 @@ from repovitals.functions.times import Recency
 from repovitals.model import boosting
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
-from repovitals.model.search import TRIALS
+from repovitals.model.search import TRIALS, Halving
 from repovitals.model.search import tune as run_search
 from repovitals.plans import diagnosis, feature_build, ingest, publishing, training
 from repovitals.plans.backtest import backtest as run_backtest
@@ -80,11 +80,11 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store an export as a typed Parquet table, setting damaged input aside."""
     inputs = _inputs(spark, args)
-    if args.part_bytes is None:
+    if args.part_bytes is None and not args.tolerant:
         LOADERS[args.what](inputs, args.output)
     else:
         path = inputs.paths.get(args.what, "")
-        ingest.load_log_file(spark, args.what, path, args.output, args.part_bytes)
+        ingest.load_log_file(spark, args.what, path, args.output, args.part_bytes, args.tolerant)
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
@@ -137,7 +137,8 @@ def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search boosting settings on the stored features, or resume a search, and show the best."""
     base = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
     train, folder = train_rows(_stored_features(spark, args)), f"{args.work}/{training.TRIAL_LOG}"
-    trials = run_search(train, args.trials, base, args.features, _folds(args), folder=folder)
+    searched = args.trials, base, args.features, _folds(args)
+    trials = run_search(train, *searched, folder=folder, halving=_halving(args))
     return store(trials, args.output, training.TRIAL_TABLE).where("is_best")
 
 
@@ -145,8 +146,9 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from the exports through a search to a submission; a stop loses no finished trial."""
     base = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
     places = _inputs(spark, args), args.work, args.output
+    searched = args.trials, base, _folds(args), _recency(args)
     _, trials = training.search_to_submission(
-        *places, args.trials, base, _folds(args), _recency(args), args.single_file, args.features
+        *places, *searched, args.single_file, args.features, _halving(args)
     )
     return trials.where("is_best")
 
@@ -249,6 +251,9 @@ def _parser() -> ArgumentParser:
     options.add_argument(
         "--part-bytes", type=int, help="read a log's one CSV file in such parts and keep positions"
     )
+    options.add_argument(
+        "--tolerant", action="store_true", help="quarantine that file's malformed records and go on"
+    )
 
     options = command(publish, _input_options, _output, _recency_options, _catalog_name)
     options.add_argument("--models", help="folder of saved models, such as WORK/models")
@@ -323,6 +328,12 @@ def _features(options: ArgumentParser) -> None:
 
 def _trials(options: ArgumentParser) -> None:
     options.add_argument("--trials", type=int, default=TRIALS)
+    options.add_argument(
+        "--rungs", type=int, help="start all trials short, and lengthen the best in so many steps"
+    )
+    options.add_argument(
+        "--factor", type=int, default=Halving.factor, help="one trial in so many climbs a rung"
+    )
 
 
 def _catalog_name(options: ArgumentParser) -> None:
@@ -351,6 +362,10 @@ def _folds(args: Namespace) -> Folds:
     return Folds(args.folds, args.fold_seed)
 
 
+def _halving(args: Namespace) -> Halving | None:
+    return None if args.rungs is None else Halving(args.rungs, args.factor)
+
+
 def _boosting(args: Namespace, preset: boosting.Boosting) -> boosting.Boosting:
     given = {setting.name: getattr(args, setting.name) for setting in fields(preset)}
     return replace(preset, **{name: value for name, value in given.items() if value is not None})

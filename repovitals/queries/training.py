@@ -121,6 +121,13 @@ def tune_parameters(spark: SparkSession, folder: str) -> DataFrame:
     return search.tune(_train(spark, folder), *search.quick_search(spark)).drop("run_no")
 
 
+def tune_by_halving(spark: SparkSession, folder: str) -> DataFrame:
+    """Try four times as many settings in short fits, and only the best of them at full length."""
+    halving, (finalists, base) = search.Halving(rungs=2), search.quick_search(spark)
+    trials = search.tune(_train(spark, folder), halving.factor * finalists, base, halving=halving)
+    return trials.drop("run_no")
+
+
 def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Measure what metadata, trackers and commits each add to the starter's three features."""
     return search.compare_feature_sets(_train(spark, folder), settings=QUICK)
