@@ -231,8 +231,23 @@ class CandidateSearch:
         wanted &= first_path(equal, self._levels[: buckets.level]) == paths[at]
         for blocks in self._levels[buckets.level :]:
             wanted &= equal[:, blocks].any(axis=1)
-        if wanted.any():
-            groups.offer(a[wanted], b[wanted])
+        _offer_sparingly(a[wanted], b[wanted], groups)
+
+
+def _offer_sparingly(a: np.ndarray, b: np.ndarray, groups: Groups) -> None:
+    """Of many pairs, offer one between each two groups first, and the rest if they stay apart.
+
+    A line that the neighbours missed meets much of its crowd at once, and one check connects it.
+    """
+    if len(a) > CROWDED:
+        low, high = np.sort([groups.labels[a], groups.labels[b]], axis=0).astype(np.int64)
+        firsts = np.unique(low << 32 | high, return_index=True)[1]
+        groups.offer(a[firsts], b[firsts])
+        rest = groups.labels[a] != groups.labels[b]
+        rest[firsts] = False
+        a, b = a[rest], b[rest]
+    if len(a):
+        groups.offer(a, b)
 
 
 def _past_own_group(
