@@ -69,8 +69,8 @@ def load_log_file(
     The log is stored as by the two loaders above, with each record's :data:`POSITION` added. The
     quarantine has that too, and the whole raw ``record``, so that damage can be traced to the file.
 
-    If ``tolerant``, a record whose fields do not fit the header does not stop the load. It becomes
-    a damaged row with nothing but its position, and the quarantine marks it as ``malformed``.
+    If ``tolerant``, a record that is cut off or does not fit the header does not stop the load. It
+    becomes a damaged row with nothing but its position, marked as ``malformed`` in the quarantine.
     """
     _require_log(table)
     records = read_records(spark, path, EXPORTS[table], part_bytes, tolerant)

@@ -1,7 +1,7 @@
 """CSV that keeps text exactly: line breaks, quotes, outer spaces, and null apart from empty.
 
 Records end with LF or CRLF, quotes inside a field are doubled, an empty field is null and ``""``
-is the empty string.
+is the empty string. In a field that does not begin with a quote, quotes are plain text.
 """
 
 from __future__ import annotations
@@ -100,7 +100,8 @@ def read_records(
 
     Each record has its ``record_no``, ``start_byte`` and ``part_no``, its raw text ``record``, and
     as the struct ``cells`` what :func:`read_csv` gives for it. A record with too few or too many
-    fields, or a cell that does not fit its type, stops the job; if ``tolerant``, it has no ``cells``.
+    fields, a cell that does not fit its type, or a quoted field in which the file ends stops the
+    job; if ``tolerant``, it has no ``cells``.
 
     A plain file that PyArrow can open is read where it lies, and nothing is shuffled. Any other,
     such as ``x.csv.gz`` or ``x.csv.bz2``, goes through :mod:`~repovitals.sources.unpacked`.
@@ -111,7 +112,7 @@ def read_records(
     if not (files.status(spark, path).is_file and is_csv(path)):
         raise ValueError(f"{path} must be a file named *.csv, or like *.csv.gz if it is compressed")
     layout = _layout(spark, path, columns)
-    return _parsed_records(_records(spark, [path], layout, part_bytes), layout, tolerant)
+    return _parsed_records(_records(spark, [path], layout, part_bytes, tolerant), layout, tolerant)
 
 
 def stream_csv(spark: SparkSession, folder: str, columns: Columns, **options: object) -> DataFrame:
@@ -158,10 +159,12 @@ def _larger_files(spark: SparkSession, path: str, size: int) -> list[str]:
     return sorted(row.path for row in listed.select("path").collect())
 
 
-def _records(spark: SparkSession, paths: list[str], layout: _Layout, part_bytes: int) -> DataFrame:
+def _records(
+    spark: SparkSession, paths: list[str], layout: _Layout, part_bytes: int, tolerant: bool = False
+) -> DataFrame:
     if not all(can_be_indexed(spark, path) for path in paths):
-        return unpacked_records(spark, paths, layout.header, part_bytes)
-    records = RecordIndex.build(spark, paths, part_bytes).records(spark, layout.header)
+        return unpacked_records(spark, paths, layout.header, part_bytes, tolerant)
+    records = RecordIndex.build(spark, paths, part_bytes, tolerant).records(spark, layout.header)
     return records.withColumn("record", F.make_valid_utf8("record"))
 
 
@@ -170,11 +173,12 @@ def _parsed_records(records: DataFrame, layout: _Layout, tolerant: bool = False)
     if tolerant:
         attempt = _parsed(F.col("record"), schema.add(_UNFIT, StringType()), **_TOLERANT)
         cells = let(attempt, lambda got: F.when(got[_UNFIT].isNull(), got.dropFields(_UNFIT)))
+        cells = F.when(~F.col("cut_off"), cells)
     else:
         cells = _parsed(F.col("record"), schema)
     if _NULL_MARKER in schema.names:
         cells = let(cells, lambda parsed: parsed.dropFields(f"`{_NULL_MARKER}`"))
-    return records.withColumn("cells", cells)
+    return records.withColumn("cells", cells).drop("cut_off")
 
 
 def _parsed(record: Column, schema: StructType, **more: str) -> Column:

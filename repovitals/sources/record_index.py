@@ -1,12 +1,13 @@
 """Where the records of large CSV files begin, so that many tasks can read each.
 
 A line break ends a record only outside quotes, and no reader can tell that from the middle of a
-file: quoted text may look just like records. But quotes inside a field are doubled, so a byte is
-outside all fields exactly if an even number of quotes comes before it.
+file: quoted text may look just like records. But quotes inside a field are doubled, so only a run
+of an odd number of them matters. After a comma or a line break it opens or closes a field.
+Anywhere else it closes one or is plain text, as in ``5" disk``; either way, what follows is outside.
 
-1. Each task surveys a range of bytes. It counts the quotes, and finds the records that start there
-   both for a range that begins outside quotes and for one that begins inside.
-2. Summing the counts tells which of the two holds for each range. That gives the index.
+1. Each task surveys a range of bytes. It finds the records that start there and whether it ends
+   inside quotes, both for a range that begins outside quotes and for one that begins inside.
+2. Chaining the surveys tells which of the two holds for each range. That gives the index.
 3. Each task reads the records that start in its range, to their end, however far away that is.
 
 Fields are not parsed here; :mod:`~repovitals.sources.csv` leaves that to Spark.
@@ -37,34 +38,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The stores in which tasks can read ranges of bytes, by Hadoop's and by PyArrow's name for them.
 SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfss": "abfss"}
 CHUNK_BYTES = 8 << 20
+# Whether some bytes begin inside quotes, for as long as that is not known.
+BOTH_CASES = (False, True)
 
 _QUOTE, _COMMA, _LF, _CR = b'",\n\r'
-_SURVEY = "range long, quotes long, cases array<struct<first: long, count: long, stray: long>>"
-_RECORDS = "record_no long, start_byte long, part_no int, record string"
+_LOOK_AHEAD = 4096
+_CASE = pa.struct({"first": pa.int64(), "count": pa.int64(), "ends_inside": pa.bool_()})
+_SURVEY = "range long, cases array<struct<first: long, count: long, ends_inside: boolean>>"
+_RECORDS = "record_no long, start_byte long, part_no int, record string, cut_off boolean"
 
 
 class QuotingError(ValueError):
-    """A file has a quote that neither opens nor closes a field, nor is doubled inside one."""
-
-    @classmethod
-    def stray(cls, uri: str, byte: int) -> QuotingError:
-        """The error for a quote in the middle of a field that did not begin with one."""
-        return cls(f"{uri} has a quote inside an unquoted field, at byte {byte}")
+    """A file ends inside a quoted field, so it was probably cut off."""
 
     @classmethod
     def unclosed(cls, uri: str) -> QuotingError:
-        """The error for a file whose last quote opens a field."""
+        """The error for one such file."""
         return cls(f"{uri} ends inside a quoted field")
 
 
 class Part(NamedTuple):
-    """The bytes ``[start, stop)`` of some whole records of a file. Its header is record 0."""
+    """The bytes ``[start, stop)`` of some whole records of a file. Its header is record 0.
+
+    A part is ``cut_off`` if the file ends inside a quoted field of its last record.
+    """
 
     uri: str
     number: int
     start: int
     stop: int
     first_record: int
+    cut_off: bool
 
 
 @dataclass(frozen=True)
@@ -74,10 +78,13 @@ class RecordIndex:
     parts: tuple[Part, ...]
 
     @classmethod
-    def build(cls, spark: SparkSession, paths: Sequence[str], part_bytes: int) -> RecordIndex:
+    def build(
+        cls, spark: SparkSession, paths: Sequence[str], part_bytes: int, tolerant: bool = False
+    ) -> RecordIndex:
         """Index files so that the records of a part start less than ``part_bytes`` apart.
 
-        The index is remembered for as long as the files keep their sizes and times.
+        The index is remembered for as long as the files keep their sizes and times. A file that
+        ends inside a quoted field is an error, unless ``tolerant``.
         """
         if part_bytes < 1:
             raise ValueError(f"part_bytes must be at least 1, not {part_bytes}")
@@ -85,13 +92,18 @@ class RecordIndex:
             if not can_be_indexed(spark, path):
                 raise ValueError(f"{path} must be a file named *.csv in one of {sorted(SCHEMES)}")
         found = tuple((files.uri_of(spark, path), files.status(spark, path)) for path in paths)
-        return _index(spark, found, part_bytes)
+        index = _index(spark, found, part_bytes)
+        for part in index.parts:
+            if part.cut_off and not tolerant:
+                raise QuotingError.unclosed(part.uri)
+        return index
 
     def records(self, spark: SparkSession, header: str) -> DataFrame:
         """Each ``record`` as text, without its line break, and where it stands in its file.
 
         ``record_no`` counts from 1, ``start_byte`` and ``part_no`` from 0. Empty lines are skipped.
-        A file whose first line is not ``header``, up to its LF, stops the job.
+        A file whose first line is not ``header``, up to its LF, stops the job. A record whose last
+        quote is never closed is marked as ``cut_off``.
         """
         read = partial(_read, self.parts, header.encode(), CHUNK_BYTES)
         return _one_task_each(spark, len(self.parts), read, _RECORDS)
@@ -136,21 +148,19 @@ def _index(
 
 
 def _parts(uri: str, size: int, surveys: Iterator[Row]) -> list[Part]:
-    """Go through the surveys of a file, taking from each the case that the earlier quotes imply."""
-    starts, numbers, quotes, records = [], [], 0, 0
+    """Go through the surveys of a file, taking from each the case that the one before ends in."""
+    starts, numbers, inside, records = [], [], False, 0
     for survey in surveys:
-        first, count, stray = survey.cases[quotes % 2]
-        if stray is not None:
-            raise QuotingError.stray(uri, stray)
+        first, count, inside = survey.cases[inside]
         # A range with nothing but the header makes one part with the next.
         if count and records != 1:
             starts.append(first)
             numbers.append(records)
-        quotes, records = quotes + survey.quotes, records + count
-    if quotes % 2:
-        raise QuotingError.unclosed(uri)
-    spans = zip(starts, [*starts[1:], size], numbers)
-    return [Part(uri, number, *span) for number, span in enumerate(spans)]
+        records += count
+    return [
+        Part(uri, number, start, stop, first, inside and stop == size)
+        for number, (start, stop, first) in enumerate(zip(starts, [*starts[1:], size], numbers))
+    ]
 
 
 def _one_task_each(
@@ -165,55 +175,67 @@ def _one_task_each(
 
 
 class Chunk(NamedTuple):
-    """Some bytes from ``offset`` on, and positions in them by the parity of the quotes before.
+    """Some bytes from ``offset`` on, with one entry per case in each list.
 
-    ``lines`` are the starts of lines that are not empty. ``strays`` are the quotes that could not
-    open a field, because they neither begin one nor follow another quote.
+    ``records`` are the positions at which a line that is not empty starts outside quotes.
     """
 
     offset: int
     data: np.ndarray
-    quotes: int
-    lines: list[np.ndarray]
-    strays: list[np.ndarray]
+    records: list[np.ndarray]
+    ends_inside: list[bool]
 
 
-def scanned(window: bytes, offset: int, counted: int) -> Chunk:
-    """The chunk between the first and the last byte of a window, after ``counted`` quotes."""
+def scanned(window: bytes, offset: int, cases: Sequence[bool]) -> Chunk:
+    """The chunk between the first and the last byte of a window, which divide no run of quotes.
+
+    Each of the ``cases`` says whether it begins inside quotes.
+    """
     before, data, after = (np.frombuffer(window, np.uint8, len(window) - 2, n) for n in range(3))
     quotes, lines = np.flatnonzero(data == _QUOTE), np.flatnonzero(before == _LF)
     lines = lines[(data[lines] != _LF) & ((data[lines] != _CR) | (after[lines] != _LF))]
-    strays = quotes[~np.isin(before[quotes], [_COMMA, _LF, _QUOTE])]
-    divided = (_by_parity(at, counted + quotes.searchsorted(at)) for at in (lines, strays))
-    return Chunk(offset, data, len(quotes), *divided)
-
-
-def _chunks(uri: str, start: int, stop: int, starts_line: bool, size: int) -> Iterator[Chunk]:
-    counted = 0
+    firsts, lasts = quotes[before[quotes] != _QUOTE], quotes[after[quotes] != _QUOTE]
+    odd_runs = firsts[(lasts - firsts) % 2 == 0]
+
+    # After each number of odd runs, how many there were since the last that cannot open a field.
+    passed = np.arange(len(odd_runs) + 1)
+    cannot_open = np.append(False, ~np.isin(before[odd_runs], [_COMMA, _LF]))
+    since = passed - np.maximum.accumulate(passed * cannot_open)
+    states = [(since + case * (since == passed)) % 2 == 1 for case in cases]
+    at_lines = odd_runs.searchsorted(lines)
+    records = [lines[~inside[at_lines]] for inside in states]
+    return Chunk(offset, data, records, [bool(inside[-1]) for inside in states])
+
+
+def _chunks(
+    uri: str, start: int, stop: int, starts_line: bool, cases: Sequence[bool], size: int
+) -> Iterator[Chunk]:
+    """A run of quotes belongs wholly to the range and the chunk in which it begins."""
     with _opened(uri) as file:
-        previous = b"\n" if starts_line else file.read_at(1, start - 1)
-        for offset in range(start, stop, size):
-            length = min(size, stop - offset)
+        offset = _past_quotes(file, start)
+        previous = b"\n" if starts_line else file.read_at(1, offset - 1)
+        while offset < stop:
+            length = _past_quotes(file, min(offset + size, stop)) - offset
             window = previous + file.read_at(length + 1, offset).ljust(length + 1, b"\n")
-            yield (chunk := scanned(window, offset, counted))
-            counted, previous = counted + chunk.quotes, chunk.data[-1:].tobytes()
+            yield (chunk := scanned(window, offset, cases))
+            offset, cases, previous = offset + length, chunk.ends_inside, chunk.data[-1:].tobytes()
 
 
-def _by_parity(positions: np.ndarray, quotes_before: np.ndarray) -> list[np.ndarray]:
-    return [positions[quotes_before % 2 == parity] for parity in (0, 1)]
+def _past_quotes(file: pa.NativeFile, offset: int) -> int:
+    """The first offset from this one on that is not between two quotes."""
+    while offset and (ahead := file.read_at(_LOOK_AHEAD, offset - 1)).startswith(b'""'):
+        offset += len(ahead) - len(ahead.lstrip(b'"')) - 1
+    return offset
 
 
 def _survey(ranges: Sequence[_Range], chunk_bytes: int, number: int) -> Iterator[pa.RecordBatch]:
-    quotes, cases = 0, [{"first": None, "count": 0, "stray": None} for _ in range(2)]
-    for chunk in _chunks(*ranges[number], chunk_bytes):
-        quotes += chunk.quotes
-        for case, lines, strays in zip(cases, chunk.lines, chunk.strays):
-            case["count"] += len(lines)
-            for name, found in (("first", lines), ("stray", strays)):
-                if case[name] is None and len(found):
-                    case[name] = chunk.offset + int(found[0])
-    kind = pa.list_(pa.struct(dict.fromkeys(cases[0], pa.int64())))
-    yield pa.record_batch({"range": [number], "quotes": [quotes], "cases": pa.array([cases], kind)})
+    cases = [{"first": None, "count": 0, "ends_inside": inside} for inside in BOTH_CASES]
+    for chunk in _chunks(*ranges[number], BOTH_CASES, chunk_bytes):
+        for case, records, inside in zip(cases, chunk.records, chunk.ends_inside):
+            case.update(count=case["count"] + len(records), ends_inside=inside)
+            if case["first"] is None and len(records):
+                case["first"] = chunk.offset + int(records[0])
+    yield pa.record_batch({"range": [number], "cases": pa.array([cases], pa.list_(_CASE))})
 
 
 def _read(
@@ -221,9 +243,9 @@ def _read(
 ) -> Iterator[pa.RecordBatch]:
     part = parts[number]
     record_no, begun, waiting = part.first_record, np.empty(0, np.int64), []
-    for chunk in _chunks(part.uri, part.start, part.stop, True, chunk_bytes):
+    for chunk in _chunks(part.uri, part.start, part.stop, True, [False], chunk_bytes):
         waiting.append(chunk.data)
-        begun = np.append(begun, chunk.offset + chunk.lines[0])
+        begun = np.append(begun, chunk.offset + chunk.records[0])
         if chunk.offset + len(chunk.data) == part.stop:
             begun = np.append(begun, part.stop)
         if (count := len(begun) - 1) < 1:
@@ -237,6 +259,7 @@ def _read(
             "start_byte": begun[:-1],
             "part_no": np.full(count, part.number, np.int32),
             "record": pc.ascii_rtrim(texts, "\r\n"),
+            "cut_off": part.cut_off & (begun[1:] == part.stop),
         }
         yield pa.record_batch(found).slice(record_no == 0)
         record_no, begun, waiting = record_no + count, begun[-1:], [data[offsets[-1] :]]

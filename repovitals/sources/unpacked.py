@@ -3,9 +3,9 @@
 Tasks cannot go to a byte of such a file, as :mod:`~repovitals.sources.record_index` has them do.
 But Spark can read it as lines: in many blocks if it is plain or bzip2, in one if it is gzip.
 
-1. The lines are stored in small chunks. Each notes the quotes and records before it in its block,
-   both for a block that begins outside quotes and for one that begins inside.
-2. Summing the blocks tells which of the two holds for each.
+1. The lines are stored in small chunks. Each notes whether it begins inside quotes, and the records
+   before it in its block, both for a block that begins outside and for one that begins inside.
+2. Chaining the blocks tells which of the two holds for each.
 3. Any task can now cut any chunk into records. Only the two ends of a chunk are shuffled, to meet
    the rest of their records.
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from repovitals.sources import files
-from repovitals.sources.record_index import QuotingError, scanned
+from repovitals.sources.record_index import BOTH_CASES, QuotingError, scanned
 from repovitals.sources.storage import new_folder, read_stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,12 +38,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Spark reads thousands of stored rows at a time, so each has to be small.
 CHUNK_BYTES = 32 << 10
 
-_BY_PARITY = pa.list_(pa.int64())
 _CHUNKS = pa.schema(
     {
         "file": pa.string(),
-        **dict.fromkeys(("block", "offset", "size", "quotes_before", "quotes"), pa.int64()),
-        **dict.fromkeys(("records_before", "records", "stray"), _BY_PARITY),
+        **dict.fromkeys(("block", "offset", "size"), pa.int64()),
+        **dict.fromkeys(("begins_inside", "ends_inside"), pa.list_(pa.bool_())),
+        **dict.fromkeys(("records_before", "records"), pa.list_(pa.int64())),
         "data": pa.binary(),
     }
 )
@@ -54,16 +54,16 @@ Block = tuple[str, int]
 
 
 class _Start(NamedTuple):
-    """The number of a block's file, and the bytes, quotes and records before the block."""
+    """The number of a block's file, what lies before the block, and if it begins inside quotes."""
 
     file_no: int
     byte: int = 0
-    quotes: int = 0
+    inside: bool = False
     records: int = 0
 
 
 def unpacked_records(
-    spark: SparkSession, paths: Sequence[str], header: str, part_bytes: int
+    spark: SparkSession, paths: Sequence[str], header: str, part_bytes: int, tolerant: bool = False
 ) -> DataFrame:
     """What :meth:`RecordIndex.records` gives, for any files that Spark can read as text.
 
@@ -71,7 +71,14 @@ def unpacked_records(
     of whole ``part_bytes`` in that. The chunks stay in the shared folder until the application ends.
     """
     chunks = _stored_chunks(spark, paths, part_bytes)
-    cut = partial(_cut, _block_starts(chunks), header.encode())
+    starts, file_ends = _chained_blocks(chunks)
+    cut_off = F.lit(False)
+    for file, end in file_ends.items():
+        if end.inside:
+            if not tolerant:
+                raise QuotingError.unclosed(file)
+            cut_off |= (F.col("file_no") == end.file_no) & (F.col("record_no") == end.records - 1)
+    cut = partial(_cut, starts, header.encode())
     inner, ends = (chunks.mapInArrow(partial(cut, at_ends), _PIECES) for at_ends in (False, True))
 
     in_order = F.array_sort(F.collect_list(F.struct("start_byte", "record")))
@@ -85,6 +92,7 @@ def unpacked_records(
         "start_byte",
         F.expr(f"int(start_byte DIV {part_bytes}) AS part_no"),
         F.rtrim(F.make_valid_utf8("record"), F.lit("\r\n")).alias("record"),
+        cut_off.alias("cut_off"),
     )
 
 
@@ -101,16 +109,15 @@ def _stored_chunks(spark: SparkSession, paths: Sequence[str], part_bytes: int) -
 
 def _pack(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
-        offset, quotes, records = 0, 0, [0, 0]
+        offset, inside, records = 0, BOTH_CASES, [0, 0]
         for _, lines in runs:
             rows = []
             for data in _joined(lines, size):
-                chunk = scanned(b"\n%b\n" % data, offset, quotes)
-                found = [len(starts) for starts in chunk.lines]
-                stray = [offset + int(at[0]) if len(at) else None for at in chunk.strays]
-                counts = len(data), quotes, chunk.quotes, records, found
-                rows.append((*block, offset, *counts, stray, data))
-                offset, quotes = offset + len(data), quotes + chunk.quotes
+                chunk = scanned(b"\n%b\n" % data, offset, inside)
+                found = [len(starts) for starts in chunk.records]
+                notes = inside, chunk.ends_inside, records, found
+                rows.append((*block, offset, len(data), *notes, data))
+                offset, inside = offset + len(data), chunk.ends_inside
                 records = [before + more for before, more in zip(records, found)]
             yield pa.record_batch(list(zip(*rows)), _CHUNKS)
 
@@ -132,26 +139,21 @@ def _joined(lines: pa.Array, size: int) -> Iterator[bytes]:
     return (text.as_py() + b"\n" for text in pc.binary_join(groups, b"\n"))
 
 
-def _block_starts(chunks: DataFrame) -> dict[Block, _Start]:
-    """Go through the blocks of each file. They are about as many as the tasks that read them."""
+def _chained_blocks(chunks: DataFrame) -> tuple[dict[Block, _Start], dict[str, _Start]]:
+    """Where each block starts and each file ends. Blocks are about as many as the reading tasks."""
     blocks = chunks.groupBy("file", "block").agg(
         F.expr("sum(size) AS size"),
-        F.expr("sum(quotes) AS quotes"),
+        F.expr("max_by(ends_inside, offset) AS ends_inside"),
         F.expr("array(sum(records[0]), sum(records[1])) AS records"),
-        F.expr("array(min(stray[0]), min(stray[1])) AS stray"),
     )
-    starts = {}
+    starts, ends = {}, {}
     for file_no, (file, own) in enumerate(groupby(sorted(blocks.collect()), attrgetter("file"))):
         at = _Start(file_no)
         for block in own:
-            starts[file, block.block], parity = at, at.quotes % 2
-            if block.stray[parity] is not None:
-                raise QuotingError.stray(file, at.byte + block.stray[parity])
-            records = at.records + block.records[parity]
-            at = _Start(file_no, at.byte + block.size, at.quotes + block.quotes, records)
-        if at.quotes % 2:
-            raise QuotingError.unclosed(file)
-    return starts
+            starts[file, block.block], records = at, at.records + block.records[at.inside]
+            at = _Start(file_no, at.byte + block.size, block.ends_inside[at.inside], records)
+        ends[file] = at
+    return starts, ends
 
 
 def _cut(
@@ -160,8 +162,8 @@ def _cut(
     """Cut each chunk where records begin, and give either its outer two pieces or the others."""
     for row in (row for batch in batches for row in batch.to_pylist()):
         start, data = starts[row["file"], row["block"]], row["data"]
-        begins = scanned(b"\n%b\n" % data, 0, start.quotes + row["quotes_before"]).lines[0]
-        first = start.records + row["records_before"][start.quotes % 2]
+        begins = scanned(b"\n%b\n" % data, 0, [row["begins_inside"][start.inside]]).records[0]
+        first = start.records + row["records_before"][start.inside]
         if first == 0 and len(begins) and not data.startswith(header + b"\n", begins[0]):
             raise ValueError(f"{row['file']} does not begin with the header {header!r}")
 

@@ -84,14 +84,15 @@ def test_a_header_alone_gives_no_rows_and_a_changed_file_a_new_index(spark, tmp_
         assert rows_of(records.select("cells.*")) == rows
 
 
-def test_broken_quoting_is_reported_and_left_to_a_single_reader(spark, tmp_path):
+def test_a_stray_quote_is_text_and_a_cut_off_file_is_reported(spark, tmp_path):
     # Both files are corrupted on purpose for the test.
     (tmp_path / "stray.csv").write_text('a,n,b\n5" disk,1,x\n"y\n",2,z\n')
     (tmp_path / "cut.csv").write_text('a,n,b\nx,1,"cut off')
     (tmp_path / "t.csv.gz").write_bytes(gzip.compress(b"a,n,b\nx,1,y\n"))
-    for name, message in (("stray", "at byte 7"), ("cut", "ends inside")):
-        with pytest.raises(QuotingError, match=message):
-            RecordIndex.build(spark, [f"{tmp_path}/{name}.csv"], 5)
+    parts = RecordIndex.build(spark, [f"{tmp_path}/stray.csv"], 5).parts
+    assert [(part.start, part.stop, part.first_record) for part in parts] == [(0, 18, 0), (18, 27, 2)]
+    with pytest.raises(QuotingError, match="ends inside"):
+        RecordIndex.build(spark, [f"{tmp_path}/cut.csv"], 5)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "10"}):
         stray = read_csv(spark, f"{tmp_path}/stray.csv", COLUMNS)
         assert_rows(stray, [('5" disk', 1, "x"), ("y\n", 2, "z")])

@@ -94,15 +94,14 @@ def test_a_folder_may_mix_sizes_and_compressions_but_not_headers(spark, tmp_path
         mixed.collect()
 
 
-@pytest.mark.parametrize(
-    ("content", "message"),
+def test_a_stray_quote_is_text_and_a_cut_off_file_is_reported(spark, tmp_path):
     # Both files are corrupted on purpose for the test.
-    [('a,n,b\n"\n",1,\n5" disk,1,x\n', "at byte 14"), ('a,n,b\nx,1,"cut off', "ends inside")],
-)
-def test_broken_quoting_is_reported(spark, tmp_path, content, message):
-    (tmp_path / "t.csv").write_text(content)
-    with pytest.raises(QuotingError, match=message):
-        read_records(spark, packed(tmp_path / "t.csv", "gz"), COLUMNS, 5)
+    (tmp_path / "stray.csv").write_text('a,n,b\n"\n",1,\n5" disk,1,x\n')
+    (tmp_path / "cut.csv").write_text('a,n,b\nx,1,"cut off')
+    records = read_records(spark, packed(tmp_path / "stray.csv", "gz"), COLUMNS, 5)
+    assert_rows(records.select("start_byte", "cells.*"), [(6, "\n", 1, None), (13, '5" disk', 1, "x")])
+    with pytest.raises(QuotingError, match="ends inside"):
+        read_records(spark, packed(tmp_path / "cut.csv", "gz"), COLUMNS, 5)
 
 
 def test_a_header_alone_gives_no_rows(spark, tmp_path):
