@@ -18,6 +18,7 @@ from repovitals.functions.times import Recency
 from repovitals.model import boosting
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
+from repovitals.model.proposals import Guidance
 from repovitals.model.search import TRIALS, Halving
 from repovitals.model.search import tune as run_search
 from repovitals.plans import diagnosis, feature_build, ingest, publishing, training
@@ -138,7 +139,8 @@ def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     base = _boosting(args, boosting.QUICK if args.quick else boosting.FULL)
     train, folder = train_rows(_stored_features(spark, args)), f"{args.work}/{training.TRIAL_LOG}"
     searched = args.trials, base, args.features, _folds(args)
-    trials = run_search(train, *searched, folder=folder, halving=_halving(args))
+    strategy = {"halving": _halving(args), "guidance": args.guided}
+    trials = run_search(train, *searched, folder=folder, **strategy)
     return store(trials, args.output, training.TRIAL_TABLE).where("is_best")
 
 
@@ -148,7 +150,7 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     places = _inputs(spark, args), args.work, args.output
     searched = args.trials, base, _folds(args), _recency(args)
     _, trials = training.search_to_submission(
-        *places, *searched, args.single_file, args.features, _halving(args)
+        *places, *searched, args.single_file, args.features, _halving(args), args.guided
     )
     return trials.where("is_best")
 
@@ -334,6 +336,12 @@ def _trials(options: ArgumentParser) -> None:
     options.add_argument(
         "--factor", type=int, default=Halving.factor, help="one trial in so many climbs a rung"
     )
+    options.add_argument(
+        "--guided",
+        action="store_const",
+        const=Guidance(),
+        help="draw later trials near the best earlier ones",
+    )
 
 
 def _catalog_name(options: ArgumentParser) -> None:

@@ -13,7 +13,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from statistics import fmean
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.model.matrix import Markers
 from repovitals.model.metrics import roc_auc
+from repovitals.model.proposals import Guidance, random_settings
 from repovitals.model.trial_log import Trial, TrialLog
 from repovitals.operators.columns import literal_table, stack
 from repovitals.session import concurrently, count_setting, in_pool
@@ -38,6 +39,9 @@ TRIALS_SETTING = "spark.repovitals.search.trials"
 # Each running experiment keeps a binned copy of the training rows per fold.
 CONCURRENT_EXPERIMENTS = 4
 
+# Whether to store the models of a trial, given the trials that ended before it.
+KeepsModels = Callable[[Trial, Sequence[Trial]], bool]
+
 log = logging.getLogger(__name__)
 
 
@@ -83,18 +87,6 @@ def run_experiments(train: DataFrame, experiments: Sequence[Experiment]) -> list
     return concurrently(train.sparkSession, runs, CONCURRENT_EXPERIMENTS)
 
 
-def random_settings(base: Boosting, chance: random.Random) -> Boosting:
-    """``base`` with its five tunable settings drawn from the search space."""
-    return replace(
-        base,
-        learning_rate=chance.uniform(0.01, 0.05),
-        max_depth=chance.randint(4, 6),
-        min_rows_per_leaf=chance.randint(5, 50),
-        row_fraction=chance.uniform(0.1, 1.0),
-        feature_fraction=chance.uniform(0.1, 1.0),
-    )
-
-
 def draw_trials(base: Boosting, trials: int, seed: int = 0) -> list[Boosting]:
     """The settings that :func:`tune` tries."""
     chance = random.Random(seed)
@@ -149,6 +141,8 @@ class Search:
     A later run reuses the trials that were made from the same rows, features, folds and ``base``.
     All trials fit on one training matrix. Each that is running has a scheduler pool of its own, so
     that the many short jobs of one do not wait behind those of another.
+
+    With ``guidance``, later trials are drawn near the best earlier ones instead of blindly.
     """
 
     def __init__(
@@ -159,6 +153,7 @@ class Search:
         features: Sequence[str] = MODEL_FEATURES,
         folds: Folds = Folds(),
         seed: int = 0,
+        guidance: Guidance | None = None,
     ) -> None:
         subject = {
             "rows": _content_digest(train, features),
@@ -167,13 +162,15 @@ class Search:
             "seed": seed,
             "version": __version__,
         }
+        if guidance:
+            subject["guidance"] = asdict(guidance)
         self.log = TrialLog(train.sparkSession, folder, subject, base)
-        self._train, self._seed = train, seed
+        self._train, self._seed, self._guidance = train, seed, guidance
         self._unfitted = Ensemble((), tuple(features), folds, settings=self.log.base)
 
     def run(self, trials: int = TRIALS, at_once: int = CONCURRENT_EXPERIMENTS) -> list[Trial]:
         """The first ``trials`` trials in order, of which only the unfinished ones are fitted."""
-        return self._finish(self.log, self._drawn(trials), _leads, at_once)
+        return self._explore(self.log, trials, _leads, at_once)
 
     def run_halving(
         self,
@@ -185,17 +182,16 @@ class Search:
 
         More trials can change who reaches the last rung, so all on it keep their models.
         """
-        racing, full, rungs = self._drawn(trials), self.log.base.rounds, []
-        for rounds in halving.rounds(full):
-            drawn = {number: replace(settings, rounds=rounds) for number, settings in racing.items()}
-            tried = self._finish(
-                self.log.at_rounds(rounds),
-                drawn,
-                lambda trial, _: trial.settings.rounds == full,
-                at_once,
-            )
-            rungs.append(tried)
-            racing = {trial.number: trial.settings for trial in halving.promoted(tried)}
+        shortest, *longer = halving.rounds(self.log.base.rounds)
+
+        def is_full(trial: Trial, _: Sequence[Trial]) -> bool:
+            return trial.settings.rounds == self.log.base.rounds
+
+        rungs = [self._explore(self.log.at_rounds(shortest), trials, is_full, at_once)]
+        for rounds in longer:
+            racing, rung_log = halving.promoted(rungs[-1]), self.log.at_rounds(rounds)
+            drawn = {trial.number: replace(trial.settings, rounds=rounds) for trial in racing}
+            rungs.append(self._finish(rung_log, rung_log.start_run, drawn, is_full, at_once))
         return rungs
 
     def result(self, trials: int = TRIALS, halving: Halving | None = None) -> SearchResult:
@@ -214,16 +210,31 @@ class Search:
     def _rows(self) -> DataFrame:
         return self._unfitted.fitting_rows(self._train)
 
-    def _drawn(self, trials: int) -> dict[int, Boosting]:
+    def _explore(
+        self, trial_log: TrialLog, trials: int, keeps_models: KeepsModels, at_once: int
+    ) -> list[Trial]:
+        """The blind trials, and then the guided ones wave by wave."""
         if trials < 1:
             raise ValueError(f"trials must be at least 1, not {trials}")
-        return dict(enumerate(draw_trials(self.log.base, trials, self._seed), start=1))
+        finish = partial(self._finish, trial_log, cache(trial_log.start_run))
+        blind = min(trials, self._guidance.blind_trials) if self._guidance else trials
+        drawn = draw_trials(trial_log.base, blind, self._seed)
+        tried = finish(dict(enumerate(drawn, start=1)), keeps_models, at_once)
+        while len(tried) < trials:
+            wave = self._guidance.next_wave(tried, self._seed)[: trials - len(tried)]
+            tried += finish(
+                dict(enumerate(wave, start=len(tried) + 1)),
+                lambda trial, done: keeps_models(trial, [*tried, *done]),
+                at_once,
+            )
+        return tried
 
     def _finish(
         self,
         trial_log: TrialLog,
+        start_run: Callable[[], int],
         drawn: Mapping[int, Boosting],
-        keeps_models: Callable[[Trial, Sequence[Trial]], bool],
+        keeps_models: KeepsModels,
         at_once: int,
     ) -> list[Trial]:
         """Fit and store those of some numbered settings that a log lacks; return all in order."""
@@ -243,7 +254,7 @@ class Search:
             log.info("trial %d: AUC %s", number, trial.auc)
 
         if missing := sorted(drawn.keys() - {trial.number for trial in done}):
-            step = partial(attempt, self._rows, trial_log.start_run())
+            step = partial(attempt, self._rows, start_run())
             concurrently(trial_log.spark, [partial(step, number) for number in missing], at_once)
         return sorted(done)
 
@@ -302,11 +313,11 @@ def tune(
     seed: int = 0,
     folder: str | None = None,
     halving: Halving | None = None,
+    guidance: Guidance | None = None,
 ) -> DataFrame:
     """The table of trials of a :class:`Search`. Name a ``folder`` to be able to resume it."""
-    spark = train.sparkSession
-    search = Search(train, folder or new_folder(spark, "search"), base, features, folds, seed)
-    return search.result(trials, halving).table
+    folder = folder or new_folder(train.sparkSession, "search")
+    return Search(train, folder, base, features, folds, seed, guidance).result(trials, halving).table
 
 
 def compare_feature_sets(

@@ -18,6 +18,7 @@ from repovitals.model.curves import PATIENCE, fit_with_early_stopping
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.model.metrics import roc_auc
+from repovitals.model.proposals import Guidance
 from repovitals.model.search import TRIALS, Halving, Search
 from repovitals.plans.feature_build import FEATURES, build_in_stages
 from repovitals.plans.stages import RAN, Stages
@@ -108,17 +109,19 @@ def search_to_submission(
     single_file: bool = False,
     model_features: Sequence[str] = MODEL_FEATURES,
     halving: Halving | None = None,
+    guidance: Guidance | None = None,
 ) -> tuple[Training, DataFrame]:
     """Like :func:`run_pipeline`, with the models of the best trial of a search around ``base``.
 
     Run it again after a stop, or with more trials: no finished trial is fitted twice, not even the
     best. Its setting is saved with the ``models``. Also stores and returns the table ``trials``.
     With ``halving``, only the trials that do best in shorter fits get all the rounds of ``base``.
+    With ``guidance``, later trials are drawn near the best earlier ones.
     """
     spark, stages = inputs.spark, Stages(inputs.spark, work)
     features = build_in_stages(inputs, stages, recency)
-    search = Search(train_rows(features), stages.path(TRIAL_LOG), base, model_features, folds)
-    found = search.result(trials, halving)
+    searched = train_rows(features), stages.path(TRIAL_LOG), base, model_features, folds
+    found = Search(*searched, guidance=guidance).result(trials, halving)
     table = stages.table(TRIAL_TABLE, lambda: found.table, [], (found.trials, halving))
 
     @cache

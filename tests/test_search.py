@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from repovitals.model.boosting import PARTITIONS_SETTING, QUICK, Boosting
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
-from repovitals.model.search import TRIALS_SETTING, Halving, Search, draw_trials, quick_search
+from repovitals.model.proposals import Guidance
+from repovitals.model.search import (
+    TRIALS_SETTING,
+    Halving,
+    Search,
+    best_of,
+    draw_trials,
+    quick_search,
+)
 from repovitals.plans.submission import read_submission
 from repovitals.plans.training import search_to_submission
 from repovitals.sources.inputs import Inputs
@@ -143,6 +151,31 @@ def test_a_halving_search_submits_the_best_trial_of_full_length(spark, tmp_path,
     assert (saved.rounds, saved.learning_rate) == (2, best.learning_rate)
 
 
+def test_a_guided_search_resumes_within_a_wave_and_tries_what_an_unstopped_one_does(
+    spark, train, tmp_path, fits
+):
+    def guided(name):
+        return Search(train, f"{tmp_path}/{name}", SHORT, ["a", "b"], TWO_FOLDS, 0, Guidance(2, 2))
+
+    guided("stopped").run(3)
+    resumed = guided("stopped").result(6)
+    assert [trial.run_no for trial in resumed.trials] == [1, 1, 1, 2, 2, 2] and len(fits) == 12
+    assert Ensemble.load(spark, resumed.models).settings == best_of(resumed.trials).settings
+
+    unstopped = guided("unstopped").run(6, at_once=1)
+    assert [trial._replace(run_no=1) for trial in resumed.trials] == unstopped
+    blind = draw_trials(replace(SHORT, partitions=2), 6)
+    assert [trial.settings in blind for trial in unstopped] == [True] * 2 + [False] * 4
+
+
+def test_guidance_fills_the_lowest_rung_of_a_halving_search(train, tmp_path):
+    base, guidance = replace(SHORT, rounds=2), Guidance(2, 2)
+    search = Search(train, str(tmp_path), base, ["a", "b"], TWO_FOLDS, guidance=guidance)
+    short, (full,) = search.run_halving(4, Halving(2, 4))
+    assert [trial.settings for trial in short[2:]] == guidance.next_wave(short[:2])
+    assert full.settings == replace(best_of(short).settings, rounds=2)
+
+
 def test_the_number_of_quick_trials_is_a_setting(spark):
     with configured(spark, {TRIALS_SETTING: "300"}):
         trials, base = quick_search(spark)
