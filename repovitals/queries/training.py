@@ -14,6 +14,7 @@ from repovitals.model import curves, importance, metrics, search
 from repovitals.model.boosting import QUICK, STARTER
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
+from repovitals.model.proposals import Guidance
 from repovitals.operators.columns import stack
 from repovitals.plans import training
 from repovitals.plans.diagnosis import SavedRun, diagnose
@@ -128,6 +129,13 @@ def tune_by_halving(spark: SparkSession, folder: str) -> DataFrame:
     return trials.drop("run_no")
 
 
+def tune_with_guidance(spark: SparkSession, folder: str) -> DataFrame:
+    """Try some boosting settings blindly, and as many again near those that did best."""
+    blind, base = search.quick_search(spark)
+    trials = search.tune(_train(spark, folder), 2 * blind, base, guidance=Guidance(blind))
+    return trials.drop("run_no").withColumn("is_guided", F.col("trial") > blind)
+
+
 def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Measure what metadata, trackers and commits each add to the starter's three features."""
     return search.compare_feature_sets(_train(spark, folder), settings=QUICK)
