@@ -61,9 +61,9 @@ class ByteBPE:
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes()
         entries = (line.split() for line in lines.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        vocabulary = {_printable(token): rank for token, rank in ranks.items()}
+        vocabulary = {printable(token): rank for token, rank in ranks.items()}
         pairs = filter(None, (_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get)))
-        merges = [(_printable(left), _printable(right)) for left, right in pairs]
+        merges = [(printable(left), printable(right)) for left, right in pairs]
         library = tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, merges, ignore_merges=True))
         library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(library.to_str())
@@ -192,7 +192,8 @@ def decode(rows: DataFrame, tokenizer: ByteBPE) -> DataFrame:
     return rows.withColumn("decoded", decoded).withColumn("text", whole_text("decoded"))
 
 
-def _printable(token: bytes) -> str:
+def printable(token: bytes) -> str:
+    """Bytes as byte-level vocabularies spell them, one visible character for each."""
     return token.decode("latin-1").translate(_STAND_INS)
 
 

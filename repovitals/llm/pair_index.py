@@ -17,6 +17,8 @@ from repovitals.llm import arrays
 
 NO_RANK = -1
 _GAP, _MERGED_AWAY = -1, -2
+# Pairs of ids below this are looked up directly. Vocabularies begin with their single symbols.
+_LOW_IDS = 512
 
 
 class Merges:
@@ -36,9 +38,20 @@ class Merges:
         order = np.argsort(pairs, kind="stable")
         self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, NO_RANK).astype(np.int32)
+        low = np.append(np.arange(_LOW_IDS), _GAP)
+        self._low_ranks = self._searched(low[:, None], low)
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens, or :data:`NO_RANK`."""
+        if left.max(initial=0) < _LOW_IDS and right.max(initial=0) < _LOW_IDS:
+            return self._low_ranks[left, right]
+        return self._searched(left, right)
+
+    def order_of(self, ranks: np.ndarray) -> np.ndarray:
+        """The order that sorts some ranks. If they fit in 16 bits, NumPy finds it by radix sort."""
+        return (ranks - NO_RANK).astype(np.min_scalar_type(len(self._ranks))).argsort(kind="stable")
+
+    def _searched(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = _pair_codes(left, right)
         at = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[at] == pairs, self._ranks[at], NO_RANK)
@@ -95,7 +108,7 @@ class PairIndex:
         """Add the pairs that now start at some positions to the lists of their ranks."""
         ranks = self._merges.ranks_of(self._tokens[at], self._tokens[self._after[at]])
         self._rank_at[at] = ranks
-        order = ranks.argsort()
+        order = self._merges.order_of(ranks)
         at, ranks = at[order], ranks[order]
         starts = np.flatnonzero(ranks != np.append(NO_RANK, ranks[:-1]))
         for rank, (start, stop) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), None])):

@@ -1,8 +1,9 @@
 """BPE with end-of-word marks: texts to token ids by a pair occurrence index, and ids to text.
 
 A task cuts its partition at white space and takes each distinct piece once. The vocabulary's own
-normaliser and splitter turn those into words, :mod:`~repovitals.llm.pair_index` merges all the
-words together, and each document's ids are gathered from theirs.
+normaliser and splitter turn those into words, unless :mod:`~repovitals.llm.plain_pieces` can do it
+in bulk. :mod:`~repovitals.llm.pair_index` merges all the words together, and each document's ids
+are gathered from theirs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repovitals.llm import arrays
+from repovitals.llm import arrays, plain_pieces
+from repovitals.llm.bpe import printable
 from repovitals.llm.columns import whole_text, with_fields
 from repovitals.llm.pair_index import Merges, PairIndex
 
@@ -55,8 +57,10 @@ class WordBPE:
         front = tokenizers.Tokenizer.from_str(json.dumps(without_model))
         self._normalise = front.normalizer.normalize_str if parts["normalizer"] else str
         self._splitter = front.pre_tokenizer
-        if not parts["pre_tokenizer"] or self._words_of("a \t\n\v\f\rж") != ["a", "Ð¶"]:
+        probe = self._splitter.pre_tokenize_str("a \t\n\v\f\rж") if parts["pre_tokenizer"] else []
+        if probe != [("a", (0, 1)), ("Ð¶", (7, 8))]:
             raise ValueError("the pre-tokenizer must drop white space and map words to bytes")
+        self._splits_in_bulk = plain_pieces.applies_to(parts)
 
     def __reduce__(self) -> tuple:
         return type(self), (self._definition,)
@@ -109,27 +113,29 @@ class WordBPE:
 
     @cached_property
     def _symbols(self) -> np.ndarray:
-        """By the character that stands for a byte, its id inside a word and its id at the end."""
-        alphabet = tokenizers.pre_tokenizers.ByteLevel.alphabet()
-        table = np.zeros((ord(max(alphabet)) + 1, 2), np.int32)
-        for sign in alphabet:
-            table[ord(sign)] = self._ids[sign], self._ids[sign + self._suffix]
-        return table
+        """For each byte, its id inside a word and its id at the end."""
+        signs = printable(bytes(range(256)))
+        return np.array([(self._ids[s], self._ids[s + self._suffix]) for s in signs], np.int32)
 
     def _words_of(self, piece: str) -> list[str]:
-        """The words of a text in byte characters. An added token stands behind a space instead."""
+        """The normalised words of a text. An added token stands behind a space."""
         if not self._added_pattern.search(piece):
-            return [word for word, _ in self._splitter.pre_tokenize_str(self._normalise(piece))]
+            text = self._normalise(piece)
+            return [text[start:stop] for _, (start, stop) in self._splitter.pre_tokenize_str(text)]
         parts = self._added_pattern.split(piece)
         found = ([f" {part}"] if part in self._added else self._words_of(part) for part in parts)
         return [word for words in found for word in words]
 
-    def _ids_of_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
-        parts = (part.to_pylist() for part in arrays.slices(pieces, arrays.SLICE_SIZE // 4))
-        kind = pa.list_(pa.string())
-        words = pa.chunked_array([pa.array(map(self._words_of, part), kind) for part in parts], kind)
-        words = words.combine_chunks()
+    def _words_of_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        is_plain = plain_pieces.are_plain(pieces) & self._splits_in_bulk
+        plain = plain_pieces.words_of(pieces.filter(is_plain))
+        others = arrays.slices(pieces.filter(~is_plain), arrays.SLICE_SIZE // 4)
+        words = (pa.array(map(self._words_of, some.to_pylist()), plain.type) for some in others)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, *words]).take(places)
 
+    def _ids_of_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        words = self._words_of_pieces(pieces)
         added = pa.array([f" {token}" for token in self._added], pa.string())
         numbered = pa.concat_arrays([added, words.flatten()]).dictionary_encode()
         added_ids = pa.array([[number] for number in self._added.values()], pa.list_(pa.int32()))
@@ -138,11 +144,10 @@ class WordBPE:
         return _gathered(ids, arrays.lists(numbers, arrays.list_offsets(words)))
 
     def _merged(self, words: pa.StringArray) -> pa.ListArray:
-        signs = np.frombuffer(str(arrays.bytes_of(words)[0], "utf-8").encode("utf-16-le"), "<u2")
-        sizes = pc.utf8_length(words).to_numpy()
-        symbols, last = self._symbols[:, 0][signs], np.cumsum(sizes) - 1
-        symbols[last] = self._symbols[signs[last], 1]
-        return arrays.lists(*PairIndex(symbols, sizes, self._merges).merge_all())
+        data, offsets = arrays.bytes_of(words)
+        symbols, last = self._symbols[:, 0][data], offsets[1:] - 1
+        symbols[last] = self._symbols[data[last], 1]
+        return arrays.lists(*PairIndex(symbols, np.diff(offsets), self._merges).merge_all())
 
 
 def encode(

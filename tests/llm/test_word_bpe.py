@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 from itertools import pairwise, product
@@ -15,7 +16,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from repovitals.llm import queries
+from repovitals.llm import plain_pieces, queries
 from repovitals.llm.pair_index import Merges, PairIndex
 from repovitals.llm.word_bpe import DEFAULT_VOCABULARY, WordBPE, decode, encode
 from repovitals.operators.columns import literal_table
@@ -73,6 +74,27 @@ def test_any_text_gets_the_librarys_ids_and_decoding(library, vocabulary, texts)
     assert list(found) == [by_library(library, text) for text in texts]
 
 
+def test_every_plain_letter_and_sign_is_split_in_bulk_as_by_the_library(library, vocabulary):
+    letters, signs = plain_pieces.LETTERS, plain_pieces.SIGNS
+    pieces = [*map("".join, product(letters, letters + signs)), *letters]
+    pieces += map("".join, product("sT", signs, signs))
+    assert plain_pieces.are_plain(pa.array(pieces)).all()
+    assert not plain_pieces.are_plain(pa.array(["", "it's", "a1", "e\u0301", "ΟΣ", "İ", "a\n"])).any()
+    text = " ".join(pieces)
+    assert next(vocabulary.encode(pa.array([text]))).to_pylist() == [by_library(library, text)[0]]
+
+
+@pytest.mark.parametrize("change", ["normalizer", "added_tokens"])
+def test_a_vocabulary_with_other_rules_is_not_split_in_bulk(library, change):
+    parts = json.loads(library.to_str())
+    plain_token = {**parts["added_tokens"][0], "id": library.get_vocab_size(), "content": "ab!"}
+    parts[change] = None if change == "normalizer" else [*parts["added_tokens"], plain_token]
+    other, text = json.dumps(parts), "Crab!! CAKES."
+    wanted, _ = by_library(tokenizers.Tokenizer.from_str(other), text)
+    assert next(WordBPE(other).encode(pa.array([text]))).to_pylist() == [wanted]
+    assert wanted != by_library(library, text)[0]
+
+
 @pytest.mark.parametrize("index_bytes", [10, 1 << 24])
 def test_odd_rows(spark, library, vocabulary, index_bytes):
     texts = [None, "", " \n ", "It's <|endoftext|>twice", "It's <|endoftext|>twice", "a" * 200_001]
