@@ -81,11 +81,12 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store an export as a typed Parquet table, setting damaged input aside."""
     inputs = _inputs(spark, args)
-    if args.part_bytes is None and not args.tolerant:
+    if args.part_bytes is None and not (args.tolerant or args.appended):
         LOADERS[args.what](inputs, args.output)
     else:
+        loader = ingest.load_appended if args.appended else ingest.load_log_file
         path = inputs.paths.get(args.what, "")
-        ingest.load_log_file(spark, args.what, path, args.output, args.part_bytes, args.tolerant)
+        loader(spark, args.what, path, args.output, args.part_bytes, args.tolerant)
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
@@ -256,6 +257,9 @@ def _parser() -> ArgumentParser:
     options.add_argument(
         "--tolerant", action="store_true", help="quarantine that file's malformed records and go on"
     )
+    options.add_argument(
+        "--appended", action="store_true", help="load only what that file has gained since last time"
+    )
 
     options = command(publish, _input_options, _output, _recency_options, _catalog_name)
     options.add_argument("--models", help="folder of saved models, such as WORK/models")

@@ -20,8 +20,10 @@ from repovitals.functions.lists import STRING_LIST
 from repovitals.functions.times import Recency, iso_time, plain_time
 from repovitals.operators.columns import stack
 from repovitals.session import concurrently
-from repovitals.sources.csv import read_records
+from repovitals.sources import files
+from repovitals.sources.csv import read_new_records, read_records
 from repovitals.sources.inputs import Inputs
+from repovitals.sources.record_index import Bookmark
 from repovitals.sources.schemas import EXPORTS
 from repovitals.sources.storage import store
 
@@ -31,6 +33,8 @@ LOGS = {"commits": COMMIT_LOG, "issues": ISSUE_LOG}
 # Where a record stands in a single CSV file.
 POSITION = ("record_no", "start_byte", "part_no")
 MALFORMED = "malformed"
+# The partition column of a log that is loaded as it grows, and the file that says how far it is.
+INCREMENT, _BOOKMARK = "from_byte", "_bookmark.json"
 
 
 def load_repo_lists(inputs: Inputs, output: str) -> DataFrame:
@@ -74,10 +78,37 @@ def load_log_file(
     """
     _require_log(table)
     records = read_records(spark, path, EXPORTS[table], part_bytes, tolerant)
-    cells = (F.col("cells")[name].alias(name) for name in EXPORTS[table])
-    evidence = ["record", MALFORMED] if tolerant else ["record"]
-    log = records.withColumn(MALFORMED, F.isnull("cells")).select(*cells, *POSITION, *evidence)
-    return _load_log(log, table, output, evidence)
+    return _load_records(records, table, output, tolerant)
+
+
+def load_appended(
+    spark: SparkSession,
+    table: str,
+    path: str,
+    output: str,
+    part_bytes: int | None = None,
+    tolerant: bool = False,
+) -> DataFrame:
+    """Like :func:`load_log_file` for a plain file that only grows; each run loads just what is new.
+
+    The new records become one more partition of the log and of its quarantine, and only then does
+    the bookmark move. A run that was stopped is redone in that same partition, so every record is
+    stored once. A last record without its line break waits for the next run.
+
+    The file may have another path each time, but must begin with what was loaded; otherwise nothing
+    changes and it is an error. There may be one run at a time. Returns the whole log.
+    """
+    _require_log(table)
+    folder = f"{output}/{LOGS[table]}"
+    if any(name.startswith("part-") for name in files.names_in(spark, folder)):
+        raise FileExistsError(f"{folder} was loaded as a whole, so nothing can be appended to it")
+    saved = files.read_json(spark, f"{folder}/{_BOOKMARK}")
+    mark = Bookmark(**saved or {})
+    records, reached = read_new_records(spark, path, EXPORTS[table], mark, part_bytes, tolerant)
+    if reached != mark or not saved:
+        _load_records(records, table, output, tolerant, f"{INCREMENT}={mark.byte}")
+        files.write_json(spark, f"{folder}/{_BOOKMARK}", reached._asdict())
+    return spark.read.parquet(folder).drop("raw", INCREMENT)
 
 
 def trace_log_file(
@@ -155,16 +186,32 @@ def _decoded(log: DataFrame, table: str, evidence: Sequence[str] = ()) -> DataFr
     return both.withColumn("damaged", F.expr(" OR ".join(failures)))
 
 
-def _load_log(log: DataFrame, table: str, output: str, evidence: Sequence[str] = ()) -> DataFrame:
+def _load_records(
+    records: DataFrame, table: str, output: str, tolerant: bool, partition: str | None = None
+) -> DataFrame:
+    cells = (F.col("cells")[name].alias(name) for name in EXPORTS[table])
+    evidence = ["record", MALFORMED] if tolerant else ["record"]
+    log = records.withColumn(MALFORMED, F.isnull("cells")).select(*cells, *POSITION, *evidence)
+    return _load_log(log, table, output, evidence, partition)
+
+
+def _load_log(
+    log: DataFrame, table: str, output: str, evidence: Sequence[str] = (), partition: str | None = None
+) -> DataFrame:
     """Replace text columns by their decoded, possibly renamed, forms in one pass over the export.
 
     Damaged rows keep the replaced text in the stored column ``raw``. The quarantine is filled
     from there, which spares parsing the export a second time.
     """
+
+    def store_in(folder: str, rows: DataFrame) -> DataFrame:
+        place = (f"{folder}/{LOGS[table]}", partition) if partition else (folder, LOGS[table])
+        return store(rows, *place)
+
     flagged = _decoded(log, table, evidence).withColumn("raw", F.expr("if(damaged, raw, NULL)"))
-    stored, raw = store(flagged, output, LOGS[table]), flagged.schema["raw"].dataType.names
+    stored, raw = store_in(output, flagged), flagged.schema["raw"].dataType.names
     as_exported = (f"raw.{c}" if c in raw else c for c in log.columns)
-    store(stored.where("damaged").select(*as_exported), f"{output}/quarantine", LOGS[table])
+    store_in(f"{output}/quarantine", stored.where("damaged").select(*as_exported))
     return stored.drop("raw")
 
 

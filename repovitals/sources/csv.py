@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructType
 from repovitals.functions.arrays import let
 from repovitals.session import concurrently, estimated_bytes
 from repovitals.sources import files
-from repovitals.sources.record_index import QuotingError, RecordIndex, can_be_indexed
+from repovitals.sources.record_index import Bookmark, QuotingError, RecordIndex, can_be_indexed
 from repovitals.sources.schemas import Columns, ddl, require_columns
 from repovitals.sources.single_file import join_parts
 from repovitals.sources.storage import replacing, temporary_folder
@@ -115,6 +115,24 @@ def read_records(
     return _parsed_records(_records(spark, [path], layout, part_bytes, tolerant), layout, tolerant)
 
 
+def read_new_records(
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    mark: Bookmark = Bookmark(),
+    part_bytes: int | None = None,
+    tolerant: bool = False,
+) -> tuple[DataFrame, Bookmark]:
+    """Like :func:`read_records`, for the whole records that a plain file has after a bookmark.
+
+    Also returns the bookmark for the next call. ``part_no`` counts from 0 in each call.
+    """
+    part_bytes = _partition_bytes(spark) if part_bytes is None else part_bytes
+    index, reached = RecordIndex.since(spark, path, part_bytes, mark)
+    layout = _layout(spark, path, columns)
+    return _parsed_records(index.records(spark, layout.header), layout, tolerant), reached
+
+
 def stream_csv(spark: SparkSession, folder: str, columns: Columns, **options: object) -> DataFrame:
     """Read the named columns of the CSV files that arrive in a folder.
 
@@ -164,8 +182,7 @@ def _records(
 ) -> DataFrame:
     if not all(can_be_indexed(spark, path) for path in paths):
         return unpacked_records(spark, paths, layout.header, part_bytes, tolerant)
-    records = RecordIndex.build(spark, paths, part_bytes, tolerant).records(spark, layout.header)
-    return records.withColumn("record", F.make_valid_utf8("record"))
+    return RecordIndex.build(spark, paths, part_bytes, tolerant).records(spark, layout.header)
 
 
 def _parsed_records(records: DataFrame, layout: _Layout, tolerant: bool = False) -> DataFrame:

@@ -16,8 +16,9 @@ Fields are not parsed here; :mod:`~repovitals.sources.csv` leaves that to Spark.
 from __future__ import annotations
 
 import codecs
+import hashlib
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby
@@ -29,6 +30,7 @@ import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from repovitals.sources import files
 
@@ -43,8 +45,9 @@ BOTH_CASES = (False, True)
 
 _QUOTE, _COMMA, _LF, _CR = b'",\n\r'
 _LOOK_AHEAD = 4096
-_CASE = pa.struct({"first": pa.int64(), "count": pa.int64(), "ends_inside": pa.bool_()})
-_SURVEY = "range long, cases array<struct<first: long, count: long, ends_inside: boolean>>"
+_DIGESTED_BYTES = 64 << 10
+_CASE = pa.struct({**dict.fromkeys(("first", "last", "count"), pa.int64()), "inside": pa.bool_()})
+_SURVEY = "range long, cases array<struct<first: long, last: long, count: long, inside: boolean>>"
 _RECORDS = "record_no long, start_byte long, part_no int, record string, cut_off boolean"
 
 
@@ -71,6 +74,18 @@ class Part(NamedTuple):
     cut_off: bool
 
 
+class Bookmark(NamedTuple):
+    """How far a file was read: a ``byte`` between two records, and the ``records`` before it.
+
+    The ``digest`` is of the first and the last 64 KB before that byte. It tells a file that has
+    grown from one that was written anew, but does not show a change that keeps both ends.
+    """
+
+    byte: int = 0
+    records: int = 0
+    digest: str = hashlib.sha256().hexdigest()
+
+
 @dataclass(frozen=True)
 class RecordIndex:
     """The parts of some uncompressed UTF-8 files: one entry for each task that will read them."""
@@ -86,11 +101,7 @@ class RecordIndex:
         The index is remembered for as long as the files keep their sizes and times. A file that
         ends inside a quoted field is an error, unless ``tolerant``.
         """
-        if part_bytes < 1:
-            raise ValueError(f"part_bytes must be at least 1, not {part_bytes}")
-        for path in paths:
-            if not can_be_indexed(spark, path):
-                raise ValueError(f"{path} must be a file named *.csv in one of {sorted(SCHEMES)}")
+        _require_indexable(spark, paths, part_bytes)
         found = tuple((files.uri_of(spark, path), files.status(spark, path)) for path in paths)
         index = _index(spark, found, part_bytes)
         for part in index.parts:
@@ -98,6 +109,29 @@ class RecordIndex:
                 raise QuotingError.unclosed(part.uri)
         return index
 
+    @classmethod
+    def since(
+        cls, spark: SparkSession, path: str, part_bytes: int, mark: Bookmark
+    ) -> tuple[RecordIndex, Bookmark]:
+        """Index the whole records after a bookmark, and give the next one. No others are surveyed.
+
+        The file may be in the middle of being written: a record without its line break is left.
+        """
+        _require_indexable(spark, [path], part_bytes)
+        uri, size = files.uri_of(spark, path), files.status(spark, path).size
+        with _opened(uri) as file:
+            if size < mark.byte or _digest(file, mark.byte) != mark.digest:
+                raise ValueError(f"{path} does not begin with the {mark.byte} bytes that were read")
+            surveys = _surveys(spark, _ranges(uri, mark.byte, size, part_bytes))
+            parts, last, records = _parts(uri, size, surveys, mark.records)
+            if not parts:
+                return cls(()), mark
+            if parts[-1].cut_off or file.read_at(1, size - 1) != b"\n":
+                size, records = last, records - 1
+                parts[-1] = parts[-1]._replace(stop=size, cut_off=False)
+            index = cls(tuple(part for part in parts if part.start < part.stop))
+            return index, Bookmark(size, records, _digest(file, size))
+
     def records(self, spark: SparkSession, header: str) -> DataFrame:
         """Each ``record`` as text, without its line break, and where it stands in its file.
 
@@ -106,7 +140,8 @@ class RecordIndex:
         quote is never closed is marked as ``cut_off``.
         """
         read = partial(_read, self.parts, header.encode(), CHUNK_BYTES)
-        return _one_task_each(spark, len(self.parts), read, _RECORDS)
+        records = _one_task_each(spark, len(self.parts), read, _RECORDS)
+        return records.withColumn("record", F.make_valid_utf8("record"))
 
 
 def can_be_indexed(spark: SparkSession, path: str) -> bool:
@@ -122,6 +157,19 @@ def can_be_indexed(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _require_indexable(spark: SparkSession, paths: Sequence[str], part_bytes: int) -> None:
+    if part_bytes < 1:
+        raise ValueError(f"part_bytes must be at least 1, not {part_bytes}")
+    for path in paths:
+        if not can_be_indexed(spark, path):
+            raise ValueError(f"{path} must be a file named *.csv in one of {sorted(SCHEMES)}")
+
+
+def _digest(file: pa.NativeFile, stop: int) -> str:
+    size = min(stop, _DIGESTED_BYTES)
+    return hashlib.sha256(file.read_at(size, 0) + file.read_at(size, stop - size)).hexdigest()
+
+
 class _Range(NamedTuple):
     """The bytes of a file that one task surveys."""
 
@@ -135,32 +183,47 @@ class _Range(NamedTuple):
 def _index(
     spark: SparkSession, found: tuple[tuple[str, files.Status], ...], part_bytes: int
 ) -> RecordIndex:
-    ranges = []
-    for uri, status in found:
-        with _opened(uri) as file:
-            begin = len(codecs.BOM_UTF8) if file.read(3) == codecs.BOM_UTF8 else 0
-        for start in range(begin, status.size, part_bytes):
-            ranges.append(_Range(uri, start, min(start + part_bytes, status.size), start == begin))
-    surveys = _one_task_each(spark, len(ranges), partial(_survey, ranges, CHUNK_BYTES), _SURVEY)
     sizes = {uri: status.size for uri, status in found}
-    by_file = groupby(sorted(surveys.collect()), lambda survey: ranges[survey.range].uri)
-    return RecordIndex(tuple(part for uri, own in by_file for part in _parts(uri, sizes[uri], own)))
+    ranges = [each for uri, size in sizes.items() for each in _ranges(uri, 0, size, part_bytes)]
+    by_file = groupby(_surveys(spark, ranges), lambda survey: ranges[survey.range].uri)
+    parts = (part for uri, own in by_file for part in _parts(uri, sizes[uri], own)[0])
+    return RecordIndex(tuple(parts))
+
 
+def _ranges(uri: str, begin: int, size: int, part_bytes: int) -> list[_Range]:
+    """The ranges of a file from the start of some line on, without its byte order mark."""
+    with _opened(uri) as file:
+        if begin == 0 and file.read(3) == codecs.BOM_UTF8:
+            begin = len(codecs.BOM_UTF8)
+    starts = range(begin, size, part_bytes)
+    return [_Range(uri, start, min(start + part_bytes, size), start == begin) for start in starts]
 
-def _parts(uri: str, size: int, surveys: Iterator[Row]) -> list[Part]:
-    """Go through the surveys of a file, taking from each the case that the one before ends in."""
-    starts, numbers, inside, records = [], [], False, 0
+
+def _surveys(spark: SparkSession, ranges: Sequence[_Range]) -> list[Row]:
+    survey = partial(_survey, ranges, CHUNK_BYTES)
+    return sorted(_one_task_each(spark, len(ranges), survey, _SURVEY).collect())
+
+
+def _parts(
+    uri: str, size: int, surveys: Iterable[Row], records: int = 0
+) -> tuple[list[Part], int | None, int]:
+    """Go through the surveys of a file, taking from each the case that the one before ends in.
+
+    Returns the parts, the start of the last record, and the number of all ``records``.
+    """
+    starts, numbers, inside, last_start = [], [], False, None
     for survey in surveys:
-        first, count, inside = survey.cases[inside]
+        first, last, count, inside = survey.cases[inside]
         # A range with nothing but the header makes one part with the next.
-        if count and records != 1:
+        if count and not (starts and records == 1):
             starts.append(first)
             numbers.append(records)
-        records += count
-    return [
+        records, last_start = records + count, last if count else last_start
+    parts = [
         Part(uri, number, start, stop, first, inside and stop == size)
         for number, (start, stop, first) in enumerate(zip(starts, [*starts[1:], size], numbers))
     ]
+    return parts, last_start, records
 
 
 def _one_task_each(
@@ -229,12 +292,13 @@ def _past_quotes(file: pa.NativeFile, offset: int) -> int:
 
 
 def _survey(ranges: Sequence[_Range], chunk_bytes: int, number: int) -> Iterator[pa.RecordBatch]:
-    cases = [{"first": None, "count": 0, "ends_inside": inside} for inside in BOTH_CASES]
+    cases = [{"count": 0, "inside": inside} for inside in BOTH_CASES]
     for chunk in _chunks(*ranges[number], BOTH_CASES, chunk_bytes):
         for case, records, inside in zip(cases, chunk.records, chunk.ends_inside):
-            case.update(count=case["count"] + len(records), ends_inside=inside)
-            if case["first"] is None and len(records):
-                case["first"] = chunk.offset + int(records[0])
+            case.update(count=case["count"] + len(records), inside=inside)
+            if len(records):
+                case.setdefault("first", chunk.offset + int(records[0]))
+                case["last"] = chunk.offset + int(records[-1])
     yield pa.record_batch({"range": [number], "cases": pa.array([cases], pa.list_(_CASE))})
 
 

@@ -41,7 +41,7 @@ def test_any_text_in_any_ranges_has_the_records_of_one_reader(tmp_path_factory,
     ]
     surveys = (next(record_index._survey(ranges, chunk, n)).to_pylist() for n in range(len(ranges)))
     cases = (Row(cases=[tuple(case.values()) for case in row["cases"]]) for (row,) in surveys)
-    parts = record_index._parts(path.as_uri(), len(text), cases)
+    parts, *_ = record_index._parts(path.as_uri(), len(text), cases)
     batches = (batch for n in range(len(parts)) for batch in record_index._read(parts, b"h", chunk, n))
     found = [(row["record_no"], row["start_byte"]) for batch in batches for row in batch.to_pylist()]
     assert found == list(enumerate(starts_by_reading_in_order(text)))[1:]
