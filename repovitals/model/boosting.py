@@ -84,6 +84,8 @@ STARTER = Boosting(rounds=100, learning_rate=0.1, row_fraction=1.0, feature_frac
 # Every level of every tree is a Spark job. The first tree has full weight whatever the rate, so a
 # few rounds at a higher rate come close to the full model in a small part of the time.
 QUICK = Boosting(rounds=10, learning_rate=0.1)
+# May take all 2,000 rounds, but ends at the first that raises the held-out loss.
+SELF_STOPPING = Boosting(learning_rate=0.1, stop_tolerance=0)
 
 
 def split_counts(spark: SparkSession, model: GBTClassificationModel) -> Counter[int]:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repovitals.analysis.profile import prediction_histogram
+from repovitals.features.names import MODEL_FEATURES
 from repovitals.features.repos import rows_to_score, train_rows
 from repovitals.features.table import compute_features, starter_table
 from repovitals.model import curves, importance, metrics, search
-from repovitals.model.boosting import QUICK, STARTER
+from repovitals.model.boosting import QUICK, SELF_STOPPING, STARTER
 from repovitals.model.ensemble import Ensemble
 from repovitals.model.folds import Folds
 from repovitals.model.proposals import Guidance
@@ -100,6 +101,13 @@ def early_stopping_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return stopped.report
 
 
+def stop_on_held_out_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Let each full model end its own fit when the held-out loss rises, and save its best round."""
+    stopped = curves.fit_with_early_stopping(_train(spark, folder), MODEL_FEATURES, SELF_STOPPING)
+    stopped.ensemble.save(spark, new_folder(spark, "self-stopped-models"))
+    return stopped.report.drop("patience")
+
+
 def importance_by_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Count how often each fold model splits on each feature."""
     ensemble = Ensemble.fit(_train(spark, folder), settings=QUICK)
