@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from repovitals.model import boosting
 from repovitals.session import get_session
 from tests.samples import GOLDEN, ODD
 from tests.support import configured, write_exports
@@ -36,6 +37,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def as_if_on_seven_cores(spark, monkeypatch):
+    """Size fits as on a cluster with seven cores."""
+    monkeypatch.setattr(boosting, "is_local", lambda spark: False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 7)
+
+
 @pytest.fixture(scope="session")
 def golden_folder(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("golden"), GOLDEN)

@@ -181,3 +181,19 @@ def test_the_number_of_quick_trials_is_a_setting(spark):
         trials, base = quick_search(spark)
     assert (trials, quick_search(spark)[0]) == (300, 4)
     assert all((base.rounds - 1) * drawn.learning_rate > 1 for drawn in draw_trials(base, trials))
+
+
+@pytest.mark.parametrize(("n_rows", "tasks"), [(0, 2), (64_000, 2), (640_000, 3), (10**9, 7)])
+def test_tasks_per_fit_grow_with_the_rows_up_to_the_cores(
+    spark, as_if_on_seven_cores, n_rows, tasks
+):
+    assert SHORT.in_session(spark, n_rows).partitions == tasks
+    with configured(spark, {PARTITIONS_SETTING: "5"}):
+        assert SHORT.in_session(spark, n_rows).partitions == 5
+
+
+def test_halving_does_not_spread_few_rows_over_all_cores(
+    train, tmp_path, fits, as_if_on_seven_cores
+):
+    searching(train, tmp_path, replace(SHORT, rounds=2)).run_halving(2, Halving(2, 2))
+    assert [rows.rdd.getNumPartitions() for _, rows, _ in fits] == [2] * 6
