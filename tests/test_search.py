@@ -197,3 +197,13 @@ def test_halving_does_not_spread_few_rows_over_all_cores(
 ):
     searching(train, tmp_path, replace(SHORT, rounds=2)).run_halving(2, Halving(2, 2))
     assert [rows.rdd.getNumPartitions() for _, rows, _ in fits] == [2] * 6
+
+
+def test_a_small_guided_search_is_the_same_on_a_cluster_as_in_two_tasks(
+    train, tmp_path, as_if_on_seven_cores
+):
+    sized, in_two = (
+        Search(train, str(tmp_path), base, ["a", "b"], TWO_FOLDS, 0, Guidance(2, 2)).run(3)
+        for base in (SHORT, replace(SHORT, partitions=2))
+    )
+    assert sized == in_two
