@@ -22,6 +22,7 @@ from repovitals.model.search import (
 )
 from repovitals.plans.submission import read_submission
 from repovitals.plans.training import search_to_submission
+from repovitals.session import total_cores
 from repovitals.sources.inputs import Inputs
 from tests.support import assert_rows, configured, data_folder, pairwise_auc, rows_of
 
@@ -207,3 +208,14 @@ def test_a_small_guided_search_is_the_same_on_a_cluster_as_in_two_tasks(
         for base in (SHORT, replace(SHORT, partitions=2))
     )
     assert sized == in_two
+
+
+@pytest.mark.parametrize(("room", "at_once"), [(500, 1), (2_500, 2)])
+def test_only_as_many_trials_run_at_once_as_memory_holds(
+    spark, train, tmp_path, fits, monkeypatch, room, at_once
+):
+    unhindered = searching(train, tmp_path / "roomy").run(3)
+    fits.clear()
+    monkeypatch.setattr("repovitals.model.search.BINNED_ROWS_PER_CORE", room // total_cores(spark))
+    assert searching(train, tmp_path / "tight").run(3) == unhindered
+    assert len({pool for *_, pool in fits}) == at_once
