@@ -80,7 +80,8 @@ def fit_with_early_stopping(
     if patience < 1:
         raise ValueError(f"patience must be at least 1, not {patience}")
     spark = train.sparkSession
-    unfitted = Ensemble((), tuple(features), folds, settings=settings.in_session(spark))
+    settings = settings.in_session(spark, train.count())
+    unfitted = Ensemble((), tuple(features), folds, settings=settings)
     rows = unfitted.fitting_rows(train)
     running, models, stops = list(range(folds.count)), {}, []
     budget = patience if settings.stop_tolerance is None else settings.rounds

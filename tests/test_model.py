@@ -249,6 +249,16 @@ def test_a_long_fit_stops_on_the_held_out_loss_without_being_refitted(spark, tra
         assert stop.best_auc == max(stop.auc_by_round) == pytest.approx(pairwise_auc(rows))
 
 
+def test_a_self_stopping_fit_does_not_spread_few_rows_over_all_cores(planted, as_if_on_seven_cores):
+    settings = replace(SHORT, stop_tolerance=0)
+    sized, in_two = (
+        curves.fit_with_early_stopping(planted, ["a", "c"], chosen, TWO_FOLDS)
+        for chosen in (settings, replace(settings, partitions=2))
+    )
+    assert sized.ensemble.settings.partitions == 2
+    assert_rows(sized.report, in_two.report)
+
+
 def test_rows_that_stop_a_fit_are_not_fitted_on(planted):
     settings = replace(SHORT, rounds=1, stop_tolerance=0)
     flipped = TWO_FOLDS.assign(planted).withColumn("active", F.expr("active != (fold = 0)"))
