@@ -47,8 +47,9 @@ def fork_families(repos: DataFrame, commits: DataFrame) -> DataFrame:
     lists = lists.withColumn("b", F.array_min("names"))
     edges = checkpointed(lists.selectExpr("explode(array_distinct(names)) AS a", "b").distinct())
     names = edges.selectExpr("a AS node").distinct()
+    # Both sides of each join grow with the names, so none is broadcast through the driver.
     members = scratch_table(
-        names.join(connected_components(edges), "node", "left").selectExpr(
+        names.join(connected_components(edges).hint("merge"), "node", "left").selectExpr(
             "node AS repo_url", "coalesce(component, node) AS family"
         )
     )
@@ -57,7 +58,7 @@ def fork_families(repos: DataFrame, commits: DataFrame) -> DataFrame:
         F.expr("count_if(split = 'train') AS n_train"), F.expr("count_if(split = 'test') AS n_test")
     )
     families = (
-        members.join(listed, "repo_url", "left")
+        members.join(listed.hint("merge"), "repo_url", "left")
         .groupBy("family")
         .agg(
             F.expr("count(*) AS family_size"),
@@ -65,7 +66,8 @@ def fork_families(repos: DataFrame, commits: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(n_test), 0) AS n_test"),
         )
     )
-    return skew_join(members, families, "family").select("repo_url", *families.columns)
+    joined = skew_join(members, families.hint("merge"), "family", hot=hot_keys(members, "family"))
+    return joined.select("repo_url", *families.columns)
 
 
 def history_depth(commits: DataFrame) -> DataFrame:

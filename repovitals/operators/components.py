@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repovitals.operators.skew import hot_among, skew_join
+from repovitals.session import estimated_bytes
 from repovitals.sources.storage import scratch_table
 
+# A broadcast passes through the driver twice in every step, so only few edges may have one.
+_MOST_BROADCAST_BYTES = 1 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, give each ``node`` the smallest node it is connected to, ``component``.
@@ -50,6 +54,8 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 def _move_to_parents(edges: DataFrame, hubs: Mapping[Any, int]) -> DataFrame:
     parents = edges.groupBy("high").agg(F.min("low"))
+    if estimated_bytes(edges) > _MOST_BROADCAST_BYTES:
+        parents = parents.hint("merge")
     ends = edges
     for end in ("high", "low"):
         ends = skew_join(ends, parents.toDF(end, f"{end}_parent"), end, hot=hubs)
