@@ -18,7 +18,8 @@ from repovitals.functions.arrays import running_sums
 from repovitals.model.boosting import STARTER, Boosting, first_rounds, leaf_margins
 from repovitals.model.ensemble import Ensemble, apply_model, fit_folds
 from repovitals.model.folds import Folds
-from repovitals.model.metrics import cross_entropy, is_misjudged, roc_auc
+from repovitals.model.metrics import cross_entropy, is_misjudged
+from repovitals.model.round_auc import auc_by_round
 from repovitals.operators.columns import literal_table, stack
 from repovitals.session import concurrently
 
@@ -137,10 +138,15 @@ def _held_out_aucs(
     models: Mapping[int, GBTClassificationModel], rows: DataFrame
 ) -> tuple[dict[int, int], dict[int, list[float]]]:
     """Each fold's number of held-out rows, and their AUC by round if they hold both classes."""
-    scores = _by_round(models, rows, held_out_only=True)
+
+    def points(fold: int) -> DataFrame:
+        curve = auc_by_round(models[fold], rows.where(f"fold = {fold}"))
+        return curve.selectExpr(f"{fold} AS fold", "*")
+
+    curves = stack(concurrently(rows.sparkSession, [partial(points, fold) for fold in models]))
     sizes = dict.fromkeys(models, 0)
     histories: dict[int, list[float]] = {fold: [] for fold in models}
-    for point in sorted(roc_auc(scores, ["fold", "round_no"]).collect()):
+    for point in sorted(curves.collect()):
         sizes[point.fold] = point.n_active + point.n_inactive
         if point.auc is not None:
             histories[point.fold].append(point.auc)
