@@ -65,13 +65,15 @@ def _is_within(short: Sequence[Hashable], long: Sequence[Hashable], allowed: int
         shifts = range(max(-edits, surplus - spare), min(edits, surplus + spare) + 1)
         lower = furthest[shifts.start - 1] if shifts else None
         for shift in shifts:
-            at = max(furthest[shift] + 1, furthest[shift + 1] + 1, lower)
+            here, upper = furthest[shift], furthest[shift + 1]
+            at = (here if here > upper else upper) + 1
+            at = at if at > lower else lower
             end = size if shift <= surplus else size + surplus - shift
             while at < end and short[at] == long[at + shift]:
                 at += 1
             if at >= end and shift == surplus:
                 return True
-            lower, furthest[shift] = furthest[shift], at if at < end else end
+            lower, furthest[shift] = here, at if at < end else end
     return False
 
 

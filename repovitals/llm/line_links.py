@@ -21,6 +21,7 @@ from repovitals.llm import arrays
 from repovitals.llm.buckets import compare_in_buckets, compare_in_parts, crowded_buckets
 from repovitals.llm.edit_distance import is_similar
 from repovitals.llm.pigeonhole import CandidateSearch, first_path, levels_of, longest_match
+from repovitals.operators.bloom import probably_among
 from repovitals.sources.storage import scratch_table
 
 # The blocks that lead to a bucket, by the number of that choice among all.
@@ -31,7 +32,9 @@ _PRINTS_PER_LINE = 32
 _PATHS_PER_SHUFFLE = 4
 _PROBE_SHARE = 64
 _MANY_CANDIDATES = 5
-_PACKED = "bucket long, member long, entries binary"
+# Fingerprints do not compress. Apart from ids and sizes, the shuffle's codec skips them quickly.
+_PACKED = "bucket long, member long, entries binary, prints binary"
+_ENTRY = np.dtype([("id", "<i8"), ("size", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,8 @@ def spanning_links(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     # The probe decides only which buckets are spread over several tasks.
     probe = packed(lines.where(F.pmod(F.xxhash64("id"), _PROBE_SHARE) == 0), paths)
-    entry_bytes = _entry(sum(matching.blocks)).itemsize
-    crowded = crowded_buckets(probe, F.length("entries"), capacity * entry_bytes / _PROBE_SHARE)
+    probed_bytes = capacity * sum(matching.blocks) / _PROBE_SHARE
+    crowded = crowded_buckets(probe, F.length("prints"), probed_bytes)
 
     def sifted(start: int) -> DataFrame:
         entries = packed(lines, paths[start : start + _PATHS_PER_SHUFFLE])
@@ -81,8 +84,9 @@ def spanning_links(lines: DataFrame, matching: LineMatching) -> DataFrame:
         return scratch_table(compare_in_parts(entries, crowded, sift, "id long, bucket long"))
 
     suspects = reduce(DataFrame.union, map(sifted, range(0, len(paths), _PATHS_PER_SHUFFLE)))
+    likely = probably_among(lines, suspects, "id")
     suspects = suspects.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    suspects = scratch_table(lines.join(suspects.hint("shuffle_hash"), "id"))
+    suspects = scratch_table(likely.join(suspects.hint("shuffle_hash"), "id"))
     members = suspects.selectExpr(
         "explode(buckets) AS bucket", "id AS member", "place", "words", "prints"
     )
@@ -152,22 +156,27 @@ class SimilarLines:
 
     def _agree_in_place(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         shorter, longer = np.sort([self._sizes[a], self._sizes[b]], axis=0)
-        first, second = (self._words[arrays.ranges(self._starts[n], shorter)] for n in (a, b))
+        first, second = (self._words.take(arrays.ranges(self._starts[n], shorter)) for n in (a, b))
         equal = np.add.reduceat(first == second, arrays.offsets_of(shorter)[:-1], dtype=np.int64)
         return equal / longer >= self._least
 
     def _share_enough(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether lines have enough words in common, in whatever order, to be similar."""
+        """Whether lines have enough words in common, in whatever order, to be similar.
 
-        def entries(lines: np.ndarray) -> np.ndarray:
-            words = self._words[arrays.ranges(self._starts[lines], self._sizes[lines])]
-            return np.sort(arrays.owners(self._sizes[lines]) << 32 | words)
-
-        first, second = entries(a), entries(b)
-        partners = second.searchsorted(first) + np.arange(len(first)) - first.searchsorted(first)
-        shared = first[np.append(second, -1).take(partners, mode="clip") == first]
+        Words are counted in slots by their hashes. Two in one slot can only make lines pass.
+        """
         longer = np.maximum(self._sizes[a], self._sizes[b])
-        return np.bincount(shared >> 32, minlength=len(a)) / longer >= self._least
+        slots = 2 << np.ceil(np.log2(longer)).astype(np.int64)
+        offsets = arrays.offsets_of(slots)
+
+        def counts(lines: np.ndarray) -> np.ndarray:
+            sizes = self._sizes[lines]
+            words = self._words.take(arrays.ranges(self._starts[lines], sizes))
+            taken = offsets[:-1].repeat(sizes) + (words >> 1 & (slots - 1).repeat(sizes))
+            return np.bincount(taken, minlength=offsets[-1])
+
+        shared = np.add.reduceat(np.minimum(counts(a), counts(b)), offsets[:-1])
+        return shared / longer >= self._least
 
     def _connect(self, a: np.ndarray, b: np.ndarray) -> None:
         while (apart := (a := self.labels[a]) != (b := self.labels[b])).any():
@@ -177,10 +186,6 @@ class SimilarLines:
                 self.labels = above
 
 
-def _entry(print_bytes: int) -> np.dtype:
-    return np.dtype([("id", "<i8"), ("size", "<i4"), ("prints", "u1", print_bytes)])
-
-
 def _print_rows(prints: pa.Array) -> np.ndarray:
     return arrays.bytes_of(prints)[0].reshape(len(prints), -1)
 
@@ -189,8 +194,8 @@ def _pack(paths: Paths, least: float, batches: Iterator[pa.RecordBatch]) -> Iter
     """One row per batch and bucket, with the lines that are long enough to allow an edit."""
     for batch in filter(len, batches):
         prints, sizes = _print_rows(batch["prints"]), batch["size"].to_numpy()
-        entries = np.empty(len(batch), _entry(prints.shape[1]))
-        entries["id"], entries["size"], entries["prints"] = batch["id"].to_numpy(), sizes, prints
+        ids, entries = batch["id"].to_numpy(), np.empty(len(batch), _ENTRY)
+        entries["id"], entries["size"] = ids, sizes
         wanted = np.flatnonzero(longest_match(sizes, least) > sizes)
         raw, by_block = entries.view(np.uint8).reshape(len(batch), -1), prints.T
         for number, blocks in paths:
@@ -200,20 +205,20 @@ def _pack(paths: Paths, least: float, batches: Iterator[pa.RecordBatch]) -> Iter
             for value in values:
                 buckets = buckets << 8 | value[order]
             order, firsts = wanted[order], np.flatnonzero(np.diff(buckets, prepend=-1))
-            offsets = np.append(firsts, len(order)) * entries.itemsize
-            packed = {
-                "bucket": buckets[firsts],
-                "member": entries["id"][order[firsts]],
-                "entries": arrays.cut(raw.take(order, axis=0).ravel(), offsets, pa.binary()),
-            }
+            offsets = np.append(firsts, len(order))
+            packed = {"bucket": buckets[firsts], "member": ids[order[firsts]]}
+            for name, rows in (("entries", raw), ("prints", prints)):
+                data = rows.take(order, axis=0).ravel()
+                packed[name] = arrays.cut(data, offsets * rows.shape[1], pa.binary())
             yield pa.record_batch(packed)
 
 
 def _sift(matching: LineMatching, depth: int, bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    entries = arrays.bytes_of(bucket["entries"])[0].view(_entry(sum(matching.blocks)))
+    entries = arrays.bytes_of(bucket["entries"])[0].view(_ENTRY)
     if len(entries) < 2:
         return
-    prints, sizes = entries["prints"], entries["size"].astype(np.int64)
+    prints = arrays.bytes_of(bucket["prints"])[0].reshape(len(entries), -1)
+    sizes = entries["size"].astype(np.int64)
     path, levels = bucket["key"][0].as_py() >> 8 * depth, levels_of(matching.blocks)[:depth]
     suspects = Suspects(len(sizes), lambda a, b: first_path(prints[a] == prints[b], levels) == path)
     CandidateSearch(prints, sizes, matching.blocks, depth, matching.min_similarity).run(suspects)

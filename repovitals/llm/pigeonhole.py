@@ -27,8 +27,10 @@ from repovitals.llm.words import Words
 CROWDED = 300
 
 _NEIGHBOURS = 3
-_STEPS_AT_ONCE = 8
+_STEPS_AT_ONCE = 16
+_PROBES = 128
 _AT_ONCE = 1 << 15
+_DIVIDED_AT_ONCE = 1 << 17
 # Picking out single lines costs about this many times more than sweeping over all of them.
 _PICKING_COST = 10
 _ENOUGH_WORDS = 30
@@ -81,9 +83,10 @@ def fingerprints(words: np.ndarray, sizes: np.ndarray, blocks: Sequence[int]) ->
         for lines in (alike[first : first + step] for first in range(0, len(alike), step)):
             # A column per line, filled up with zeros, which stay zeros when they are hashed again.
             rows = np.arange(height)[:, None]
-            votes = hashes[np.where(rows < counts[lines], starts[lines] + rows, -1)]
+            votes = hashes.take(np.where(rows < counts[lines], starts[lines] + rows, -1))
             votes = votes[:, None] * factors
-            prints[lines] = _set_in_more_than(counts[lines] // 2, votes ^ votes >> 32).T
+            votes ^= votes >> 32
+            prints[lines] = _set_in_more_than(counts[lines] // 2, votes).T
     return prints.view(np.uint8)
 
 
@@ -170,24 +173,25 @@ class CandidateSearch:
 
         Returns the first step that was not taken.
         """
-        labels, found = groups.labels[buckets.line], []
-        for step in steps:
-            wanted = buckets.key[step:] <= buckets.reach[:-step]
-            wanted &= labels[step:] != labels[:-step]
-            if _PICKING_COST * np.count_nonzero(wanted) <= len(labels):
-                break
-            found.append(np.flatnonzero(wanted & self._are_close(tails[:, :-step], tails[:, step:])))
-        if found:
-            a = np.concatenate(found)
-            self._offer(buckets, a, a + steps.start + arrays.owners(list(map(len, found))), groups)
-        return steps.start + len(found)
+        steps, count = _worth_sweeping(buckets, steps, groups.labels), len(buckets.line)
+        if not steps:
+            return steps.start
+        distances = _distances_ahead(tails, steps)
+        near = np.flatnonzero(distances.min(axis=0) <= self._tail_limit)
+        further, at = np.nonzero(distances.take(near, axis=1) <= self._tail_limit)
+        a = near.take(at)
+        b = a + further + steps.start
+        wanted = (b < count) & (buckets.key.take(b, mode="clip") <= buckets.reach.take(a))
+        self._offer(buckets, a[wanted], b[wanted], groups)
+        return steps.stop
 
     def _finish(self, buckets: _Buckets, tails: np.ndarray, step: int, groups: Groups) -> None:
         """Compare the few lines that reach ``step`` or further with all that is left for them."""
         own = np.flatnonzero(buckets.key[step:] <= buckets.reach[:-step])
         other, stops = own + step, buckets.key.searchsorted(buckets.reach[own], "right")
         while len(own):
-            other = _past_own_group(groups.labels, buckets.line, own, other)
+            if (stops - other).sum() > len(buckets.line):
+                other = _past_own_group(groups.labels, buckets.line, own, other)
             counts = np.clip(stops - other, 0, max(_AT_ONCE, len(buckets.line)) // len(own))
             b = arrays.ranges(other, counts)
             repeated = tails.take(own, axis=1).repeat(counts, axis=1)
@@ -201,39 +205,73 @@ class CandidateSearch:
         blocks, paths = self._levels[buckets.level], buckets.key >> buckets.shift
         for start, stop in pairwise([0, *np.flatnonzero(np.diff(paths)) + 1, len(paths)]):
             line, key, reach = (column[start:stop] for column in buckets[:3])
-            values = self._prints.view(np.uint8)[line, blocks].T
+            values = self._prints.take(line, axis=0).view(np.uint8)[:, blocks].T.copy()
             path = (buckets.path + int(paths[start])) * len(values)
             # A new key is made of the block's number, its value, and the line's old position.
-            bits, step = len(line).bit_length(), max(1, _AT_ONCE // len(line))
+            bits, step = len(line).bit_length(), max(1, _DIVIDED_AT_ONCE // len(line))
             positions = np.arange(len(line), dtype=np.int32 if bits < 23 else np.int64)
             widths = (key.searchsorted(reach, "right") - 1 - positions).astype(positions.dtype)
             for first in range(0, len(values), step):
-                keys = values[first : first + step].astype(positions.dtype, order="C")
+                some = values[first : first + step]
+                # On single bytes this is a counting sort.
+                old = some.argsort(kind="stable")
+                keys = np.array(list(map(np.take, some, old)), positions.dtype)
                 keys |= np.arange(len(keys), dtype=keys.dtype)[:, None] << 8
-                keys = np.sort(keys << bits | positions).ravel()
-                old = (keys & (1 << bits) - 1).astype(np.intp)
+                keys <<= bits
+                keys |= old.astype(keys.dtype)
+                keys, old = keys.ravel(), old.ravel()
                 numbering = buckets.level + 1, path + first, bits + 8
-                self._search(_Buckets(line[old], keys, keys + widths[old], *numbering), groups)
+                parts = _Buckets(line.take(old), keys, keys + widths.take(old), *numbering)
+                self._search(parts, groups)
 
     def _are_close(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return reduce(np.add, map(bit_distance, a, b)) <= self._tail_limit
 
     def _offer(self, buckets: _Buckets, a: np.ndarray, b: np.ndarray, groups: Groups) -> None:
         """Pass on the candidates among some pairs, each only from the first bucket it shares."""
-        paths = buckets.path + (buckets.key[a] >> buckets.shift)
-        a, b = buckets.line[a], buckets.line[b]
-        differences = self._prints.take(a, axis=0) ^ self._prints.take(b, axis=0)
-        at = np.flatnonzero(np.bitwise_count(differences).sum(axis=1) <= self._limit)
-        if not len(at):
+        keys, a, b = buckets.key.take(a), buckets.line.take(a), buckets.line.take(b)
+        apart = np.flatnonzero(groups.labels.take(a) != groups.labels.take(b))
+        differences = self._prints.take(a[apart], axis=0) ^ self._prints.take(b[apart], axis=0)
+        close = np.flatnonzero(np.bitwise_count(differences).sum(axis=1) <= self._limit)
+        if not len(close):
             return
-        a, b, equal = a[at], b[at], differences[at].view(np.uint8) == 0
-        wanted = groups.labels[a] != groups.labels[b]
-        wanted &= first_path(equal, self._levels[: buckets.level]) == paths[at]
+        at, equal = apart[close], differences.take(close, axis=0).view(np.uint8) == 0
+        a, b, paths = a[at], b[at], buckets.path + (keys[at] >> buckets.shift)
+        wanted = first_path(equal, self._levels[: buckets.level]) == paths
         for blocks in self._levels[buckets.level :]:
             wanted &= equal[:, blocks].any(axis=1)
         _offer_sparingly(a[wanted], b[wanted], groups)
 
 
+def _worth_sweeping(buckets: _Buckets, steps: range, labels: np.ndarray) -> range:
+    """The first of some steps, as long as many lines have one of another group that far on.
+
+    Evenly spread lines stand for all. They decide how the pairs are reached, never which.
+    """
+    line, key, reach = buckets[:3]
+    own = np.arange(0, len(line), len(line) // _PROBES + 1)
+    other = own + np.arange(steps.start, steps.stop)[:, None]
+    wanted = (other < len(line)) & (key.take(other, mode="clip") <= reach.take(own))
+    wanted &= labels.take(line.take(other, mode="clip")) != labels.take(line.take(own))
+    many = _PICKING_COST * wanted.sum(axis=1) > len(own)
+    return steps[: [*many, False].index(False)]
+
+
+def _distances_ahead(tails: np.ndarray, steps: range) -> np.ndarray:
+    """For each step, the bits in which each column differs from the one that far on, if any is.
+
+    All steps are taken on one stretch before the next, while it is in the processor's cache.
+    """
+    words = tails.ravel()
+    bits, buffer = np.zeros((len(steps), len(words)), np.uint8), np.empty(_AT_ONCE, np.uint64)
+    for start in range(0, len(words), _AT_ONCE):
+        for step, row in zip(steps, bits):
+            ahead = words[start + step : start + step + _AT_ONCE]
+            here = slice(start, start + len(ahead))
+            np.bitwise_count(np.bitwise_xor(words[here], ahead, buffer[: len(ahead)]), row[here])
+    return reduce(np.add, bits.reshape(len(steps), *tails.shape).swapaxes(0, 1))
+
+
 def _offer_sparingly(a: np.ndarray, b: np.ndarray, groups: Groups) -> None:
     """Of many pairs, offer one between each two groups first, and the rest if they stay apart.
 
@@ -265,17 +303,23 @@ def _set_in_more_than(limits: np.ndarray, votes: np.ndarray) -> np.ndarray:
     """For each column, the bits that are set in more rows than its limit. Rows are a power of 2.
 
     The upper half of the rows is added to the lower again and again, for all 64 bits at once:
-    ``digits[k]`` holds binary digit ``k`` of every count.
+    ``digits[k]`` holds binary digit ``k`` of every count. The sums overwrite ``votes``, which keeps
+    them in the processor's cache.
     """
     digits = [votes]
     while half := len(digits[0]) // 2:
         a, b = digits[0][:half], digits[0][half:]
-        sums, carry = [a ^ b], a & b
+        carry = a & b
+        a ^= b
         for digit in digits[1:]:
             a, b = digit[:half], digit[half:]
-            sums.append((either := a ^ b) ^ carry)
-            carry = a & b | either & carry
-        digits = [*sums, carry]
+            a ^= b
+            # The carry goes on where the two digits differ, and elsewhere is what they both are.
+            changed = carry ^ b
+            changed &= a
+            a ^= carry
+            carry = np.bitwise_xor(changed, b, out=b)
+        digits = [*(digit[:half] for digit in digits), carry]
     more = np.uint64(0)
     for place, (digit,) in enumerate(digits):
         more = np.where(limits >> place & 1, more & digit, more | digit)

@@ -143,6 +143,67 @@ def test_dividing_buckets_further_never_changes_the_candidates(monkeypatch, crow
     assert len(Recording.pairs) > 300
 
 
+def test_a_large_bucket_gives_every_candidate_without_a_group_lookup_per_line_and_block():
+    chance, count = np.random.default_rng(13), 4000
+    lines = chance.integers(1 << 32, size=(count - 200, 30))
+    prints = prints_of(np.vstack([lines, with_replaced_words(chance, lines[:200], 6)]))
+    sizes, looked_up = chance.integers(24, 32, count), []
+
+    class Labels(np.ndarray):
+        def __getitem__(self, lines):
+            return self.take(lines)
+
+        def take(self, lines):
+            looked_up.append(np.size(lines))
+            return np.asarray(self)[lines]
+
+    class Recording:
+        labels, pairs = np.arange(count).view(Labels), set()
+
+        def offer(self, a, b):
+            self.pairs.update(zip(np.minimum(a, b), np.maximum(a, b)))
+
+    def candidates(b):
+        tails = prints.view(np.uint64)[:, -2:]
+        close = np.bitwise_count(tails[:b] ^ tails[b]).sum(axis=1) <= most_differing_bits(128, 0.8)
+        for a in np.flatnonzero(close):
+            bits = np.bitwise_count(prints[a] ^ prints[b])
+            alike = min(sizes[[a, b]]) / max(sizes[[a, b]]) >= 0.8
+            agree = all(0 in part for part in np.split(bits, [16, 40]))
+            if alike and agree and bits.sum() <= most_differing_bits(512, 0.8):
+                yield a, b
+
+    CandidateSearch(prints, sizes, LineMatching.blocks, 0, 0.8).run(Recording())
+    assert Recording.pairs == {pair for b in range(count) for pair in candidates(b)}
+    assert len(Recording.pairs) > 150 and sum(looked_up) < 8 * count
+
+
+def test_the_words_of_lines_without_a_candidate_are_not_shuffled(spark, monkeypatch):
+    chance = random.Random(14)
+    texts = [" ".join(random_words(chance, 20)) for _ in range(500)]
+    texts += [f"{text} more" for text in texts[:5]]
+    lines = scratch_table(distinct_lines(corpus(spark, enumerate(texts))))
+    join, joined_on_id = type(lines).join, []
+
+    def recorded(rows, other, on, *how):
+        if isinstance(on, str) and on == "id":
+            joined_on_id.append(rows.count())
+        return join(rows, other, on, *how)
+
+    monkeypatch.setattr(type(lines), "join", recorded)
+    links = spanning_links(lines, LineMatching()).collect()
+    assert {(a.doc_id, b.doc_id) for a, b in links} == {(500 + n, n) for n in range(5)}
+    assert 10 <= sum(joined_on_id) < 20
+
+
+@given(*[st.lists(st.sampled_from([1, 3, 65, 67, 2**32 - 1]), min_size=1, max_size=12)] * 2)
+def test_words_whose_hashes_end_alike_change_no_verdict(a, b):
+    groups = SimilarLines(np.array(a + b, np.uint32), np.array([len(a), len(b)]), 0.6)
+    groups.offer(np.array([0]), np.array([1]))
+    longer = max(len(a), len(b))
+    assert (groups.labels[1] == 0) == ((longer - plain_edit_distance(a, b)) / longer >= 0.6)
+
+
 def test_twice_the_crowd_takes_about_twice_the_edit_checks():
     def checks(count):
         class Counting(SimilarLines):
