@@ -219,3 +219,15 @@ def test_only_as_many_trials_run_at_once_as_memory_holds(
     monkeypatch.setattr("repovitals.model.search.BINNED_ROWS_PER_CORE", room // total_cores(spark))
     assert searching(train, tmp_path / "tight").run(3) == unhindered
     assert len({pool for *_, pool in fits}) == at_once
+
+
+@pytest.mark.parametrize(("cores", "at_once"), [(12, 2), (24, 3), (400, 4)])
+def test_more_than_eight_fits_run_at_once_only_on_spare_cores_or_if_asked(
+    train, tmp_path, fits, monkeypatch, cores, at_once
+):
+    monkeypatch.setattr("repovitals.model.search.total_cores", lambda spark: cores)
+    asked = searching(train, tmp_path / "asked", folds=Folds(4)).run(5, at_once=5)
+    assert len({pool for *_, pool in fits}) == 5
+    fits.clear()
+    assert searching(train, tmp_path / "open", folds=Folds(4)).run(5) == asked
+    assert len(fits) == 20 and len({pool for *_, pool in fits}) == at_once
