@@ -44,6 +44,9 @@ def build_in_stages(inputs: Inputs, stages: Stages, recency: Recency = Recency()
     The stages that are joined by id lie in the same buckets, so a reused one is never shuffled.
     """
     steps, buckets = reductions(inputs, recency), stages.buckets(id_buckets(inputs))
+    exports = [inputs.paths[table] for step in steps for table in step.tables]
+    reads = [stages.path(step.name) for step in steps]
+    stages.list_together([*exports, *reads, stages.path(FEATURES)])
     reduce_exports = [
         partial(
             stages.table,
@@ -56,7 +59,6 @@ def build_in_stages(inputs: Inputs, stages: Stages, recency: Recency = Recency()
         for step in steps
     ]
     reduced = concurrently(inputs.spark, reduce_exports)
-    reads = [stages.path(step.name) for step in steps]
     features = stages.table(FEATURES, lambda: assemble(*reduced), reads, partition_by=["split"])
     stages.report()
     return features
@@ -71,7 +73,7 @@ def refresh_features(inputs: Inputs, stages: Stages, recency: Recency = Recency(
     spark, marker = inputs.spark, f"{stages.folder}/refresh.json"
     copies = Stages(spark, stages.folder)
     if files.read_json(spark, marker) != "unfinished":
-        copies.table(_PREVIOUS, lambda: stages.stored(FEATURES), [stages.path(FEATURES)])
+        copies.table(_PREVIOUS, lambda: copies.stored(FEATURES), [copies.path(FEATURES)])
         files.write_json(spark, marker, "unfinished")
     before, after = copies.stored(_PREVIOUS), build_in_stages(inputs, stages, recency)
     changes = store(changed_values(before, after), stages.folder, "feature_changes")

@@ -43,6 +43,15 @@ class Stages:
         """Where a stage is stored."""
         return f"{self.folder}/{name}"
 
+    def list_together(self, paths: Sequence[str]) -> None:
+        """List in one query those of the paths that exist, ahead of the stages that need them.
+
+        Otherwise each takes a query of its own, and one more for each stage that asks meanwhile.
+        """
+        new = [path for path in paths if path not in self._listings]
+        found = [path for path in new if files.exists(self.spark, path)]
+        self._listings |= files.listing_digests(self.spark, found)
+
     def buckets(self, wanted: Buckets | None) -> Buckets | None:
         """The buckets for this run: those of the last one, unless they have become far too few."""
         path = f"{self.folder}/_buckets.json"

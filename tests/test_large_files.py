@@ -77,6 +77,23 @@ def test_the_large_files_of_a_folder_are_read_in_parts_and_must_share_its_header
             read_csv(spark, str(tmp_path), COLUMNS).collect()
 
 
+@pytest.mark.parametrize("name", ["part-00000.txt", "000000_0", "export.CSV"])
+def test_a_plain_file_of_any_name_is_read_where_it_lies(spark, tmp_path, name):
+    rows = [("one\r\ntwo", 1, None), (None, None, None), ("", 2, '"'), ("", 2, '"')] * 250
+    write_file(tmp_path / name, COLUMNS, rows, "\r\n")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        table = read_csv(spark, str(tmp_path), COLUMNS)
+        assert_rows(table, rows)
+        plan = final_plan(table)
+    assert "MapInArrow" in plan and "FileScan parquet" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("ending", ["gz", "bz2", "deflate", "lz4", "snappy", "zst", "GZIP", "zstd"])
+def test_a_compressed_file_is_never_indexed(spark, tmp_path, ending):
+    (tmp_path / f"part.txt.{ending}").touch()
+    assert not record_index.can_be_indexed(spark, f"{tmp_path}/part.txt.{ending}")
+
+
 def test_a_header_alone_gives_no_rows_and_a_changed_file_a_new_index(spark, tmp_path):
     for content, rows in (("a,n,b", []), ("a,n,b\nx,1,y\n", [("x", 1, "y")])):
         (tmp_path / "t.csv").write_text(content)

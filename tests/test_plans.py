@@ -17,6 +17,7 @@ from repovitals.plans import feature_build, ingest, submission, training
 from repovitals.plans.deliveries import CommitLedger
 from repovitals.plans.stages import RAN, Stages
 from repovitals.queries.sql import statement
+from repovitals.sources import files
 from repovitals.sources.csv import write_csv
 from repovitals.sources.inputs import Inputs
 from repovitals.sources.keyed_table import KeyedTable
@@ -138,6 +139,28 @@ def test_stages_run_only_when_missing_damaged_or_out_of_date(spark, tmp_path):
     assert build(Recency(date(2020, 1, 1))) == {"file_features", "commit_aggregates", "features"}
 
 
+def test_a_build_that_is_up_to_date_lists_all_its_files_in_one_query(spark, odd_folder, tmp_path):
+    inputs, context = Inputs(spark, odd_folder), spark.sparkContext
+    feature_build.build_in_stages(inputs, Stages(spark, str(tmp_path)))
+    context.setLocalProperty("spark.jobGroup.id", "up to date")
+    try:
+        table = feature_build.build_in_stages(inputs, stages := Stages(spark, str(tmp_path)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # Adaptive execution makes a job of each side of the query's shuffle.
+    assert 1 <= len(context.statusTracker().getJobIdsForGroup("up to date")) <= 2
+    assert not those_that_ran(stages.outcomes)
+    assert_matches_sql(table, odd_folder, statement("feature_table"))
+
+
+def test_paths_listed_together_keep_their_own_digests(spark, odd_folder, tmp_path):
+    file, empty = f"{odd_folder}/commits.parquet", str(tmp_path)
+    paths = [odd_folder, file, file, empty]
+    alone = {path: files.listing_digest(spark, path) for path in paths}
+    assert files.listing_digests(spark, paths) == alone and len(set(alone.values())) == 3
+    assert files.listing_digests(spark, []) == {}
+
+
 def test_a_refresh_lists_what_a_new_export_changes(spark, tmp_path, monkeypatch):
     inputs = Inputs(spark, write_exports(tmp_path / "in", GOLDEN))
     feature_build.build_in_stages(inputs, Stages(spark, f"{tmp_path}/work"))
